@@ -43,6 +43,16 @@ def empty_tables(data_root, tmp_path_factory):
     return write_variation(data_root / "sf0.001", tmp_path_factory.mktemp("empty"), emptied)
 
 
+@pytest.fixture(params=["sample_tables", "rough_tables"])
+def filled_tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_tables", "rough_tables", "empty_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Stops Spark from merging small partitions and broadcasting small sides, as at scale."""
@@ -59,9 +69,13 @@ def many_partitions(spark):
 
 @pytest.fixture
 def table(spark):
-    """Builds one of the input tables from dicts. Columns that a dict leaves out are null."""
+    """Builds one of the input tables, with null in the columns that are left out.
+
+    Rows are dicts, whole tuples, or tuples of the space-separated ``columns``.
+    """
 
-    def build(name, rows):
-        return spark.createDataFrame(list(rows), schemas.TABLES[name])
+    def build(name, rows, columns=None):
+        named = [dict(zip(columns.split(), row, strict=True)) if columns else row for row in rows]
+        return spark.createDataFrame(named, schemas.TABLES[name])
 
     return build

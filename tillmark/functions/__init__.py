@@ -1 +1,5 @@
-"""Column expressions: parsing, exact arithmetic, times and labels."""
+"""Column expressions: parsing, exact arithmetic, times and labels.
+
+Where a function takes a column as ``str``, that is its name or any SQL expression, so both
+``ratio("revenue", "spent")`` and ``ratio("sum(revenue)", "count(*)")`` work.
+"""

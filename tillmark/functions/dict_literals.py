@@ -1,7 +1,8 @@
 """Reading Python dict literals, such as ``{'key': 'text', 'other': None}``, from a text column.
 
-Most are flat dicts of plain text, which Spark's JSON parser reads exactly as Python would. Only the
-rest are sent to Python, where they are parsed as data and never executed.
+They are not JSON, so Spark's parser cannot read them all, and they go through an Arrow function.
+There, each distinct text of a batch is read once. Flat dicts of plain text, nearly all of them, are
+split by Arrow's own kernels; only the rest are parsed one by one, as data that is never executed.
 """
 
 from __future__ import annotations
@@ -11,16 +12,14 @@ import warnings
 from collections.abc import Mapping
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PLAIN_TEXT = r"""(?:'[^'\\\x00-\x1f]*+'|"[^"\\\x00-\x1f]*+")"""
-_PLAIN_ENTRY = rf"{_PLAIN_TEXT}: ?{_PLAIN_TEXT}"
-_PLAIN_DICT = rf"\A\{{(?:{_PLAIN_ENTRY}(?:, ?{_PLAIN_ENTRY})*+)?\}}\z"
-
-# Spark's JSON parser refuses very long keys, so long literals go to Python as well.
-_LONGEST_PLAIN_DICT = 50_000
+_PLAIN_TEXT = r"'[^'\\\x00-\x1f]*'"
+_PLAIN_DICT = rf"\A\{{{_PLAIN_TEXT}: {_PLAIN_TEXT}(?:, {_PLAIN_TEXT}: {_PLAIN_TEXT})*\}}\z"
 
 
 def promote_keys(df: DataFrame, column: str, keys: Mapping[str, str]) -> DataFrame:
@@ -32,41 +31,60 @@ def promote_keys(df: DataFrame, column: str, keys: Mapping[str, str]) -> DataFra
     """
     if not set(keys.values()) <= {"string", "double"}:
         raise ValueError("keys must be of type string or double")
-    text, plain, parsed = F.col(column), F.col("_plain"), F.col("_parsed")
-    found = ", ".join(f"{key} {kind}, has_{key} boolean" for key, kind in keys.items())
+    fields = ", ".join(f"{key} {kind}, has_{key} boolean" for key, kind in keys.items())
+
+    @F.arrow_udf(f"struct<{fields}>")
+    def read_dicts(texts: pa.Array) -> pa.Array:
+        return _read_batch(texts, keys)
+
+    promoted = {
+        key: F.expr(f"if(_dict.has_{key}, _dict.{key}, {key if key in df.columns else 'NULL'})")
+        for key in keys
+    }
+    return df.withColumn("_dict", read_dicts(column)).withColumns(promoted).drop(column, "_dict")
 
-    @F.arrow_udf(f"struct<{found}>")
-    def parse_in_python(texts: pa.Array) -> pa.Array:
-        return _parse_batch(texts, keys)
 
-    is_plain = (F.octet_length(text) <= _LONGEST_PLAIN_DICT) & text.rlike(_PLAIN_DICT)
-    as_json = F.from_json(text, ", ".join(f"{key} string" for key in keys))
-    staged = df.withColumn("_plain", F.when(is_plain, as_json))
-    staged = staged.withColumn("_parsed", parse_in_python(F.when(plain.isNull(), text)))
+def _read_batch(texts: pa.Array, keys: Mapping[str, str]) -> pa.Array:
+    encoded = texts.dictionary_encode()
+    distinct = encoded.dictionary
+    plain = pc.match_substring_regex(distinct, _PLAIN_DICT).to_numpy(zero_copy_only=False)
+    plain_first = pa.concat_arrays(
+        [_split_plain(distinct.filter(plain), keys), _parse_each(distinct.filter(~plain), keys)]
+    )
+    places = np.argsort(~plain, kind="stable").argsort()
+    return plain_first.take(places).take(encoded.indices)
 
-    promoted = {}
+
+def _split_plain(texts: pa.Array, keys: Mapping[str, str]) -> pa.Array:
+    # Cut at its quotes, a plain dict repeats four pieces: separator, key, colon, value.
+    cut = pc.split_pattern(texts, "'")
+    pieces, owners = cut.flatten(), pc.list_parent_indices(cut).to_numpy()
+    key_places = np.flatnonzero((np.arange(len(pieces)) - cut.offsets.to_numpy()[owners]) % 4 == 1)
+    names = pieces.take(key_places)
+
+    fields = {}
     for key, kind in keys.items():
-        promoted[key] = (
-            F.when(plain[key].isNotNull(), plain[key] if kind == "string" else None)
-            .when(parsed[f"has_{key}"], parsed[key])
-            .otherwise(F.col(key) if key in df.columns else None)
-        )
-    return staged.withColumns(promoted).drop(column, "_plain", "_parsed")
+        found = key_places[pc.equal(names, key).to_numpy(zero_copy_only=False)]
+        last_value = np.zeros(len(texts), np.int64)
+        np.maximum.at(last_value, owners[found], found + 2)
+        values = pieces.take(pa.array(last_value, mask=last_value == 0))
+        fields[key] = values.cast(kind) if kind == "string" else pa.nulls(len(texts), kind)
+        fields[f"has_{key}"] = pa.array(last_value > 0)
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
-def _parse_batch(texts: pa.Array, keys: Mapping[str, str]) -> pa.Array:
-    distinct = texts.dictionary_encode()
+def _parse_each(texts: pa.Array, keys: Mapping[str, str]) -> pa.Array:
     with warnings.catch_warnings(action="ignore"):
-        dicts = [_read_dict(text) for text in distinct.dictionary.to_pylist()]
+        dicts = [_parse(text) for text in texts.to_pylist()]
     fields = {}
     for key, kind in keys.items():
         convert = _as_text if kind == "string" else _as_number
         fields[key] = pa.array([convert(entries.get(key)) for entries in dicts], kind)
         fields[f"has_{key}"] = pa.array([key in entries for entries in dicts], pa.bool_())
-    return pa.StructArray.from_arrays(fields.values(), list(fields)).take(distinct.indices)
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
-def _read_dict(text: str) -> dict:
+def _parse(text: str) -> dict:
     try:
         value = ast.literal_eval(text)
     except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):

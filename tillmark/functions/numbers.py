@@ -3,54 +3,65 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(18,3)"
-
+_PLAIN_NUMBER = r"\A-?[0-9]+[.][0-9]+\z"
 _PADDED_NUMBER = (
     r"(?U)\A\s*+([+-]?+(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 )
 
 
-def finite(value: Column) -> Column:
-    """``value``, with NaN and the infinities as null. Spark orders NaN above infinity."""
-    return F.when(F.abs(value.cast("double")) < math.inf, value)
+def _is_finite(value: str) -> str:
+    # Spark orders NaN above infinity.
+    return f"abs(double({value})) < double('Infinity')"
+
+
+def finite(value: str) -> Column:
+    """``value``, with NaN and the infinities as null."""
+    return F.expr(f"if({_is_finite(value)}, {value}, NULL)")
+
+
+def all_finite(values: Iterable[str]) -> Column:
+    """Whether none of the values is null, NaN or infinite. Never null itself."""
+    return F.expr(" AND ".join(f"{value} IS NOT NULL AND {_is_finite(value)}" for value in values))
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: str) -> Column:
     """Read hand-typed money as ``decimal(18,3)``, rounding half away from zero.
 
     Outer white space, a decimal comma, a sign and an exponent are accepted. Anything else, such
     as ``1,234.5``, ``12d`` or ``nan``, and any number that does not fit, gives null.
     """
-    number = F.replace(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit(","), F.lit("."))
-    # Decimal arithmetic would spell out every zero of 1e-999999999 before rounding it away.
-    has_exponent = text.contains("e") | text.contains("E")
-    vanishes = has_exponent & (F.abs(number.try_cast("double")) < 1e-6)
-    return F.when(vanishes, F.lit(0).cast(AMOUNT_TYPE)).otherwise(number.try_cast(AMOUNT_TYPE))
+    number = f"replace(regexp_extract({text}, r'{_PADDED_NUMBER}'), ',', '.')"
+    # Without the second case, a decimal would spell out every zero of 1e-999999999 to round it.
+    tidy = f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+                    WHEN abs(try_cast({number} AS double)) < 1e-6 THEN '0'
+                    ELSE {number} END"""
+    return F.expr(f"try_cast({tidy} AS decimal(18,3))")
 
 
-def total(value: Column | str, scale: int = 3) -> Column:
+def total(value: str, scale: int = 3) -> Column:
     """Aggregate: the exact sum as ``decimal(38, scale)``, and 0 where there is no value."""
     wide = f"decimal(38,{scale})"
-    return F.coalesce(F.sum(value).cast(wide), F.lit(0).cast(wide))
+    return F.expr(f"coalesce(cast(sum({value}) AS {wide}), cast(0 AS {wide}))")
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole`` as a double; null if ``whole`` is 0."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+def ratio(part: str, whole: str, factor: int = 1) -> Column:
+    """``factor * part / whole`` as a double; null if ``whole`` is 0."""
+    return F.expr(f"try_divide({factor} * double({part}), double({whole}))")
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> Column:
     """``100 * part / whole`` as a double; null if ``whole`` is 0."""
-    return ratio(part.cast("double") * 100, whole)
+    return ratio(part, whole, factor=100)
 
 
-def rounded_ratio(part: Column, whole: Column, places: int = 2, factor: int = 1) -> Column:
+def rounded_ratio(part: str, whole: str, places: int = 2, factor: int = 1) -> Column:
     """``factor * part / whole`` of integers or decimals, rounded half away from zero.
 
     Null if ``whole`` is 0. Plain decimal division rounds to six places first, which turns
@@ -58,13 +69,14 @@ def rounded_ratio(part: Column, whole: Column, places: int = 2, factor: int = 1)
     only rounding is the last.
     """
     shift = 10 ** (places + 1)
-    dividend = (part.cast("decimal(31,7)") * Decimal(factor * shift)).cast("decimal(37,7)")
-    divisor = whole.cast("decimal(31,7)")
-    digits = ((dividend - dividend % divisor) / divisor).cast("decimal(28,0)")
-    return F.when(whole != 0, (digits * (1 / Decimal(shift))).cast(f"decimal(24,{places})"))
+    dividend = f"cast(cast({part} AS decimal(31,7)) * {factor * shift}BD AS decimal(37,7))"
+    divisor = f"cast({whole} AS decimal(31,7))"
+    digits = f"cast(({dividend} - {dividend} % {divisor}) / {divisor} AS decimal(28,0))"
+    quotient = f"cast({digits} * {1 / Decimal(shift):f}BD AS decimal(24,{places}))"
+    return F.expr(f"if(({whole}) != 0, {quotient}, NULL)")
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
+def rounded_percent(part: str, whole: str) -> Column:
     """``100 * part / whole``, rounded half away from zero to two places; null if ``whole`` is 0."""
     return rounded_ratio(part, whole, factor=100)
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # 2**14 registers give a standard error of 0.8 percent in about 8 kB.
 _REGISTER_BITS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a sketch of the distinct non-null values, of any type, empty text included."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+def distinct_sketch(value: str) -> str:
+    """SQL aggregate: a sketch of the distinct non-null values of any type, empty text included."""
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_REGISTER_BITS})"

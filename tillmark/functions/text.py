@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -12,25 +14,32 @@ from pyspark.sql import functions as F
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
-def strip_whitespace(text: Column) -> Column:
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def text_literal(text: str) -> str:
+    """Constant text as SQL, whatever characters it holds."""
+    return f"string(X'{text.encode().hex()}')" if set(text) & set("'\\$") else f"'{text}'"
+
+
+def strip_whitespace(text: str) -> Column:
     """Remove outer Unicode white space. ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.expr(f"regexp_replace({text}, r'{_OUTER_SPACE}', '')")
 
 
-def map_values(value: Column, mapping: Mapping[Any, Any]) -> Column:
-    """Look ``value`` up in a short dictionary; null where it is not listed."""
-    if not mapping:
-        return F.lit(None)
-    entries = [F.lit(item) for entry in mapping.items() for item in entry]
-    return F.try_element_at(F.create_map(*entries), value)
+def map_values(text: Column | str, mapping: Mapping[str, str]) -> Column:
+    """Look text up in a short dictionary; null where it is not listed."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(mapping)), "map<string,string>"), text)
 
 
 def snap_to_vocabulary(text: Column, words: Sequence[str]) -> Column:
     """Replace text that is one substituted character away from a known word by that word."""
     snapped = F.when(text.isin(*words), text)
     for word in words:
-        one_substitution = (F.length(text) == len(word)) & (F.levenshtein(text, F.lit(word)) == 1)
-        snapped = snapped.when(one_substitution, word)
+        misses = (f"{re.escape(word[:at])}.{re.escape(word[at + 1 :])}" for at in range(len(word)))
+        snapped = snapped.when(text.rlike(rf"(?s)\A(?:{'|'.join(misses)})\z"), word)
     return snapped.otherwise(text)
 
 

@@ -4,29 +4,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Moment = datetime | date | str
 
+EPOCH = datetime(1970, 1, 1)
+
 ISO_DATE = "yyyy-MM-dd"
 ISO_TIME = "yyyy-MM-dd HH:mm:ss"
 YEAR_FIRST = (ISO_DATE, ISO_TIME, "yyyy/MM/dd")
 MONTH_FIRST = ("MM-dd-yyyy", "MM/dd/yyyy")
 DAY_FIRST = ("dd-MM-yyyy", "dd/MM/yyyy")
 
-# What each field of a layout looks like. There is no year 0.
-_FIELDS = {
-    "yyyy": r"(?!0000)\d{4}",
-    "MM": r"\d\d",
-    "dd": r"\d\d",
-    "HH": r"\d\d",
-    "mm": r"\d\d",
-    "ss": r"\d\d",
-}
-_FIELD = re.compile(f"({'|'.join(_FIELDS)})")
+_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+_LAYOUT = re.compile(f"(?=.*yyyy)(?=.*MM)(?=.*dd)(?:{_FIELD.pattern}|[-/.:T ])+")
 
 
 def parse_day(day: date | str) -> date:
@@ -40,99 +35,98 @@ def parse_day(day: date | str) -> date:
     raise ValueError(f"{text!r} is not a yyyy-MM-dd date")
 
 
-def time_literal(moment: Moment) -> Column:
-    """A constant time. A date stands for its midnight."""
+def time_literal(moment: Moment) -> str:
+    """A constant time, as SQL. A date stands for its midnight."""
     parsed = datetime.fromisoformat(str(moment))
     if parsed.tzinfo is not None:
         raise ValueError(f"{moment} has a time zone; give a wall-clock time")
-    return F.lit(parsed.isoformat(" ")).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{parsed}'"
 
 
-def within(time: Column, start: Moment | None, end: Moment | None) -> Column:
+def within(time: str, start: Moment | None, end: Moment | None) -> Column:
     """Whether ``start <= time < end``, in a form that scans can push down. ``None`` is no bound."""
-    from_start = F.lit(True) if start is None else time >= time_literal(start)
-    return from_start if end is None else from_start & (time < time_literal(end))
+    from_start = "true" if start is None else f"{time} >= {time_literal(start)}"
+    before_end = "true" if end is None else f"{time} < {time_literal(end)}"
+    return F.expr(f"{from_start} AND {before_end}")
 
 
 def _shape(layout: str) -> str:
-    return "".join(_FIELDS.get(piece) or re.escape(piece) for piece in _FIELD.split(layout))
+    """A pattern for text in the layout, real date or not. There is no year 0."""
+    pattern = layout.replace(".", "[.]").replace("yyyy", "(?!0000)yyyy")
+    return _FIELD.sub(lambda field: "[0-9]" * len(field[0]), pattern)
 
 
-def _parse_layout(text: Column, layout: str) -> Column:
-    if not {"yyyy", "MM", "dd"} <= set(_FIELD.findall(layout)):
-        raise ValueError(f"layout {layout!r} needs yyyy, MM and dd")
+def _as_iso(text: str, layout: str) -> str:
+    """SQL that rearranges text in the layout into the order that Spark casts from."""
+    if layout in (ISO_DATE, ISO_TIME):
+        return text
 
-    def piece_of_iso(piece: str) -> Column:
-        if piece not in _FIELDS:
-            return F.lit(piece)
-        return text.substr(layout.index(piece) + 1, len(piece)) if piece in layout else F.lit("00")
+    def fields(separator: str, *names: str) -> str:
+        pieces = (
+            f"substr({text}, {layout.index(name) + 1}, {len(name)})" if name in layout else "'00'"
+            for name in names
+        )
+        return f"concat_ws('{separator}', {', '.join(pieces)})"
 
-    target = ISO_TIME if "HH" in layout else ISO_DATE
-    pieces = filter(None, _FIELD.split(target))
-    iso = text if layout == target else F.concat(*map(piece_of_iso, pieces))
-    return F.when(text.rlike(rf"\A{_shape(layout)}\z"), iso.try_cast("timestamp_ntz"))
+    return f"concat({fields('-', 'yyyy', 'MM', 'dd')}, ' ', {fields(':', 'HH', 'mm', 'ss')})"
 
 
-def parse_time(text: Column, layouts: Sequence[str]) -> Column:
+def parse_time(text: str, layouts: Sequence[str]) -> Column:
     """Read ``text`` under the first layout that it fits whole and as a real date, else null.
 
     Layouts are made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and separators. Each is
     recognized by its shape and then cast, so a row in another layout costs no parser exception.
     """
-    return F.coalesce(*(_parse_layout(text, layout) for layout in layouts))
+    readings = []
+    for layout in layouts:
+        if not _LAYOUT.fullmatch(layout):
+            raise ValueError(f"{layout!r} is not a layout with a year, a month and a day")
+        fits = rf"octet_length({text}) = {len(layout)} AND {text} RLIKE r'\A{_shape(layout)}'"
+        readings.append(f"if({fits}, try_cast({_as_iso(text, layout)} AS timestamp_ntz), NULL)")
+    return F.expr(f"coalesce({', '.join(readings)})")
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(text: str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of up to six digits, else null."""
-    shape = rf"\A{_shape(ISO_TIME)}(?:\.\d{{1,6}})?\z"
-    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+    shape = rf"\A{_shape(ISO_TIME)}(?:[.][0-9]{{1,6}})?\z"
+    return F.expr(f"if({text} RLIKE r'{shape}', try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def month_start(time: Column) -> Column:
+def month_start(time: str) -> Column:
     """The first day of the month, as a date."""
-    return F.trunc(time.cast("date"), "month")
-
-
-def epoch() -> Column:
-    """Midnight of 1 January 1970."""
-    return time_literal("1970-01-01")
+    return F.expr(f"trunc(date({time}), 'month')")
 
 
-def to_micros(time: Column) -> Column:
+def to_micros(time: str) -> Column:
     """Microseconds since 1970 on the same clock."""
-    return F.call_function("div", time - epoch(), F.expr("INTERVAL '0.000001' SECOND"))
+    return F.expr(f"({time} - {time_literal(EPOCH)}) div INTERVAL '0.000001' SECOND")
 
 
-def from_micros(micros: Column) -> Column:
-    """The inverse of :func:`to_micros`."""
-    return F.timestamp_add("MICROSECOND", micros.cast("bigint"), epoch())
+def from_micros(micros: int) -> datetime:
+    """The time that a value of :func:`to_micros` stands for."""
+    return EPOCH + timedelta(microseconds=micros)
 
 
-def from_epoch(seconds: Column, zone: str = "UTC") -> Column:
-    """Unix seconds as the time shown by the clocks of ``zone``."""
-    utc = F.timestamp_add("SECOND", seconds, epoch())
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def from_epoch(seconds: str, zone: str = "UTC") -> Column:
+    """Unix seconds as the time shown by the clocks of a named zone, such as Europe/Helsinki."""
+    utc = f"timestampadd(SECOND, {seconds}, {time_literal(EPOCH)})"
+    return F.expr(utc if zone == "UTC" else f"convert_timezone('UTC', '{ZoneInfo(zone)}', {utc})")
 
 
-def elapsed_days(start: Column, end: Column) -> Column:
+def elapsed_days(start: str, end: str) -> Column:
     """Whole 24-hour periods: from 23:00 to 01:00 is 0, where ``datediff`` gives 1."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '1' DAY"))
+    return F.expr(f"({end} - {start}) div INTERVAL '1' DAY")
 
 
-def seconds_since_midnight(time: Column) -> Column:
+def seconds_since_midnight(time: str) -> Column:
     """The time of day as the clock shows it, from 0 to 86399."""
-    return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    return F.expr(f"hour({time}) * 3600 + minute({time}) * 60 + second({time})")
 
 
-def format_duration(seconds: Column, with_seconds: bool = True) -> Column:
+def format_duration(seconds: str, with_seconds: bool = True) -> Column:
     """Write whole seconds as ``HH:MM:SS`` or ``HH:MM``. Hours do not wrap at 24."""
-
-    def two_digits(number: Column) -> Column:
-        return F.concat(F.when(number < 10, "0").otherwise(""), number.cast("string"))
-
-    length = F.abs(seconds.cast("bigint"))
-    minutes = F.call_function("div", length, F.lit(60))
-    hours = F.call_function("div", length, F.lit(3600))
-    sign = F.when(seconds < 0, "-").otherwise("")
-    text = F.concat(sign, two_digits(hours), F.lit(":"), two_digits(minutes % 60))
-    return F.concat(text, F.lit(":"), two_digits(length % 60)) if with_seconds else text
+    length = f"abs(bigint({seconds}))"
+    hours = f"if({seconds} < 0, '-', ''), if({length} < 36000, '0', ''), string({length} div 3600)"
+    smaller = [f"{length} div 60 % 60", f"{length} % 60"][: 2 if with_seconds else 1]
+    rest = ", ".join(f"':', lpad(string({part}), 2, '0')" for part in smaller)
+    return F.expr(f"concat({hours}, {rest})")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmark.loaders.findings import record_findings
 from tillmark.operators import attempts
-from tillmark.session import materialize, run_together
+from tillmark.session import materialize, run_together, use_all_cores
 from tillmark.sources.store import Change, by_period
 
 ATTEMPTS = "attempts"
@@ -27,7 +27,7 @@ class Delivery:
     @classmethod
     def of(cls, raw: DataFrame) -> Delivery:
         """Flatten raw records once, for all the steps that go on to use them."""
-        flat = materialize(attempts.flatten(raw))
+        flat = materialize(attempts.flatten(use_all_cores(raw)))
         timed = F.col("created_at").isNotNull()
         return cls(flat.where(timed).drop("created_text"), flat.where(~timed).drop("created_at"))
 

@@ -37,9 +37,9 @@ class Sheet:
         orphan = F.col("is_orphan")
         rows, counts = materialize_measured(
             drop_copies(flagged, ["id"]),
-            rows_read=F.coalesce(F.sum("copies"), F.lit(0)),
-            accepted_ids=F.count_if(~orphan),
-            rejected_ids=F.count_if(orphan),
+            rows_read="coalesce(sum(copies), 0)",
+            accepted_ids="count_if(NOT is_orphan)",
+            rejected_ids="count_if(is_orphan)",
         )
         accepted, rejected = (rows.where(side).select(cleaned.columns) for side in (~orphan, orphan))
         return cls(accepted, rejected, **counts)

@@ -11,20 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import inline_table
-from tillmark.functions.numbers import ratio
-from tillmark.ml.features import fit_scaler, has_all, with_folds
+from tillmark.functions.numbers import all_finite, ratio
+from tillmark.ml.features import fit_scaler, with_folds
 from tillmark.ml.neighbors import CELL_ROWS, nearest_neighbors
 from tillmark.session import materialize
 
+# The fraction of the rows with a prediction on which it is right.
+ACCURACY = "try_divide(count_if(predicted = actual), count(predicted))"
 
-def majority(labels: Column) -> Column:
-    """The commonest label of an array. Ties go to the smaller label; an empty array gives null."""
-
-    def standing(label: Column) -> Column:
-        return F.struct(F.size(F.array_remove(labels, label)).alias("against"), label.alias("label"))
 
-    contested = F.array_min(F.transform(F.array_distinct(labels), standing))["label"]
-    return F.when(F.array_min(labels) == F.array_max(labels), F.get(labels, 0)).otherwise(contested)
+def majority(labels: str) -> Column:
+    """The commonest label of an array. Ties go to the smaller label; an empty array gives null."""
+    standings = f"""transform(array_distinct({labels}),
+                              label -> struct(size(array_remove({labels}, label)) AS against,
+                                              label AS label))"""
+    unanimous = f"array_min({labels}) = array_max({labels})"
+    return F.expr(f"if({unanimous}, {labels}[0], array_min({standings}).label)")
 
 
 class NeighborClassifier:
@@ -43,7 +45,7 @@ class NeighborClassifier:
         cell_rows: int = CELL_ROWS,
     ) -> None:
         self.features, self.label, self.key = list(features), label, key
-        usable = has_all(features) & F.col(label).isNotNull()
+        usable = all_finite(features) & F.col(label).isNotNull()
         self.train = rows.where(usable).select(key, *features, label)
         self.scaler = fit_scaler(self.train, features)
         self._cell_rows = cell_rows
@@ -56,19 +58,18 @@ class NeighborClassifier:
 
     def neighbors(self, queries: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
         """The queries that have every feature, with ``neighbors``; see :func:`nearest_neighbors`."""
-        return self._search(self.train, queries.where(has_all(self.features)), k, recall=recall)
+        return self._search(self.train, queries.where(all_finite(self.features)), k, recall=recall)
 
     def predict(self, queries: DataFrame, k: int) -> DataFrame:
         """Add ``predicted`` and its ``votes``; null if a feature or any training row is lacking."""
-        labels = F.col("labels")
-        votes = F.array_size(labels) - F.array_size(F.array_remove(labels, F.col("predicted")))
+        votes = F.expr("array_size(labels) - array_size(array_remove(labels, predicted))")
         voted = (
             self.neighbors(queries, k)
             .withColumn("labels", F.col("neighbors.label"))
-            .withColumn("predicted", majority(labels))
+            .withColumn("predicted", majority("labels"))
             .select(*queries.columns, "predicted", votes.alias("votes"))
         )
-        return voted.unionByName(queries.where(~has_all(self.features)), allowMissingColumns=True)
+        return voted.unionByName(queries.where(~all_finite(self.features)), allowMissingColumns=True)
 
     def cross_predict(self, ks: Sequence[int], folds: int = 5) -> DataFrame:
         """Predict each training row from the other folds: ``fold``, ``k``, ``actual``, ``predicted``.
@@ -81,7 +82,7 @@ class NeighborClassifier:
             .select("fold", F.col(self.label).alias("actual"), F.col("neighbors.label").alias("all"))
             .withColumn("k", F.explode(F.lit(list(ks))))
             .withColumn("labels", F.slice("all", 1, F.col("k")))
-            .select("fold", "k", "actual", majority(F.col("labels")).alias("predicted"))
+            .select("fold", "k", "actual", majority("labels").alias("predicted"))
         )
 
     def accuracy_by_k(self, ks: Sequence[int], folds: int = 5) -> dict[int, Fraction]:
@@ -109,22 +110,16 @@ def k_search_table(spark: SparkSession, accuracies: Mapping[int, Fraction]) -> D
     return inline_table(spark, rows, "k int, mean_accuracy double, is_best boolean")
 
 
-def accuracy() -> Column:
-    """Aggregate: the fraction of rows with a ``predicted`` label on which it equals ``actual``."""
-    return ratio(F.count_if(F.col("predicted") == F.col("actual")), F.count("predicted"))
-
-
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """``row_count`` for every pair of ``actual`` and ``predicted`` class, and overall ``accuracy``.
 
     Zero cells are included. A row without a prediction contributes its class but is not counted.
     """
     cells = materialize(predictions.groupBy("actual", "predicted").count())
-    counted = F.when(F.col("predicted").isNotNull(), F.col("count"))
-    right = F.when(F.col("predicted") == F.col("actual"), F.col("count")).otherwise(0)
+    counted = "sum(if(predicted IS NULL, 0, count))"
     overall = cells.agg(
         F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("classes"),
-        ratio(F.sum(right), F.sum(counted)).alias("accuracy"),
+        ratio("sum(if(predicted = actual, count, 0))", counted).alias("accuracy"),
     )
     grid = overall.withColumn("actual", F.explode("classes"))
     grid = grid.withColumn("predicted", F.explode("classes"))

@@ -5,27 +5,23 @@ Null, NaN and infinite values all count as missing.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import finite
+from tillmark.functions.literals import array_literal
+from tillmark.functions.numbers import all_finite, finite
 from tillmark.operators.ordering import rank_rows
 from tillmark.operators.quantiles import exact_quantiles
 
+MAX_CLASSES = 10_000
 
-def has_all(columns: Sequence[str]) -> Column:
-    """Whether a row has a finite value in every one of the numeric columns."""
-    return reduce(operator.and_, (finite(F.col(name)).isNotNull() for name in columns))
 
-
-def is_constant(value: Column | str) -> Column:
-    """Aggregate: whether all values are equal. A computed variance need not be exactly 0 then."""
-    return F.min(value) == F.max(value)
+def is_constant(value: str) -> str:
+    """SQL aggregate: whether all values are equal. A computed variance need not be exactly 0 then."""
+    return f"min({value}) = max({value})"
 
 
 @dataclass(frozen=True)
@@ -38,7 +34,7 @@ class Scaler:
     def z_scores(self) -> list[Column]:
         """Each feature standardized, as ``<feature>_z``. A missing value stays missing."""
         return [
-            ((finite(F.col(name)) - F.lit(mean).cast("double")) / self.deviations[name]).alias(
+            ((finite(name) - F.lit(mean).cast("double")) / self.deviations[name]).alias(
                 f"{name}_z"
             )
             for name, mean in self.means.items()
@@ -49,10 +45,10 @@ def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
     """Learn means and population deviations from complete rows. A zero deviation counts as 1."""
 
     def moments(name: str) -> Column:
-        unscaled = F.array(F.min(name).cast("double"), F.lit(1.0))
-        return F.when(is_constant(name), unscaled).otherwise(F.array(F.avg(name), F.stddev_pop(name)))
+        varying = f"array(avg({name}), stddev_pop({name}))"
+        return F.expr(f"if({is_constant(name)}, array(double(min({name})), 1), {varying})")
 
-    learned = dict(zip(features, train.where(has_all(features)).agg(*map(moments, features)).first()))
+    learned = dict(zip(features, train.where(all_finite(features)).agg(*map(moments, features)).first()))
     return Scaler(
         means={name: mean for name, (mean, _) in learned.items()},
         deviations={name: deviation or 1.0 for name, (_, deviation) in learned.items()},
@@ -70,8 +66,12 @@ def label_above_median(df: DataFrame, column: str) -> DataFrame:
 def with_folds(df: DataFrame, label: str, folds: int = 5, key: str = "id") -> DataFrame:
     """Add a stratified ``fold``: the rows of each label are dealt out in order of ``key``."""
     ranked = rank_rows(df, [label, key], position="_position").rows
-    firsts = ranked.groupBy(label).agg(F.min("_position").alias("_first"))
-    # There is one entry per class, and a lookup spares a join on so few keys.
-    first_of = firsts.agg(F.map_from_entries(F.collect_list(F.struct(label, "_first")))).scalar()
-    fold = (F.col("_position") - F.element_at(first_of, F.col(label))) % folds
+    firsts = ranked.groupBy(label).agg(F.min("_position")).take(MAX_CLASSES + 1)
+    if len(firsts) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    first_of = F.map_from_arrays(
+        array_literal((row[0] for row in firsts), dict(df.dtypes)[label]),
+        array_literal((row[1] for row in firsts), "bigint"),
+    )
+    fold = (F.col("_position") - F.try_element_at(first_of, label)) % folds
     return ranked.select(*df.columns, fold.cast("int").alias("fold"))

@@ -63,7 +63,7 @@ def nearest_neighbors(
     shared = [F.col(key).alias("id"), (F.col(fold) if fold else F.lit(0)).alias("fold"), *position]
 
     useful = _thin_out(train.select(*shared, F.col(label).alias("label")), search)
-    points, measured = materialize_measured(useful, rows=F.count("*"))
+    points, measured = materialize_measured(useful, rows="count(*)")
     cell_size = _task_rows(train, measured["rows"], cell_rows, _SMALLEST_CELL)
     wanted_cells = math.ceil(measured["rows"] / cell_size)
     tree = fit_cells(points, search.axes, search.weights, measured["rows"], wanted_cells)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import inline_table
-from tillmark.functions.numbers import finite
-from tillmark.ml.features import has_all, is_constant
+from tillmark.functions.numbers import all_finite, finite
+from tillmark.functions.text import text_literal
+from tillmark.ml.features import is_constant
 
 # Directions in which the standardized features vary less than this are taken as collinear.
 _COLLINEAR_VARIANCE = 1e-12
@@ -31,7 +32,7 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The model's value for a row; null if a feature is missing."""
-        terms = (finite(F.col(name)) * F.lit(slope).cast("double") for name, slope in self.slopes.items())
+        terms = (finite(name) * F.lit(slope).cast("double") for name, slope in self.slopes.items())
         return sum(terms, F.lit(self.intercept).cast("double"))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
@@ -45,16 +46,14 @@ def fit_linear(df: DataFrame, features: Sequence[str], target: str) -> LinearMod
     """Fit ``target`` on the features, with an intercept, over the rows that have all of them."""
     columns = [*features, target]
     pairs = np.triu_indices(len(columns))
-    count, means, constant, comoments = (
-        df.where(has_all(columns))
-        .agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*map(is_constant, columns)),
-            F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*pairs))),
-        )
-        .first()
-    )
+    summaries = [
+        [f"avg(double({name}))" for name in columns],
+        [is_constant(name) for name in columns],
+        [f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*pairs)],
+    ]
+    arrays = (f"array({', '.join(aggregates)})" for aggregates in summaries)
+    complete = df.where(all_finite(columns))
+    count, means, constant, comoments = complete.selectExpr("count(*)", *arrays).first()
     if not count:
         return LinearModel(dict.fromkeys(features), None)
 
@@ -82,24 +81,24 @@ def _least_norm_solution(covariance: np.ndarray, with_target: np.ndarray) -> np.
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """One row with ``mae``, ``mse`` and ``r2``, which is null if the actual values do not vary."""
-    error = F.col(actual) - F.col(predicted)
-    mse = F.avg(error * error)
-    explained = F.when(~is_constant(actual), 1 - F.try_divide(mse, F.var_pop(actual)))
-    return df.agg(F.avg(F.abs(error)).alias("mae"), mse.alias("mse"), explained.alias("r2"))
+    mse = f"avg(pow({actual} - {predicted}, 2))"
+    return df.selectExpr(
+        f"avg(abs({actual} - {predicted})) AS mae",
+        f"{mse} AS mse",
+        f"if({is_constant(actual)}, NULL, 1 - try_divide({mse}, var_pop({actual}))) AS r2",
+    )
 
 
 def univariate_fits(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """One least-squares line per feature, each over all the rows that have it and the target."""
-
-    def line(name: str) -> Column:
-        usable = has_all([name, target])
-        x, y = (F.when(usable, F.col(column).cast("double")) for column in (name, target))
-        slope = F.when(is_constant(x), 0.0).otherwise(F.regr_slope(y, x))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(x).alias("row_count"),
-            slope.alias("slope"),
-            (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+    pairs, lines = {}, []
+    for index, name in enumerate(features):
+        x, y, usable = f"_x{index}", f"_y{index}", all_finite([name, target])
+        pairs |= {x: F.when(usable, F.col(name)), y: F.when(usable, F.col(target))}
+        slope = f"if({is_constant(x)}, 0, regr_slope({y}, {x}))"
+        lines.append(
+            f"""struct({text_literal(name)} AS feature, count({x}) AS row_count,
+                       {slope} AS slope, avg({y}) - {slope} * avg({x}) AS intercept)"""
         )
-
-    return df.agg(F.array(*map(line, features)).alias("lines")).select(F.inline("lines"))
+    fitted = df.withColumns(pairs).selectExpr(f"array({', '.join(lines)}) AS fits")
+    return fitted.selectExpr("inline(fits)")

@@ -50,7 +50,7 @@ def _scale(df: DataFrame, measure: str) -> int:
 def revenue_by(df: DataFrame, key: str, measure: str) -> DataFrame:
     """``revenue`` per key. Null amounts count as 0 and refunds subtract."""
     revenue = total(measure, _scale(df, measure)).alias("revenue")
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(revenue)
+    return df.where(F.isnotnull(key)).groupBy(key).agg(revenue)
 
 
 def monthly_revenue(
@@ -60,9 +60,9 @@ def monthly_revenue(
 
     The month is its number from 1 to 12, or its first day if years are kept apart.
     """
-    month = F.month(time) if pool_years else month_start(F.col(time))
+    month = F.month(time) if pool_years else month_start(time)
     revenue = total(measure, _scale(df, measure)).alias("revenue")
-    return df.where(F.col(key).isNotNull()).groupBy(key, month.alias("month")).agg(revenue)
+    return df.where(F.isnotnull(key)).groupBy(key, month.alias("month")).agg(revenue)
 
 
 def abc_classify(
@@ -75,16 +75,17 @@ def abc_classify(
     the running share is null and every class is C.
     """
     ranking = rank_rows(totals, [F.desc(measure), key], running=[measure])
-    running, overall = F.col(f"running_{measure}"), ranking.totals[measure]
+    running, overall = f"running_{measure}", ranking.totals[measure]
+    scale = _scale(totals, measure)
 
     def within(limit: float) -> Column:
-        return _share_within(running, overall, limit, rule.inclusive, _scale(totals, measure))
+        return _share_within(F.col(running), overall, limit, rule.inclusive, scale)
 
     abc = F.when(within(rule.a_limit), "A").when(within(rule.b_limit), "B").otherwise("C")
     return ranking.rows.select(
         "*",
-        ratio(F.col("position"), F.lit(ranking.count)).alias("key_share"),
-        ratio(running, F.lit(overall)).alias("running_share"),
+        ratio("position", str(ranking.count)).alias("key_share"),
+        ratio(running, str(overall)).alias("running_share"),
         abc.alias("abc"),
     )
 
@@ -117,15 +118,15 @@ def xyz_classify(monthly: DataFrame, key: str, bounds: Sequence[float] = XYZ_BOU
     Undated rows count toward ``revenue`` only, and months that net to 0 are skipped. With fewer
     than two months, or a mean of 0, ``cv`` is null and the class is Z.
     """
-    traded = F.when(F.col("month").isNotNull() & (F.col("revenue") != 0), F.col("revenue"))
-    steady = (F.count(traded) > 1) & (F.min(traded) == F.max(traded))
-    spread = monthly.groupBy(key).agg(
-        F.sum("revenue").alias("revenue"),
-        F.count(traded).cast("int").alias("months"),
-        ratio(F.sum(traded), F.count(traded)).alias("avg_revenue"),
-        F.when(steady, 0.0).otherwise(F.stddev_samp(traded)).alias("std_revenue"),
+    traded = monthly.selectExpr("*", "if(month IS NULL OR revenue = 0, NULL, revenue) AS traded")
+    steady = "count(traded) > 1 AND min(traded) = max(traded)"
+    spread = traded.groupBy(key).agg(
+        F.expr("sum(revenue) AS revenue"),
+        F.expr("int(count(traded)) AS months"),
+        ratio("sum(traded)", "count(traded)").alias("avg_revenue"),
+        F.expr(f"if({steady}, 0, stddev_samp(traded)) AS std_revenue"),
     )
-    cv = ratio(F.col("std_revenue"), F.col("avg_revenue"))
+    cv = ratio("std_revenue", "avg_revenue")
     xyz = case_buckets(F.round(cv, _CV_DIGITS), bounds, "XYZ")
     return spread.select("*", cv.alias("cv"), xyz.alias("xyz"))
 
@@ -145,7 +146,7 @@ def month_matrix(monthly: DataFrame, key: str) -> DataFrame:
     """Pooled :func:`monthly_revenue` as columns ``m01`` to ``m12``, with 0 for empty months."""
     scale = _scale(monthly, "revenue")
     cells = [
-        total(F.when(F.col("month") == month, F.col("revenue")), scale).alias(f"m{month:02d}")
+        total(f"if(month = {month}, revenue, NULL)", scale).alias(f"m{month:02d}")
         for month in range(1, 13)
     ]
-    return monthly.where(F.col("month").isNotNull()).groupBy(key).agg(*cells)
+    return monthly.where("month IS NOT NULL").groupBy(key).agg(*cells)

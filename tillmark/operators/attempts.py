@@ -43,8 +43,8 @@ _DELIVERY_ORDER = (
 
 def with_typed_time(raw: DataFrame) -> DataFrame:
     """Read ``created_at`` as a time, null if it is unreadable, keeping it as ``created_text``."""
-    text = F.col("created_at")
-    return raw.withColumns({"created_text": text, "created_at": parse_event_time(text)})
+    typed = {"created_text": F.col("created_at"), "created_at": parse_event_time("created_at")}
+    return raw.withColumns(typed)
 
 
 def flatten(raw: DataFrame) -> DataFrame:
@@ -60,8 +60,9 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 
 def with_attempt_ids(flat: DataFrame) -> DataFrame:
     """Put an ``id`` in front of flattened deliveries. It is the same for an attempt in every load."""
-    key = F.to_json(F.array(*(F.col(name).cast("string") for name in ATTEMPT_KEY)))
-    return flat.select(F.sha2(key, 256).alias("id"), *_FIELDS, "pulled_at")
+    # Each part comes after its length, so that no two keys give the same text.
+    parts = (f"coalesce(octet_length(string({n})) || ':' || string({n}), '-')" for n in ATTEMPT_KEY)
+    return flat.selectExpr(f"sha2({' || '.join(parts)}, 256) AS id", *_FIELDS, "pulled_at")
 
 
 def number_deliveries(raw: DataFrame) -> DataFrame:
@@ -102,9 +103,9 @@ def approx_active_users(attempts: DataFrame) -> DataFrame:
     Only a sketch per day is shuffled, and a month is the union of its days' sketches.
     """
     days = attempts.groupBy(_day()).agg(
-        F.count("created_at").alias("attempts"), distinct_sketch(F.col("user_id")).alias("users")
+        F.count("created_at").alias("attempts"), F.expr(distinct_sketch("user_id")).alias("users")
     )
-    periods = F.create_map(F.lit("day"), "day", F.lit("month"), month_start(F.col("day")))
+    periods = F.create_map(F.lit("day"), "day", F.lit("month"), month_start("day"))
     return (
         _dated(days)
         .select(F.explode(periods).alias("grain", "period_start"), "attempts", "users")
@@ -122,31 +123,26 @@ def check_deliveries(deliveries: DataFrame, key: Sequence[str], per: Sequence[st
     ``created_at`` may be text or a time. It is in the future if it is later than its own pull.
     """
     copies = quality.nan_to_null(quality.count_copies(deliveries))
-    created = F.col("created_at")
     is_text = dict(deliveries.dtypes)["created_at"] == "string"
-    timed = copies.withColumn("time", parse_event_time(created) if is_text else created)
+    timed = copies.withColumn("time", parse_event_time("created_at") if is_text else F.col("created_at"))
     findings = {
         "invalid_types": quality.outside_domain(F.col("attempt_type"), ATTEMPT_TYPES, False),
         "invalid_grades": quality.outside_domain(F.col("is_correct"), GRADES, True),
         "unreadable_times": F.col("time").isNull(),
         "future_rows": F.col("time") > F.col("pulled_at"),
     }
-    per_key = timed.groupBy(*per, *key).agg(
+    per_key = timed.withColumns(findings).groupBy(*per, *key).agg(
         F.sum("copies").alias("rows"),
         F.count("*").alias("versions"),
         F.max("time").alias("latest"),
-        *(quality.copies_where(found).alias(name) for name, found in findings.items()),
+        *(F.expr(f"sum(if({name}, copies, 0)) AS {name}") for name in findings),
     )
-
-    def summed(value: Column | str) -> Column:
-        return F.coalesce(F.sum(value), F.lit(0))
-
     return per_key.groupBy(*per).agg(
-        summed("rows").alias("row_count"),
-        summed(F.col("rows") - F.col("versions")).alias("duplicate_rows"),
-        (summed("rows") == F.count("*")).alias("key_unique"),
-        *(summed(name).alias(name) for name in findings),
-        F.max("latest").alias("max_created_at"),
+        F.expr("coalesce(sum(rows), 0) AS row_count"),
+        F.expr("coalesce(sum(rows - versions), 0) AS duplicate_rows"),
+        F.expr("count_if(rows > 1) = 0 AS key_unique"),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in findings),
+        F.expr("max(latest) AS max_created_at"),
     )
 
 

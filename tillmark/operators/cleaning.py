@@ -30,15 +30,16 @@ UNKNOWN_PROFESSION = "UNKNOWN PROFESSION"
 UNKNOWN_CATEGORY = "UNKNOWN CATEGORY"
 
 
-def whole_in_range(value: Column, low: int, high: int) -> Column:
+def whole_in_range(value: str, low: int, high: int) -> Column:
     """``value`` truncated toward zero, as a double; null unless it then lies in ``[low, high]``."""
-    whole = value.try_cast("bigint")
-    return F.when(whole.between(low, high), whole.cast("double"))
+    whole = f"try_cast({value} AS bigint)"
+    return F.expr(f"if({whole} >= {low} AND {whole} <= {high}, double({whole}), NULL)")
 
 
-def plausible_time(time: Column, as_of: Moment) -> Column:
+def plausible_time(time: str, as_of: Moment) -> Column:
     """``time``, or null if it is after ``as_of`` or is the 1970 stand-in for a missing date."""
-    return F.when((time != times.epoch()) & (time <= times.time_literal(as_of)), time)
+    stand_in, latest = times.time_literal(times.EPOCH), times.time_literal(as_of)
+    return F.expr(f"if({time} != {stand_in} AND {time} <= {latest}, {time}, NULL)")
 
 
 def impute_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,7 +50,7 @@ def impute_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kinds = {name: df.schema[name].dataType for name in columns}
     timed = [name for name in columns if isinstance(kinds[name], TimestampNTZType)]
-    numbers = df.withColumns({name: times.to_micros(F.col(name)) for name in timed})
+    numbers = df.withColumns({name: times.to_micros(name) for name in timed})
     return df.withColumns(
         {
             name: F.coalesce(name, _as_column_value(median, kinds[name]))
@@ -61,7 +62,7 @@ def impute_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _as_column_value(number: Fraction, kind: DataType) -> Column:
     if isinstance(kind, TimestampNTZType):
-        return times.from_micros(F.lit(math.floor(number)))
+        return F.expr(times.time_literal(times.from_micros(math.floor(number))))
     if isinstance(kind, DecimalType):
         return F.lit(as_decimal(round_half_away(number * 10**kind.scale), kind.scale)).cast(kind)
     return F.lit(float(number))
@@ -78,7 +79,7 @@ def fix_typos(df: DataFrame, column: str, corrections: Mapping[str, Iterable[str
         for wrong in map(str.upper, misspellings):
             if targets.setdefault(wrong, right.upper()) != right.upper():
                 raise ValueError(f"{wrong} is listed under both {targets[wrong]} and {right}")
-    replacement = map_values(F.col(column), targets).cast("string")
+    replacement = map_values(column, targets)
     return df.withColumn(column, F.upper(column)).withColumns(
         {column: F.coalesce(replacement, column), "corrected": replacement.isNotNull()}
     )
@@ -89,14 +90,14 @@ def parse_mixed_dates(df: DataFrame, column: str) -> DataFrame:
 
     Month-first wins over day-first, so 03/04/2024 is 4 March, and is flagged as ambiguous.
     """
-    text, month_first, day_first = F.col(column), F.col("_month_first"), F.col("_day_first")
+    month_first, day_first = F.col("_month_first"), F.col("_day_first")
     return df.select(
         "*",
-        times.parse_time(text, times.MONTH_FIRST).alias("_month_first"),
-        times.parse_time(text, times.DAY_FIRST).alias("_day_first"),
+        times.parse_time(column, times.MONTH_FIRST).alias("_month_first"),
+        times.parse_time(column, times.DAY_FIRST).alias("_day_first"),
     ).select(
         *df.columns,
-        F.coalesce(times.parse_time(text, times.YEAR_FIRST), month_first, day_first).alias("parsed"),
+        F.coalesce(times.parse_time(column, times.YEAR_FIRST), month_first, day_first).alias("parsed"),
         F.coalesce(month_first != day_first, F.lit(False)).alias("ambiguous"),
     )
 
@@ -105,17 +106,17 @@ def clean_shoppers(raw: DataFrame, as_of: Moment) -> DataFrame:
     """Tidy names, cities and professions, and replace implausible ages and dates by the median."""
     typed = raw.select(
         "id",
-        F.coalesce(strip_whitespace(F.col("name")), F.lit(UNKNOWN_NAME)).alias("name"),
-        whole_in_range(F.col("age"), MIN_AGE, MAX_AGE).alias("age"),
+        F.coalesce(strip_whitespace("name"), F.lit(UNKNOWN_NAME)).alias("name"),
+        whole_in_range("age", MIN_AGE, MAX_AGE).alias("age"),
         F.upper("city").alias("city"),
         F.upper("profession").alias("profession"),
-        times.parse_time(F.col("join_date"), JOIN_DATE_LAYOUTS).alias("join_date"),
+        times.parse_time("join_date", JOIN_DATE_LAYOUTS).alias("join_date"),
     )
     profession = snap_to_vocabulary(F.col("profession"), PROFESSIONS)
     checked = typed.withColumns(
         {
             "profession": F.coalesce(profession, F.lit(UNKNOWN_PROFESSION)),
-            "join_date": plausible_time(F.col("join_date"), as_of),
+            "join_date": plausible_time("join_date", as_of),
         }
     )
     return impute_medians(checked, ["age", "join_date"])
@@ -126,14 +127,14 @@ def parse_purchases(raw: DataFrame) -> DataFrame:
     return raw.select(
         "id",
         "user_id",
-        times.parse_time(F.col("purchase_date"), PURCHASE_DATE_LAYOUTS).alias("purchase_date"),
-        parse_amount(F.col("amount")).alias("amount"),
+        times.parse_time("purchase_date", PURCHASE_DATE_LAYOUTS).alias("purchase_date"),
+        parse_amount("amount").alias("amount"),
         F.coalesce(F.upper("category"), F.lit(UNKNOWN_CATEGORY)).alias("category"),
     )
 
 
 def clean_purchases(raw: DataFrame, as_of: Moment) -> DataFrame:
     """Type the purchase sheet and fill bad dates and amounts with the median. Refunds stay."""
-    bought = plausible_time(F.col("purchase_date"), as_of)
+    bought = plausible_time("purchase_date", as_of)
     checked = parse_purchases(raw).withColumn("purchase_date", bought)
     return impute_medians(checked, ["purchase_date", "amount"])

@@ -30,16 +30,16 @@ class Filters:
     def shoppers(self, shoppers: DataFrame) -> DataFrame:
         """The shoppers of the chosen ages and professions."""
         if self.min_age is not None:
-            shoppers = shoppers.where(finite(F.col("age")) >= self.min_age)
+            shoppers = shoppers.where(finite("age") >= self.min_age)
         if self.max_age is not None:
-            shoppers = shoppers.where(finite(F.col("age")) <= self.max_age)
+            shoppers = shoppers.where(finite("age") <= self.max_age)
         if self.professions is not None:
             shoppers = shoppers.where(F.col("profession").isin(*self.professions))
         return shoppers
 
     def in_period(self, purchases: DataFrame) -> DataFrame:
         """The purchases of the chosen period. Undated ones count only while none is chosen."""
-        return purchases.where(within(F.col("purchase_date"), self.start, self.end))
+        return purchases.where(within("purchase_date", self.start, self.end))
 
     def purchases(self, purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
         """The period's purchases: everybody's, or the chosen shoppers' if any are singled out."""
@@ -50,7 +50,7 @@ class Filters:
 
 
 def _age_band(width: int) -> Column:
-    return (F.floor(finite(F.col("age")) / width) * width).alias("age_band")
+    return (F.floor(finite("age") / width) * width).alias("age_band")
 
 
 def age_distribution(shoppers: DataFrame, width: int = AGE_BAND_YEARS) -> DataFrame:
@@ -65,7 +65,7 @@ def profession_distribution(shoppers: DataFrame) -> DataFrame:
 
 def signup_trend(shoppers: DataFrame) -> DataFrame:
     """New and cumulative shoppers for every month from the first sign-up to the last."""
-    months = monthly_counts(shoppers, F.col("join_date"), "new_users")
+    months = monthly_counts(shoppers, "join_date", "new_users")
     return rank_rows(months, ["month_end"], running=["new_users"]).rows.select(
         "month_end", "new_users", F.col("running_new_users").alias("total_users")
     )
@@ -79,12 +79,12 @@ def shopper_spend(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def buyer_kpis(spend: DataFrame) -> DataFrame:
     """One row from :func:`shopper_spend`: shoppers, those who bought, and their mean spend."""
-    buyers = F.count("total_amount")
+    buyers = "count(total_amount)"
     return spend.agg(
         F.count("*").alias("total_users"),
-        buyers.alias("active_users"),
-        percent(buyers, F.count("*")).alias("buyer_percent"),
-        ratio(F.sum("total_amount"), buyers).alias("spend_per_buyer"),
+        F.expr(buyers).alias("active_users"),
+        percent(buyers, "count(*)").alias("buyer_percent"),
+        ratio("sum(total_amount)", buyers).alias("spend_per_buyer"),
     )
 
 
@@ -109,7 +109,7 @@ def purchase_kpis(purchases: DataFrame) -> DataFrame:
     return purchases.agg(
         F.count("*").alias("purchase_count"),
         total("amount").alias("total_amount"),
-        ratio(F.sum("amount"), F.count("amount")).alias("avg_amount"),
+        ratio("sum(amount)", "count(amount)").alias("avg_amount"),
     )
 
 
@@ -119,13 +119,13 @@ def category_distribution(purchases: DataFrame) -> DataFrame:
         F.count("*").alias("purchase_count"), total("amount").alias("revenue")
     )
     return with_totals(
-        categories, all_purchases=F.sum("purchase_count"), all_revenue=F.sum("revenue")
+        categories, all_purchases="sum(purchase_count)", all_revenue="sum(revenue)"
     ).select(
         "category",
         "purchase_count",
-        percent(F.col("purchase_count"), F.col("all_purchases")).alias("purchase_percent"),
+        percent("purchase_count", "all_purchases").alias("purchase_percent"),
         "revenue",
-        percent(F.col("revenue"), F.col("all_revenue")).alias("revenue_percent"),
+        percent("revenue", "all_revenue").alias("revenue_percent"),
     )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillmark.functions.literals import inline_table
+from tillmark.functions.literals import array_literal, inline_table
 from tillmark.functions.numbers import as_decimal, finite, percent
+from tillmark.functions.text import quoted
 from tillmark.functions.times import month_start
 from tillmark.operators.joins import with_totals
 from tillmark.operators.ordering import top_rows
@@ -30,8 +31,8 @@ def value_counts(df: DataFrame, column: Column | str) -> DataFrame:
 
 def value_shares(df: DataFrame, column: Column | str) -> DataFrame:
     """:func:`value_counts` with each value's ``row_percent`` of all rows."""
-    counts = with_totals(value_counts(df, column), all_rows=F.sum("row_count"))
-    share = percent(F.col("row_count"), F.col("all_rows"))
+    counts = with_totals(value_counts(df, column), all_rows="sum(row_count)")
+    share = percent("row_count", "all_rows")
     return counts.select("value", "row_count", share.alias("row_percent"))
 
 
@@ -41,7 +42,7 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
     return top_rows(value_counts(df, F.lower(column)), order, k)
 
 
-def monthly_counts(df: DataFrame, time: Column, name: str = "row_count") -> DataFrame:
+def monthly_counts(df: DataFrame, time: str, name: str = "row_count") -> DataFrame:
     """Rows per ``month_end`` from the first dated month to the last, with 0 for empty months."""
     counts = materialize(df.groupBy(month_start(time).alias("month")).count())
     span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
@@ -51,13 +52,13 @@ def monthly_counts(df: DataFrame, time: Column, name: str = "row_count") -> Data
     )
 
 
-def histogram(df: DataFrame, value: Column, bins: int) -> DataFrame:
+def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     """Counts of the finite values in ``bins`` equal bins from the least to the greatest.
 
     Bins are numbered from 0 and empty ones are kept. A value on an edge goes to the upper bin, but
     the last bin is closed. If all values are equal, the range extends 0.5 each way.
     """
-    values = df.select(value.alias("raw")).select(finite(F.col("raw")).alias("value"))
+    values = df.select(finite(quoted(column)).alias("value"))
     least, greatest = values.agg(F.min("value"), F.max("value")).first()
     if least is None:
         return inline_table(df.sparkSession, [], f"{_BINS_SCHEMA}, value_count bigint")
@@ -69,20 +70,16 @@ def histogram(df: DataFrame, value: Column, bins: int) -> DataFrame:
     value_type = values.schema["value"].dataType
     if isinstance(value_type, DecimalType):
         scale = value_type.scale
-        cuts = [as_decimal(math.ceil(edge * 10**scale), scale) for edge in edges]
+        firsts = [as_decimal(math.ceil(edge * 10**scale), scale) for edge in edges[:-1]]
+        starts = array_literal(firsts, f"decimal(38,{scale})")
     else:
-        cuts = [float(edge) for edge in edges]
+        starts = array_literal(map(float, edges[:-1]), "double")
 
-    def bin_among(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last + 1) // 2
-        lower_half = F.when(F.col("value") < cuts[middle], bin_among(first, middle - 1))
-        return lower_half.otherwise(bin_among(middle, last))
-
-    counts = values.groupBy(bin_among(0, bins - 1).alias("bin")).agg(
-        F.count("value").alias("value_count")
-    )
+    # Floating-point arithmetic finds the nearest edge, and an exact comparison decides the side.
+    offset = (F.col("value").cast("double") / 2 - float(low / 2)) / float((high - low) / 2)
+    near = values.withColumn("edge", F.least((offset * bins + 0.5).cast("int"), F.lit(bins - 1)))
+    below = (F.col("value") < F.get(starts, "edge")).cast("int")
+    counts = near.groupBy((F.col("edge") - below).alias("bin")).agg(F.expr("count(*) AS value_count"))
     bounds = [
         {"bin": index, "lower_edge": float(edges[index]), "upper_edge": float(edges[index + 1])}
         for index in range(bins)
@@ -96,7 +93,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     quartiles = exact_quantiles(df, columns, QUARTILES)
 
     def summary(name: str) -> Column:
-        value = finite(F.col(name).cast("double"))
+        value = finite(f"double({quoted(name)})")
         q1, median, q3 = map(_double, quartiles[name])
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -119,7 +116,7 @@ def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
     Whiskers end at the furthest values within ``whisker`` interquartile ranges of the box.
     """
     q1, median, q3 = map(_double, exact_quantiles(df, [column], QUARTILES)[column])
-    value = finite(F.col(column).cast("double"))
+    value = finite(f"double({quoted(column)})")
     low_fence, high_fence = q1 - (q3 - q1) * whisker, q3 + (q3 - q1) * whisker
     inside = F.when(value.between(low_fence, high_fence), value)
     return df.agg(

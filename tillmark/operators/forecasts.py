@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from zoneinfo import ZoneInfo
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +10,8 @@ from tillmark.operators.upsert import latest_versions
 
 STEP_SCHEMA = "struct<dt: bigint, main: struct<temp: double>, wind: struct<speed: double>>"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'rejected')"""
 
 # Unix seconds of the first and the last full day of the years 1 to 9999, in any zone.
 _EARLIEST_STEP, _LATEST_STEP = -62_135_510_400, 253_402_214_399
@@ -25,35 +20,30 @@ _EARLIEST_STEP, _LATEST_STEP = -62_135_510_400, 253_402_214_399
 _ROUNDING_NOISE = 1e-9
 
 
-def _list_elements(body: Column, element_type: str) -> Column:
-    """The ``list`` of a body that is one whole JSON object and fits the type, else null.
+def _list_elements(body: str, element_type: str) -> str:
+    """SQL for the ``list`` of a body that is one whole JSON object and fits the type, else null.
 
     The JSON parser stops after the first value and would overlook text that follows it. So the body
     is put in an array before a seal made from its own hash, which only a whole body leaves intact.
     """
-    seal = F.xxhash64(body)
-    sealed = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = f"xxhash64({body})"
+    sealed = f"""concat('{{"parts": [', {body}, ', {{"seal": ', string({seal}), '}}]}}')"""
     schema = f"parts array<struct<list: array<{element_type}>, seal: string>>, rejected string"
-
-    def unwrap(parsed: Column) -> Column:
-        parts = parsed["parts"]
-        intact = parsed["rejected"].isNull() & (F.get(parts, 1)["seal"] == seal.cast("string"))
-        return F.when(intact, F.get(parts, 0)["list"])
-
+    intact = f"parsed.rejected IS NULL AND get(parsed.parts, 1).seal = string({seal})"
     # Passing the result through a one-element array parses the text once, not once per use.
-    return F.get(F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), unwrap), 0)
+    return f"""transform(array(from_json({sealed}, '{schema}', {_STRICT_JSON})),
+                         parsed -> if({intact}, get(parsed.parts, 0).list, NULL))[0]"""
 
 
-def _steps(body: Column) -> Column:
-    """The list elements that have an integer ``dt``; null unless the body is a usable document."""
+def _steps(body: str) -> str:
+    """SQL for the elements that have an integer ``dt``; null unless the body is a usable document."""
     # One value of the wrong kind spoils the typed reading. Such a body is read again element by
     # element, without escaped quotes so that a text element cannot pass for an object.
-    unquoted = F.regexp_replace(body, r'\\(["\\]|u0022)', "_")
-    one_by_one = F.transform(
-        _list_elements(unquoted, "string"), lambda text: F.from_json(text, STEP_SCHEMA, _STRICT_JSON)
-    )
-    elements = F.coalesce(_list_elements(body, STEP_SCHEMA), one_by_one)
-    return F.filter(elements, lambda step: step["dt"].between(_EARLIEST_STEP, _LATEST_STEP))
+    unquoted = rf"""regexp_replace({body}, r'\\(["\\]|u0022)', '_')"""
+    one_by_one = f"""transform({_list_elements(unquoted, "string")},
+                               text -> from_json(text, '{STEP_SCHEMA}', {_STRICT_JSON}))"""
+    return f"""filter(coalesce({_list_elements(body, STEP_SCHEMA)}, {one_by_one}),
+                      step -> step.dt >= {_EARLIEST_STEP} AND step.dt <= {_LATEST_STEP})"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -61,20 +51,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     The other outcomes are 'no_response', 'http_error' and 'bad_body'.
     """
-    status = F.col("http_status")
-    outcome = (
-        F.when(status.isNull(), "no_response")
-        .when(status >= 400, "http_error")
-        .when(F.col("steps").isNull(), "bad_body")
-        .otherwise("ok")
-    )
-    parsed = responses.withColumn("steps", F.when(status < 400, _steps(F.col("body"))))
-    return parsed.drop("body").withColumn("outcome", outcome)
+    steps = f"if(http_status < 400, {_steps('body')}, NULL) AS steps"
+    outcome = """CASE WHEN http_status IS NULL THEN 'no_response'
+                      WHEN http_status >= 400 THEN 'http_error'
+                      WHEN steps IS NULL THEN 'bad_body'
+                      ELSE 'ok' END AS outcome"""
+    return responses.selectExpr("* EXCEPT (body)", steps).selectExpr("*", outcome)
 
 
 def response_log(parsed: DataFrame) -> DataFrame:
     """Per request of :func:`parse_responses`: its outcome, and the steps and UTC span it covers."""
-    times = F.col("steps.dt")
     return parsed.select(
         "location_id",
         "lat",
@@ -82,8 +68,8 @@ def response_log(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         "outcome",
         F.array_size("steps").alias("step_count"),
-        from_epoch(F.array_min(times)).alias("first_step"),
-        from_epoch(F.array_max(times)).alias("last_step"),
+        from_epoch("array_min(steps.dt)").alias("first_step"),
+        from_epoch("array_max(steps.dt)").alias("last_step"),
     )
 
 
@@ -98,7 +84,7 @@ def step_rows(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
     steps = parsed.select("location_id", "fetched_at", F.inline_outer("steps"))
     return steps.where(F.col("dt").isNotNull()).select(
         "location_id",
-        from_epoch(F.col("dt"), ZoneInfo(zone).key).alias("forecast_at"),
+        from_epoch("dt", zone).alias("forecast_at"),
         "fetched_at",
         F.col("main.temp").alias("temp"),
         F.col("wind.speed").alias("speed_wind_s"),
@@ -107,7 +93,7 @@ def step_rows(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def forecast_table(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
     """:func:`step_rows` with the time split into a date, a time of day and seconds since midnight."""
-    seconds = seconds_since_midnight(F.col("forecast_at"))
+    seconds = seconds_since_midnight("forecast_at")
     return (
         step_rows(parsed, zone)
         .withColumn("time_seconds", seconds)
@@ -115,7 +101,7 @@ def forecast_table(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
             "location_id",
             "fetched_at",
             F.col("forecast_at").cast("date").alias("forecast_date"),
-            format_duration(F.col("time_seconds")).alias("forecast_time"),
+            format_duration("time_seconds").alias("forecast_time"),
             "time_seconds",
             "temp",
             "speed_wind_s",
@@ -127,10 +113,10 @@ def intraday_profile(forecast: DataFrame) -> DataFrame:
     """Mean temperature and wind of :func:`forecast_table` per location, date and time of day."""
 
     def mean(name: str) -> Column:
-        return F.when(F.abs(F.avg(name)) <= _ROUNDING_NOISE, 0.0).otherwise(F.avg(name))
+        return F.expr(f"if(abs(avg({name})) <= {_ROUNDING_NOISE}, 0, avg({name}))")
 
     return forecast.groupBy("location_id", "forecast_date", "time_seconds").agg(
-        format_duration(F.col("time_seconds"), with_seconds=False).alias("time_label"),
+        format_duration("time_seconds", with_seconds=False).alias("time_label"),
         F.count("*").alias("points"),
         mean("temp").alias("avg_temp"),
         mean("speed_wind_s").alias("avg_wind"),

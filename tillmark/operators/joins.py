@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MIN_SALTS = 64
+from tillmark.session import materialize_measured
 
+# The most keys that are sent to every executor: some tens of megabytes as a hash table.
+BROADCAST_KEYS = 1_000_000
 
-def with_totals(df: DataFrame, **totals: Column) -> DataFrame:
-    """Put aggregates of the whole of ``df`` on each of its rows.
+_FEWEST_SALTS = 64
+
+
+def with_totals(df: DataFrame, **totals: str) -> DataFrame:
+    """Put SQL aggregates of the whole of ``df`` on each of its rows.
 
     They come from one scalar subquery, which reuses the shuffle that produced ``df``.
     """
-    overall = df.agg(F.struct(*(value.alias(name) for name, value in totals.items()))).scalar()
-    return df.select("*", overall.alias("_totals")).select(*df.columns, "_totals.*")
+    fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in totals.items())
+    overall = df.selectExpr(f"struct({fields})").scalar()
+    return df.withColumn("_totals", overall).selectExpr("* EXCEPT (_totals)", "_totals.*")
 
 
 def flag_orphans(
-    child: DataFrame, foreign_key: str, parent_keys: DataFrame, row_key: str = "id"
+    child: DataFrame,
+    foreign_key: str,
+    parent_keys: DataFrame,
+    row_key: str = "id",
+    broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """Add ``is_orphan``: the foreign key is not null, yet not in the one column of ``parent_keys``.
 
-    Only the orphan keys are joined back to the rows, and they are normally few enough for Spark to
-    broadcast. In case they are not, the join is salted by ``row_key``, so a hot key is spread out.
+    The orphans are found among the distinct keys. Up to ``broadcast_keys`` of them are broadcast,
+    and the rows are then not shuffled at all. Beyond that, the join is salted by ``row_key``.
     """
-    salts = max(_MIN_SALTS, child.sparkSession.sparkContext.defaultParallelism)
-    salted = child.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(salts)))
-    orphans = (
-        salted.select(foreign_key, "_salt")
-        .where(F.col(foreign_key).isNotNull())
-        .groupBy(foreign_key, "_salt")
-        .agg(F.bool_or(F.lit(True)).alias("is_orphan"))
-        .join(parent_keys.toDF(foreign_key).distinct(), foreign_key, "left_anti")
-    )
-    return salted.join(orphans, [foreign_key, "_salt"], "left").select(
-        *child.columns, F.coalesce("is_orphan", F.lit(False)).alias("is_orphan")
+    used = child.select(foreign_key).dropna().distinct()
+    absent = used.join(parent_keys.toDF(foreign_key).selectExpr("*", "true AS known"), foreign_key, "left")
+    orphans, found = materialize_measured(
+        absent.where("known IS NULL").selectExpr(foreign_key, "true AS is_orphan"), keys="count(*)"
     )
+    if found["keys"] <= broadcast_keys:
+        marked = child.join(F.broadcast(orphans), foreign_key, "left")
+    else:
+        salts = max(_FEWEST_SALTS, child.sparkSession.sparkContext.defaultParallelism)
+        salted = child.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(salts)))
+        slots = salted.select(foreign_key, "_salt").distinct().join(orphans, foreign_key)
+        marked = salted.join(slots, [foreign_key, "_salt"], "left")
+    return marked.select(*child.columns, F.expr("is_orphan IS NOT NULL AS is_orphan"))
 
 
 def keep_known(

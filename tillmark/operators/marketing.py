@@ -42,21 +42,18 @@ _BEHAVIOUR = ("time_on_site_sec", "pages_per_session", "bounce_rate_percent")
 
 def real_accounts(users: DataFrame, first_id: int = FIRST_REAL_ACCOUNT) -> DataFrame:
     """Accounts other than test accounts: ``user_id``, ``cohort_month`` and ``is_active``."""
-    return users.where(F.col("id") >= first_id).select(
-        F.col("id").alias("user_id"),
-        month_start(F.col("date_joined")).alias("cohort_month"),
-        "is_active",
-    )
+    real = users.where(F.col("id") >= first_id).withColumn("cohort_month", month_start("date_joined"))
+    return real.selectExpr("id AS user_id", "cohort_month", "is_active")
 
 
 def eligible_accounts(users: DataFrame, first_id: int = FIRST_REAL_ACCOUNT) -> DataFrame:
     """The real, activated accounts that cohort reports cover. Undated ones form a null cohort."""
-    return real_accounts(users, first_id).where(F.col("is_active") == 1).drop("is_active")
+    return real_accounts(users, first_id).where("is_active = 1").drop("is_active")
 
 
 def cohort_label(month: str = "cohort_month") -> Column:
     """A cohort's month as ``yyyy-MM``, named ``cohort``."""
-    return F.col(month).cast("string").substr(1, 7).alias("cohort")
+    return F.expr(f"left(string({month}), 7) AS cohort")
 
 
 def user_totals(metrics: DataFrame) -> DataFrame:
@@ -64,11 +61,12 @@ def user_totals(metrics: DataFrame) -> DataFrame:
 
     A sum without values is null. Spark computes only the columns that a report goes on to use.
     """
-    return metrics.groupBy("user_id").agg(
-        *(F.sum(name).alias(f"total_{name}") for name in (*_FUNNEL, *_BEHAVIOUR)),
-        *(F.sum(name).cast("decimal(38,2)").alias(f"total_{name}") for name in _MONEY),
-        *(F.count(name).alias(f"count_{name}") for name in _BEHAVIOUR),
-    )
+    aggregates = [
+        *(f"sum({name}) AS total_{name}" for name in (*_FUNNEL, *_BEHAVIOUR)),
+        *(f"cast(sum({name}) AS decimal(38,2)) AS total_{name}" for name in _MONEY),
+        *(f"count({name}) AS count_{name}" for name in _BEHAVIOUR),
+    ]
+    return metrics.groupBy("user_id").agg(*map(F.expr, aggregates))
 
 
 def account_totals(metrics: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -78,7 +76,7 @@ def account_totals(metrics: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def monthly_visits(entries: DataFrame) -> DataFrame:
     """``visits`` per ``user_id`` and ``activity_month``, which is null for undated entries."""
-    month = month_start(F.col("entry_at")).alias("activity_month")
+    month = month_start("entry_at").alias("activity_month")
     return entries.groupBy("user_id", month).agg(F.count("*").alias("visits"))
 
 
@@ -90,11 +88,10 @@ def exposure_and_return(totals: DataFrame) -> DataFrame:
 
 def cohort_conversions(totals: DataFrame) -> DataFrame:
     """Funnel rates per cohort, in percent. They are ratios of sums, not means of ratios."""
-    sums = totals.groupBy("cohort_month").agg(*(F.sum(f"total_{s}").alias(s) for s in _FUNNEL))
-    rates = [
-        rounded_percent(F.col(reached), F.col(origin)).alias(rate)
-        for rate, (reached, origin) in CONVERSIONS.items()
-    ]
+    sums = totals.groupBy("cohort_month").agg(
+        *(F.expr(f"sum(total_{stage}) AS {stage}") for stage in _FUNNEL)
+    )
+    rates = [rounded_percent(*stages).alias(rate) for rate, stages in CONVERSIONS.items()]
     return sums.select(cohort_label(), *rates)
 
 
@@ -102,14 +99,14 @@ def cohort_engagement(totals: DataFrame) -> DataFrame:
     """Time on site, pages per session and bounce rate per cohort, as plain means over records."""
 
     def mean(name: str, places: int) -> Column:
-        return rounded_ratio(F.sum(f"total_{name}"), F.sum(f"count_{name}"), places)
+        return rounded_ratio(f"sum(total_{name})", f"sum(count_{name})", places)
 
     means = totals.groupBy("cohort_month").agg(
         mean("time_on_site_sec", 0).alias("seconds"),
         mean("pages_per_session", 2).cast("decimal(9,2)").alias("avg_pages_per_session"),
         mean("bounce_rate_percent", 2).cast("decimal(5,2)").alias("avg_bounce_rate"),
     )
-    time_on_site = format_duration(F.col("seconds")).alias("avg_time_on_site")
+    time_on_site = format_duration("seconds").alias("avg_time_on_site")
     return means.select(cohort_label(), time_on_site, "avg_pages_per_session", "avg_bounce_rate")
 
 
@@ -121,7 +118,7 @@ def cohort_sessions(visits: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("cohort_month")
         .agg(F.sum("visits").alias("total_sessions"), F.count("*").alias("unique_users"))
     )
-    mean = rounded_ratio(F.col("total_sessions"), F.col("unique_users"))
+    mean = rounded_ratio("total_sessions", "unique_users")
     return cohorts.select(
         cohort_label(), "total_sessions", "unique_users", mean.alias("avg_sessions_per_user")
     )
@@ -144,18 +141,15 @@ def cohort_segment_counts(totals: DataFrame, bounds: Sequence[int] = CLICK_BOUND
 
 
 def _spend_sums() -> list[Column]:
-    return [F.sum(f"total_{name}").alias(f"total_{name}") for name in ("purchases", *_MONEY)]
+    return [F.expr(f"sum(total_{name}) AS total_{name}") for name in ("purchases", *_MONEY)]
 
 
 def _returns() -> list[Column]:
-    def revenue_per(divisor: Column) -> Column:
-        zero = F.lit(0).cast("decimal(24,2)")
-        return F.when(divisor == 0, zero).otherwise(rounded_ratio(F.col("total_revenue"), divisor))
+    def revenue_per(divisor: str) -> Column:
+        zero_if_none = F.expr(f"if({divisor} = 0, 0BD, NULL)")
+        return F.coalesce(rounded_ratio("total_revenue", divisor), zero_if_none)
 
-    return [
-        revenue_per(F.col("total_purchases")).alias("aov"),
-        revenue_per(F.col("total_spent")).alias("roi"),
-    ]
+    return [revenue_per("total_purchases").alias("aov"), revenue_per("total_spent").alias("roi")]
 
 
 def overall_returns(totals: DataFrame) -> DataFrame:
@@ -182,11 +176,10 @@ def cohort_retention(visits: DataFrame, accounts: DataFrame) -> DataFrame:
     ``visits`` comes from :func:`monthly_visits`. A cohort in which somebody never visits has one
     more row, with a null month and no users. Months without any visit have no row.
     """
-    visited = visits.select(F.col("user_id").alias("visitor"), "activity_month")
-    own_visit = F.col("visitor") == F.col("user_id")
-    since_joining = F.col("activity_month") >= F.col("cohort_month")
+    visited = visits.selectExpr("user_id AS visitor", "activity_month")
+    since_joining = F.expr("visitor = user_id AND activity_month >= cohort_month")
     active = (
-        accounts.join(visited, own_visit & since_joining, "left")
+        accounts.join(visited, since_joining, "left")
         .groupBy("cohort_month", "activity_month")
         .agg(F.count("visitor").alias("active_users"))
     )
@@ -196,8 +189,8 @@ def cohort_retention(visits: DataFrame, accounts: DataFrame) -> DataFrame:
 def retention_table(active: DataFrame, sizes: DataFrame) -> DataFrame:
     """Relate ``active_users`` per cohort and month to :func:`cohort_sizes`."""
     sized = sizes.withColumnRenamed("cohort_month", "sized_month")
-    share = rounded_percent(F.col("active_users"), F.col("cohort_size")).cast("decimal(5,2)")
-    return active.join(sized, F.col("cohort_month").eqNullSafe(F.col("sized_month"))).select(
+    share = rounded_percent("active_users", "cohort_size").cast("decimal(5,2)")
+    return active.join(sized, F.expr("cohort_month <=> sized_month")).select(
         "cohort_month",
         "activity_month",
         "active_users",
@@ -210,8 +203,8 @@ def active_share(accounts: DataFrame) -> DataFrame:
     """Active and inactive :func:`real_accounts`. Anything but 1, null included, is inactive."""
     status = F.when(F.col("is_active") == 1, "active").otherwise("inactive").alias("status")
     counts = accounts.groupBy(status).agg(F.count("*").alias("user_count"))
-    share = rounded_percent(F.col("user_count"), F.col("accounts")).cast("decimal(5,2)")
-    return with_totals(counts, accounts=F.sum("user_count")).select(
+    share = rounded_percent("user_count", "accounts").cast("decimal(5,2)")
+    return with_totals(counts, accounts="sum(user_count)").select(
         "status", "user_count", share.alias("user_percent")
     )
 
@@ -228,15 +221,14 @@ def cohort_scorecard(
     joined: DataFrame, conversions: DataFrame, sessions: DataFrame, retention: DataFrame
 ) -> DataFrame:
     """One line per cohort of :func:`registrations`, taken from three of the cohort reports."""
-    next_month = retention.where(F.col("activity_month") == F.add_months("cohort_month", 1))
+    next_month = retention.where("activity_month = add_months(cohort_month, 1)")
     card = joined.select(cohort_label("join_month"), "new_users", "active_accounts")
     for report in (conversions, sessions, next_month.select(cohort_label(), "active_users")):
         lines = report.withColumnRenamed("cohort", "reported")
-        card = card.join(lines, F.col("cohort").eqNullSafe(F.col("reported")), "left")
-        card = card.drop("reported")
+        card = card.join(lines, F.expr("cohort <=> reported"), "left").drop("reported")
 
-    returned = F.when(F.col("cohort").isNotNull(), F.coalesce("active_users", F.lit(0)))
-    retained = rounded_percent(returned, F.col("active_accounts")).cast("decimal(5,2)")
+    returned = "if(cohort IS NULL, NULL, coalesce(active_users, 0))"
+    retained = rounded_percent(returned, "active_accounts").cast("decimal(5,2)")
     return card.select(
         "cohort",
         "new_users",

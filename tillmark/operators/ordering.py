@@ -45,15 +45,15 @@ def rank_rows(
     # Ties are split by the partition that they came from, so many copies of one row do not end up
     # in one range. Unlike a random salt, this stays the same when a task is retried.
     ranged = materialize(
-        df.withColumn("_origin", F.spark_partition_id())
+        df.selectExpr("*", "spark_partition_id() AS _origin")
         .repartitionByRange(*order_by, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order_by)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
     )
     summaries = ranged.groupBy("_range").agg(
-        F.count("*").alias("_size"),
-        F.min("_row").alias("_first"),
+        F.expr("count(*) AS _size"),
+        F.expr("min(_row) AS _first"),
         *(F.sum(name).alias(name) for name in running),
     )
     by_range = {summary["_range"]: summary for summary in summaries.collect()}
@@ -68,7 +68,7 @@ def rank_rows(
 
     *rows_before, count = before_each_range("_size")
     shifts = [before + 1 - first for before, first in zip(rows_before, per_range("_first"))]
-    added = {position: F.col("_row") + array_literal(shifts, "bigint")[F.col("_range")]}
+    added = {position: F.col("_row") + F.get(array_literal(shifts, "bigint"), "_range")}
 
     so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     totals = {}
@@ -76,7 +76,7 @@ def rank_rows(
         *carried, totals[name] = before_each_range(name)
         addend = _addend_type(df.schema[name].dataType)
         in_range = F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(addend)
-        added[f"running_{name}"] = in_range + array_literal(carried, addend)[F.col("_range")]
+        added[f"running_{name}"] = in_range + F.get(array_literal(carried, addend), "_range")
     return Ranking(ranged.withColumns(added).drop("_range", "_row"), count, totals)
 
 

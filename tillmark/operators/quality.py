@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import parse_amount, percent
+from tillmark.functions.numbers import parse_amount
 from tillmark.functions.sketches import distinct_sketch
+from tillmark.functions.text import quoted, text_literal
 from tillmark.functions.times import Moment, time_literal
 from tillmark.operators.distributions import value_counts
 from tillmark.operators.joins import with_totals
@@ -19,38 +20,47 @@ from tillmark.session import materialize_measured
 
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Put like reports under each other, with a first column that names each one's origin."""
-    named = (df.select(F.lit(name).alias(label), "*") for name, df in parts.items())
+    named = (df.selectExpr(f"{text_literal(name)} AS {label}", "*") for name, df in parts.items())
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), named)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only missing value."""
     floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
-    return df.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
+    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
 
 
 def per_column(
-    rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
+    rows: DataFrame,
+    columns: Sequence[tuple[str, str]],
+    measures: Callable[[str, str], Mapping[str, str]],
 ) -> DataFrame:
-    """Evaluate the same aggregates for many columns in one pass, giving a row per column."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(measure.alias(title) for title, measure in measures(name).items()),
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    """Evaluate like aggregates for many columns in one pass, giving a row per ``column_name``.
+
+    ``columns`` are pairs of a name and a type. ``measures`` turns a quoted name and its type into
+    named SQL aggregates.
+    """
+
+    def summary(name: str, kind: str) -> str:
+        fields = (f"{value} AS {title}" for title, value in measures(quoted(name), kind).items())
+        return f"struct({text_literal(name)} AS column_name, {', '.join(fields)})"
+
+    summaries = ", ".join(summary(*column) for column in columns)
+    return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows with their number of ``copies``. Missing values are equal."""
-    return df.groupBy(df.columns).agg(F.count("*").alias("copies"))
+    return df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS copies"))
+
 
+def _copies_where(condition: str = "true") -> str:
+    return f"coalesce(sum(if({condition}, copies, 0)), 0)"
 
-def copies_where(condition: Column | bool = True) -> Column:
-    """Aggregate over :func:`count_copies`: how many original rows meet the condition."""
-    return F.coalesce(F.sum(F.when(F.lit(condition), F.col("copies"))), F.lit(0))
+
+def _is_future(column: str, kind: str, as_of: Moment) -> str:
+    is_time = kind == "date" or kind.startswith("timestamp")
+    return f"{column} > {time_literal(as_of)}" if is_time else "false"
 
 
 def profile(df: DataFrame, as_of: Moment | None = None) -> DataFrame:
@@ -58,65 +68,58 @@ def profile(df: DataFrame, as_of: Moment | None = None) -> DataFrame:
 
     Given ``as_of``, ``future_values`` also counts the later times in each time column.
     """
-    kinds = dict(df.dtypes)
 
-    def measures(name: str) -> dict[str, Column]:
+    def measures(column: str, kind: str) -> dict[str, str]:
         found = {
-            "data_type": F.lit(kinds[name]),
-            "row_count": copies_where(),
-            "column_count": F.lit(len(kinds)),
-            "missing": copies_where(F.col(name).isNull()),
-            "distinct_values": F.count_distinct(name),
-            "duplicate_rows": copies_where() - F.count("*"),
+            "data_type": text_literal(kind),
+            "row_count": _copies_where(),
+            "column_count": str(len(df.columns)),
+            "missing": _copies_where(f"{column} IS NULL"),
+            "distinct_values": f"count(DISTINCT {column})",
+            "duplicate_rows": f"{_copies_where()} - count(*)",
         }
         if as_of is not None:
-            found["future_values"] = copies_where(_is_future(name, kinds[name], as_of))
+            found["future_values"] = _copies_where(_is_future(column, kind, as_of))
         return found
 
-    return per_column(count_copies(nan_to_null(df)), df.columns, measures)
+    return per_column(count_copies(nan_to_null(df)), df.dtypes, measures)
 
 
 def table_overview(df: DataFrame, as_of: Moment) -> DataFrame:
     """The part of :func:`profile` that needs no shuffle: types, size, missing and future values."""
-    kinds = dict(df.dtypes)
 
-    def measures(name: str) -> dict[str, Column]:
+    def measures(column: str, kind: str) -> dict[str, str]:
         return {
-            "data_type": F.lit(kinds[name]),
-            "row_count": F.count("*"),
-            "column_count": F.lit(len(kinds)),
-            "missing": F.count_if(F.col(name).isNull()),
-            "future_values": F.count_if(_is_future(name, kinds[name], as_of)),
+            "data_type": text_literal(kind),
+            "row_count": "count(*)",
+            "column_count": str(len(df.columns)),
+            "missing": f"count(*) - count({column})",
+            "future_values": f"count_if({_is_future(column, kind, as_of)})",
         }
 
-    return per_column(nan_to_null(df), df.columns, measures)
+    return per_column(nan_to_null(df), df.dtypes, measures)
 
 
 def quick_profile(df: DataFrame) -> DataFrame:
     """Per column: exact row and missing counts, and distinct values estimated in the same scan."""
 
-    def measures(name: str) -> dict[str, Column]:
+    def measures(column: str, _: str) -> dict[str, str]:
         return {
-            "row_count": F.count("*"),
-            "missing": F.count_if(F.col(name).isNull()),
-            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(F.col(name))),
+            "row_count": "count(*)",
+            "missing": f"count(*) - count({column})",
+            "approx_distinct": f"hll_sketch_estimate({distinct_sketch(column)})",
         }
 
-    return per_column(nan_to_null(df), df.columns, measures)
-
-
-def _is_future(name: str, kind: str, as_of: Moment) -> Column:
-    is_time = kind == "date" or kind.startswith("timestamp")
-    return F.col(name) > time_literal(as_of) if is_time else F.lit(False)
+    return per_column(nan_to_null(df), df.dtypes, measures)
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row on whether ``keys`` identify the rows: how many keys repeat, and how often."""
-    return count_copies(df.select(*keys)).agg(
-        copies_where().alias("row_count"),
-        F.count_if(F.col("copies") > 1).alias("repeated_keys"),
-        (copies_where() - F.count("*")).alias("surplus_rows"),
-        (copies_where() == F.count("*")).alias("key_unique"),
+    return count_copies(df.select(*keys)).selectExpr(
+        f"{_copies_where()} AS row_count",
+        "count_if(copies > 1) AS repeated_keys",
+        f"{_copies_where()} - count(*) AS surplus_rows",
+        "count_if(copies > 1) = 0 AS key_unique",
     )
 
 
@@ -133,7 +136,7 @@ def check_domain(df: DataFrame, column: str, allowed: Sequence[Any], allow_null:
 
 def future_rows(df: DataFrame, column: str, as_of: Moment) -> DataFrame:
     """The rows dated strictly after ``as_of``."""
-    return df.where(F.col(column) > time_literal(as_of))
+    return df.where(f"{quoted(column)} > {time_literal(as_of)}")
 
 
 def check_foreign_key(child: DataFrame, foreign_key: str, parent_keys: DataFrame) -> DataFrame:
@@ -141,13 +144,13 @@ def check_foreign_key(child: DataFrame, foreign_key: str, parent_keys: DataFrame
 
     ``orphan_percent`` is their share of the child's distinct keys, not of its rows.
     """
-    used = child.where(F.col(foreign_key).isNotNull()).groupBy(foreign_key).count()
-    known = parent_keys.toDF(foreign_key).distinct().withColumn("known", F.lit(True))
-    keys = used.join(known, foreign_key, "left").select(
-        foreign_key, F.when(F.col("known").isNull(), F.col("count")).alias("row_count")
+    used = child.dropna(subset=foreign_key).groupBy(foreign_key).count()
+    known = parent_keys.toDF(foreign_key).distinct().selectExpr("*", "true AS known")
+    keys = used.join(known, foreign_key, "left").selectExpr(
+        foreign_key, "if(known, 0, count) AS row_count"
     )
-    share = percent(F.count_if(F.col("row_count") > 0), F.count("*"))
-    return with_totals(keys, orphan_percent=share).where(F.col("row_count") > 0)
+    share = "try_divide(100 * count_if(row_count > 0), count(*))"
+    return with_totals(keys, orphan_percent=share).where("row_count > 0")
 
 
 def negative_amounts(df: DataFrame, column: str) -> DataFrame:
@@ -155,12 +158,12 @@ def negative_amounts(df: DataFrame, column: str) -> DataFrame:
 
     The column becomes the number, and the text moves to ``<column>_text``.
     """
-    text = F.col(f"{column}_text")
+    text = f"{column}_text"
     negative = (
-        df.withColumnRenamed(column, f"{column}_text")
-        .where(text.contains("-"))
+        df.withColumnRenamed(column, text)
+        .where(F.col(text).contains("-"))
         .withColumn(column, parse_amount(text))
         .where(F.col(column) < 0)
     )
-    rows, measured = materialize_measured(negative, rows=F.count("*"))
+    rows, measured = materialize_measured(negative, rows="count(*)")
     return rows.withColumn("negative_count", F.lit(measured["rows"]).cast("bigint"))

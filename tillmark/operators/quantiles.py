@@ -9,23 +9,22 @@ take five.
 from __future__ import annotations
 
 import math
-import operator
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillmark.functions.literals import array_literal
 from tillmark.functions.numbers import finite
+from tillmark.functions.text import quoted
 
 LISTED_VALUES = 100_000
 
 _GRID_STEPS = 500
+_GRID = f"from_json('{[step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]}', 'array<double>')"
 _SKETCH_ACCURACY = 2 * _GRID_STEPS
 _SKETCHES_PER_CORE = 4
 
@@ -52,6 +51,10 @@ class _Bracket(NamedTuple):
     high: float = math.inf
     inside: float = math.inf
 
+    def as_sql(self) -> tuple[str, str, str]:
+        """The column and both ends as doubles, which order values as their own type does."""
+        return f"double({quoted(self.column)})", f"double('{self.low}')", f"double('{self.high}')"
+
 
 def order_statistics(
     df: DataFrame,
@@ -64,7 +67,7 @@ def order_statistics(
     and infinite values do not count, and a column without values has no picks. All columns share
     the same scans, and no more than ``listed_values`` values are ever listed for one rank.
     """
-    values = df.select(*(finite(F.col(name)).alias(name) for name in ranks))
+    values = df.select(*(finite(quoted(name)).alias(name) for name in ranks))
     sketches = _sketch(values, map(_Bracket, ranks))
     sizes = {bracket.column: sketch.inside for bracket, sketch in sketches.items()}
     wanted = {name: list(ranks[name](size)) if size else [] for name, size in sizes.items()}
@@ -115,15 +118,13 @@ def _sketch(values: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, R
     brackets = list(brackets)
     if not brackets:
         return {}
-    grid = array_literal((step / _GRID_STEPS for step in range(_GRID_STEPS + 1)), "double")
 
     def summary(bracket: _Bracket) -> Column:
-        value = F.col(bracket.column).cast("double")
-        inner = F.when((value > bracket.low) & (value < bracket.high), value)
-        return F.struct(
-            F.count_if(value <= bracket.low).alias("before"),
-            F.count(inner).alias("inside"),
-            F.percentile_approx(inner, grid, _SKETCH_ACCURACY).alias("grid"),
+        value, low, high = bracket.as_sql()
+        inner = f"if({value} > {low} AND {value} < {high}, {value}, NULL)"
+        return F.expr(
+            f"""struct(count_if({value} <= {low}) AS before, count({inner}) AS inside,
+                       percentile_approx({inner}, {_GRID}, {_SKETCH_ACCURACY}) AS grid)"""
         )
 
     # One task merges the sketches, so their number follows the cluster's size, not the data's.
@@ -148,17 +149,17 @@ def _tally(values: DataFrame, brackets: set[_Bracket]) -> dict[str, list[tuple[A
     keys: dict[str, tuple[str, str]] = {}
     grouping: dict[str, Column] = {}
     for index, name in enumerate(sorted({bracket.column for bracket in brackets})):
-        value = F.col(name).cast("double")
-        own = [bracket for bracket in brackets if bracket.column == name]
-        bracketed = reduce(operator.or_, (value.between(b.low, b.high) for b in own))
-        stretch, listed = keys[name] = f"stretch_{index}", f"listed_{index}"
-        grouping[stretch] = reduce(operator.add, ((value >= b.low).cast("int") for b in own))
-        grouping[listed] = F.when(bracketed, F.col(name))
+        own = [bracket.as_sql() for bracket in brackets if bracket.column == name]
+        reached = " + ".join(f"int({value} >= {low})" for value, low, _ in own)
+        bracketed = " OR ".join(f"{value} >= {low} AND {value} <= {high}" for value, low, high in own)
+        stretch, listed = keys[name] = f"_stretch{index}", f"_listed{index}"
+        grouping[stretch] = F.expr(reached)
+        grouping[listed] = F.expr(f"if({bracketed}, {quoted(name)}, NULL)")
     if not keys:
         return {}
 
     groups = values.withColumns(grouping).groupingSets(list(keys.values()), *grouping)
-    counted = groups.agg(F.count("*").alias("rows")).collect()
+    counted = groups.agg(F.expr("count(*) AS rows")).collect()
     tallies = {}
     for name, (stretch, listed) in keys.items():
         own = [row for row in counted if row[stretch] is not None]

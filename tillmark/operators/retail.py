@@ -21,10 +21,8 @@ from tillmark.operators.ordering import rank_rows
 UNITS_SCALE = 3
 MONEY_SCALE = 7
 
-
-def line_revenue() -> Column:
-    """What was paid for a line; null if its price or quantity is missing, negative for a return."""
-    return F.col("price") * F.col("quantity")
+# What was paid for a line; null if its price or quantity is missing, negative for a return.
+LINE_REVENUE = "price * quantity"
 
 
 def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,15 +31,13 @@ def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     A line is on promotion if it sold strictly below the regular price. Lines of unknown products
     drop out, and a product that is listed twice counts under both listings.
     """
-    on_promo = F.coalesce(F.col("price") < F.col("regular_price"), F.lit(False))
-    sold = lines.groupBy("product_id", on_promo.alias("on_promo")).agg(
-        F.sum("quantity").alias("units"),
-        F.sum(line_revenue()).alias("revenue"),
-        F.sum((F.col("price") - F.col("cost_price")) * F.col("quantity")).alias("margin"),
-    )
-    listed = products.select(
-        "product_id", F.col("level1").alias("category"), F.col("level2").alias("subcategory")
+    on_promo = F.expr("coalesce(price < regular_price, false) AS on_promo")
+    sold = lines.groupBy("product_id", on_promo).agg(
+        F.expr("sum(quantity) AS units"),
+        F.expr(f"sum({LINE_REVENUE}) AS revenue"),
+        F.expr("sum((price - cost_price) * quantity) AS margin"),
     )
+    listed = products.selectExpr("product_id", "level1 AS category", "level2 AS subcategory")
     return sold.join(listed, "product_id")
 
 
@@ -51,7 +47,7 @@ def _sales_by(sales: DataFrame, *keys: str) -> DataFrame:
         .groupBy(*keys)
         .agg(
             total("units", UNITS_SCALE).alias("units"),
-            total(F.when(F.col("on_promo"), F.col("units")), UNITS_SCALE).alias("promo_units"),
+            total("if(on_promo, units, NULL)", UNITS_SCALE).alias("promo_units"),
             total("revenue", MONEY_SCALE).alias("revenue"),
             total("margin", MONEY_SCALE).alias("margin"),
         )
@@ -78,8 +74,8 @@ def category_figures(sales: DataFrame) -> DataFrame:
         "units",
         "revenue",
         "margin",
-        percent(F.col("margin"), F.col("revenue")).alias("margin_percent"),
-        rounded_ratio(F.col("promo_units"), F.col("units")).alias("promo_share"),
+        percent("margin", "revenue").alias("margin_percent"),
+        rounded_ratio("promo_units", "units").alias("promo_share"),
     )
 
 
@@ -96,8 +92,8 @@ def promo_split(sales: DataFrame, category: str) -> DataFrame:
     kind = F.when(F.col("on_promo"), "promo").otherwise("non_promo")
     own = sales.where(F.col("category") == category).withColumn("sale_kind", kind)
     kinds = _sales_by(own, "sale_kind").select("sale_kind", "units")
-    share = percent(F.col("units"), F.col("all_units")).alias("unit_percent")
-    return with_totals(kinds, all_units=F.sum("units")).select("sale_kind", "units", share)
+    share = percent("units", "all_units").alias("unit_percent")
+    return with_totals(kinds, all_units="sum(units)").select("sale_kind", "units", share)
 
 
 def subcategory_abc(sales: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def subcategory_abc(sales: DataFrame) -> DataFrame:
 def average_receipt(lines: DataFrame, day: date | str) -> DataFrame:
     """One row: the number of receipts on a day and their mean total. Unknown products count."""
     day = parse_day(day)
-    that_day = within(F.col("accepted_at"), day, day + timedelta(days=1))
+    that_day = within("accepted_at", day, day + timedelta(days=1))
     figures = lines.where(that_day & F.col("order_id").isNotNull()).agg(*_receipt_figures())
     return figures.select(F.lit(day).alias("day"), "receipts", mean_receipt())
 
@@ -124,10 +120,10 @@ def daily_receipts(lines: DataFrame) -> DataFrame:
 def _receipt_figures() -> list[Column]:
     return [
         F.count_distinct("order_id").alias("receipts"),
-        total(line_revenue(), MONEY_SCALE).alias("revenue"),
+        total(LINE_REVENUE, MONEY_SCALE).alias("revenue"),
     ]
 
 
 def mean_receipt() -> Column:
     """``revenue`` over ``receipts`` to two places, named ``avg_receipt``."""
-    return rounded_ratio(F.col("revenue"), F.col("receipts")).alias("avg_receipt")
+    return rounded_ratio("revenue", "receipts").alias("avg_receipt")

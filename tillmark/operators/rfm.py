@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.literals import array_literal
 from tillmark.functions.numbers import total
 from tillmark.functions.text import case_buckets, map_values
-from tillmark.functions.times import elapsed_days, from_micros, to_micros
+from tillmark.functions.times import EPOCH, elapsed_days, time_literal
 from tillmark.operators.ordering import top_rows
 from tillmark.operators.quantiles import order_statistics
 from tillmark.session import materialize_measured
@@ -51,9 +51,9 @@ def buyer_totals(purchases: DataFrame) -> DataFrame:
 
 
 def known_buyer_totals(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """:func:`buyer_totals` of the buyers whose id is among ``shoppers``."""
-    known = shoppers.select(F.col("id").alias("user_id"))
-    return buyer_totals(purchases).join(known, "user_id", "left_semi")
+    """:func:`buyer_totals` of the buyers who are among ``shoppers``, a table with a unique ``id``."""
+    # Spark would move a semi join below the aggregation, where one heavy buyer can skew it.
+    return buyer_totals(purchases).join(shoppers.selectExpr("id AS user_id"), "user_id")
 
 
 def combine_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -69,9 +69,9 @@ def combine_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def with_recency(buyers: DataFrame, latest: Column) -> DataFrame:
-    """Add ``recency``: whole days from each buyer's last purchase to ``latest``."""
-    recency = elapsed_days(F.col("last_purchase"), latest).alias("recency")
+def with_recency(buyers: DataFrame, latest: str) -> DataFrame:
+    """Add ``recency``: whole days from each buyer's last purchase to the time ``latest``."""
+    recency = elapsed_days("last_purchase", latest).alias("recency")
     return buyers.select("user_id", "last_purchase", recency, "frequency", "monetary")
 
 
@@ -81,10 +81,10 @@ def rfm_metrics(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     Recency is measured from the latest of these buyers' purchases, not from today, and is null
     for a buyer without a dated purchase.
     """
-    buyers, measured = materialize_measured(
-        known_buyer_totals(purchases, shoppers), latest=to_micros(F.max("last_purchase"))
+    buyers, found = materialize_measured(
+        known_buyer_totals(purchases, shoppers), latest="string(max(last_purchase))"
     )
-    return with_recency(buyers, from_micros(F.lit(measured["latest"]))).drop("last_purchase")
+    return with_recency(buyers, time_literal(found["latest"] or EPOCH)).drop("last_purchase")
 
 
 def rfm_scores(metrics: DataFrame, approximate: bool = False) -> DataFrame:
@@ -97,10 +97,10 @@ def rfm_scores(metrics: DataFrame, approximate: bool = False) -> DataFrame:
     dated = metrics.where(F.col("recency").isNotNull())
     edges = _approximate_edges(dated) if approximate else _exact_edges(dated)
 
-    def pair(frequency: Column | int, user_id: Column | int) -> Column:
-        return F.struct(F.lit(frequency), F.lit(user_id)).cast("struct<times:bigint,id:bigint>")
+    def pair(frequency: str | int, user_id: str | int) -> Column:
+        return F.expr(f"struct(bigint({frequency}) AS times, bigint({user_id}) AS id)")
 
-    own_pair = pair(F.col("frequency"), F.col("user_id"))
+    own_pair = pair("frequency", "user_id")
     return dated.select(
         "*",
         case_buckets(F.col("recency"), edges.recency, _SCORES[::-1]).alias("r"),

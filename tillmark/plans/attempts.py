@@ -65,7 +65,7 @@ def upsert_attempts(
     raw, store = _raw(spark, source), TableStore(spark, destination)
     for since, until in pairwise([None, *sorted(cutoffs), None]):
         with store.change() as change:
-            load_attempts(change, Delivery.of(raw.where(within(F.col("pulled_at"), since, until))))
+            load_attempts(change, Delivery.of(raw.where(within("pulled_at", since, until))))
     return store.snapshot()[ATTEMPTS].drop("pulled_at")
 
 
@@ -92,7 +92,7 @@ def attempts_etl(
     reports.publish(
         {
             "batch_checks": attempts.check_deliveries(batch.readable, attempts.ATTEMPT_KEY),
-            "undated_records": raw.where(parse_event_time(F.col("created_at")).isNull()),
+            "undated_records": raw.where(parse_event_time("created_at").isNull()),
         }
     )
     with tables.change() as change:

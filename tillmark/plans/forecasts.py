@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import forecasts
-from tillmark.session import materialize
+from tillmark.session import materialize, use_all_cores
 from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, read_table
 
 
 def _parsed(spark: SparkSession, source: Source) -> DataFrame:
-    return forecasts.parse_responses(read_table(spark, source, "forecast_raw"))
+    return forecasts.parse_responses(use_all_cores(read_table(spark, source, "forecast_raw")))
 
 
 def read_forecasts(spark: SparkSession, source: Source) -> DataFrame:

@@ -114,7 +114,7 @@ def marketing_report_suite(
             "conversions": marketing.cohort_conversions(totals),
             "engagement": marketing.cohort_engagement(totals),
             "sessions": marketing.cohort_sessions(visits, accounts),
-            "segments": marketing.cohort_segment_counts(totals),
+            "click_segments": marketing.cohort_segment_counts(totals),
             "retention": marketing.cohort_retention(visits, accounts),
             "active_share": marketing.active_share(everyone),
             "new_users": joined.drop("active_accounts"),

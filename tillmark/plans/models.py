@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import inline_table
+from tillmark.functions.numbers import all_finite
 from tillmark.ml import classifier, features, regression
 from tillmark.ml.classifier import NeighborClassifier
 from tillmark.operators.sampling import with_split
@@ -30,7 +31,7 @@ def _unlabelled(users: DataFrame) -> DataFrame:
 
 
 def _estimates(users: DataFrame, model: regression.LinearModel) -> DataFrame:
-    unknown = users.where(~features.has_all([AMOUNT]))
+    unknown = users.where(~all_finite([AMOUNT]))
     return unknown.select("id", model.prediction().alias("predicted_amount"))
 
 
@@ -84,7 +85,7 @@ def purchase_amount_regression(
     amount, with the test metrics on each row.
     """
     users = _users(spark, source)
-    known = with_split(users.where(features.has_all([*FEATURES, AMOUNT])), "id", test_share, seed)
+    known = with_split(users.where(all_finite([*FEATURES, AMOUNT])), "id", test_share, seed)
     model = regression.fit_linear(known.where(_IS_TRAIN), FEATURES, AMOUNT)
     scored = known.select(
         "id", "split", F.col(AMOUNT).alias("actual"), model.prediction().alias("predicted")
@@ -153,7 +154,7 @@ def activity_knn_classification(
     Publishes the search over k, the chosen k with its test accuracy, and the test confusion matrix.
     Returns every labelled user's split and label, the test users' predictions, k and the accuracy.
     """
-    labelled = _users(spark, source).where(features.has_all([*FEATURES, ACTIVE]))
+    labelled = _users(spark, source).where(all_finite([*FEATURES, ACTIVE]))
     users = with_split(labelled.withColumnRenamed(ACTIVE, "actual"), "id", test_share, seed)
     train, test = (users.drop(AMOUNT).where(side) for side in (_IS_TRAIN, _IS_TEST))
 
@@ -162,7 +163,7 @@ def activity_knn_classification(
     k = classifier.best_k(accuracies) or 1
     tested, measured = materialize_measured(
         model.predict(test, k).select("id", "split", "actual", "predicted"),
-        accuracy=classifier.accuracy(),
+        accuracy=classifier.ACCURACY,
     )
     TableStore(spark, destination).publish(
         {

@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import parse_amount
 from tillmark.functions.times import parse_time
 from tillmark.operators import cleaning, distributions, quality, sampling
 from tillmark.plans.sheets import SHEET_DATE, known_shopper_ids
 from tillmark.session import run_together
 from tillmark.sources.store import TableStore
-from tillmark.sources.tables import Source, read_table, read_tables
+from tillmark.sources.tables import Source, open_source, read_table, read_tables
 
 AGE_BINS = 30
 AMOUNT_BINS = 50
@@ -45,8 +44,8 @@ def numeric_histograms(spark: SparkSession, source: Source) -> DataFrame:
     ages, amounts = run_together(
         spark,
         [
-            partial(distributions.histogram, shoppers, F.col("age"), AGE_BINS),
-            partial(distributions.histogram, purchases, parse_amount(F.col("amount")), AMOUNT_BINS),
+            partial(distributions.histogram, shoppers, "age", AGE_BINS),
+            partial(distributions.histogram, cleaning.parse_purchases(purchases), "amount", AMOUNT_BINS),
         ],
     )
     return quality.stack("column_name", {"age": ages, "amount": amounts})
@@ -70,15 +69,15 @@ def value_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_purchase_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The sheet's purchases per calendar month, with empty months as zero."""
-    bought = parse_time(F.col("purchase_date"), cleaning.PURCHASE_DATE_LAYOUTS)
-    purchases = read_table(spark, source, "purchases_raw")
-    return distributions.monthly_counts(purchases, bought, "purchase_count")
+    bought = parse_time("purchase_date", cleaning.PURCHASE_DATE_LAYOUTS)
+    purchases = read_table(spark, source, "purchases_raw").withColumn("bought", bought)
+    return distributions.monthly_counts(purchases, "bought", "purchase_count")
 
 
 def orphan_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers on the purchase sheet who are neither stored shoppers nor on the shopper sheet."""
-    purchases, *people = read_tables(spark, source, "purchases_raw", "shoppers", "shoppers_raw")
-    orphans = quality.check_foreign_key(purchases, "user_id", known_shopper_ids(*people))
+    tables = open_source(spark, source)
+    orphans = quality.check_foreign_key(tables["purchases_raw"], "user_id", known_shopper_ids(tables))
     return orphans.withColumnRenamed("row_count", "purchase_rows")
 
 
@@ -99,8 +98,8 @@ def future_dates(spark: SparkSession, source: Source, as_of: str = SHEET_DATE) -
     shoppers, purchases = read_tables(spark, source, *_SHEETS)
 
     def too_late(sheet: DataFrame, column: str, layouts: tuple[str, ...]) -> DataFrame:
-        text = F.col(column)
-        dated = sheet.select("id", text.alias("date_text"), parse_time(text, layouts).alias("dated_at"))
+        texts = sheet.select("id", F.col(column).alias("date_text"))
+        dated = texts.withColumn("dated_at", parse_time("date_text", layouts))
         return quality.future_rows(dated, "dated_at", as_of).distinct()
 
     return quality.stack(
@@ -122,11 +121,11 @@ def marketplace_eda_report(
 ) -> DataFrame:
     """Publish the diagnostic tables of both sheets, and return the profile of their columns.
 
-    Only the sheets are read, so the unknown buyers are those missing from the shopper sheet.
+    No finding rejects or changes a row.
     """
-    sheets = dict(zip(_SHEETS, read_tables(spark, source, *_SHEETS)))
-    shoppers, purchases = sheets.values()
-    profiles = {name: quality.profile(sheet) for name, sheet in sheets.items()}
+    sheets = open_source(spark, source)
+    shoppers = sheets["shoppers_raw"]
+    profiles = {name: quality.profile(sheets[name]) for name in _SHEETS}
     report = TableStore(spark, destination).publish(
         {
             "profile": quality.stack("table_name", profiles),
@@ -135,7 +134,7 @@ def marketplace_eda_report(
             "histograms": partial(numeric_histograms, spark, sheets),
             "top_values": partial(top_values, spark, sheets),
             "monthly_purchases": partial(monthly_purchase_counts, spark, sheets),
-            "unknown_buyers": quality.check_foreign_key(purchases, "user_id", shoppers.select("id")),
+            "unknown_buyers": partial(orphan_buyers, spark, sheets),
             "negative_amounts": partial(negative_amounts, spark, sheets),
         }
     )

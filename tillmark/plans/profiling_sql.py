@@ -93,15 +93,17 @@ FUTURE_DATES = f"""
         UNION SELECT 'purchases_raw', id, purchase_date, {PURCHASE_DATE} FROM purchases_raw)
     WHERE dated_at > TIMESTAMP '2025-07-01'"""
 
+_WITHOUT_NAN = {
+    "shoppers_raw": "(SELECT * REPLACE (if(isnan(age), NULL, age) AS age) FROM shoppers_raw)",
+    "purchases_raw": "purchases_raw",
+}
+
 SHEET_PROFILES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type,
                count(*) AS row_count,
                {sum(column[0] == table for column in SHEET_COLUMNS)} AS column_count,
-               count(*) - count(x) AS missing, count(DISTINCT x) AS distinct_values,
-               count(*) - (
-                   SELECT count(*) FROM (SELECT DISTINCT * {
-                       "REPLACE (nullif(age, 'NaN') AS age)" if table == "shoppers_raw" else ""
-                   } FROM {table})) AS duplicate_rows
-        FROM (SELECT {f"nullif({name}, 'NaN')" if kind == "double" else name} AS x FROM {table})"""
+               count(*) - count({name}) AS missing, count(DISTINCT {name}) AS distinct_values,
+               count(*) - count(DISTINCT sheet) AS duplicate_rows
+        FROM {_WITHOUT_NAN[table]} sheet"""
     for table, name, kind in SHEET_COLUMNS
 )

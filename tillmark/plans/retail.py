@@ -61,7 +61,7 @@ def subcategory_abc(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_abc_xyz(spark: SparkSession, source: Source) -> DataFrame:
     """How much each product contributes and how steadily it sells, for stock planning."""
-    lines = read_table(spark, source, "order_lines").withColumn("paid", retail.line_revenue())
+    lines = read_table(spark, source, "order_lines").selectExpr("*", f"{retail.LINE_REVENUE} AS paid")
     monthly = assortment.monthly_revenue(lines, "product_id", "accepted_at", "paid")
     classes = assortment.abc_xyz(monthly, "product_id")
     return classes.select("product_id", "revenue", "abc", "cv", "xyz")
@@ -95,11 +95,11 @@ def retail_sales_report(
     sales = materialize(retail.product_sales(lines, products))
     report = TableStore(spark, destination).publish(
         {
-            "categories": lambda: retail.category_report(sales),
+            "category_sales": lambda: retail.category_report(sales),
             "subcategory_units": lambda: retail.ranked_units(sales, "category", "subcategory"),
             "subcategory_abc": lambda: retail.subcategory_abc(sales),
             "average_receipt": receipt,
             "promo_split": retail.promo_split(sales, category),
         }
     )
-    return report["categories"]
+    return report["category_sales"]

@@ -11,7 +11,7 @@ from tillmark.operators.joins import keep_known
 from tillmark.plans.sheets import SHEET_DATE, known_shopper_ids
 from tillmark.session import materialize, run_together
 from tillmark.sources.store import TableStore
-from tillmark.sources.tables import Source, read_table, read_tables
+from tillmark.sources.tables import Source, open_source, read_table, read_tables
 
 _STABILITY = ("avg_revenue", "std_revenue", "cv", "xyz")
 
@@ -115,9 +115,9 @@ def rfm_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def raw_to_rfm_metrics(spark: SparkSession, source: Source, as_of: str = SHEET_DATE) -> DataFrame:
     """Each known buyer's recency, frequency and spend straight from the purchase sheet."""
-    raw, *people = read_tables(spark, source, "purchases_raw", "shoppers", "shoppers_raw")
-    purchases = cleaning.clean_purchases(raw, as_of).drop("category").distinct()
-    return rfm.rfm_metrics(purchases, known_shopper_ids(*people))
+    tables = open_source(spark, source)
+    purchases = cleaning.clean_purchases(tables["purchases_raw"], as_of).drop("category").distinct()
+    return rfm.rfm_metrics(purchases, known_shopper_ids(tables))
 
 
 def rfm_distribution(spark: SparkSession, source: Source) -> DataFrame:

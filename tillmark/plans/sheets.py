@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from functools import partial
 
@@ -14,7 +15,7 @@ from tillmark.operators import cleaning, quality
 from tillmark.session import run_together
 from tillmark.sources import exports
 from tillmark.sources.store import TableStore
-from tillmark.sources.tables import Source, read_table, read_tables
+from tillmark.sources.tables import Source, open_source, read_table, read_tables
 
 # When the sheets were drawn up, unless told otherwise. Any later date on them is a mistake.
 SHEET_DATE = "2025-07-01"
@@ -36,9 +37,10 @@ _LOAD_REPORT = (
 )
 
 
-def known_shopper_ids(stored: DataFrame, sheet: DataFrame) -> DataFrame:
-    """The ids that the shoppers table holds once the sheet is loaded."""
-    return stored.select("id").union(sheet.select("id")).distinct()
+def known_shopper_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids on the shopper sheet, and those of the stored shoppers if there are any yet."""
+    ids = tables["shoppers_raw"].select("id")
+    return (ids.union(tables["shoppers"].select("id")) if "shoppers" in tables else ids).distinct()
 
 
 def clean_shoppers(spark: SparkSession, source: Source, as_of: str = SHEET_DATE) -> DataFrame:
@@ -77,25 +79,35 @@ def export_tables(
     return exports.export_tables(TableStore(spark, destination), datasets, file_format)
 
 
+def _prepare_sheets(
+    store: TableStore, source: Source, as_of: str, *tables: str
+) -> dict[str, Sheet]:
+    """Clean the sheet of each table. Meanwhile, copy in the tables that only the source holds."""
+    inputs, stored = open_source(store.spark, source), store.snapshot()
+    current = ChainMap({"shoppers": stored["shoppers"]} if "shoppers" in stored else {}, inputs)
+
+    def prepare(table: str) -> Sheet:
+        if table == "shoppers":
+            return Sheet.of(clean_shoppers(store.spark, inputs, as_of))
+        return Sheet.of(clean_purchases(store.spark, inputs, as_of), known_shopper_ids(current))
+
+    copy_in = partial(marketplace.start_from, store, {t: inputs[t] for t in tables if t in inputs})
+    *sheets, _ = run_together(store.spark, [*(partial(prepare, table) for table in tables), copy_in])
+    return dict(zip(tables, sheets))
+
+
 def upsert_shoppers(
     spark: SparkSession, source: Source, destination: str | None = None, as_of: str = SHEET_DATE
 ) -> DataFrame:
     """Clean the shopper sheet, merge it by id into the stored shoppers, and return them.
 
-    A destination without that table starts from a copy of the source's.
+    A destination without that table starts from a copy of the source's, if the source has one.
     """
-    raw, stored = read_tables(spark, source, "shoppers_raw", "shoppers")
     store = TableStore(spark, destination)
-    sheet, _ = run_together(
-        spark,
-        [
-            lambda: Sheet.of(cleaning.clean_shoppers(raw, as_of)),
-            lambda: marketplace.start_from(store, {"shoppers": stored}),
-        ],
-    )
+    [sheet] = _prepare_sheets(store, source, as_of, "shoppers").values()
     with store.change() as change:
         marketplace.upsert_by_id(change, "shoppers", sheet.accepted)
-    return store.snapshot()["shoppers"]
+    return change["shoppers"]
 
 
 def upsert_purchases(
@@ -104,23 +116,14 @@ def upsert_purchases(
     """Clean the purchase sheet, merge it by id into the stored purchases, and return them.
 
     Purchases by unknown buyers are set aside in ``rejected_purchases``. A destination without a
-    purchases table starts from a copy of the source's.
+    purchases table starts from a copy of the source's, if the source has one.
     """
-    raw, stored, *people = read_tables(
-        spark, source, "purchases_raw", "purchases", "shoppers", "shoppers_raw"
-    )
     store = TableStore(spark, destination)
-    sheet, _ = run_together(
-        spark,
-        [
-            lambda: Sheet.of(cleaning.clean_purchases(raw, as_of), known_shopper_ids(*people)),
-            lambda: marketplace.start_from(store, {"purchases": stored}),
-        ],
-    )
+    [sheet] = _prepare_sheets(store, source, as_of, "purchases").values()
     with store.change() as change:
         change.replace({REJECTED_PURCHASES: sheet.rejected})
         marketplace.upsert_by_id(change, "purchases", sheet.accepted)
-    return store.snapshot()["purchases"]
+    return change["purchases"]
 
 
 def marketplace_load(
@@ -129,26 +132,17 @@ def marketplace_load(
     """Clean both sheets and upsert them in one commit. Returns what became of each sheet's rows.
 
     The same commit holds ``recheck``, the state of the cleaned columns, and ``rejected_purchases``,
-    those by unknown buyers. A destination without the two tables starts from the source's.
+    those whose buyer is not among the merged shoppers. A table that the destination lacks starts
+    as a copy of the source's, or empty.
     """
-    raw_shoppers, raw_purchases, shoppers, purchases = read_tables(
-        spark, source, "shoppers_raw", "purchases_raw", "shoppers", "purchases"
-    )
     store = TableStore(spark, destination)
-    marketplace.start_from(store, {"shoppers": shoppers, "purchases": purchases})
-
+    sheets = _prepare_sheets(store, source, as_of, "shoppers", "purchases")
+    overviews = {name: quality.table_overview(sheets[name].accepted, as_of) for name in sheets}
+    findings = {
+        "recheck": quality.stack("table_name", overviews),
+        REJECTED_PURCHASES: sheets["purchases"].rejected,
+    }
     with store.change() as change:
-        buyer_ids = known_shopper_ids(change["shoppers"], raw_shoppers)
-        preparations = {
-            "shoppers": lambda: Sheet.of(cleaning.clean_shoppers(raw_shoppers, as_of)),
-            "purchases": lambda: Sheet.of(cleaning.clean_purchases(raw_purchases, as_of), buyer_ids),
-        }
-        sheets = dict(zip(preparations, run_together(spark, preparations.values())))
-        overviews = {name: quality.table_overview(s.accepted, as_of) for name, s in sheets.items()}
-        findings = {
-            "recheck": quality.stack("table_name", overviews),
-            REJECTED_PURCHASES: sheets["purchases"].rejected,
-        }
         loads = [partial(marketplace.load_sheet, change, *named) for named in sheets.items()]
         *counts, _ = run_together(spark, [*loads, partial(change.replace, findings)])
 

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -64,13 +65,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``df`` and evaluate whole-table aggregates of it in the same pass."""
+def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``df`` and evaluate SQL aggregates of the whole of it in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
+    named = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
     return materialize(df.observe(observation, *named)), observation.get
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of too few files over the cores, ahead of costly work on every row.
+
+    An input that is large enough to matter already has enough partitions, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that a small one leaves no executor idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

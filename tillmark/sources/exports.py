@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillmark.operators.quality import per_column, stack
 from tillmark.sources.store import TableStore
@@ -21,14 +20,13 @@ def export_tables(
 
 def control_totals(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, and for text the total number of code points."""
-    kinds = dict(df.dtypes)
 
-    def measures(name: str) -> dict[str, Column]:
-        characters = F.coalesce(F.sum(F.length(name)), F.lit(0))
+    def measures(column: str, kind: str) -> dict[str, str]:
+        characters = f"coalesce(sum(length({column})), 0)"
         return {
-            "row_count": F.count("*"),
-            "null_count": F.count_if(F.col(name).isNull()),
-            "char_count": characters if kinds[name] == "string" else F.lit(None).cast("bigint"),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            "char_count": characters if kind == "string" else "bigint(NULL)",
         }
 
-    return per_column(df, df.columns, measures)
+    return per_column(df, df.dtypes, measures)

@@ -66,7 +66,7 @@ def attempts_between(raw: DataFrame, start: date | str, end: date | str) -> Data
     text = F.col("created_at")
     # Readable times sort as text, and a scan can skip whole files on a plain comparison.
     in_range = (text >= first.isoformat()) & (text < last.isoformat())
-    return raw.where(in_range & parse_event_time(text).isNotNull())
+    return raw.where(in_range & parse_event_time("created_at").isNotNull())
 
 
 def read_attempts(spark: SparkSession, folder: str, start: date | str, end: date | str) -> DataFrame:
@@ -78,7 +78,7 @@ def read_attempts(spark: SparkSession, folder: str, start: date | str, end: date
     first, last = day_range(start, end)
     records = read_dataset(spark, folder, schemas.ATTEMPTS_RAW, "json")
     if "day" in records.columns:
-        records = records.where(within(F.col("day").try_cast("date"), first, last)).drop("day")
+        records = records.where(within("try_cast(day AS date)", first, last)).drop("day")
     return attempts_between(records, first, last)
 
 
@@ -117,10 +117,10 @@ def fetch_attempts(
     records = answers.select(F.inline(F.array(record)), "since", "until")
 
     # A service that includes both bounds would deliver a record on a window's edge twice.
-    created = parse_event_time(F.col("created_at"))
+    created = parse_event_time("created_at")
     since, until = (F.col(bound).cast("timestamp_ntz") for bound in ("since", "until"))
     own = records.where((created >= since) & (created < until)).drop("since", "until")
-    return materialize(own.withColumn("pulled_at", time_literal(pulled_at)))
+    return materialize(own.withColumn("pulled_at", F.expr(time_literal(pulled_at))))
 
 
 def fetch_forecasts(locations: DataFrame, transport: Transport, connections: int = 16) -> DataFrame:

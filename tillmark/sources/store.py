@@ -9,6 +9,8 @@ the previous commit. Nothing is ever removed; a store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
+import os
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +26,8 @@ from tillmark.session import run_together, scratch_folder
 from tillmark.sources.files import Folder
 from tillmark.sources.formats import read_dataset, write_dataset
 
+_log = logging.getLogger(__name__)
+
 Contents = DataFrame | Callable[[], DataFrame]
 
 MAX_PARTITIONS = 1_000_000
@@ -56,7 +60,7 @@ class _Table:
     folders: dict[str, str] = field(default_factory=dict)
 
     def partition(self) -> Column:
-        return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("none"))
+        return F.expr(f"coalesce(string({self.partition_by}), 'none')")
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -88,11 +92,8 @@ class Snapshot(Mapping[str, DataFrame]):
         table, spark = self._tables[name], self._store.spark
         schema = StructType.fromJson(table.schema)
         folders = [table.folders[part] for part in partitions if part in table.folders]
-        if not folders:
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return spark.range(0).select(*columns).where(F.lit(False))
-        paths = [self._store.folder.locate(folder) for folder in folders]
-        return read_dataset(spark, paths, schema, table.file_format)
+        rows = read_dataset(spark, list(map(self._store.folder.locate, folders)), schema, table.file_format)
+        return rows if folders else rows.limit(0)
 
 
 class Change(Snapshot):
@@ -128,9 +129,7 @@ class Change(Snapshot):
         table = self._tables[name]
         touched = _partitions_of(updates, table) if table.folders else []
         stored = self.read_partitions(name, touched)
-        merged = combine(stored, updates).select(
-            *(F.col(column.name).cast(column.dataType) for column in stored.schema)
-        )
+        merged = combine(stored, updates).to(stored.schema)
         # Rebalancing gathers each partition into few files, yet splits a large one between tasks.
         laid_out = merged.withColumn(_PARTITION, table.partition()).hint("rebalance", _PARTITION)
         folder = _new_folder(name)
@@ -149,9 +148,9 @@ class Change(Snapshot):
 class TableStore:
     """The tables under ``root``, which is a new folder in the shared folder by default."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | os.PathLike | None = None) -> None:
         self.spark = spark
-        self.folder = Folder(spark, root or scratch_folder(spark, "tables"))
+        self.folder = Folder(spark, os.fspath(root or scratch_folder(spark, "tables")))
 
     def exists(self) -> bool:
         """Whether anything has been committed here."""
@@ -166,9 +165,12 @@ class TableStore:
         """Make writes that become visible together, and only if the block ends without an error."""
         last = self._last_commit()
         tables, marks = self._load(last)
+        before = dict(tables)
         yield Change(self, tables, marks)
         commit = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
         self.folder.create_text(_commit_file(last + 1), json.dumps(commit, sort_keys=True))
+        changed = sorted(name for name in tables if tables[name] != before.get(name))
+        _log.info("commit %d of %s changed %s", last + 1, self.folder.path, changed)
 
     def publish(self, tables: Mapping[str, Contents], file_format: str = "parquet") -> Snapshot:
         """Replace the named tables in one commit."""

@@ -67,12 +67,12 @@ class _Dice:
         mistyped = F.overlay(text, self.choice(f"{name} letter", string.ascii_lowercase), place)
         return F.when(self.chance(f"{name} typo", probability), mistyped).otherwise(text)
 
-    def date_text(self, name: str, today: date, years: int, odd_layouts: Sequence[str]) -> Column:
-        """A recent day: a tenth are missing, and 30 percent of the rest are in an odd layout."""
+    def date_text(self, name: str, today: date, years: int, odd_layouts: Sequence[str], odd_share: float) -> Column:
+        """A recent day: a tenth are missing, and ``odd_share`` of the rest are in an odd layout."""
         day = F.date_sub(F.lit(today), self.integer(name, 0, 365 * years).cast("int"))
         odd_texts = F.array(*(F.date_format(day, layout) for layout in odd_layouts))
         odd_text = odd_texts[self.integer(f"{name} layout", 0, len(odd_layouts) - 1)]
-        text = F.when(self.chance(f"{name} odd", 0.3), odd_text).otherwise(F.date_format(day, ISO_DATE))
+        text = F.when(self.chance(f"{name} odd", odd_share), odd_text).otherwise(F.date_format(day, ISO_DATE))
         return self.blank(name, text, 0.1)
 
 
@@ -90,7 +90,7 @@ def dirty_shoppers(
     fate = dice.uniform("age fate")
     age = F.when(fate < 0.05, dice.integer("age", 90, 150)).when(fate >= 0.1, dice.integer("age", 18, 70))
     profession = dice.typo("profession", dice.lower("profession", F.col("profession"), 0.1), 0.05)
-    joined = dice.date_text("joined", parse_day(today), 5, ["dd-MM-yyyy", "yyyy/MM/dd"])
+    joined = dice.date_text("joined", parse_day(today), 5, ["dd-MM-yyyy", "yyyy/MM/dd"], 0.3)
     return people.select(
         "id",
         dice.blank("name", dice.typo("name", F.col("name"), 0.1), 0.05).alias("name"),
@@ -111,7 +111,7 @@ def dirty_purchases(
     fate = dice.uniform("amount fate")
     amount = F.when(fate < 0.1, F.concat(separated, F.lit(" "))).when(fate >= 0.15, typed)
     category = dice.lower("category", dice.choice("category", [*CATEGORIES, None]), 0.2)
-    bought = dice.date_text("bought", parse_day(today), 2, ["MM-dd-yyyy", "dd/MM/yyyy"])
+    bought = dice.date_text("bought", parse_day(today), 2, ["MM-dd-yyyy", "dd/MM/yyyy"], 1 / 3)
     return spark.range(1, count + 1).select(
         "id",
         dice.integer("buyer", 1, shoppers).alias("user_id"),

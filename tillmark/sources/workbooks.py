@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import islice
-from xml.etree.ElementTree import Element, iterparse, parse
+from urllib.parse import unquote
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, parse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _BATCH_ROWS = 10_000
+_CHUNK_BYTES = 16_384
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -48,10 +50,19 @@ def read_workbooks(
 
     # Names that start with a tilde are the lock files of workbooks that are open in Excel.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(folder)
+    _refuse_empty(files)
     as_text = StructType([StructField(name, StringType()) for name in names])
     return files.select("path", "content").mapInArrow(decode, as_text).select(*map(_typed, fields))
 
 
+def _refuse_empty(files: DataFrame) -> None:
+    """A scan passes over files of no bytes, which is what a failed upload leaves behind."""
+    listed = {posixpath.basename(unquote(path)) for path in files.inputFiles()}
+    if files.count() < len(listed):
+        listed -= {posixpath.basename(path) for (path,) in files.select("path").toLocalIterator()}
+        raise ValueError(f"cannot read workbook {min(listed)}: the file is empty")
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(f"`{field.name}`")
     if isinstance(field.dataType, StringType):
@@ -89,7 +100,7 @@ class _Workbook:
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
-        strings = self._stream(by_kind["sharedStrings"], "si") if "sharedStrings" in by_kind else ()
+        strings = self._stream(by_kind["sharedStrings"], "{*}sst") if "sharedStrings" in by_kind else ()
         self._shared = [self._rich_text(entry) for entry in strings]
         self._date_styles = _date_styles(self._xml(by_kind["styles"])) if "styles" in by_kind else ()
         self._as_date = _date_reader(book.find("{*}workbookPr"))
@@ -100,7 +111,7 @@ class _Workbook:
         if name not in self._sheets:
             raise ValueError(f"there is no sheet {name!r}")
         numbers: dict[str, int] = {}
-        for row in self._stream(self._sheets[name], "row"):
+        for row in self._stream(self._sheets[name], "*/{*}sheetData"):
             values, column = {}, 0
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789")
@@ -140,13 +151,19 @@ class _Workbook:
         with self._archive.open(part) as stream:
             return parse(stream).getroot()
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        wanted = self._namespace + tag
+    def _stream(self, part: str, parent_path: str) -> Iterator[Element]:
+        """The children of one element of a large part, of which only a few are held at a time."""
+        builder = TreeBuilder()
+        top = builder.start("top", {})
+        parser = XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag == wanted:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in top.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from top.iterfind(f"{parent_path}/*")
 
 
 def _column_number(letters: str) -> int:

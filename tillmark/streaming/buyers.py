@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators import rfm
+from tillmark.operators.joins import with_totals
 from tillmark.session import materialize
 from tillmark.sources.store import Change, TableStore, by_id_block
 from tillmark.streaming.runner import keep_current
@@ -33,5 +33,5 @@ def current_buyers(store: TableStore) -> DataFrame:
     Any new purchase changes everybody's recency. Deriving it on reading lets a batch leave the
     partitions of other buyers alone.
     """
-    buyers = store.snapshot()[BUYERS]
-    return rfm.with_recency(buyers, buyers.agg(F.max("last_purchase")).scalar())
+    buyers = with_totals(store.snapshot()[BUYERS], latest="max(last_purchase)")
+    return rfm.with_recency(buyers, "latest")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.loaders.findings import record_findings
 from tillmark.operators import forecasts
-from tillmark.session import materialize, run_together
+from tillmark.session import materialize, run_together, use_all_cores
 from tillmark.sources.store import Change, TableStore, by_period
 from tillmark.streaming.runner import keep_current
 
@@ -26,7 +26,7 @@ def follow_forecasts(
 
 
 def _apply_batch(responses: DataFrame, change: Change) -> None:
-    parsed = materialize(forecasts.parse_responses(responses))
+    parsed = materialize(forecasts.parse_responses(use_all_cores(responses)))
     steps, failures = forecasts.step_rows(parsed), forecasts.failed_requests(parsed)
     change.create(LATEST_FORECAST, steps.schema, by_period("forecast_at"))
 

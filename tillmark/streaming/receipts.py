@@ -27,7 +27,7 @@ def follow_receipts(
         dated.withColumn("day", F.col("accepted_at").cast("date")),
         "day",
         "order_id",
-        total(retail.line_revenue(), retail.MONEY_SCALE).alias("running_revenue"),
+        total(retail.LINE_REVENUE, retail.MONEY_SCALE).alias("running_revenue"),
     )
     return keep_current(receipts_and_days, store, DAILY_RECEIPTS, _apply_batch, interval)
 
@@ -45,4 +45,4 @@ def _apply_batch(updated: DataFrame, change: Change) -> None:
             (F.zeroifnull("old.receipts") + F.zeroifnull("new.receipts")).alias("receipts"),
             F.coalesce("new.revenue", "old.revenue").alias("revenue"),
         )
-    change.replace({DAILY_RECEIPTS: days.select("*", retail.mean_receipt())})
+    change.replace({DAILY_RECEIPTS: days.select("*", retail.mean_receipt()).coalesce(1)})

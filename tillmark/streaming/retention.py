@@ -28,11 +28,13 @@ def follow_retention(
     """Maintain ``cohort_retention`` from a stream of entries and a fixed table of accounts."""
     accounts = marketing.eligible_accounts(users)
     sizes = materialize(marketing.cohort_sizes(accounts))
+    nobody_yet = sizes.selectExpr("cohort_month", "date(NULL) AS activity_month", "0 AS active_users")
 
     def apply_batch(sightings: DataFrame, change: Change) -> None:
         gains = _gains(sightings, accounts).withColumn("active_users", F.lit(1))
         counts = materialize(
-            (change[_COUNTS].unionByName(gains) if _COUNTS in change else gains)
+            change.get(_COUNTS, nobody_yet)
+            .unionByName(gains)
             .groupBy("cohort_month", "activity_month")
             .agg(F.sum("active_users").alias("active_users"))
         )
@@ -43,7 +45,7 @@ def follow_retention(
 
 def _sightings(entries: DataFrame) -> DataFrame:
     """A row per user and month of the batch, and one per user with all of their months so far."""
-    dated = entries.select("user_id", month_start(F.col("entry_at")).alias("month")).dropna()
+    dated = entries.select("user_id", month_start("entry_at").alias("month")).dropna()
     months_seen = F.collect_set("seen").alias("seen")
     return track_members(dated.withColumn("seen", F.col("month")), "user_id", "month", months_seen)
 

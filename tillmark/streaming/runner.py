@@ -13,6 +13,8 @@ from tillmark import schemas
 from tillmark.sources.formats import read_options
 from tillmark.sources.store import Change, TableStore
 
+FILES_PER_BATCH = 1000
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,7 +24,7 @@ def read_landed(
     folder: str,
     table: str,
     file_format: str = "parquet",
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The files that land anywhere under a folder, as a stream with a table's declared schema."""
     reader = spark.readStream.format(file_format).schema(schemas.TABLES[table])
