@@ -50,7 +50,9 @@ def stored_attempts(raw_rows):
     versions = defaultdict(list)
     for row in map(flatten_attempt, raw_rows):
         if row["created_at"]:
-            key = row["user_id"], row["created_at"], row["attempt_type"], row["lis_result_sourcedid"]
+            key = row["user_id"], row["created_at"], row["attempt_type"], row[
+                "lis_result_sourcedid"
+            ]
             versions[key].append(row)
 
     def precedence(row):

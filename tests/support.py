@@ -12,7 +12,14 @@ from tillmark import schemas
 
 # Columns that are never null, and tables whose first column never repeats.
 _FILLED = {"id", "pulled_at", "fetched_at", "lat", "lon", "location_id"}
-_UNIQUE = {"platform_users", "user_entries", "marketing_metrics", "shoppers", "purchases", "ml_users"}
+_UNIQUE = {
+    "platform_users",
+    "user_entries",
+    "marketing_metrics",
+    "shoppers",
+    "purchases",
+    "ml_users",
+}
 _JOIN_KEYS = {"user_id", "product_id", "order_id", "location_id"}
 
 

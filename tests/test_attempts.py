@@ -24,7 +24,11 @@ def test_launch_parameters_are_python_literals(spark, table):
         "{'oauth_consumer_key': 'k'}": ("u", "k", 0.0),
         '{"oauth_consumer_key": ""}': ("u", "", 0.0),
         "{'oauth_consumer_key': 'a', 'oauth_consumer_key': 'b'}": ("u", "b", 0.0),
-        r"{'oauth_consumer_key': 'it\'s \u00e9\\', 'n': [1, {}], 'ok': True,}": ("u", "it's é\\", 0.0),
+        r"{'oauth_consumer_key': 'it\'s \u00e9\\', 'n': [1, {}], 'ok': True,}": (
+            "u",
+            "it's é\\",
+            0.0,
+        ),
         r"{'oauth_consumer_key': '\ud800'}": ("u", "\ufffd", 0.0),
         "{'note': 'user_id', 'x': 'y'}": ("u", None, 0.0),
         "{'inner': {'user_id': 'v'}}": ("u", None, 0.0),
@@ -33,13 +37,33 @@ def test_launch_parameters_are_python_literals(spark, table):
         "{'user_id': 5, 'is_correct': 1" + "0" * 400 + "}": (None, None, None),
         "{'is_correct': '1'}": ("u", None, None),
     }
-    no_keys = [None, "", "{}", "None", "7", "['x']", "{'user_id': null}", "{'user_id': 'v'", "{[]: 1}"]
-    no_keys += ["{'user_id': 'a\nb'}", "{'user_id': str(1)}", "{'user_id': 'v'} x", "[" * 5000, "\0"]
+    no_keys = [
+        None,
+        "",
+        "{}",
+        "None",
+        "7",
+        "['x']",
+        "{'user_id': null}",
+        "{'user_id': 'v'",
+        "{[]: 1}",
+    ]
+    no_keys += [
+        "{'user_id': 'a\nb'}",
+        "{'user_id': str(1)}",
+        "{'user_id': 'v'} x",
+        "[" * 5000,
+        "\0",
+    ]
     cases |= dict.fromkeys(no_keys, ("u", None, 0.0))
 
-    raw = table("attempts_raw", [("u", 0.0, text) for text in cases], "user_id is_correct passback_params")
+    raw = table(
+        "attempts_raw", [("u", 0.0, text) for text in cases], "user_id is_correct passback_params"
+    )
     flat = attempts.normalize_attempts(spark, {"attempts_raw": raw})
-    assert dict(zip(cases, rows_of(flat.select("user_id", "oauth_consumer_key", "is_correct")))) == cases
+    assert dict(
+        zip(cases, rows_of(flat.select("user_id", "oauth_consumer_key", "is_correct")))
+    ) == cases
 
 
 _TEXTS = st.text("a'\"\\:, {}\né", max_size=4)
@@ -59,7 +83,9 @@ def test_any_dict_flattens_as_python_reads_it(spark, literals):
 
 def test_flattening_equals_brute_force(spark, any_tables):
     flat = map(brute_force.flatten_attempt, read_rows(any_tables, "attempts_raw"))
-    assert_same_rows(attempts.normalize_attempts(spark, any_tables), [tuple(row.values()) for row in flat])
+    assert_same_rows(
+        attempts.normalize_attempts(spark, any_tables), [tuple(row.values()) for row in flat]
+    )
 
 
 def test_successive_loads_equal_brute_force(spark, any_tables):
@@ -111,7 +137,9 @@ def test_a_range_is_checked_stored_and_summarized_alone(spark, source, tmp_path)
         assert TableStore(spark, tables).snapshot()["attempts"].count() == 3
 
     published = TableStore(spark, reports).snapshot()
-    assert rows_of(published["batch_checks"]) == [(4, 1, False, 4, 2, 0, 2, datetime(2023, 5, 20, 8))]
+    assert rows_of(published["batch_checks"]) == [
+        (4, 1, False, 4, 2, 0, 2, datetime(2023, 5, 20, 8))
+    ]
     assert rows_of(published["undated_records"].select("created_at")) == [("pending",)]
     header = spark.read.text(published.folders("daily_summary")).first().value
     assert header == "day,attempts,successes,unique_users"

@@ -1,4 +1,4 @@
-"""Marketing, retail and dashboard figures on cases worked out by hand, and what their jobs publish."""
+"""Marketing, retail and dashboard figures worked out by hand, and what their jobs publish."""
 
 import math
 from datetime import date, datetime
@@ -75,21 +75,37 @@ def test_a_rerun_replaces_every_dataset(spark, rough_tables, sample_tables, tmp_
 def test_retention_marks_cohorts_in_which_somebody_never_came(spark, table):
     joined = datetime(2022, 1, 20)
     accounts = [(93, 1, joined), (94, 1, joined), (95, 1, joined), (96, 2, joined), (97, 1, None)]
-    visits = [(94, 2022, 1), (94, 2022, 3), (94, 2022, 3), (95, 2021, 12), (93, 2022, 1), (97, 2022, 1)]
+    visits = [
+        (94, 2022, 1),
+        (94, 2022, 3),
+        (94, 2022, 3),
+        (95, 2021, 12),
+        (93, 2022, 1),
+        (97, 2022, 1),
+    ]
     source = {
         "platform_users": table("platform_users", accounts, "id is_active date_joined"),
         "user_entries": table(
-            "user_entries", [(user, datetime(*month, 2)) for user, *month in visits], "user_id entry_at"
+            "user_entries", [
+                (user, datetime(*month, 2)) for user, *month in visits
+            ], "user_id entry_at"
         ),
     }
     assert_same_rows(
         marketing.cohort_retention(spark, source),
-        [(JANUARY, JANUARY, 1, 2, 50), (JANUARY, MARCH, 1, 2, 50), (JANUARY, None, 0, 2, 0), (None, None, 0, 1, 0)],
+        [
+            (JANUARY, JANUARY, 1, 2, 50),
+            (JANUARY, MARCH, 1, 2, 50),
+            (JANUARY, None, 0, 2, 0),
+            (None, None, 0, 1, 0),
+        ],
     )
 
 
 def test_active_share_is_rounded_to_two_places(spark, table):
-    users = table("platform_users", [(94 + n, 1 if n < 2400 else None) for n in range(2696)], "id is_active")
+    users = table(
+        "platform_users", [(94 + n, 1 if n < 2400 else None) for n in range(2696)], "id is_active"
+    )
     assert_same_rows(
         marketing.active_user_share(spark, {"platform_users": users}),
         [("active", 2400, Decimal("89.02")), ("inactive", 296, Decimal("10.98"))],
@@ -98,7 +114,11 @@ def test_active_share_is_rounded_to_two_places(spark, table):
 
 @pytest.mark.parametrize(
     "record, returns",
-    [((Decimal(100), 0, Decimal(50)), (0, 2)), ((None, 0, Decimal(50)), (0, None)), ((Decimal(1), None, None), (None, None))],
+    [
+        ((Decimal(100), 0, Decimal(50)), (0, 2)),
+        ((None, 0, Decimal(50)), (0, None)),
+        ((Decimal(1), None, None), (None, None)),
+    ],
 )
 def test_returns_are_zero_only_on_a_zero_divisor(spark, table, record, returns):
     metrics = table("marketing_metrics", [record], "revenue purchases spent")
@@ -112,16 +132,25 @@ def test_only_a_lower_price_is_a_promotion(spark, table):
         "order_lines": table("order_lines", lines, "product_id quantity price regular_price"),
         "products": table("products", [(1, "Tea"), (1, "Gifts")], "product_id level1"),
     }
-    assert_same_rows(retail.promo_share(spark, source), [("Tea", Decimal("0.25")), ("Gifts", Decimal("0.25"))])
-    assert_same_rows(retail.promo_split(spark, source, "Tea"), [("promo", 1, 25.0), ("non_promo", 3, 75.0)])
+    assert_same_rows(
+        retail.promo_share(spark, source), [("Tea", Decimal("0.25")), ("Gifts", Decimal("0.25"))]
+    )
+    assert_same_rows(
+        retail.promo_split(spark, source, "Tea"), [("promo", 1, 25.0), ("non_promo", 3, 75.0)]
+    )
     assert_same_rows(retail.category_units(spark, source), [("Gifts", 4, 1), ("Tea", 4, 2)])
 
 
 def test_a_receipt_counts_only_its_lines_of_the_day(spark, table):
     sold = [(1, 13, "0.01"), (2, 13, None), (1, 14, "99"), (None, 13, "99")]
-    lines = [(order, datetime(2022, 1, day), price and Decimal(price), Decimal(1)) for order, day, price in sold]
+    lines = [
+        (order, datetime(2022, 1, day), price and Decimal(price), Decimal(1))
+        for order, day, price in sold
+    ]
     source = {"order_lines": table("order_lines", lines, "order_id accepted_at price quantity")}
-    assert rows_of(retail.average_receipt(spark, source, "2022-01-13")) == [(date(2022, 1, 13), 2, Decimal("0.01"))]
+    assert rows_of(retail.average_receipt(spark, source, "2022-01-13")) == [
+        (date(2022, 1, 13), 2, Decimal("0.01"))
+    ]
 
 
 @pytest.mark.parametrize(

@@ -11,14 +11,16 @@ AS_OF = "2025-07-01"
 
 
 def cleaned(table, sheet, name, values):
-    """The cleaned values of one column. The misspelt and broken inputs are made up for the tests."""
+    """The cleaned values of one column. The broken inputs are made up for the tests."""
     clean = cleaning.clean_shoppers if sheet == "shoppers_raw" else cleaning.clean_purchases
     raw = table(sheet, ({"id": number, name: value} for number, value in enumerate(values)))
     return [row[name] for row in clean(raw, AS_OF).orderBy("id").collect()]
 
 
 def test_implausible_ages_become_the_median_of_the_others(table):
-    ages = cleaned(table, "shoppers_raw", "age", [20.9, 31.0, 150.0, None, math.nan, -1.0, math.inf])
+    ages = cleaned(
+        table, "shoppers_raw", "age", [20.9, 31.0, 150.0, None, math.nan, -1.0, math.inf]
+    )
     assert ages == [20.0, 31.0, *[25.5] * 5]
 
 
@@ -48,7 +50,11 @@ def test_a_column_without_values_stays_null(table):
 
 
 def test_only_null_text_gets_a_stand_in(table):
-    assert cleaned(table, "shoppers_raw", "name", ["\u00a0Ann\n", " ", None]) == ["Ann", "", "Unknown"]
+    assert cleaned(table, "shoppers_raw", "name", ["\u00a0Ann\n", " ", None]) == [
+        "Ann",
+        "",
+        "Unknown",
+    ]
     assert cleaned(table, "shoppers_raw", "city", [" straße", None]) == [" STRASSE", None]
     professions = cleaned(table, "shoppers_raw", "profession", ["docter", "techer", "", None])
     assert professions == ["DOCTOR", "TECHER", "", "UNKNOWN PROFESSION"]
@@ -69,7 +75,9 @@ def test_a_typo_with_two_meanings_is_refused(spark):
 
 
 def test_dates_that_read_two_ways_are_flagged(spark):
-    texts = spark.createDataFrame([("03/04/2024",), ("04/04/2024",), ("25-03-2024",), ("junk",)], "x string")
+    texts = spark.createDataFrame(
+        [("03/04/2024",), ("04/04/2024",), ("25-03-2024",), ("junk",)], "x string"
+    )
     assert rows_of(cleaning.parse_mixed_dates(texts, "x").drop("x")) == [
         (datetime(2024, 3, 4), True),
         (datetime(2024, 4, 4), False),

@@ -19,7 +19,17 @@ def test_one_jobs_destination_is_the_next_ones_source(spark, run, tmp_path, caps
     assert "rows_after" in capsys.readouterr().out
     assert TableStore(spark, tables).snapshot()["purchases"].count() == 300
 
-    run("top-buyers", "--source", tables, "--k", 5, "--output", tmp_path / "top", "--output-format", "csv")
+    run(
+        "top-buyers",
+        "--source",
+        tables,
+        "--k",
+        5,
+        "--output",
+        tmp_path / "top",
+        "--output-format",
+        "csv",
+    )
     assert spark.read.csv(str(tmp_path / "top"), header=True).count() == 5
 
 

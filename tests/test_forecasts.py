@@ -1,8 +1,13 @@
+import json
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, rows_of
+from tillmark import schemas
+from tillmark.operators.forecasts import forecast_table, parse_responses
 from tillmark.plans import forecasts
 from tillmark.sources.store import TableStore
 
@@ -21,7 +26,11 @@ def responses(table):
 
 
 def test_only_a_whole_object_with_a_list_is_usable(spark, responses):
-    good = ['{"list": []}', ' {"list": [1, "a", null]}\n', '{"seal": {}, "rejected": 1, "list": []}']
+    good = [
+        '{"list": []}',
+        ' {"list": [1, "a", null]}\n',
+        '{"seal": {}, "rejected": 1, "list": []}',
+    ]
     bad = [None, "", "<html>", "null", "{}", '{"list": null}', '{"list": {}}', '{"list": ""}']
     bad += ['[{"list": []}]', '{"list": []', '{"list": []} x', '{"list": []}]}', "{'list': []}"]
     bad += ['{"list": []}, {"list": []}', '{"list": [], "x": NaN}', '{"list": [{"dt": 1},]}']
@@ -52,6 +61,42 @@ def test_one_odd_element_spoils_no_other(spark, responses):
     )
 
 
+_SCALARS = st.none() | st.booleans() | st.integers(0, 9) | st.sampled_from([0.5, "", "3", 'a"\\'])
+_JSON = st.recursive(
+    _SCALARS,
+    lambda inner: st.lists(inner, max_size=2)
+    | st.dictionaries(st.sampled_from(["dt", "temp", "speed", "list"]), inner, max_size=2),
+    max_leaves=3,
+)
+_STEPS = st.fixed_dictionaries(
+    {"dt": st.integers(0, 9) | _JSON},
+    optional={
+        "main": st.fixed_dictionaries({"temp": _JSON}) | _JSON,
+        "wind": st.fixed_dictionaries({"speed": _JSON}) | _JSON,
+    },
+)
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(_STEPS | _JSON, min_size=1, max_size=2), min_size=25, max_size=40))
+def test_any_json_gives_the_steps_that_python_finds(spark, lists):
+    def number(step, outer, inner):
+        value = step[outer].get(inner) if isinstance(step.get(outer), dict) else None
+        return float(value) if type(value) in (int, float) else None
+
+    rows, expected = [], []
+    for place, steps in enumerate(lists):
+        body = json.dumps({"list": steps}, sort_keys=place % 2 == 0)
+        rows.append((place, 0.0, 0.0, FETCHED, 200, body))
+        expected += [
+            (place, step["dt"], number(step, "main", "temp"), number(step, "wind", "speed"))
+            for step in steps
+            if isinstance(step, dict) and type(step.get("dt")) is int
+        ]
+    found = forecast_table(parse_responses(spark.createDataFrame(rows, schemas.FORECAST_RAW)))
+    assert_same_rows(found.select("location_id", "time_seconds", "temp", "speed_wind_s"), expected)
+
+
 def test_a_repeated_hour_is_averaged_and_noise_is_zero(spark, responses):
     steps = [(1729987200, 0.1), (1729987200, 0.2), (1729990800, -0.3)]
     elements = ", ".join(f'{{"dt": {dt}, "main": {{"temp": {temp}}}}}' for dt, temp in steps)

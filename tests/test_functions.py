@@ -50,7 +50,15 @@ def test_amounts_that_cannot_be_read(evaluate):
 
 def test_rounded_ratio_equals_exact_arithmetic(spark):
     dice = random.Random(1)
-    pairs = [(49_999_996, 10**10), (1, 200), (-1, 200), (1, -200), (201, 200), (2**63 - 1, 1), (0, 5)]
+    pairs = [
+        (49_999_996, 10**10),
+        (1, 200),
+        (-1, 200),
+        (1, -200),
+        (201, 200),
+        (2**63 - 1, 1),
+        (0, 5),
+    ]
     pairs += [(dice.randint(-(10**12), 10**12), dice.randint(1, 10**6)) for _ in range(200)]
     rows = [(Decimal(a) / 10**scale, Decimal(b) / 10**scale) for a, b in pairs for scale in (0, 7)]
     table = spark.createDataFrame(rows, "a decimal(38,7), b decimal(38,7)")
@@ -84,7 +92,9 @@ def test_times_must_fit_a_layout_exactly(evaluate):
 
 
 def test_a_layout_may_order_its_fields_freely(evaluate):
-    parsed = evaluate(times.parse_time("x", ["HH:mm dd.MM.yyyy"]), ["07:05 13.01.2022", "07:05 13x01x2022"])
+    parsed = evaluate(
+        times.parse_time("x", ["HH:mm dd.MM.yyyy"]), ["07:05 13.01.2022", "07:05 13x01x2022"]
+    )
     assert list(parsed.values()) == [datetime(2022, 1, 13, 7, 5), None]
     with pytest.raises(ValueError, match="not a layout"):
         times.parse_time("x", ["yyyy-MM"])
@@ -116,7 +126,11 @@ def test_a_time_parameter_must_have_no_zone():
 
 def test_elapsed_days_are_whole_periods_whatever_the_clocks_do(evaluate):
     elapsed = times.elapsed_days(times.time_literal("2024-03-09 23:00:00"), "x")
-    ends = [datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 22, 59, 59, 999_999), datetime(2024, 3, 10, 23)]
+    ends = [
+        datetime(2024, 3, 10, 1),
+        datetime(2024, 3, 10, 22, 59, 59, 999_999),
+        datetime(2024, 3, 10, 23),
+    ]
     assert list(evaluate(elapsed, ends, "timestamp_ntz").values()) == [0, 0, 1]
 
 
@@ -129,7 +143,9 @@ def test_durations_do_not_wrap(evaluate):
     cases = {0: "00:00:00", 3661: "01:01:01", 90_000: "25:00:00", 360_000: "100:00:00"}
     cases |= {-61: "-00:01:01", None: None}
     assert evaluate(times.format_duration("x"), cases, "bigint") == cases
-    assert evaluate(times.format_duration("x", with_seconds=False), [3719], "int") == {3719: "01:01"}
+    assert evaluate(times.format_duration("x", with_seconds=False), [3719], "int") == {
+        3719: "01:01"
+    }
 
 
 def test_only_outer_white_space_is_stripped(evaluate):

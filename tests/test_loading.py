@@ -37,7 +37,9 @@ def test_the_latest_version_wins_with_its_nulls(spark):
 
 @pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS, 0], ids=["broadcast", "salted"])
 def test_a_hot_orphan_is_flagged_in_many_tasks(spark, many_partitions, broadcast_keys):
-    child = spark.range(24_000).selectExpr("id", "nullif(if(id % 2 = 0, -1, id % 100), 1) AS parent")
+    child = spark.range(24_000).selectExpr(
+        "id", "nullif(if(id % 2 = 0, -1, id % 100), 1) AS parent"
+    )
     parents = spark.range(100).selectExpr("id % 50")
     flagged = flag_orphans(child, "parent", parents, broadcast_keys=broadcast_keys)
     assert_same_rows(flagged, child.selectExpr("*", "coalesce(parent NOT BETWEEN 0 AND 49, false)"))
@@ -52,7 +54,12 @@ def source(table):
         "shoppers_raw": table("shoppers_raw", [(2, " Revised"), (3, "New"), (3, "New")], "id name"),
         "purchases": table("purchases", [(1, 1, "OLD"), (2, 1, "OLD")], "id user_id category"),
         "purchases_raw": table(
-            "purchases_raw", [(1, 99, "x"), (2, 3, "x"), (3, None, "x"), (4, 1, "x")], "id user_id category"
+            "purchases_raw", [
+                (1, 99, "x"),
+                (2, 3, "x"),
+                (3, None, "x"),
+                (4, 1, "x"),
+            ], "id user_id category"
         ),
     }
 
@@ -63,7 +70,9 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, source, tmp_pa
     for report in (first, again):
         assert_same_rows(sheets.marketplace_load(spark, source, tmp_path), report)
         stored = TableStore(spark, tmp_path).snapshot()
-        assert_same_rows(stored["shoppers"].select("id", "name"), [(1, "Stored"), (2, "Revised"), (3, "New")])
+        assert_same_rows(
+            stored["shoppers"].select("id", "name"), [(1, "Stored"), (2, "Revised"), (3, "New")]
+        )
         assert_same_rows(
             stored["purchases"].select("id", "user_id", "category"),
             [(1, 1, "OLD"), (2, 3, "X"), (3, None, "X"), (4, 1, "X")],

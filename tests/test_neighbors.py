@@ -51,7 +51,9 @@ def test_a_search_over_many_cells_equals_all_pairs(table, shape):
     for query in found:
         expected = truth.neighbors(query, 7)
         assert [near[1:] for near in query.neighbors] == [near[1:] for near in expected]
-        assert [near[0] for near in query.neighbors] == pytest.approx([near[0] for near in expected])
+        assert [near[0] for near in query.neighbors] == pytest.approx(
+            [near[0] for near in expected]
+        )
     assert model.accuracy_by_k(range(1, 21)) == truth.accuracy_by_k(20)
 
 
@@ -60,7 +62,9 @@ def test_cells_smaller_than_k_still_give_k_neighbors(table):
     rows, truth = table("ml_users", users), AllPairs(users)
     model = NeighborClassifier(rows, FEATURES, "is_active", cell_rows=10)
     for query in model.neighbors(rows.where("is_active IS NULL"), 20, recall=0.5).collect():
-        assert [near.id for near in query.neighbors] == [near[1] for near in truth.neighbors(query, 20)]
+        assert [near.id for near in query.neighbors] == [
+            near[1] for near in truth.neighbors(query, 20)
+        ]
 
 
 @pytest.mark.parametrize("shape", ["normal", "two clumps"])
@@ -101,14 +105,22 @@ def test_cross_validation_equals_all_pairs(spark, filled_tables):
 
     cells = Counter((label, vote(near)[0]) for _, label, near in truth.held_out(5))
     accuracy = (cells[0, 0] + cells[1, 1]) / cells.total()
-    matrix = [(actual, guess, cells[actual, guess], accuracy) for actual in (0, 1) for guess in (0, 1)]
+    matrix = [
+        (actual, guess, cells[actual, guess], accuracy) for actual in (0, 1) for guess in (0, 1)
+    ]
     assert_same_rows(models.knn_confusion_matrix(spark, filled_tables), matrix)
 
 
 def test_the_job_learns_nothing_from_its_test_rows(spark, filled_tables, tmp_path):
     labelled = brute_force.complete(read_rows(filled_tables, "ml_users"), "is_active")
-    result = {row.id: row for row in models.activity_knn_classification(spark, filled_tables, tmp_path).collect()}
-    train, test = ([user for user in labelled if result[user["id"]].split == side] for side in ("train", "test"))
+    result = {
+        row.id: row
+        for row in models.activity_knn_classification(spark, filled_tables, tmp_path).collect()
+    }
+    train, test = (
+        [user for user in labelled if result[user["id"]].split == side]
+        for side in ("train", "test")
+    )
     assert (len(result), len(test)) == (len(labelled), math.ceil(len(labelled) / 5))
 
     truth = AllPairs(train)
@@ -117,7 +129,12 @@ def test_the_job_learns_nothing_from_its_test_rows(spark, filled_tables, tmp_pat
     guesses = {user["id"]: vote(truth.neighbors(user, k))[0] for user in test}
     accuracy = np.mean([guesses[user["id"]] == user["is_active"] for user in test])
     for user in labelled:
-        assert result[user["id"]][2:] == (user["is_active"], guesses.get(user["id"]), k, pytest.approx(accuracy))
+        assert result[user["id"]][2:] == (
+            user["is_active"],
+            guesses.get(user["id"]),
+            k,
+            pytest.approx(accuracy),
+        )
 
     published = TableStore(spark, tmp_path).snapshot()
     assert_same_rows(published["evaluation"], [(k, accuracy)])
@@ -130,7 +147,11 @@ def test_generated_users_are_classified_well(spark):
 
 
 def test_a_tied_vote_goes_to_the_smaller_label(spark, table):
-    users = [(1, 20, 1, 1, 1.0, None, 1), (2, 30, 1, 1, 1.0, None, 0), (3, 20, 1, 1, 1.0, None, None)]
+    users = [
+        (1, 20, 1, 1, 1.0, None, 1),
+        (2, 30, 1, 1, 1.0, None, 0),
+        (3, 20, 1, 1, 1.0, None, None),
+    ]
     source = {"ml_users": table("ml_users", users)}
     assert rows_of(models.knn_classify_new_users(spark, source)) == [(3, 0, 1)]
 

@@ -27,7 +27,9 @@ def test_positions_and_running_totals_carry_across_ranges(spark):
 def test_many_copies_of_one_row_get_gapless_ids_in_several_tasks(spark):
     table = spark.range(24_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS value")
     numbered = ordering.assign_row_ids(table, ["value"])
-    assert sorted(rows_of(numbered)) == list(enumerate(sorted(row.value for row in table.collect())))
+    assert sorted(rows_of(numbered)) == list(
+        enumerate(sorted(row.value for row in table.collect()))
+    )
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6000
 
 

@@ -13,7 +13,10 @@ from tillmark.operators.quantiles import exact_quantiles, order_statistics
 _DICE = random.Random(5)
 DISTRIBUTIONS = {
     "distinct": ("double", [_DICE.lognormvariate(0, 5) for _ in range(30_000)]),
-    "a third equal": ("int", [7 if i % 3 == 0 else _DICE.randint(-999, 999) for i in range(30_000)]),
+    "a third equal": (
+        "int",
+        [7 if i % 3 == 0 else _DICE.randint(-999, 999) for i in range(30_000)],
+    ),
     "all equal": ("int", [4] * 5000),
     "too long for doubles": ("bigint", [2**62 + _DICE.randint(0, 9999) for _ in range(5000)]),
     "decimals": ("decimal(18,3)", [10**14 + Decimal(i % 977) / 1000 for i in range(5000)]),
@@ -43,7 +46,9 @@ def test_quantiles_equal_numpy(spark, rows):
     shares = [0, 0.25, 0.5, 0.9, 1]
     found = exact_quantiles(spark.createDataFrame(rows, "a double, b int"), ["a", "b"], shares)
     for index, name in enumerate("ab"):
-        values = [row[index] for row in rows if row[index] is not None and math.isfinite(row[index])]
+        values = [
+            row[index] for row in rows if row[index] is not None and math.isfinite(row[index])
+        ]
         if values:
             assert list(map(float, found[name])) == pytest.approx(np.quantile(values, shares))
         else:

@@ -17,7 +17,9 @@ def test_the_fit_and_its_predictions_equal_numpy(spark, filled_tables):
     users = read_rows(filled_tables, "ml_users")
     slopes, intercept = brute_force.least_squares(brute_force.complete(users, "purchase_amount"))
     fitted = dict(rows_of(models.fit_linear(spark, filled_tables)))
-    assert fitted == pytest.approx({**dict(zip(FEATURES, slopes)), "intercept": intercept}, rel=1e-7)
+    assert fitted == pytest.approx(
+        {**dict(zip(FEATURES, slopes)), "intercept": intercept}, rel=1e-7
+    )
 
     unknown = [user for user in users if user["purchase_amount"] is None]
     expected = dict.fromkeys(user["id"] for user in unknown)
@@ -55,9 +57,14 @@ def test_without_rows_there_is_no_model(spark, table, empty_tables):
 
 def test_the_job_fits_on_training_rows_and_measures_on_the_rest(spark, filled_tables, tmp_path):
     known = brute_force.complete(read_rows(filled_tables, "ml_users"), "purchase_amount")
-    scored = {row.id: row for row in models.purchase_amount_regression(spark, filled_tables, tmp_path).collect()}
+    scored = {
+        row.id: row
+        for row in models.purchase_amount_regression(spark, filled_tables, tmp_path).collect()
+    }
     assert scored.keys() == {user["id"] for user in known}
-    train, test = ([user for user in known if scored[user["id"]].split == side] for side in ("train", "test"))
+    train, test = (
+        [user for user in known if scored[user["id"]].split == side] for side in ("train", "test")
+    )
     assert len(test) == math.ceil(len(known) / 5)
 
     slopes, intercept = brute_force.least_squares(train)
@@ -70,9 +77,16 @@ def test_the_job_fits_on_training_rows_and_measures_on_the_rest(spark, filled_ta
     assert metrics == pytest.approx((abs(errors).mean(), mse, 1 - mse / actual.var()))
 
     published = TableStore(spark, tmp_path).snapshot()
-    assert published.keys() == {"coefficients", "test_metrics", "feature_lines", "new_user_estimates"}
+    assert published.keys() == {
+        "coefficients",
+        "test_metrics",
+        "feature_lines",
+        "new_user_estimates",
+    }
     line = published["feature_lines"].where("feature = 'income'").first()
-    assert [line.slope, line.intercept] == pytest.approx(np.polyfit([user["income"] for user in test], actual, 1))
+    assert [line.slope, line.intercept] == pytest.approx(
+        np.polyfit([user["income"] for user in test], actual, 1)
+    )
 
 
 def test_the_true_model_of_generated_users_is_recovered(spark, tmp_path):

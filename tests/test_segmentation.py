@@ -45,10 +45,16 @@ def test_abc_limits_are_exact(spark, revenues, rule, classes):
 )
 def test_xyz_pools_years_and_skips_empty_months(table, sales, cv, xyz):
     rows = [
-        {"category": "A", "purchase_date": datetime.strptime(month, "%Y-%m"), "amount": Decimal(amount)}
+        {
+            "category": "A",
+            "purchase_date": datetime.strptime(month, "%Y-%m"),
+            "amount": Decimal(amount),
+        }
         for month, amount in sales.items()
     ]
-    monthly = assortment.monthly_revenue(table("purchases", rows), "category", "purchase_date", "amount")
+    monthly = assortment.monthly_revenue(
+        table("purchases", rows), "category", "purchase_date", "amount"
+    )
     assert rows_of(assortment.xyz_classify(monthly, "category").select("cv", "xyz")) == [(cv, xyz)]
 
 
@@ -79,7 +85,9 @@ def test_recency_ignores_unknown_buyers(table):
         ],
     )
     shoppers = table("shoppers", ({"id": user} for user in (1, 2, 3, 4)))
-    assert_same_rows(rfm.rfm_metrics(purchases, shoppers), [(1, 1, 2, 5), (2, 0, 1, 0), (3, None, 1, 0)])
+    assert_same_rows(
+        rfm.rfm_metrics(purchases, shoppers), [(1, 1, 2, 5), (2, 0, 1, 0), (3, None, 1, 0)]
+    )
 
 
 def assert_near_tertiles(scored):
@@ -109,7 +117,12 @@ def test_approximate_scores_keep_exact_metrics(spark, any_tables):
 def test_approximate_edges_split_one_common_frequency(spark, first_id):
     dice = random.Random(8)
     rows = [
-        (first_id + user, dice.randint(0, 700), dice.choice([1] * 9 + [2]), Decimal(dice.getrandbits(30)))
+        (
+            first_id + user,
+            dice.randint(0, 700),
+            dice.choice([1] * 9 + [2]),
+            Decimal(dice.getrandbits(30)),
+        )
         for user in range(20_000)
     ]
     scored = rfm.rfm_scores(spark.createDataFrame(rows, METRICS), approximate=True)
@@ -131,6 +144,12 @@ def test_the_analyses_publish_their_tables(spark, sample_tables, tmp_path):
         assert_matches_sql(published[name], sample_tables, sql)
 
     future = published["purchases_profile"].selectExpr("sum(future_values) AS n")
-    assert_matches_sql(future, sample_tables, "SELECT count(*) AS n FROM purchases WHERE purchase_date > '2025-06-01'")
+    assert_matches_sql(
+        future,
+        sample_tables,
+        "SELECT count(*) AS n FROM purchases WHERE purchase_date > '2025-06-01'",
+    )
     used = published["scored_purchases_profile"].selectExpr("max(row_count) AS n")
-    assert_matches_sql(used, sample_tables, "SELECT count(*) AS n FROM purchases JOIN shoppers s ON s.id = user_id")
+    assert_matches_sql(
+        used, sample_tables, "SELECT count(*) AS n FROM purchases JOIN shoppers s ON s.id = user_id"
+    )

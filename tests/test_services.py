@@ -1,4 +1,4 @@
-"""The service clients, with functions in place of the network. All addresses and keys are made up."""
+"""The service clients, with functions in place of the network. Addresses and keys are made up."""
 
 import io
 import json
@@ -38,7 +38,10 @@ def test_adjoining_ranges_share_no_record(spark, table, tmp_path):
 
 
 def test_only_the_days_in_range_are_opened(spark, tmp_path):
-    for day, line in (("2023-05-01", json.dumps({"created_at": TIMES[1]})), ("2023-05-02", '{"cut')):
+    for day, line in (
+        ("2023-05-01", json.dumps({"created_at": TIMES[1]})),
+        ("2023-05-02", '{"cut'),
+    ):
         (tmp_path / f"day={day}").mkdir()
         (tmp_path / f"day={day}" / "records.json").write_text(line)
 
@@ -48,7 +51,10 @@ def test_only_the_days_in_range_are_opened(spark, tmp_path):
         services.read_attempts(spark, str(tmp_path), "2023-05-01", "2023-05-03").collect()
 
 
-@pytest.mark.parametrize("start, end", [("1 May", "2023-06-01"), ("2023-05-01", "2023-6-1"), ("2023-05-02", "2023-05-01")])
+@pytest.mark.parametrize(
+    "start, end",
+    [("1 May", "2023-06-01"), ("2023-05-01", "2023-6-1"), ("2023-05-02", "2023-05-01")],
+)
 def test_a_bad_range_is_refused(spark, start, end):
     with pytest.raises(ValueError):
         services.read_attempts(spark, "never opened", start, end)
@@ -84,7 +90,9 @@ def test_one_failed_forecast_stops_no_other(spark):
         return Reply(429, "slow down") if parameters["lat"] else Reply(200, '{"list": [{"dt": 0}]}')
 
     places = spark.range(3).selectExpr("id AS location_id", "id AS lat", "30.3 AS lon")
-    log = forecasts.read_forecasts(spark, {"forecast_raw": services.fetch_forecasts(places, service, 2)})
+    log = forecasts.read_forecasts(
+        spark, {"forecast_raw": services.fetch_forecasts(places, service, 2)}
+    )
     outcomes = [(0, "ok"), (1, "http_error"), (2, "no_response")]
     assert_same_rows(log.select("location_id", "outcome"), outcomes)
 

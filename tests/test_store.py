@@ -26,7 +26,12 @@ def test_every_value_survives_a_round_trip(spark, store, file_format):
     pieces = ["", " ", "a", '"', "\\", ",", "\n", "\r", "#", "\0", "\\N", "null", "\ufeff", "ё😀"]
     texts = [None, *map("".join, itertools.product(pieces, repeat=3)), "x" * 100_000]
     numbers = itertools.cycle([None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324])
-    fixed = (2**63 - 1, Decimal("0.0000001"), datetime(2024, 3, 10, 2, 30, 0, 123_456), date(1999, 1, 1))
+    fixed = (
+        2**63 - 1,
+        Decimal("0.0000001"),
+        datetime(2024, 3, 10, 2, 30, 0, 123_456),
+        date(1999, 1, 1),
+    )
     table = spark.createDataFrame(
         [*((text, next(numbers), *fixed, text) for text in texts), (None,) * 7],
         "first string, x double, n bigint, d decimal(38,7), t timestamp_ntz, day date, last string",
@@ -83,7 +88,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
 
 
 def test_partitions_can_be_read_alone(spark, store):
-    days = spark.createDataFrame([(n, datetime(2024, 1, n)) for n in (7, 8)], "id int, at timestamp_ntz")
+    days = spark.createDataFrame(
+        [(n, datetime(2024, 1, n)) for n in (7, 8)], "id int, at timestamp_ntz"
+    )
     with store.change() as change:
         change.create("days", days.schema, by_period("at", "week"))
         change.merge("days", days, BY_ID)

@@ -1,4 +1,4 @@
-"""Whatever the batches, stops and replays, each stream ends on the batch result of the same rows."""
+"""Whatever the batches, stops and replays, each stream ends on the batch result of its rows."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -24,7 +24,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_stream_survives_a_stop_on_either_side_of_a_commit(spark, rough_tables, tmp_path, monkeypatch, job):
+def test_a_stream_survives_a_stop_on_either_side_of_a_commit(
+    spark, rough_tables, tmp_path, monkeypatch, job
+):
     name, sql = STREAMS[job]
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -53,7 +55,9 @@ def test_a_stream_survives_a_stop_on_either_side_of_a_commit(spark, rough_tables
     if sql:
         _, expected = run_sql(rough_tables, sql)
     else:
-        expected = brute_force.daily_summary(brute_force.stored_attempts(read_rows(rough_tables, name)))
+        expected = brute_force.daily_summary(
+            brute_force.stored_attempts(read_rows(rough_tables, name))
+        )
     assert_same_rows(run(), expected)
     assert_same_rows(run(), expected)
 
@@ -70,7 +74,9 @@ def deliver(spark, tmp_path):
     return land_and_run
 
 
-def test_a_regrade_lowers_successes_and_a_stale_pull_does_not_undo_it(spark, table, deliver, tmp_path):
+def test_a_regrade_lowers_successes_and_a_stale_pull_does_not_undo_it(
+    spark, table, deliver, tmp_path
+):
     def pull(day, *records):
         rows = [("a", *record, datetime(2023, 6, day)) for record in records]
         raw = table("attempts_raw", rows, "user_id created_at is_correct pulled_at")
@@ -91,8 +97,13 @@ def test_the_unseen_row_goes_once_a_whole_cohort_has_visited(table, deliver):
 
     def visit(*visits):
         rows = [(user, datetime(2022, month, 1)) for user, month in visits]
-        retention = deliver(streams.follow_retention, table("user_entries", rows, "user_id entry_at"), source=source)
-        return {row.activity_month and row.activity_month.month: row.active_users for row in retention.collect()}
+        retention = deliver(
+            streams.follow_retention, table("user_entries", rows, "user_id entry_at"), source=source
+        )
+        return {
+            row.activity_month and row.activity_month.month: row.active_users
+            for row in retention.collect()
+        }
 
     assert visit((100, 1), (101, 1)) == {None: 0}
     assert visit((100, 3), (100, 4)) == {None: 0, 3: 1, 4: 1}
@@ -102,7 +113,10 @@ def test_the_unseen_row_goes_once_a_whole_cohort_has_visited(table, deliver):
 
 def test_a_receipt_split_over_batches_counts_once(table, deliver):
     def sell(*lines):
-        rows = [(order, datetime(2022, 1, day), Decimal(price), Decimal(1)) for order, day, price in lines]
+        rows = [
+            (order, datetime(2022, 1, day), Decimal(price), Decimal(1))
+            for order, day, price in lines
+        ]
         sold = table("order_lines", rows, "order_id accepted_at price quantity")
         return {row.day.day: row[1:] for row in deliver(streams.follow_receipts, sold).collect()}
 

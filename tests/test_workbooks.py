@@ -27,16 +27,27 @@ def number(value, attributes=""):
 
 
 def write_workbook(path, sheets, shared=(), properties=""):
-    parts = {"styles": STYLES, "sharedStrings": f"<sst {MAIN}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>"}
-    links = [f'<Relationship Id="{kind}" Type="{LINKS}/{kind}" Target="{kind}.xml"/>' for kind in parts]
+    parts = {
+        "styles": STYLES,
+        "sharedStrings": f"<sst {MAIN}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
+    }
+    links = [
+        f'<Relationship Id="{kind}" Type="{LINKS}/{kind}" Target="{kind}.xml"/>' for kind in parts
+    ]
     for name, rows in sheets.items():
         cells = "".join(f"<row>{row}</row>" for row in rows)
         parts[name] = f"<worksheet {MAIN}><sheetData>{cells}</sheetData><pageMargins/></worksheet>"
-        links.append(f'<Relationship Id="{name}" Type="{LINKS}/worksheet" Target="/xl/{name}.xml"/>')
+        links.append(
+            f'<Relationship Id="{name}" Type="{LINKS}/worksheet" Target="/xl/{name}.xml"/>'
+        )
     listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
-    parts["workbook"] = f'<workbook {MAIN} xmlns:r="{LINKS}">{properties}<sheets>{listed}</sheets></workbook>'
+    parts[
+        "workbook"
+    ] = f'<workbook {MAIN} xmlns:r="{LINKS}">{properties}<sheets>{listed}</sheets></workbook>'
     with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>")
+        archive.writestr(
+            "xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>"
+        )
         for name, xml in parts.items():
             archive.writestr(f"xl/{name}.xml", xml)
 
@@ -55,19 +66,36 @@ def test_the_chosen_sheet_of_every_workbook_is_read(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a workbook")
 
     assert_same_rows(read_workbooks(spark, str(tmp_path), "id bigint"), [(0,), (-1,), (-2,)])
-    assert_same_rows(read_workbooks(spark, str(tmp_path), "id bigint", "second"), spark.range(36_000))
+    assert_same_rows(
+        read_workbooks(spark, str(tmp_path), "id bigint", "second"), spark.range(36_000)
+    )
 
 
 def test_columns_match_by_name_and_gaps_shift_nothing(spark, tmp_path):
     header = text("b") + text("unused") + text("a").replace("<c ", '<c r="AB1" ')
-    rows = [header, number(1, 'r="AB2"'), "", number(2, 'r="A4"') + number(9), text("") + number(3, 'r="AB5"')]
+    rows = [
+        header,
+        number(1, 'r="AB2"'),
+        "",
+        number(2, 'r="A4"') + number(9),
+        text("") + number(3, 'r="AB5"'),
+    ]
     write_workbook(tmp_path / "book.xlsx", {"only": rows})
-    assert rows_of(read_workbooks(spark, str(tmp_path), "a int, b string")) == [(1, None), (None, "2"), (3, None)]
+    assert rows_of(read_workbooks(spark, str(tmp_path), "a int, b string")) == [
+        (1, None),
+        (None, "2"),
+        (3, None),
+    ]
 
 
 def test_text_is_unchanged(spark, tmp_path):
     shared = ["<t> Ёж&#160;</t>", "<r><t>two </t></r><r><t>runs</t></r><rPh><t>reading</t></rPh>"]
-    cells = [number(0, 't="s"'), number(1, 't="s"'), text("\ta &amp; b\n"), text("_x000D__x005F_x0041_")]
+    cells = [
+        number(0, 't="s"'),
+        number(1, 't="s"'),
+        text("\ta &amp; b\n"),
+        text("_x000D__x005F_x0041_"),
+    ]
     cells += ['<c t="str"><f>A1</f><v>007</v></c>', number("1.5E-3"), number(1, 't="b"')]
     expected = [" Ёж\u00a0", "two runs", "\ta & b\n", "\r_x0041_", "007", "0.0015", "true"]
     assert read_column(spark, tmp_path, cells, "string", shared=shared) == expected
@@ -82,15 +110,24 @@ def test_a_style_tells_dates_from_numbers(spark, tmp_path):
     cells = [number(45351, 's="1"'), number("44574.53125", 's="2"'), number(59, 's="1"')]
     times = [datetime(2024, 2, 29), datetime(2022, 1, 13, 12, 45), datetime(1900, 2, 28)]
     assert read_column(spark, tmp_path, cells, "timestamp_ntz") == times
-    assert read_column(spark, tmp_path, cells[:2], "string") == ["2024-02-29", "2022-01-13 12:45:00"]
+    assert read_column(spark, tmp_path, cells[:2], "string") == [
+        "2024-02-29",
+        "2022-01-13 12:45:00",
+    ]
     assert read_column(spark, tmp_path, [number(2.5, 's="3"')], "decimal(4,1)") == [Decimal("2.5")]
     from_1904 = '<workbookPr date1904="1"/>'
-    assert read_column(spark, tmp_path, [number(1, 's="1"')], "string", properties=from_1904) == ["1904-01-02"]
+    assert read_column(
+        spark, tmp_path, [number(1, 's="1"')], "string", properties=from_1904
+    ) == ["1904-01-02"]
 
 
 @pytest.mark.parametrize(
     "schema, sheet, complaint",
-    [("x string", "other", "no sheet 'other'"), ("y string", None, "lacks y"), ("x int", None, "x is not a")],
+    [
+        ("x string", "other", "no sheet 'other'"),
+        ("y string", None, "lacks y"),
+        ("x int", None, "x is not a"),
+    ],
 )
 def test_a_sheet_that_does_not_fit_fails_the_read(spark, tmp_path, schema, sheet, complaint):
     write_workbook(tmp_path / "book.xlsx", {"only": [text("x"), text("word")]})

@@ -12,6 +12,8 @@ from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import functions as F
+
 from tillmark.plans import (
     attempts,
     dashboard,
@@ -46,7 +48,9 @@ _MODULES = (
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its result is written to ``--output``, or else its first rows are shown."""
     options = vars(build_parser().parse_args(arguments))
-    plan, output, output_format, rows = map(options.pop, ("plan", "output", "output_format", "show"))
+    plan, output, output_format, rows = map(
+        options.pop, ("plan", "output", "output_format", "show")
+    )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillmark").setLevel(logging.INFO)
 
@@ -56,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if output:
         write_dataset(result, output, output_format)
     else:
-        result.show(rows, truncate=False)
+        order = sorted(result.columns, key=lambda name: name != "position")
+        result.orderBy(*map(F.asc_nulls_last, order)).show(rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -82,7 +87,9 @@ def _plans() -> Iterator[Callable]:
     for module in _MODULES:
         for name, function in vars(module).items():
             own = inspect.isfunction(function) and function.__module__ == module.__name__
-            if own and not name.startswith("_") and "spark" in inspect.signature(function).parameters:
+            if own and not name.startswith("_") and "spark" in inspect.signature(
+                function
+            ).parameters:
                 yield function
 
 

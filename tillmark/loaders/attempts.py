@@ -38,11 +38,12 @@ def load_attempts(change: Change, delivery: Delivery) -> DataFrame:
     Stored rows keep their ``pulled_at`` and compete with the new ones, so loads can be repeated and
     can come in any order. Returns all stored attempts of the weeks that were touched.
     """
-    rows = attempts.with_attempt_ids(delivery.readable)
-    change.create(ATTEMPTS, rows.schema, by_period("created_at"))
+    rows = delivery.readable
+    change.create(ATTEMPTS, attempts.with_attempt_ids(rows).schema, by_period("created_at"))
 
     def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return attempts.current_versions(stored.unionByName(delivered))
+        versions = stored.drop("id").unionByName(delivered)
+        return attempts.with_attempt_ids(attempts.current_versions(versions))
 
     steps = [
         lambda: change.merge(ATTEMPTS, rows, newest),

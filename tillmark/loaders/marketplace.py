@@ -41,7 +41,9 @@ class Sheet:
             accepted_ids="count_if(NOT is_orphan)",
             rejected_ids="count_if(is_orphan)",
         )
-        accepted, rejected = (rows.where(side).select(cleaned.columns) for side in (~orphan, orphan))
+        accepted, rejected = (
+            rows.where(side).select(cleaned.columns) for side in (~orphan, orphan)
+        )
         return cls(accepted, rejected, **counts)
 
 

@@ -22,11 +22,18 @@ ACCURACY = "try_divide(count_if(predicted = actual), count(predicted))"
 
 def majority(labels: str) -> Column:
     """The commonest label of an array. Ties go to the smaller label; an empty array gives null."""
-    standings = f"""transform(array_distinct({labels}),
-                              label -> struct(size(array_remove({labels}, label)) AS against,
-                                              label AS label))"""
-    unanimous = f"array_min({labels}) = array_max({labels})"
-    return F.expr(f"if({unanimous}, {labels}[0], array_min({standings}).label)")
+
+    def against(label: str) -> str:
+        return f"size(array_remove({labels}, {label}))"
+
+    least, greatest = f"array_min({labels})", f"array_max({labels})"
+    standings = f"transform(array_distinct({labels}), c -> struct({against('c')}, c AS label))"
+    # The first two cases settle every vote between two labels without the slower lambda.
+    return F.expr(
+        f"""CASE WHEN 2 * {against(least)} <= size({labels}) THEN {least}
+                 WHEN 2 * {against(greatest)} < size({labels}) THEN {greatest}
+                 ELSE array_min({standings}).label END"""
+    )
 
 
 class NeighborClassifier:
@@ -51,13 +58,11 @@ class NeighborClassifier:
         self._cell_rows = cell_rows
 
     def _search(self, train: DataFrame, queries: DataFrame, k: int, **options) -> DataFrame:
-        scales = self.scaler.deviations
-        return nearest_neighbors(
-            train, queries, scales, self.label, k, key=self.key, cell_rows=self._cell_rows, **options
-        )
+        options |= {"key": self.key, "cell_rows": self._cell_rows}
+        return nearest_neighbors(train, queries, self.scaler.deviations, self.label, k, **options)
 
     def neighbors(self, queries: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
-        """The queries that have every feature, with ``neighbors``; see :func:`nearest_neighbors`."""
+        """The :func:`nearest_neighbors` of the queries that have every feature."""
         return self._search(self.train, queries.where(all_finite(self.features)), k, recall=recall)
 
     def predict(self, queries: DataFrame, k: int) -> DataFrame:
@@ -69,17 +74,22 @@ class NeighborClassifier:
             .withColumn("predicted", majority("labels"))
             .select(*queries.columns, "predicted", votes.alias("votes"))
         )
-        return voted.unionByName(queries.where(~all_finite(self.features)), allowMissingColumns=True)
+        return voted.unionByName(
+            queries.where(~all_finite(self.features)), allowMissingColumns=True
+        )
 
     def cross_predict(self, ks: Sequence[int], folds: int = 5) -> DataFrame:
-        """Predict each training row from the other folds: ``fold``, ``k``, ``actual``, ``predicted``.
+        """Predict each training row from the other folds, once per k.
 
-        One search for the largest k serves every fold and every smaller k.
+        Gives ``fold``, ``k``, ``actual`` and ``predicted``. One search for the largest k serves
+        every fold and every smaller k.
         """
         folded = with_folds(self.train, self.label, folds, self.key)
         return (
             self._search(folded, folded, max(ks), fold="fold")
-            .select("fold", F.col(self.label).alias("actual"), F.col("neighbors.label").alias("all"))
+            .select(
+                "fold", F.col(self.label).alias("actual"), F.col("neighbors.label").alias("all")
+            )
             .withColumn("k", F.explode(F.lit(list(ks))))
             .withColumn("labels", F.slice("all", 1, F.col("k")))
             .select("fold", "k", "actual", majority("labels").alias("predicted"))

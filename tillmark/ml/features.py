@@ -20,13 +20,13 @@ MAX_CLASSES = 10_000
 
 
 def is_constant(value: str) -> str:
-    """SQL aggregate: whether all values are equal. A computed variance need not be exactly 0 then."""
+    """SQL aggregate: whether all values are equal. Their computed variance may not be 0."""
     return f"min({value}) = max({value})"
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and deviation of each feature. Means are ``None`` if there was no row to learn from."""
+    """The mean and deviation of each feature. Without training rows, means are ``None``."""
 
     means: dict[str, float | None]
     deviations: dict[str, float]
@@ -48,7 +48,9 @@ def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
         varying = f"array(avg({name}), stddev_pop({name}))"
         return F.expr(f"if({is_constant(name)}, array(double(min({name})), 1), {varying})")
 
-    learned = dict(zip(features, train.where(all_finite(features)).agg(*map(moments, features)).first()))
+    learned = dict(
+        zip(features, train.where(all_finite(features)).agg(*map(moments, features)).first())
+    )
     return Scaler(
         means={name: mean for name, (mean, _) in learned.items()},
         deviations={name: deviation or 1.0 for name, (_, deviation) in learned.items()},

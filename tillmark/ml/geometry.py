@@ -1,65 +1,57 @@
 """The array arithmetic that one task of a neighbour search does on its own cell.
 
-Differences are taken in the features' own units and weighted afterwards, so that two rows equally
-far from a query on opposite sides tie exactly.
+Positions have a row per feature and a column per point. Differences are taken in the features' own
+units and weighted afterwards, so that two rows equally far from a query on opposite sides tie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
-_BLOCK_ROWS = 64
-
-
-class Boxes(NamedTuple):
-    """Axis-aligned boxes, one per row of each array."""
-
-    lows: np.ndarray
-    highs: np.ndarray
-
-
-def compact_blocks(points: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
-    """Row numbers of small groups of points that lie close together."""
-    pending = [np.arange(len(points))] if len(points) else []
-    while pending:
-        rows = pending.pop()
-        if len(rows) <= _BLOCK_ROWS:
-            yield rows
-            continue
-        members, half = points[rows], len(rows) // 2
-        widest = (np.ptp(members, axis=0) * weights).argmax()
-        order = rows[members[:, widest].argpartition(half)]
-        pending += [order[:half], order[half:]]
-
-
-def distances(queries: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weighted Euclidean distance from every query of a block to every given point."""
-    squares = np.zeros((len(queries), len(points)))
-    for ours, theirs, weight in zip(queries.T, np.ascontiguousarray(points.T), weights):
-        offsets = np.subtract.outer(ours, theirs)
-        offsets *= weight
-        squares += np.square(offsets, out=offsets)
-    return np.sqrt(squares, out=squares)
-
-
-def _gaps(low: np.ndarray, high: np.ndarray, boxes: Boxes, weights: np.ndarray) -> np.ndarray:
-    offsets = np.maximum(np.maximum(boxes.lows - high, low - boxes.highs), 0.0) * weights
-    # Shrunk a little, so that rounding never puts a box farther away than a point inside it.
-    return np.sqrt(np.einsum("...i,...i", offsets, offsets)) * (1 - 1e-12)
-
-
-def boxes_in_reach(
-    queries: np.ndarray, radii: np.ndarray, boxes: Boxes, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The boxes within some query's radius, and every query's distance to each of them."""
-    near = np.flatnonzero(_gaps(queries.min(0), queries.max(0), boxes, weights) <= radii.max())
-    each = queries[:, None]
-    gaps = _gaps(each, each, Boxes(boxes.lows[near], boxes.highs[near]), weights)
-    reached = (gaps <= radii[:, None]).any(axis=0)
-    return near[reached], gaps[:, reached]
+_BLOCK_POINTS = 48
+_PAIRS_AT_ONCE = 4096
+
+
+class NestedBoxes:
+    """Boxes, a power of two in number, with a box around each pair, and so on up to one."""
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray, weights: np.ndarray) -> None:
+        self._weights, self._levels = weights, [(lows, highs)]
+        while lows.shape[1] > 1:
+            lows = np.minimum(lows[:, ::2], lows[:, 1::2])
+            highs = np.maximum(highs[:, ::2], highs[:, 1::2])
+            self._levels.insert(0, (lows, highs))
+        self.depth = len(self._levels) - 1
+
+    def gaps(self, positions: np.ndarray, boxes: np.ndarray, level: int = -1) -> np.ndarray:
+        """The distance from each position to its box, never more than that to a point inside."""
+        lows, highs = (corners.take(boxes, axis=1) for corners in self._levels[level])
+        return _lengths(np.maximum(lows - positions, positions - highs).clip(min=0), self._weights)
+
+    def descend(self, queries: np.ndarray, level: int) -> np.ndarray:
+        """For each query, a box of the given level that holds it or lies near it."""
+        boxes = np.zeros(queries.shape[1], int)
+        for deeper in range(1, level + 1):
+            first, second = (self.gaps(queries, 2 * boxes + half, deeper) for half in (0, 1))
+            boxes = 2 * boxes + (second < first)
+        return boxes
+
+    def in_reach(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each query with every smallest box within its radius, a few whole queries at a time."""
+        pending = [(0, np.arange(len(radii)), np.zeros(len(radii), int))]
+        while pending:
+            level, asking, boxes = pending.pop()
+            if len(asking) > _PAIRS_AT_ONCE and asking[0] < asking[-1]:
+                cut = asking.searchsorted((asking[0] + asking[-1]) // 2, "right")
+                pending += [(level, asking[cut:], boxes[cut:]), (level, asking[:cut], boxes[:cut])]
+            elif level < self.depth:
+                asking, boxes = asking.repeat(2), (2 * boxes[:, None] + [0, 1]).ravel()
+                near = self.gaps(queries.take(asking, axis=1), boxes, level + 1) <= radii[asking]
+                pending.append((level + 1, asking[near], boxes[near]))
+            else:
+                yield asking, boxes
 
 
 def nearest_points(
@@ -68,45 +60,67 @@ def nearest_points(
     weights: np.ndarray,
     k: int,
     radii: np.ndarray,
-    folds: tuple[np.ndarray, np.ndarray] | None,
+    folds: tuple[np.ndarray, np.ndarray],
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and distances of the ``k`` points nearest to each query, within its radius.
+    """The numbers and distances of the ``k`` points nearest to each query, within its radius.
 
-    Ties go to the earlier point, and places left empty have an infinite distance. Given the
-    ``folds`` of the queries and of the points, a query ignores the points of its own fold.
+    ``folds`` are those of the queries and of the points; a query ignores the points of its own.
+    Ties go to the earlier point, and places left empty have an infinite distance.
     """
-    found_rows = np.zeros((len(queries), k), dtype=np.int64)
-    found_distances = np.full((len(queries), k), np.inf)
-    blocks = list(compact_blocks(points, weights))
-    if not blocks:
-        return found_rows, found_distances
-    boxes = Boxes(*(np.array([end(points[b], axis=0) for b in blocks]) for end in (np.min, np.max)))
-    centres = boxes.lows / 2 + boxes.highs / 2
-    first_look = min(len(blocks), 4 + 12 * k // _BLOCK_ROWS)
-
-    def measure(asking: np.ndarray, chosen: np.ndarray, reach: np.ndarray):
-        """Distances to the chosen blocks' points, and the reach that still holds k of them."""
-        rows = np.concatenate([blocks[index] for index in chosen])
-        matrix = distances(queries[asking], points[rows], weights)
-        if folds is not None:
-            np.putmask(matrix, np.equal.outer(folds[0][asking], folds[1][rows]), np.inf)
-        if len(rows) >= k:
-            reach = np.minimum(reach, np.partition(matrix, k - 1, axis=1)[:, k - 1])
-        return rows, matrix, reach
-
-    for asking in compact_blocks(queries, weights):
-        middle = queries[asking].mean(axis=0, keepdims=True)
-        closest = distances(middle, centres, weights)[0].argpartition(first_look - 1)[:first_look]
-        _, _, reach = measure(asking, closest, radii[asking])
-        reached, _ = boxes_in_reach(queries[asking], reach, boxes, weights)
-        if not len(reached):
-            continue
-        rows, matrix, reach = measure(asking, reached, reach)
-
-        query, column = np.divmod(np.flatnonzero(matrix <= reach[:, None]), len(rows))
-        order = np.lexsort((rows[column], matrix[query, column], query))
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        query, column, place = query[place < k], column[order][place < k], place[place < k]
-        found_rows[asking[query], place] = rows[column]
-        found_distances[asking[query], place] = matrix[query, column]
-    return found_rows, found_distances
+    found_points, found_distances = np.zeros((len(radii), k), int), np.full((len(radii), k), np.inf)
+    if not points.size:
+        return found_points, found_distances
+    slots = _compact_blocks(points, weights)
+    numbers = slots % points.shape[1]
+    blocks, block_folds, is_filler = points[:, numbers].copy(), folds[1][numbers], slots != numbers
+    boxes = NestedBoxes(blocks.min(axis=2), blocks.max(axis=2), weights)
+
+    def measure(asking: np.ndarray, visited: np.ndarray) -> np.ndarray:
+        offsets = blocks.take(visited, axis=1)
+        offsets -= queries.take(asking, axis=1)[:, :, None]
+        ignored = is_filler[visited] | (block_folds[visited] == folds[0][asking, None])
+        return np.where(ignored, np.inf, _lengths(offsets, weights))
+
+    # A first look at a few blocks around each query bounds how far its k-th neighbour can be.
+    climb = min((10 * k // slots.shape[1]).bit_length(), boxes.depth)
+    radii, unbounded = radii.copy(), np.flatnonzero(np.isinf(radii) & (slots.size >= k))
+    homes = boxes.descend(queries.take(unbounded, axis=1), boxes.depth - climb)
+    step = max(_PAIRS_AT_ONCE >> climb, 1)
+    for some in (slice(start, start + step) for start in range(0, len(unbounded), step)):
+        around = (homes[some, None] << climb) + np.arange(1 << climb)
+        seen = measure(unbounded[some].repeat(1 << climb), around.ravel()).reshape(len(around), -1)
+        radii[unbounded[some]] = np.partition(seen, k - 1, axis=1)[:, k - 1]
+
+    for asking, visited in boxes.in_reach(queries, radii):
+        distances = measure(asking, visited)
+        pair, slot = np.divmod(np.flatnonzero(distances <= radii[asking, None]), slots.shape[1])
+        query, point, distance = asking[pair], numbers[visited[pair], slot], distances[pair, slot]
+        firsts = query.searchsorted(query)
+        closeness = np.unique(distance, return_inverse=True)[1]
+        order = ((firsts * len(query) + closeness) * points.shape[1] + point).argsort()
+        place = np.arange(len(query)) - firsts
+        kept = place < k
+        found_points[query[kept], place[kept]] = point[order[kept]]
+        found_distances[query[kept], place[kept]] = distance[order[kept]]
+    return found_points, found_distances
+
+
+def _lengths(offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    squares = np.zeros(offsets.shape[1:])
+    for along_feature, weight in zip(offsets, weights):
+        along_feature *= weight
+        squares += np.square(along_feature, out=along_feature)
+    return np.sqrt(squares, out=squares)
+
+
+def _compact_blocks(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Point numbers in equal blocks of close points. Numbers past the last one are filler."""
+    count = points.shape[1]
+    halvings = ((count - 1) // _BLOCK_POINTS).bit_length()
+    slots = np.arange(-(-count >> halvings) << halvings)[None]
+    for _ in range(halvings):
+        members = points.take(slots, axis=1, mode="wrap")
+        widest = (np.ptp(members, axis=2) * weights[:, None]).argmax(axis=0)
+        order = members[widest, np.arange(len(slots))].argpartition(slots.shape[1] // 2, axis=1)
+        slots = np.take_along_axis(slots, order, axis=1).reshape(2 * len(slots), -1)
+    return slots

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.literals import array_literal
+from tillmark.ml.cell_search import CellSearch
 from tillmark.ml.cells import fit_cells
-from tillmark.ml.geometry import Boxes, boxes_in_reach, compact_blocks, nearest_points
+from tillmark.ml.geometry import NestedBoxes
 from tillmark.session import materialize, materialize_measured
 
 CELL_ROWS = 200_000
@@ -30,6 +31,8 @@ CELL_ROWS = 200_000
 _SMALLEST_CELL = 0.1
 _SMALLEST_BATCH = 0.01
 
+_NEXT_CELLS = "next_cells array<int>"
+
 
 def nearest_neighbors(
     train: DataFrame,
@@ -43,7 +46,7 @@ def nearest_neighbors(
     recall: float = 1.0,
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
-    """Give each query row ``neighbors``: its ``k`` nearest training rows, or all if there are fewer.
+    """Give each query ``neighbors``: its ``k`` nearest training rows, or all if there are fewer.
 
     Each neighbour is a struct of ``distance``, ``id`` and ``label``, nearest first and ties by id.
 
@@ -58,38 +61,38 @@ def nearest_neighbors(
     """
     if k < 1 or not 0 <= recall <= 1:
         raise ValueError("k must be positive, and recall must lie between 0 and 1")
-    search = _Search(1 / np.array(list(scales.values()), float), k, fold is not None, recall)
-    position = [F.col(name).cast("double").alias(axis) for name, axis in zip(scales, search.axes)]
-    shared = [F.col(key).alias("id"), (F.col(fold) if fold else F.lit(0)).alias("fold"), *position]
-
-    useful = _thin_out(train.select(*shared, F.col(label).alias("label")), search)
-    points, measured = materialize_measured(useful, rows="count(*)")
-    cell_size = _task_rows(train, measured["rows"], cell_rows, _SMALLEST_CELL)
-    wanted_cells = math.ceil(measured["rows"] / cell_size)
-    tree = fit_cells(points, search.axes, search.weights, measured["rows"], wanted_cells)
-    cells = _Cells(tree.assign(points), tree.cell_count, cell_rows)
+    search = CellSearch(1 / np.array(list(scales.values()), float), k, recall)
+    position = [f"double({name}) AS {axis}" for name, axis in zip(scales, search.axes)]
+    offered = train.selectExpr(
+        f"{key} AS id", f"{fold or 0} AS fold", *position, f"{label} AS label"
+    )
+    asked = queries.selectExpr(
+        f"{key} AS id", f"{fold or 1} AS fold", *position, "struct(*) AS query"
+    )
 
-    asked = tree.assign(queries.select(*shared, F.struct(*queries.columns).alias("query")))
-    if tree.cell_count == 1:
-        answered = cells.meet(asked, search.at_home, "next_cells array<int>")
+    points, counted = materialize_measured(_thin_out(offered, search), rows="count(*)")
+    cell_count = math.ceil(
+        counted["rows"] / _per_task(train, counted["rows"], cell_rows, _SMALLEST_CELL)
+    )
+    tree = fit_cells(points, search.axes, search.weights, counted["rows"], cell_count)
+    cells = _Cells(tree.assign(points), tree.cell_count, cell_rows)
+    if cells.count == 1:
+        answered = cells.meet(tree.assign(asked), search.at_home, _NEXT_CELLS)
     else:
-        answered = _search_across_cells(cells, asked, search)
+        answered = _search_across_cells(cells, tree.assign(asked), search)
     return answered.select("query.*", "neighbors")
 
 
-def _search_across_cells(cells: _Cells, asked: DataFrame, search: _Search) -> DataFrame:
-    search = search.among(*cells.extents(search.axes))
-    at_home = materialize(cells.meet(asked, search.at_home, "next_cells array<int>"))
-    settled = at_home.where(F.size("next_cells") == 0).select("query", "neighbors")
-    pending = at_home.where(F.size("next_cells") > 0)
+def _search_across_cells(cells: _Cells, asked: DataFrame, search: CellSearch) -> DataFrame:
+    aware_of_cells = replace(search, cells=cells.boxes(search))
+    at_home = materialize(cells.meet(asked, aware_of_cells.at_home, _NEXT_CELLS))
+    settled, pending = at_home.where("size(next_cells) = 0"), at_home.where("size(next_cells) > 0")
 
-    radius = F.coalesce(F.get("neighbors", search.k - 1)["distance"], F.lit(math.inf))
-    visits = pending.select(
-        "id", "fold", *search.axes, radius.alias("radius"), F.explode("next_cells").alias("cell")
-    )
+    radius = f"coalesce(get(neighbors, {search.k - 1}).distance, double('Infinity')) AS radius"
+    visits = pending.selectExpr("id", "fold", *search.axes, radius, "explode(next_cells) AS cell")
     from_elsewhere = (
         cells.meet(visits, search.on_visit)
-        .where(F.size("neighbors") > 0)
+        .where("size(neighbors) > 0")
         .groupBy("id")
         .agg(F.flatten(F.collect_list("neighbors")).alias("rivals"))
     )
@@ -97,10 +100,10 @@ def _search_across_cells(cells: _Cells, asked: DataFrame, search: _Search) -> Da
     improved = pending.join(from_elsewhere, "id", "left").select(
         "query", F.coalesce(best, "neighbors").alias("neighbors")
     )
-    return settled.unionByName(improved)
+    return settled.select("query", "neighbors").unionByName(improved)
 
 
-def _thin_out(points: DataFrame, search: _Search) -> DataFrame:
+def _thin_out(points: DataFrame, search: CellSearch) -> DataFrame:
     """Of training rows that share a position and a fold, only the k lowest ids can ever be chosen.
 
     Leaving out the rest changes no result, and no cut could have divided them between cells.
@@ -110,7 +113,7 @@ def _thin_out(points: DataFrame, search: _Search) -> DataFrame:
     return ranked.where(F.col("twin") <= search.k).drop("twin")
 
 
-def _task_rows(df: DataFrame, rows: int, most: int, least_fraction: float) -> int:
+def _per_task(df: DataFrame, rows: int, most: int, least_fraction: float) -> int:
     per_core = rows / df.sparkSession.sparkContext.defaultParallelism
     return math.ceil(min(max(per_core, most * least_fraction), most))
 
@@ -123,11 +126,14 @@ class _Cells:
     count: int
     task_rows: int
 
-    def extents(self, axes: list[str]) -> tuple[np.ndarray, Boxes]:
-        """The numbers and bounding boxes of the cells that hold rows."""
-        corners = (F.array(*map(end, axes)) for end in (F.min, F.max))
-        numbers, lows, highs = zip(*self.points.groupBy("cell").agg(*corners).collect())
-        return np.array(numbers), Boxes(np.array(lows), np.array(highs))
+    def boxes(self, search: CellSearch) -> NestedBoxes:
+        """The bounding box of each cell's rows. An empty cell is infinitely far from everything."""
+        lows = np.full((len(search.axes), self.count), np.inf)
+        highs = -lows
+        corners = (F.array(*map(end, search.axes)) for end in (F.min, F.max))
+        for cell, low, high in self.points.groupBy("cell").agg(*corners).collect():
+            lows[:, cell], highs[:, cell] = low, high
+        return NestedBoxes(lows, highs, search.weights)
 
     def meet(
         self, queries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], *extra: str
@@ -138,12 +144,12 @@ class _Cells:
         the cell's rows, so crowded queries cannot overload one task.
         """
         loads = dict(queries.groupBy("cell").count().collect())
-        batch = _task_rows(queries, sum(loads.values()), self.task_rows, _SMALLEST_BATCH)
+        batch = _per_task(queries, sum(loads.values()), self.task_rows, _SMALLEST_BATCH)
         shares = [math.ceil(loads.get(cell, 0) / batch) for cell in range(self.count)]
         *starts, task_count = accumulate(shares, initial=0)
-        share, start = (array_literal(per_cell, "int")[F.col("cell")] for per_cell in (shares, starts))
+        share, start = (F.get(array_literal(each, "int"), "cell") for each in (shares, starts))
 
-        def by_task(df: DataFrame):
+        def by_task(df: DataFrame) -> GroupedData:
             return df.repartitionById(max(task_count, 1), "task").groupBy("task")
 
         asking = queries.withColumn("task", start + F.pmod(F.hash("id"), share))
@@ -151,89 +157,9 @@ class _Cells:
         offered = self.points.where(share > 0).withColumn("task", copies)
 
         kinds = dict(self.points.dtypes)
-        neighbors = f"neighbors array<struct<distance:double,id:{kinds['id']},label:{kinds['label']}>>"
-        schema = StructType([*asking.schema, *StructType.fromDDL(", ".join([neighbors, *extra]))])
+        neighbor = f"struct<distance: double, id: {kinds['id']}, label: {kinds['label']}>"
+        appended = StructType.fromDDL(", ".join([f"neighbors array<{neighbor}>", *extra]))
         together = by_task(asking).cogroup(by_task(offered))
-        return together.applyInArrow(lambda left, right: search(left, right), schema)
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What a task needs to know to answer a batch of queries from the rows of one cell."""
-
-    weights: np.ndarray
-    k: int
-    across_folds: bool
-    recall: float
-    cell_numbers: np.ndarray | None = None
-    cell_boxes: Boxes | None = None
-
-    @property
-    def axes(self) -> list[str]:
-        return [f"x{index}" for index in range(len(self.weights))]
-
-    def among(self, cell_numbers: np.ndarray, cell_boxes: Boxes) -> _Search:
-        return _Search(self.weights, self.k, self.across_folds, self.recall, cell_numbers, cell_boxes)
-
-    def at_home(self, queries: pa.Table, points: pa.Table) -> pa.Table:
-        """Append the neighbours in the queries' own cell, and the cells that may hold nearer ones."""
-        neighbors, found = self._nearest(queries, points, np.full(len(queries), np.inf))
-        answered = queries.append_column("neighbors", neighbors)
-        return answered.append_column("next_cells", self._next_cells(queries, found))
-
-    def on_visit(self, queries: pa.Table, points: pa.Table) -> pa.Table:
-        """Append the neighbours that this cell holds within each query's ``radius``."""
-        neighbors, _ = self._nearest(queries, points, queries["radius"].to_numpy())
-        return queries.append_column("neighbors", neighbors)
-
-    def _positions(self, rows: pa.Table) -> np.ndarray:
-        return np.column_stack([rows[axis].to_numpy() for axis in self.axes])
-
-    def _nearest(
-        self, queries: pa.Table, points: pa.Table, radii: np.ndarray
-    ) -> tuple[pa.Array, np.ndarray]:
-        points = points.sort_by("id")
-        folds = (queries["fold"].to_numpy(), points["fold"].to_numpy()) if self.across_folds else None
-        rows, found = nearest_points(
-            self._positions(queries), self._positions(points), self.weights, self.k, radii, folds
+        return together.applyInArrow(
+            lambda left, right: search(left, right), StructType([*asking.schema, *appended])
         )
-        filled = np.isfinite(found)
-        chosen = points.select(["id", "label"]).take(rows[filled])
-        fields = [pa.array(found[filled]), *(column.combine_chunks() for column in chosen.columns)]
-        neighbors = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
-        return _as_lists(neighbors, filled.sum(axis=1)), found
-
-    def _next_cells(self, queries: pa.Table, found: np.ndarray) -> pa.Array:
-        visitors, targets = [np.empty(0, int)], [np.empty(0, int)]
-        doubts = np.zeros(len(queries), int)
-        positions, homes = self._positions(queries), queries["cell"].to_numpy()
-        for block in compact_blocks(positions, self.weights) if self.cell_boxes else ():
-            radii = found[block, -1]
-            near, gaps = boxes_in_reach(positions[block], radii, self.cell_boxes, self.weights)
-            foreign = self.cell_numbers[near] != homes[0]
-            near, gaps = near[foreign], gaps[:, foreign]
-            query, column = np.nonzero(gaps <= radii[:, None])
-            visitors.append(block[query])
-            targets.append(self.cell_numbers[near[column]])
-            # A neighbour that is nearer than every other cell is certainly a true one.
-            doubts[block] = (found[block] >= gaps.min(axis=1, initial=np.inf)[:, None]).sum(axis=1)
-
-        visitors, targets = np.concatenate(visitors), np.concatenate(targets)
-        going = ~self._excused(doubts, complete=np.isfinite(found[:, -1]))[visitors]
-        visitors, targets = visitors[going], targets[going]
-        in_order = pa.array(targets[visitors.argsort(kind="stable")], pa.int32())
-        return _as_lists(in_order, np.bincount(visitors, minlength=len(queries)))
-
-    def _excused(self, doubts: np.ndarray, complete: np.ndarray) -> np.ndarray:
-        """The queries that may stay at home, least doubtful first, within the recall allowed."""
-        candidates = np.flatnonzero(complete)
-        candidates = candidates[doubts[candidates].argsort(kind="stable")]
-        allowance = math.floor((1 - self.recall) * self.k * len(candidates))
-        excused = np.zeros(len(doubts), bool)
-        excused[candidates[doubts[candidates].cumsum() <= allowance]] = True
-        return excused
-
-
-def _as_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
-    offsets = pa.array(np.concatenate([[0], lengths.cumsum()]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, values)

@@ -25,7 +25,7 @@ _COLLINEAR_VARIANCE = 1e-12
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Slopes in the features' own units, and the intercept. All are ``None`` if nothing was fitted."""
+    """Slopes in the features' own units, and the intercept. ``None`` if nothing was fitted."""
 
     slopes: dict[str, float | None]
     intercept: float | None

@@ -90,7 +90,9 @@ def abc_classify(
     )
 
 
-def _share_within(part: Column, whole: Decimal, limit: float, inclusive: bool, scale: int) -> Column:
+def _share_within(
+    part: Column, whole: Decimal, limit: float, inclusive: bool, scale: int
+) -> Column:
     """Compare ``part / whole`` with ``limit`` exactly, by turning the limit into an amount."""
     if not whole:
         return F.lit(False)
@@ -139,7 +141,9 @@ def abc_xyz(monthly: DataFrame, key: str) -> DataFrame:
 
 def class_shares(classes: DataFrame) -> DataFrame:
     """Keys per ``scheme`` and class of :func:`abc_xyz`. Shares are of keys, not of revenue."""
-    return stack("scheme", {name: value_shares(classes, name) for name in ("abc", "xyz", "abc_xyz")})
+    return stack(
+        "scheme", {name: value_shares(classes, name) for name in ("abc", "xyz", "abc_xyz")}
+    )
 
 
 def month_matrix(monthly: DataFrame, key: str) -> DataFrame:

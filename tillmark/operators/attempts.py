@@ -59,7 +59,7 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def with_attempt_ids(flat: DataFrame) -> DataFrame:
-    """Put an ``id`` in front of flattened deliveries. It is the same for an attempt in every load."""
+    """Put an ``id`` in front of flattened rows. An attempt has the same one in every load."""
     # Each part comes after its length, so that no two keys give the same text.
     parts = (f"coalesce(octet_length(string({n})) || ':' || string({n}), '-')" for n in ATTEMPT_KEY)
     return flat.selectExpr(f"sha2({' || '.join(parts)}, 256) AS id", *_FIELDS, "pulled_at")
@@ -117,14 +117,18 @@ def approx_active_users(attempts: DataFrame) -> DataFrame:
     )
 
 
-def check_deliveries(deliveries: DataFrame, key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def check_deliveries(
+    deliveries: DataFrame, key: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
     """Size, duplicates, key uniqueness, invalid values and future times, per value of ``per``.
 
     ``created_at`` may be text or a time. It is in the future if it is later than its own pull.
     """
     copies = quality.nan_to_null(quality.count_copies(deliveries))
     is_text = dict(deliveries.dtypes)["created_at"] == "string"
-    timed = copies.withColumn("time", parse_event_time("created_at") if is_text else F.col("created_at"))
+    timed = copies.withColumn(
+        "time", parse_event_time("created_at") if is_text else F.col("created_at")
+    )
     findings = {
         "invalid_types": quality.outside_domain(F.col("attempt_type"), ATTEMPT_TYPES, False),
         "invalid_grades": quality.outside_domain(F.col("is_correct"), GRADES, True),

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, TimestampNTZType
 
 from tillmark.functions import times
-from tillmark.functions.numbers import as_decimal, parse_amount, round_half_away
+from tillmark.functions.numbers import parse_amount
 from tillmark.functions.text import map_values, snap_to_vocabulary, strip_whitespace
 from tillmark.functions.times import Moment
-from tillmark.operators.quantiles import exact_quantiles
+from tillmark.operators.imputation import impute_medians
 
 # The date layouts that each sheet is known to use.
 JOIN_DATE_LAYOUTS = (times.ISO_DATE, times.ISO_TIME, "dd-MM-yyyy", "yyyy/MM/dd")
@@ -42,32 +39,6 @@ def plausible_time(time: str, as_of: Moment) -> Column:
     return F.expr(f"if({time} != {stand_in} AND {time} <= {latest}, {time}, NULL)")
 
 
-def impute_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of number and time columns with each column's exact, interpolated median.
-
-    A decimal median is rounded half away from zero to its column's scale. A column without values
-    stays null. All columns share the same scans.
-    """
-    kinds = {name: df.schema[name].dataType for name in columns}
-    timed = [name for name in columns if isinstance(kinds[name], TimestampNTZType)]
-    numbers = df.withColumns({name: times.to_micros(name) for name in timed})
-    return df.withColumns(
-        {
-            name: F.coalesce(name, _as_column_value(median, kinds[name]))
-            for name, [median] in exact_quantiles(numbers, columns, [0.5]).items()
-            if median is not None
-        }
-    )
-
-
-def _as_column_value(number: Fraction, kind: DataType) -> Column:
-    if isinstance(kind, TimestampNTZType):
-        return F.expr(times.time_literal(times.from_micros(math.floor(number))))
-    if isinstance(kind, DecimalType):
-        return F.lit(as_decimal(round_half_away(number * 10**kind.scale), kind.scale)).cast(kind)
-    return F.lit(float(number))
-
-
 def fix_typos(df: DataFrame, column: str, corrections: Mapping[str, Iterable[str]]) -> DataFrame:
     """Upper-case a column, replace listed misspellings, and flag those rows as ``corrected``.
 
@@ -97,44 +68,51 @@ def parse_mixed_dates(df: DataFrame, column: str) -> DataFrame:
         times.parse_time(column, times.DAY_FIRST).alias("_day_first"),
     ).select(
         *df.columns,
-        F.coalesce(times.parse_time(column, times.YEAR_FIRST), month_first, day_first).alias("parsed"),
+        F.coalesce(
+            times.parse_time(column, times.YEAR_FIRST), month_first, day_first
+        ).alias("parsed"),
         F.coalesce(month_first != day_first, F.lit(False)).alias("ambiguous"),
     )
 
 
+def read_amounts(purchases: DataFrame) -> DataFrame:
+    """Type the sheet's ``amount``, leaving null where it cannot be read."""
+    return purchases.withColumn("amount", parse_amount("amount"))
+
+
+def uniform_category() -> Column:
+    """The sheet's ``category`` in upper case, with a stand-in where it is missing."""
+    return F.coalesce(F.upper("category"), F.lit(UNKNOWN_CATEGORY))
+
+
 def clean_shoppers(raw: DataFrame, as_of: Moment) -> DataFrame:
     """Tidy names, cities and professions, and replace implausible ages and dates by the median."""
-    typed = raw.select(
-        "id",
-        F.coalesce(strip_whitespace("name"), F.lit(UNKNOWN_NAME)).alias("name"),
-        whole_in_range("age", MIN_AGE, MAX_AGE).alias("age"),
-        F.upper("city").alias("city"),
-        F.upper("profession").alias("profession"),
-        times.parse_time("join_date", JOIN_DATE_LAYOUTS).alias("join_date"),
-    )
-    profession = snap_to_vocabulary(F.col("profession"), PROFESSIONS)
-    checked = typed.withColumns(
-        {
-            "profession": F.coalesce(profession, F.lit(UNKNOWN_PROFESSION)),
-            "join_date": plausible_time("join_date", as_of),
-        }
-    )
-    return impute_medians(checked, ["age", "join_date"])
 
+    def believable(sheet: DataFrame) -> DataFrame:
+        return (
+            sheet.withColumn("age", whole_in_range("age", MIN_AGE, MAX_AGE))
+            .withColumn("join_date", times.parse_time("join_date", JOIN_DATE_LAYOUTS))
+            .withColumn("join_date", plausible_time("join_date", as_of))
+        )
 
-def parse_purchases(raw: DataFrame) -> DataFrame:
-    """Type the purchase sheet, leaving null where a date or an amount cannot be read."""
-    return raw.select(
-        "id",
-        "user_id",
-        times.parse_time("purchase_date", PURCHASE_DATE_LAYOUTS).alias("purchase_date"),
-        parse_amount("amount").alias("amount"),
-        F.coalesce(F.upper("category"), F.lit(UNKNOWN_CATEGORY)).alias("category"),
+    profession = snap_to_vocabulary(F.col("profession"), PROFESSIONS)
+    return (
+        impute_medians(raw, ["age", "join_date"], believable)
+        .withColumn("name", F.coalesce(strip_whitespace("name"), F.lit(UNKNOWN_NAME)))
+        .withColumns({"city": F.upper("city"), "profession": F.upper("profession")})
+        .withColumn("profession", F.coalesce(profession, F.lit(UNKNOWN_PROFESSION)))
     )
 
 
 def clean_purchases(raw: DataFrame, as_of: Moment) -> DataFrame:
     """Type the purchase sheet and fill bad dates and amounts with the median. Refunds stay."""
-    bought = plausible_time("purchase_date", as_of)
-    checked = parse_purchases(raw).withColumn("purchase_date", bought)
-    return impute_medians(checked, ["purchase_date", "amount"])
+
+    def believable(sheet: DataFrame) -> DataFrame:
+        return (
+            read_amounts(sheet)
+            .withColumn("purchase_date", times.parse_time("purchase_date", PURCHASE_DATE_LAYOUTS))
+            .withColumn("purchase_date", plausible_time("purchase_date", as_of))
+        )
+
+    filled = impute_medians(raw, ["purchase_date", "amount"], believable)
+    return filled.withColumn("category", uniform_category())

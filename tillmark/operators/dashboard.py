@@ -19,7 +19,7 @@ AGE_BAND_YEARS = 10
 
 @dataclass(frozen=True)
 class Filters:
-    """The dashboard's slicers. The period is half-open, ages are inclusive, ``None`` is no limit."""
+    """The dashboard's slicers: a half-open period and inclusive ages. ``None`` is no limit."""
 
     start: Moment | None = None
     end: Moment | None = None
@@ -50,7 +50,7 @@ class Filters:
 
 
 def _age_band(width: int) -> Column:
-    return (F.floor(finite("age") / width) * width).alias("age_band")
+    return F.try_multiply(F.floor(finite("age") / width), F.lit(width)).alias("age_band")
 
 
 def age_distribution(shoppers: DataFrame, width: int = AGE_BAND_YEARS) -> DataFrame:
@@ -73,7 +73,9 @@ def signup_trend(shoppers: DataFrame) -> DataFrame:
 
 def shopper_spend(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every shopper once, with ``total_amount``, which is null only for those who never bought."""
-    spend = purchases.groupBy(F.col("user_id").alias("id")).agg(total("amount").alias("total_amount"))
+    spend = purchases.groupBy(F.col("user_id").alias("id")).agg(
+        total("amount").alias("total_amount")
+    )
     return shoppers.join(spend, "id", "left")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tillmark.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_BINS_SCHEMA = "bin int, lower_edge double, upper_edge double"
+_BINS_SCHEMA = "bin int, lower_edge double, upper_edge double, value_count bigint"
 
 
 def value_counts(df: DataFrame, column: Column | str) -> DataFrame:
@@ -45,8 +46,11 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
 def monthly_counts(df: DataFrame, time: str, name: str = "row_count") -> DataFrame:
     """Rows per ``month_end`` from the first dated month to the last, with 0 for empty months."""
     counts = materialize(df.groupBy(month_start(time).alias("month")).count())
-    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
-    calendar = counts.agg(span.alias("months")).select(F.explode("months").alias("month"))
+    span = counts.selectExpr(
+        "min(month) AS first", "months_between(max(month), min(month)) AS length"
+    )
+    steps = span.selectExpr("first", "explode(sequence(0, int(length))) AS step")
+    calendar = steps.selectExpr("add_months(first, step) AS month")
     return calendar.join(counts, "month", "left").select(
         F.last_day("month").alias("month_end"), F.coalesce("count", F.lit(0)).alias(name)
     )
@@ -61,7 +65,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     values = df.select(finite(quoted(column)).alias("value"))
     least, greatest = values.agg(F.min("value"), F.max("value")).first()
     if least is None:
-        return inline_table(df.sparkSession, [], f"{_BINS_SCHEMA}, value_count bigint")
+        return inline_table(df.sparkSession, [], _BINS_SCHEMA)
 
     padding = Fraction(1, 2) if least == greatest else 0
     low, high = Fraction(str(least)) - padding, Fraction(str(greatest)) + padding
@@ -69,23 +73,26 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 
     value_type = values.schema["value"].dataType
     if isinstance(value_type, DecimalType):
-        scale = value_type.scale
-        firsts = [as_decimal(math.ceil(edge * 10**scale), scale) for edge in edges[:-1]]
-        starts = array_literal(firsts, f"decimal(38,{scale})")
+        scale, edge_type = value_type.scale, f"decimal(38,{value_type.scale})"
+        starts = [as_decimal(math.ceil(edge * 10**scale), scale) for edge in edges[:-1]]
     else:
-        starts = array_literal(map(float, edges[:-1]), "double")
+        starts, edge_type = [float(edge) for edge in edges[:-1]], "double"
 
     # Floating-point arithmetic finds the nearest edge, and an exact comparison decides the side.
-    offset = (F.col("value").cast("double") / 2 - float(low / 2)) / float((high - low) / 2)
+    offset = ((F.col("value") - least).cast("double") + float(padding)) / float(high - low)
     near = values.withColumn("edge", F.least((offset * bins + 0.5).cast("int"), F.lit(bins - 1)))
-    below = (F.col("value") < F.get(starts, "edge")).cast("int")
-    counts = near.groupBy((F.col("edge") - below).alias("bin")).agg(F.expr("count(*) AS value_count"))
-    bounds = [
-        {"bin": index, "lower_edge": float(edges[index]), "upper_edge": float(edges[index + 1])}
-        for index in range(bins)
+    below = (F.col("value") < F.get(array_literal(starts, edge_type), "edge")).cast("int")
+    counts = dict(near.groupBy(F.col("edge") - below).count().collect())
+    rows = [
+        {
+            "bin": index,
+            "lower_edge": lower,
+            "upper_edge": upper,
+            "value_count": counts.get(index, 0),
+        }
+        for index, (lower, upper) in enumerate(pairwise(map(float, edges)))
     ]
-    all_bins = inline_table(df.sparkSession, bounds, _BINS_SCHEMA)
-    return all_bins.join(counts, "bin", "left").fillna({"value_count": 0})
+    return inline_table(df.sparkSession, rows, _BINS_SCHEMA)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:

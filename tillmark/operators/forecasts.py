@@ -36,7 +36,7 @@ def _list_elements(body: str, element_type: str) -> str:
 
 
 def _steps(body: str) -> str:
-    """SQL for the elements that have an integer ``dt``; null unless the body is a usable document."""
+    """SQL for the elements that have an integer ``dt``; null unless the body is usable."""
     # One value of the wrong kind spoils the typed reading. Such a body is read again element by
     # element, without escaped quotes so that a text element cannot pass for an object.
     unquoted = rf"""regexp_replace({body}, r'\\(["\\]|u0022)', '_')"""
@@ -79,7 +79,7 @@ def failed_requests(parsed: DataFrame) -> DataFrame:
 
 
 def step_rows(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
-    """One row per step of :func:`parse_responses`, with ``forecast_at`` on the clocks of ``zone``."""
+    """One row per step of :func:`parse_responses`, with ``forecast_at`` as seen in ``zone``."""
     # A plain explode would make Spark parse each body again just to skip the empty lists.
     steps = parsed.select("location_id", "fetched_at", F.inline_outer("steps"))
     return steps.where(F.col("dt").isNotNull()).select(
@@ -92,7 +92,7 @@ def step_rows(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def forecast_table(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
-    """:func:`step_rows` with the time split into a date, a time of day and seconds since midnight."""
+    """:func:`step_rows` with the time as a date, a time of day and seconds since midnight."""
     seconds = seconds_since_midnight("forecast_at")
     return (
         step_rows(parsed, zone)
@@ -124,6 +124,6 @@ def intraday_profile(forecast: DataFrame) -> DataFrame:
 
 
 def newest_steps(steps: DataFrame) -> DataFrame:
-    """Per location and ``forecast_at``, the step fetched last; ties go to the warmer, then windier."""
+    """Per location and time, the step fetched last. Ties go to the warmer, then the windier."""
     keys = ["forecast_at", "location_id"]
     return latest_versions(steps, keys, ["fetched_at", "temp", "speed_wind_s"])

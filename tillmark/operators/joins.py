@@ -35,8 +35,10 @@ def flag_orphans(
     The orphans are found among the distinct keys. Up to ``broadcast_keys`` of them are broadcast,
     and the rows are then not shuffled at all. Beyond that, the join is salted by ``row_key``.
     """
-    used = child.select(foreign_key).dropna().distinct()
-    absent = used.join(parent_keys.toDF(foreign_key).selectExpr("*", "true AS known"), foreign_key, "left")
+    used = child.select(foreign_key).where(F.isnotnull(foreign_key)).distinct()
+    absent = used.join(
+        parent_keys.toDF(foreign_key).selectExpr("*", "true AS known"), foreign_key, "left"
+    )
     orphans, found = materialize_measured(
         absent.where("known IS NULL").selectExpr(foreign_key, "true AS is_orphan"), keys="count(*)"
     )
@@ -53,6 +55,6 @@ def flag_orphans(
 def keep_known(
     child: DataFrame, foreign_key: str, parent_keys: DataFrame, row_key: str = "id"
 ) -> DataFrame:
-    """The rows whose foreign key is among ``parent_keys``: a semi join that a hot key cannot skew."""
-    flagged = flag_orphans(child.dropna(subset=foreign_key), foreign_key, parent_keys, row_key)
+    """The rows whose foreign key is among ``parent_keys``: a semi join that no key skews."""
+    flagged = flag_orphans(child.where(F.isnotnull(foreign_key)), foreign_key, parent_keys, row_key)
     return flagged.where(~F.col("is_orphan")).drop("is_orphan")

@@ -42,7 +42,9 @@ _BEHAVIOUR = ("time_on_site_sec", "pages_per_session", "bounce_rate_percent")
 
 def real_accounts(users: DataFrame, first_id: int = FIRST_REAL_ACCOUNT) -> DataFrame:
     """Accounts other than test accounts: ``user_id``, ``cohort_month`` and ``is_active``."""
-    real = users.where(F.col("id") >= first_id).withColumn("cohort_month", month_start("date_joined"))
+    real = users.where(F.col("id") >= first_id).withColumn(
+        "cohort_month", month_start("date_joined")
+    )
     return real.selectExpr("id AS user_id", "cohort_month", "is_active")
 
 

@@ -77,6 +77,9 @@ def rank_rows(
         addend = _addend_type(df.schema[name].dataType)
         in_range = F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(addend)
         added[f"running_{name}"] = in_range + F.get(array_literal(carried, addend), "_range")
+    if running:
+        # The window would otherwise hash the ranges, and pile several of them on some tasks.
+        ranged = ranged.repartitionById(len(ranges), "_range")
     return Ranking(ranged.withColumns(added).drop("_range", "_row"), count, totals)
 
 
@@ -103,6 +106,6 @@ def with_ntile(df: DataFrame, order_by: Sequence[Column | str], tiles: int, name
 
 
 def top_rows(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows with their ``position`` from 1. Each task passes on only its own best."""
+    """The first ``k`` rows with their ``position`` from 1. Each task passes on only ``k``."""
     best = df.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
     return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")

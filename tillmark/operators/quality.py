@@ -144,7 +144,7 @@ def check_foreign_key(child: DataFrame, foreign_key: str, parent_keys: DataFrame
 
     ``orphan_percent`` is their share of the child's distinct keys, not of its rows.
     """
-    used = child.dropna(subset=foreign_key).groupBy(foreign_key).count()
+    used = child.where(F.isnotnull(foreign_key)).groupBy(foreign_key).count()
     known = parent_keys.toDF(foreign_key).distinct().selectExpr("*", "true AS known")
     keys = used.join(known, foreign_key, "left").selectExpr(
         foreign_key, "if(known, 0, count) AS row_count"

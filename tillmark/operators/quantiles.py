@@ -151,7 +151,9 @@ def _tally(values: DataFrame, brackets: set[_Bracket]) -> dict[str, list[tuple[A
     for index, name in enumerate(sorted({bracket.column for bracket in brackets})):
         own = [bracket.as_sql() for bracket in brackets if bracket.column == name]
         reached = " + ".join(f"int({value} >= {low})" for value, low, _ in own)
-        bracketed = " OR ".join(f"{value} >= {low} AND {value} <= {high}" for value, low, high in own)
+        bracketed = " OR ".join(
+            f"{value} >= {low} AND {value} <= {high}" for value, low, high in own
+        )
         stretch, listed = keys[name] = f"_stretch{index}", f"_listed{index}"
         grouping[stretch] = F.expr(reached)
         grouping[listed] = F.expr(f"if({bracketed}, {quoted(name)}, NULL)")

@@ -24,6 +24,8 @@ MONEY_SCALE = 7
 # What was paid for a line; null if its price or quantity is missing, negative for a return.
 LINE_REVENUE = "price * quantity"
 
+ON_A_DATED_RECEIPT = "order_id IS NOT NULL AND accepted_at IS NOT NULL"
+
 
 def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``units``, ``revenue`` and ``margin`` per product and ``on_promo``, with its categories.
@@ -43,7 +45,7 @@ def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def _sales_by(sales: DataFrame, *keys: str) -> DataFrame:
     return (
-        sales.dropna(subset=list(keys))
+        sales.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         .groupBy(*keys)
         .agg(
             total("units", UNITS_SCALE).alias("units"),
@@ -112,7 +114,7 @@ def average_receipt(lines: DataFrame, day: date | str) -> DataFrame:
 
 def daily_receipts(lines: DataFrame) -> DataFrame:
     """Receipts, revenue and mean receipt of every day. A receipt counts on each day it spans."""
-    dated = lines.dropna(subset=["order_id", "accepted_at"])
+    dated = lines.where(ON_A_DATED_RECEIPT)
     days = dated.groupBy(F.col("accepted_at").cast("date").alias("day"))
     return days.agg(*_receipt_figures()).select("*", mean_receipt())
 

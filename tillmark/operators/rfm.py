@@ -51,7 +51,7 @@ def buyer_totals(purchases: DataFrame) -> DataFrame:
 
 
 def known_buyer_totals(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """:func:`buyer_totals` of the buyers who are among ``shoppers``, a table with a unique ``id``."""
+    """:func:`buyer_totals` of the buyers among ``shoppers``, a table with a unique ``id``."""
     # Spark would move a semi join below the aggregation, where one heavy buyer can skew it.
     return buyer_totals(purchases).join(shoppers.selectExpr("id AS user_id"), "user_id")
 

@@ -46,7 +46,9 @@ def sample_rows(df: DataFrame, size: int, seed: int) -> DataFrame:
     )
 
 
-def with_split(df: DataFrame, key: str = "id", test_share: float = 0.2, seed: int = 42) -> DataFrame:
+def with_split(
+    df: DataFrame, key: str = "id", test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
     """Add ``split``: 'test' for exactly ``ceil(n * test_share)`` random rows, else 'train'.
 
     The test rows are those with the lowest seeded hash of ``key``, a unique integer. The hash

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.functions.times import parse_event_time, within
 from tillmark.loaders.attempts import ATTEMPTS, DAILY_SUMMARY, Delivery, load_attempts
@@ -100,4 +99,6 @@ def attempts_etl(
 
     graded = batch.readable.select(*attempts.ATTEMPT_KEY, "pulled_at", "is_correct")
     summary = attempts.daily_metrics(attempts.current_versions(graded))
-    return reports.publish({DAILY_SUMMARY: summary.sortWithinPartitions("day")}, "csv")[DAILY_SUMMARY]
+    return reports.publish(
+        {DAILY_SUMMARY: summary.sortWithinPartitions("day")}, "csv"
+    )[DAILY_SUMMARY]

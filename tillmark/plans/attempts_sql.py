@@ -12,7 +12,8 @@ NUMBERED_DELIVERIES = f"""
     SELECT row_number() OVER (ORDER BY {_COLUMNS}) - 1 AS id, {_COLUMNS} FROM attempts_raw"""
 
 PULL_CHECKS = f"""
-    SELECT pulled_at, count(*) AS row_count, count(*) - count(DISTINCT ({_COLUMNS})) AS duplicate_rows,
+    SELECT pulled_at, count(*) AS row_count,
+           count(*) - count(DISTINCT ({_COLUMNS})) AS duplicate_rows,
            count(*) = count(DISTINCT (user_id, created_at, attempt_type)) AS key_unique,
            count(*) FILTER ({_BAD_TYPE}) AS invalid_types,
            count(*) FILTER ({_BAD_GRADE}) AS invalid_grades,

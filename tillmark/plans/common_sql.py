@@ -6,7 +6,8 @@ WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 def rounded(part: str, whole: str, factor: int = 1, places: int = 2) -> str:
     """``factor * part / whole`` rounded half away from zero, in integer arithmetic."""
     top, bottom = (f"(({side})::DECIMAL(28,7) * 10000000)::HUGEINT" for side in (part, whole))
-    size = f"(2 * abs({top}) * {factor * 10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    doubled = f"abs({top}) * {2 * factor * 10**places}"
+    size = f"({doubled} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     units = f"(sign({top}) * sign({bottom}) * ({size}))::DECIMAL(24,0)"
     return f"({units} * {10**-places:.{places}f})::DECIMAL(24,{places})"
 
@@ -68,5 +69,6 @@ JOIN_DATE = read_time("join_date", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%d-%m-%Y",
 PURCHASE_DATE = read_time("purchase_date", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%m-%d-%Y", "%d/%m/%Y")
 
 _NUMBER = f"replace({stripped('amount')}, ',', '.')"
-AMOUNT = f"""CASE WHEN regexp_full_match({_NUMBER}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+AMOUNT = f"""CASE
+    WHEN regexp_full_match({_NUMBER}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
     THEN try_cast({_NUMBER} AS DECIMAL(18,3)) END"""

@@ -65,7 +65,9 @@ def category_distribution(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """The typical spread of purchase amounts in each category, from one pass with sketches."""
-    spread = distributions.approx_quartiles(read_table(spark, source, "purchases"), "category", "amount")
+    spread = distributions.approx_quartiles(
+        read_table(spark, source, "purchases"), "category", "amount"
+    )
     return spread.withColumnsRenamed({"min_value": "min_amount", "max_value": "max_amount"})
 
 

@@ -5,10 +5,12 @@ from tillmark.plans.common_sql import divided
 _AGE_BAND = "if(isfinite(age), floor(age / 10) * 10, NULL)::BIGINT"
 _SPENT = "coalesce(sum(amount), 0)"
 
-AGE_DISTRIBUTION = f"SELECT {_AGE_BAND} AS age_band, count(*) AS user_count FROM shoppers GROUP BY 1"
+AGE_DISTRIBUTION = f"""
+    SELECT {_AGE_BAND} AS age_band, count(*) AS user_count FROM shoppers GROUP BY age_band"""
 
 PROFESSION_DISTRIBUTION = """
-    SELECT profession, count(*) AS user_count, 100 * count(*) / sum(count(*)) OVER () AS user_percent
+    SELECT profession, count(*) AS user_count,
+           100 * count(*) / sum(count(*)) OVER () AS user_percent
     FROM shoppers GROUP BY profession"""
 
 SIGNUP_TREND = """

@@ -34,7 +34,7 @@ def intraday_profile(
 def forecast_etl(
     spark: SparkSession, source: Source, destination: str | None = None, zone: str = "UTC"
 ) -> DataFrame:
-    """Publish every forecast step, the intraday profile and the failed requests. Returns the steps."""
+    """Publish and return all forecast steps, along with intraday profiles and failed requests."""
     parsed = materialize(_parsed(spark, source))
     steps = forecasts.forecast_table(parsed, zone)
     published = TableStore(spark, destination).publish(

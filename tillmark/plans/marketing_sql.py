@@ -9,7 +9,8 @@ _ACCOUNTS = """
         FROM platform_users WHERE id >= 94 AND is_active = 1),
     records AS (SELECT * FROM marketing_metrics JOIN accounts USING (user_id))"""
 
-_SEGMENT = "CASE WHEN sum(clicks) <= 290 THEN 'low' WHEN sum(clicks) <= 535 THEN 'medium' ELSE 'high' END"
+_SEGMENT = """
+    CASE WHEN sum(clicks) <= 290 THEN 'low' WHEN sum(clicks) <= 535 THEN 'medium' ELSE 'high' END"""
 
 _RETURNS = f"""
     CASE WHEN sum(purchases) = 0 THEN 0 ELSE {rounded("sum(revenue)", "sum(purchases)")} END AS aov,

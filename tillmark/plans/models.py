@@ -51,7 +51,7 @@ def train_test_split(
 def standard_scale(spark: SparkSession, source: Source) -> DataFrame:
     """Every user's features as z-scores, on a scale learned from the labelled users only."""
     users = _users(spark, source)
-    scaler = features.fit_scaler(users.dropna(subset=ACTIVE), FEATURES)
+    scaler = features.fit_scaler(users.where(F.isnotnull(ACTIVE)), FEATURES)
     return users.select("id", *scaler.z_scores())
 
 
@@ -100,7 +100,9 @@ def purchase_amount_regression(
         }
     )
     metrics = report["test_metrics"].first().asDict()
-    return scored.withColumns({name: F.lit(value).cast("double") for name, value in metrics.items()})
+    return scored.withColumns(
+        {name: F.lit(value).cast("double") for name, value in metrics.items()}
+    )
 
 
 def knn_classify_new_users(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -113,7 +115,7 @@ def knn_classify_new_users(spark: SparkSession, source: Source, k: int = 5) -> D
 def approx_nearest_users(
     spark: SparkSession, source: Source, k: int = 5, recall: float = 0.9
 ) -> DataFrame:
-    """``k`` labelled look-alikes of each unlabelled user, at least ``recall`` of them the nearest."""
+    """``k`` labelled look-alikes per unlabelled user, at least ``recall`` of them the nearest."""
     users = _users(spark, source)
     found = NeighborClassifier(users, FEATURES, ACTIVE).neighbors(_unlabelled(users), k, recall)
     return found.select("id", F.posexplode("neighbors").alias("index", "neighbor")).select(
@@ -173,4 +175,6 @@ def activity_knn_classification(
         }
     )
     everyone = tested.unionByName(train.drop(*FEATURES), allowMissingColumns=True)
-    return everyone.withColumns({"k": F.lit(k), "accuracy": F.lit(measured["accuracy"]).cast("double")})
+    return everyone.withColumns(
+        {"k": F.lit(k), "accuracy": F.lit(measured["accuracy"]).cast("double")}
+    )

@@ -45,7 +45,9 @@ def numeric_histograms(spark: SparkSession, source: Source) -> DataFrame:
         spark,
         [
             partial(distributions.histogram, shoppers, "age", AGE_BINS),
-            partial(distributions.histogram, cleaning.parse_purchases(purchases), "amount", AMOUNT_BINS),
+            partial(
+                distributions.histogram, cleaning.read_amounts(purchases), "amount", AMOUNT_BINS
+            ),
         ],
     )
     return quality.stack("column_name", {"age": ages, "amount": amounts})
@@ -77,7 +79,9 @@ def monthly_purchase_counts(spark: SparkSession, source: Source) -> DataFrame:
 def orphan_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers on the purchase sheet who are neither stored shoppers nor on the shopper sheet."""
     tables = open_source(spark, source)
-    orphans = quality.check_foreign_key(tables["purchases_raw"], "user_id", known_shopper_ids(tables))
+    orphans = quality.check_foreign_key(
+        tables["purchases_raw"], "user_id", known_shopper_ids(tables)
+    )
     return orphans.withColumnRenamed("row_count", "purchase_rows")
 
 

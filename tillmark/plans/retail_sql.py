@@ -55,13 +55,15 @@ SUBCATEGORY_ABC = f"""
         SELECT subcategory, {abc_class(80, 95, "<")} AS abc
         FROM ({ranked("totals", "subcategory", "units")})),
     by_revenue AS (
-        SELECT subcategory, {abc_class(80, 95, "<")} AS abc FROM ({ranked("totals", "subcategory")}))
+        SELECT subcategory, {abc_class(80, 95, "<")} AS abc
+        FROM ({ranked("totals", "subcategory")}))
     SELECT totals.*, by_units.abc || ' ' || by_revenue.abc AS abc_combined
     FROM totals JOIN by_units USING (subcategory) JOIN by_revenue USING (subcategory)"""
 
 PRODUCT_ABC_XYZ = f"""
     WITH spread AS ({stability("order_lines", "product_id", "month(accepted_at)", _PAID)})
-    SELECT product_id, revenue, {abc_class()} AS abc, cv, xyz FROM ({ranked("spread", "product_id")})"""
+    SELECT product_id, revenue, {abc_class()} AS abc, cv, xyz
+    FROM ({ranked("spread", "product_id")})"""
 
 UNLISTED_PRODUCTS = """
     SELECT product_id, count(*) AS row_count,

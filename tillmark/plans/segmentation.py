@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import total
+from tillmark.functions.numbers import parse_amount, total
 from tillmark.operators import assortment, cleaning, quality, rfm
+from tillmark.operators.imputation import impute_medians
 from tillmark.operators.joins import keep_known
 from tillmark.plans.sheets import SHEET_DATE, known_shopper_ids
 from tillmark.session import materialize, run_together
@@ -50,7 +51,7 @@ def pareto_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 def xyz_by_calendar_month(spark: SparkSession, source: Source) -> DataFrame:
     """How steady each category's revenue is, with every year's months kept apart."""
-    dated = read_table(spark, source, "purchases").dropna(subset="purchase_date")
+    dated = read_table(spark, source, "purchases").where("purchase_date IS NOT NULL")
     classes = assortment.xyz_classify(_category_months(dated, pool_years=False), "category")
     return classes.select("category", "months", *_STABILITY)
 
@@ -91,21 +92,29 @@ def abc_xyz_analysis(
 def buyer_abc(spark: SparkSession, source: Source) -> DataFrame:
     """ABC classes and the Pareto curve over all buyers, to find those who bring most revenue."""
     totals = assortment.revenue_by(read_table(spark, source, "purchases"), "user_id", "amount")
-    classes = assortment.abc_classify(totals, "user_id").withColumnRenamed("key_share", "buyer_share")
+    classes = assortment.abc_classify(totals, "user_id").withColumnRenamed(
+        "key_share", "buyer_share"
+    )
     return classes.select("user_id", "revenue", "position", "buyer_share", "running_share", "abc")
 
 
 def raw_to_category_abc(spark: SparkSession, source: Source) -> DataFrame:
     """ABC classes of categories straight from the sheet, with how many amounts were filled in."""
-    parsed = cleaning.parse_purchases(read_table(spark, source, "purchases_raw"))
-    marked = parsed.select("id", "category", "amount", F.col("amount").isNull().alias("filled"))
+    marked = read_table(spark, source, "purchases_raw").select(
+        "id",
+        cleaning.uniform_category().alias("category"),
+        "amount",
+        parse_amount("amount").isNull().alias("filled"),
+    )
     totals = (
-        cleaning.impute_medians(marked, ["amount"])
+        impute_medians(marked, ["amount"], cleaning.read_amounts)
         .distinct()
         .groupBy("category")
         .agg(total("amount").alias("revenue"), F.count_if("filled").alias("filled_amounts"))
     )
-    return assortment.abc_classify(totals, "category").select(*totals.columns, "running_share", "abc")
+    return assortment.abc_classify(totals, "category").select(
+        *totals.columns, "running_share", "abc"
+    )
 
 
 def rfm_metrics(spark: SparkSession, source: Source) -> DataFrame:

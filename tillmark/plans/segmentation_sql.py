@@ -22,8 +22,9 @@ def buyer_metrics(purchases: str = "purchases", ids: str = "(SELECT id FROM shop
 
 
 def _tertile(value: str) -> str:
-    edges = (f"(SELECT list({value} ORDER BY {value})[(count(*) - 1) * {k} // 3 + 1] FROM buyers)" for k in (1, 2))
-    return f"CASE WHEN {value} <= {next(edges)} THEN 1 WHEN {value} <= {next(edges)} THEN 2 ELSE 3 END"
+    ascending = f"list({value} ORDER BY {value})"
+    low, high = (f"(SELECT {ascending}[(count(*) - 1) * {k} // 3 + 1] FROM buyers)" for k in (1, 2))
+    return f"CASE WHEN {value} <= {low} THEN 1 WHEN {value} <= {high} THEN 2 ELSE 3 END"
 
 
 _MONTH_CELLS = ", ".join(
@@ -70,7 +71,8 @@ SHEET_CATEGORY_ABC = f"""
                count(*) FILTER (id IN (SELECT id FROM purchases_raw WHERE {AMOUNT} IS NULL))
                    AS filled_amounts
         FROM (SELECT DISTINCT * FROM ({CLEAN_PURCHASES})) GROUP BY category)
-    SELECT category, revenue, filled_amounts, {_RUNNING_SHARE} AS running_share, {abc_class()} AS abc
+    SELECT category, revenue, filled_amounts, {_RUNNING_SHARE} AS running_share,
+           {abc_class()} AS abc
     FROM ({ranked("totals", "category")})"""
 
 RFM_METRICS = f"SELECT * EXCLUDE (last_purchase) FROM ({buyer_metrics()})"

@@ -92,7 +92,9 @@ def _prepare_sheets(
         return Sheet.of(clean_purchases(store.spark, inputs, as_of), known_shopper_ids(current))
 
     copy_in = partial(marketplace.start_from, store, {t: inputs[t] for t in tables if t in inputs})
-    *sheets, _ = run_together(store.spark, [*(partial(prepare, table) for table in tables), copy_in])
+    *sheets, _ = run_together(
+        store.spark, [*(partial(prepare, table) for table in tables), copy_in]
+    )
     return dict(zip(tables, sheets))
 
 

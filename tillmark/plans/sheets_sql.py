@@ -13,7 +13,7 @@ SHEET_COLUMNS = [
     for column in TABLES[table].split(", ")
 ]
 
-_BELIEVED = "if(parsed <> TIMESTAMP '1970-01-01' AND parsed <= TIMESTAMP '2025-07-01', parsed, NULL)"
+_BELIEVED = "if(parsed <> DATE '1970-01-01' AND parsed <= DATE '2025-07-01', parsed, NULL)"
 
 _NEAR_MISSES = " ".join(
     f"WHEN upper(profession) LIKE '{word[:place]}_{word[place + 1 :]}' THEN '{word}'"
@@ -48,20 +48,25 @@ PARSE_MIXED_DATES = f"""
            coalesce(month_first <> day_first, false) AS ambiguous
     FROM (
         SELECT *,
-               {read_time("purchase_date", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%Y/%m/%d")} AS year_first,
+               {read_time("purchase_date", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%Y/%m/%d")}
+                   AS year_first,
                {read_time("purchase_date", "%m-%d-%Y", "%m/%d/%Y")} AS month_first,
                {read_time("purchase_date", "%d-%m-%Y", "%d/%m/%Y")} AS day_first
         FROM purchases_raw)"""
 
-_TYPOS = ", ".join(f"{(wrong, word)}" for word, typos in PROFESSION_TYPOS.items() for wrong in typos)
+_TYPOS = ", ".join(
+    f"{(wrong, word)}" for word, typos in PROFESSION_TYPOS.items() for wrong in typos
+)
 
 FIX_TYPOS = f"""
     SELECT id, coalesce(meant, upper(profession)) AS profession, meant IS NOT NULL AS corrected
-    FROM shoppers_raw LEFT JOIN (VALUES {_TYPOS}) typos(wrong, meant) ON wrong = upper(profession)"""
+    FROM shoppers_raw
+    LEFT JOIN (VALUES {_TYPOS}) typos(wrong, meant) ON wrong = upper(profession)"""
 
 EXPORT_CONTROL_TOTALS = " UNION ALL ".join(
     f"""SELECT '{"users" if table == "shoppers_raw" else "purchases"}' AS dataset,
-               '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+               '{name}' AS column_name, count(*) AS row_count,
+               count(*) - count({name}) AS null_count,
                {f"coalesce(sum(length({name})), 0)" if kind == "string" else "NULL"}::BIGINT
                    AS char_count
         FROM {table}"""

@@ -1,4 +1,4 @@
-"""The grading service and the weather service, asked from the executors or read from landed files."""
+"""The grading and weather services, asked from the executors or read from landed files."""
 
 from __future__ import annotations
 
@@ -69,7 +69,9 @@ def attempts_between(raw: DataFrame, start: date | str, end: date | str) -> Data
     return raw.where(in_range & parse_event_time("created_at").isNotNull())
 
 
-def read_attempts(spark: SparkSession, folder: str, start: date | str, end: date | str) -> DataFrame:
+def read_attempts(
+    spark: SparkSession, folder: str, start: date | str, end: date | str
+) -> DataFrame:
     """Read the attempts created in ``[start, end)`` from landed files of JSON records.
 
     If the files lie in ``day=yyyy-MM-dd`` subfolders by creation day, only the days in range are
@@ -124,7 +126,7 @@ def fetch_attempts(
 
 
 def fetch_forecasts(locations: DataFrame, transport: Transport, connections: int = 16) -> DataFrame:
-    """Ask the weather service once per row of ``location_id``, ``lat`` and ``lon``, in metric units.
+    """Ask for one forecast in metric units per row of ``location_id``, ``lat`` and ``lon``.
 
     Returns the materialized requests and answers in the ``forecast_raw`` layout. A request that
     gets no answer has a null status and body, and stops no other.
@@ -139,12 +141,18 @@ def fetch_forecasts(locations: DataFrame, transport: Transport, connections: int
         return {**place, "fetched_at": fetched_at, "http_status": status, "body": body}
 
     def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        added = [("fetched_at", pa.timestamp("us")), ("http_status", pa.int32()), ("body", pa.string())]
+        added = [
+            ("fetched_at", pa.timestamp("us")),
+            ("http_status", pa.int32()),
+            ("body", pa.string()),
+        ]
         for batch in batches:
             layout = pa.schema([*batch.schema, *added])
             yield pa.RecordBatch.from_pylist([ask(place) for place in batch.to_pylist()], layout)
 
     places = locations.select(
-        F.col("location_id").cast("bigint"), F.col("lat").cast("double"), F.col("lon").cast("double")
+        F.col(
+            "location_id"
+        ).cast("bigint"), F.col("lat").cast("double"), F.col("lon").cast("double")
     )
     return materialize(places.repartition(connections).mapInArrow(request, schemas.FORECAST_RAW))

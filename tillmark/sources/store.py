@@ -92,7 +92,9 @@ class Snapshot(Mapping[str, DataFrame]):
         table, spark = self._tables[name], self._store.spark
         schema = StructType.fromJson(table.schema)
         folders = [table.folders[part] for part in partitions if part in table.folders]
-        rows = read_dataset(spark, list(map(self._store.folder.locate, folders)), schema, table.file_format)
+        rows = read_dataset(
+            spark, list(map(self._store.folder.locate, folders)), schema, table.file_format
+        )
         return rows if folders else rows.limit(0)
 
 
@@ -220,7 +222,9 @@ def _commit_file(number: int) -> str:
 
 def _new_folder(table: str) -> str:
     if not table.isidentifier() or table.startswith("_"):
-        raise ValueError(f"{table!r} is not a table name: use letters, digits and inner underscores")
+        raise ValueError(
+            f"{table!r} is not a table name: use letters, digits and inner underscores"
+        )
     return f"{table}/{uuid.uuid4().hex}"
 
 

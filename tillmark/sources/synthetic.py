@@ -54,7 +54,9 @@ class _Dice:
         return radius * F.cos(math.tau * self.uniform(f"{name} angle"))
 
     def word(self, name: str, syllables: int) -> Column:
-        return F.initcap(F.concat(*(self.choice(f"{name} {i}", _SYLLABLES) for i in range(syllables))))
+        return F.initcap(
+            F.concat(*(self.choice(f"{name} {i}", _SYLLABLES) for i in range(syllables)))
+        )
 
     def blank(self, name: str, value: Column, probability: float) -> Column:
         return F.when(~self.chance(f"{name} blank", probability), value)
@@ -67,12 +69,16 @@ class _Dice:
         mistyped = F.overlay(text, self.choice(f"{name} letter", string.ascii_lowercase), place)
         return F.when(self.chance(f"{name} typo", probability), mistyped).otherwise(text)
 
-    def date_text(self, name: str, today: date, years: int, odd_layouts: Sequence[str], odd_share: float) -> Column:
+    def date_text(
+        self, name: str, today: date, years: int, odd_layouts: Sequence[str], odd_share: float
+    ) -> Column:
         """A recent day: a tenth are missing, and ``odd_share`` of the rest are in an odd layout."""
         day = F.date_sub(F.lit(today), self.integer(name, 0, 365 * years).cast("int"))
         odd_texts = F.array(*(F.date_format(day, layout) for layout in odd_layouts))
         odd_text = odd_texts[self.integer(f"{name} layout", 0, len(odd_layouts) - 1)]
-        text = F.when(self.chance(f"{name} odd", odd_share), odd_text).otherwise(F.date_format(day, ISO_DATE))
+        text = F.when(self.chance(f"{name} odd", odd_share), odd_text).otherwise(
+            F.date_format(day, ISO_DATE)
+        )
         return self.blank(name, text, 0.1)
 
 
@@ -88,7 +94,9 @@ def dirty_shoppers(
         dice.choice("profession", [*map(str.capitalize, PROFESSIONS), None]).alias("profession"),
     )
     fate = dice.uniform("age fate")
-    age = F.when(fate < 0.05, dice.integer("age", 90, 150)).when(fate >= 0.1, dice.integer("age", 18, 70))
+    age = F.when(fate < 0.05, dice.integer("age", 90, 150)).when(
+        fate >= 0.1, dice.integer("age", 18, 70)
+    )
     profession = dice.typo("profession", dice.lower("profession", F.col("profession"), 0.1), 0.05)
     joined = dice.date_text("joined", parse_day(today), 5, ["dd-MM-yyyy", "yyyy/MM/dd"], 0.3)
     return people.select(

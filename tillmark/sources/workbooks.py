@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import islice
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, parse
 
 import pyarrow as pa
@@ -57,10 +57,11 @@ def read_workbooks(
 
 def _refuse_empty(files: DataFrame) -> None:
     """A scan passes over files of no bytes, which is what a failed upload leaves behind."""
-    listed = {posixpath.basename(unquote(path)) for path in files.inputFiles()}
+    listed = files.inputFiles()
     if files.count() < len(listed):
-        listed -= {posixpath.basename(path) for (path,) in files.select("path").toLocalIterator()}
-        raise ValueError(f"cannot read workbook {min(listed)}: the file is empty")
+        scanned = {urlparse(path).path for (path,) in files.select("path").collect()}
+        empty = next(path for path in listed if unquote(urlparse(path).path) not in scanned)
+        raise ValueError(f"cannot read workbook {empty}: the file is empty")
 
 
 def _typed(field: StructField) -> Column:
@@ -100,9 +101,13 @@ class _Workbook:
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
-        strings = self._stream(by_kind["sharedStrings"], "{*}sst") if "sharedStrings" in by_kind else ()
+        strings = self._stream(
+            by_kind["sharedStrings"], "{*}sst"
+        ) if "sharedStrings" in by_kind else ()
         self._shared = [self._rich_text(entry) for entry in strings]
-        self._date_styles = _date_styles(self._xml(by_kind["styles"])) if "styles" in by_kind else ()
+        self._date_styles = _date_styles(
+            self._xml(by_kind["styles"])
+        ) if "styles" in by_kind else ()
         self._as_date = _date_reader(book.find("{*}workbookPr"))
 
     def rows(self, sheet: str | None) -> Iterator[dict[int, str]]:

@@ -22,7 +22,7 @@ def follow_receipts(
     lines: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Maintain ``daily_receipts`` from a stream of receipt lines."""
-    dated = lines.dropna(subset=["order_id", "accepted_at"])
+    dated = lines.where(retail.ON_A_DATED_RECEIPT)
     receipts_and_days = track_members(
         dated.withColumn("day", F.col("accepted_at").cast("date")),
         "day",

@@ -28,7 +28,9 @@ def follow_retention(
     """Maintain ``cohort_retention`` from a stream of entries and a fixed table of accounts."""
     accounts = marketing.eligible_accounts(users)
     sizes = materialize(marketing.cohort_sizes(accounts))
-    nobody_yet = sizes.selectExpr("cohort_month", "date(NULL) AS activity_month", "0 AS active_users")
+    nobody_yet = sizes.selectExpr(
+        "cohort_month", "date(NULL) AS activity_month", "0 AS active_users"
+    )
 
     def apply_batch(sightings: DataFrame, change: Change) -> None:
         gains = _gains(sightings, accounts).withColumn("active_users", F.lit(1))
@@ -64,7 +66,9 @@ def _gains(sightings: DataFrame, accounts: DataFrame) -> DataFrame:
         "cohort_month", since_joining("new"), since_joining("seen")
     )
     is_first = (F.size("new") > 0) & (F.size("new") == F.size("seen"))
-    months = F.when(is_first, F.array_append("new", F.lit(None).cast("date"))).otherwise(F.col("new"))
+    months = F.when(
+        is_first, F.array_append("new", F.lit(None).cast("date"))
+    ).otherwise(F.col("new"))
     return counted.select("cohort_month", F.explode(months).alias("activity_month"))
 
 
@@ -77,7 +81,10 @@ def _retention(counts: DataFrame, sizes: DataFrame) -> DataFrame:
         .withColumns(
             {
                 name: F.when(in_a_month, F.col(name)).otherwise(F.lit(0).cast(kind))
-                for name, kind in (("active_users", "bigint"), ("retention_percent", "decimal(5,2)"))
+                for name, kind in (
+                    ("active_users", "bigint"),
+                    ("retention_percent", "decimal(5,2)"),
+                )
             }
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +15,14 @@ from tillmark.sources.store import Change, TableStore
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late, so state outgrows memory. Keep it on disk and upload only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_landed(
@@ -76,18 +82,21 @@ def keep_current(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     writer = writer.option("checkpointLocation", store.folder.locate(f"_streams/{name}"))
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(
+        availableNow=True
+    )
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is too late, so state outgrows memory. Use RocksDB unless the session chose a store."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session left unset. A stream keeps those it starts with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
