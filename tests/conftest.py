@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -45,6 +45,17 @@ def test_the_median_amount_counts_refunds_and_rounds_away_from_zero(table):
     assert amounts == [Decimal("-0.001"), Decimal("-0.002"), Decimal("-0.002")]
 
 
+def test_any_typed_column_can_be_filled(spark):
+    scores = spark.createDataFrame([(1,), (1,), (4,), (5,), (9,), (None,)], "x int")
+    assert rows_of(cleaning.impute_out_of_range(scores, "x", 1, 5))[4:] == [(2.5,), (2.5,)]
+
+    days = [*((datetime(2024, 1, day),) for day in (1, 3, 5)), (None,)]
+    visits = spark.createDataFrame(days, "x timestamp_ntz")
+    for include_invalid, day in ((False, 3), (True, 2)):
+        filled = cleaning.impute_dates(visits, "x", AS_OF, include_invalid)
+        assert rows_of(filled) == [*days[:3], (datetime(2024, 1, day),)]
+
+
 def test_a_column_without_values_stays_null(table):
     assert cleaned(table, "purchases_raw", "amount", ["n/a", None]) == [None, None]
 

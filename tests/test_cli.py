@@ -35,7 +35,9 @@ def test_one_jobs_destination_is_the_next_ones_source(spark, run, tmp_path, caps
 
 def test_options_are_typed_like_the_parameters(tmp_path):
     parse = cli.build_parser().parse_args
-    options = parse("marketplace-dashboard --source s --min-age 30 --professions A B".split())
+    options = parse(
+        "marketplace-dashboard --source s --destination d --min-age 30 --professions A B".split()
+    )
     assert (options.min_age, options.max_age, options.professions) == (30.0, None, ["A", "B"])
 
     (tmp_path / "typos.json").write_text(json.dumps({"DOCTOR": ["DOCTER"]}))
@@ -43,7 +45,7 @@ def test_options_are_typed_like_the_parameters(tmp_path):
     assert options.corrections == {"DOCTOR": ["DOCTER"]}
 
 
-def test_a_missing_source_is_a_usage_error(run, capsys):
+def test_a_job_must_be_told_its_places_and_dates(run, capsys):
     with pytest.raises(SystemExit):
-        run("cohort-retention")
-    assert "--source" in capsys.readouterr().err
+        run("attempts-etl")
+    assert "required: --source, --destination, --start, --end" in capsys.readouterr().err

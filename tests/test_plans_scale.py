@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tillmark import session
 from tillmark.operators import rfm
-from tillmark.plans import attempts, dashboard, forecasts, marketing, profiling, retail, segmentation
+from tillmark.plans import (
+    attempts,
+    dashboard,
+    forecasts,
+    marketing,
+    profiling,
+    retail,
+    segmentation,
+)
 from tillmark.sources.tables import read_tables
 
 

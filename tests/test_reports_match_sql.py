@@ -1,6 +1,6 @@
 """Every report that plain SQL can state gives the same result as that SQL does in DuckDB."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from tests.support import assert_matches_sql
 from tillmark.plans import (
@@ -101,19 +101,26 @@ REPORTS = {
     models.univariate_fits: models_sql.UNIVARIATE_FITS,
 }
 
-each_report = pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 
+def compare_all(spark, tables, subtests):
+    """Small jobs spend most of their time being planned, so several reports run at a time."""
 
-@each_report
-def test_on_sample_tables(spark, sample_tables, report):
-    assert_matches_sql(report(spark, sample_tables), sample_tables, REPORTS[report])
+    def compare(report):
+        assert_matches_sql(report(spark, tables), tables, REPORTS[report])
 
+    with ThreadPoolExecutor(4) as pool:
+        for report, outcome in [(report, pool.submit(compare, report)) for report in REPORTS]:
+            with subtests.test(report.__name__):
+                outcome.result()
 
-@each_report
-def test_with_nulls_copies_and_hot_keys(spark, rough_tables, many_partitions, report):
-    assert_matches_sql(report(spark, rough_tables), rough_tables, REPORTS[report])
 
+def test_on_sample_tables(spark, sample_tables, subtests):
+    compare_all(spark, sample_tables, subtests)
 
-@each_report
-def test_on_empty_tables(spark, empty_tables, report):
-    assert_matches_sql(report(spark, empty_tables), empty_tables, REPORTS[report])
+
+def test_with_nulls_copies_and_hot_keys(spark, rough_tables, many_partitions, subtests):
+    compare_all(spark, rough_tables, subtests)
+
+
+def test_on_empty_tables(spark, empty_tables, subtests):
+    compare_all(spark, empty_tables, subtests)

@@ -96,7 +96,9 @@ def _plans() -> Iterator[Callable]:
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if parameter.name == "as_of":
         return {"default": datetime.now().isoformat(" "), "help": "default: now"}
-    if parameter.default is parameter.empty:
+    # A scheduled run must never fall back on a fixed date or write where nobody looks.
+    fixed_date = parameter.name in ("start", "end", "day") and parameter.default is not None
+    if parameter.default is parameter.empty or fixed_date or parameter.name == "destination":
         option = {"required": True}
     else:
         shown = None if parameter.default is None else "default: %(default)s"

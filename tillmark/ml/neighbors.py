@@ -62,19 +62,15 @@ def nearest_neighbors(
     if k < 1 or not 0 <= recall <= 1:
         raise ValueError("k must be positive, and recall must lie between 0 and 1")
     search = CellSearch(1 / np.array(list(scales.values()), float), k, recall)
-    position = [f"double({name}) AS {axis}" for name, axis in zip(scales, search.axes)]
-    offered = train.selectExpr(
-        f"{key} AS id", f"{fold or 0} AS fold", *position, f"{label} AS label"
-    )
-    asked = queries.selectExpr(
-        f"{key} AS id", f"{fold or 1} AS fold", *position, "struct(*) AS query"
-    )
+    located = [f"{key} AS id", *(f"double({n}) AS {axis}" for n, axis in zip(scales, search.axes))]
+    # Without folds, each side is a fold of its own, so that no pair is ruled out.
+    offered = train.selectExpr(*located, f"{fold or 0} AS fold", f"{label} AS label")
+    asked = queries.selectExpr(*located, f"{fold or 1} AS fold", "struct(*) AS query")
 
     points, counted = materialize_measured(_thin_out(offered, search), rows="count(*)")
-    cell_count = math.ceil(
-        counted["rows"] / _per_task(train, counted["rows"], cell_rows, _SMALLEST_CELL)
-    )
-    tree = fit_cells(points, search.axes, search.weights, counted["rows"], cell_count)
+    rows = counted["rows"]
+    cell_count = math.ceil(rows / _per_task(train, rows, cell_rows, _SMALLEST_CELL))
+    tree = fit_cells(points, search.axes, search.weights, rows, cell_count)
     cells = _Cells(tree.assign(points), tree.cell_count, cell_rows)
     if cells.count == 1:
         answered = cells.meet(tree.assign(asked), search.at_home, _NEXT_CELLS)

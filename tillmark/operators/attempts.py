@@ -126,19 +126,18 @@ def check_deliveries(
     """
     copies = quality.nan_to_null(quality.count_copies(deliveries))
     is_text = dict(deliveries.dtypes)["created_at"] == "string"
-    timed = copies.withColumn(
-        "time", parse_event_time("created_at") if is_text else F.col("created_at")
-    )
+    time = parse_event_time("created_at") if is_text else F.col("created_at")
     findings = {
-        "invalid_types": quality.outside_domain(F.col("attempt_type"), ATTEMPT_TYPES, False),
-        "invalid_grades": quality.outside_domain(F.col("is_correct"), GRADES, True),
-        "unreadable_times": F.col("time").isNull(),
-        "future_rows": F.col("time") > F.col("pulled_at"),
+        "invalid_types": quality.outside_domain("attempt_type", ATTEMPT_TYPES, allow_null=False),
+        "invalid_grades": quality.outside_domain("is_correct", GRADES, allow_null=True),
+        "unreadable_times": F.expr("time IS NULL"),
+        "future_rows": F.expr("time > pulled_at"),
     }
-    per_key = timed.withColumns(findings).groupBy(*per, *key).agg(
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("versions"),
-        F.max("time").alias("latest"),
+    marked = copies.withColumn("time", time).withColumns(findings)
+    per_key = marked.groupBy(*per, *key).agg(
+        F.expr("sum(copies) AS rows"),
+        F.expr("count(*) AS versions"),
+        F.expr("max(time) AS latest"),
         *(F.expr(f"sum(if({name}, copies, 0)) AS {name}") for name in findings),
     )
     return per_key.groupBy(*per).agg(

@@ -11,7 +11,7 @@ from tillmark.functions import times
 from tillmark.functions.numbers import parse_amount
 from tillmark.functions.text import map_values, snap_to_vocabulary, strip_whitespace
 from tillmark.functions.times import Moment
-from tillmark.operators.imputation import impute_medians
+from tillmark.operators.imputation import impute_medians, medians
 
 # The date layouts that each sheet is known to use.
 JOIN_DATE_LAYOUTS = (times.ISO_DATE, times.ISO_TIME, "dd-MM-yyyy", "yyyy/MM/dd")
@@ -39,6 +39,27 @@ def plausible_time(time: str, as_of: Moment) -> Column:
     return F.expr(f"if({time} != {stand_in} AND {time} <= {latest}, {time}, NULL)")
 
 
+def impute_out_of_range(df: DataFrame, column: str, low: int, high: int) -> DataFrame:
+    """Truncate numbers, and replace the missing and out-of-range ones by the others' median."""
+    in_range = whole_in_range(column, low, high)
+    return impute_medians(df, [column], lambda rows: rows.withColumn(column, in_range))
+
+
+def impute_dates(
+    df: DataFrame, column: str, as_of: Moment, include_invalid: bool = False
+) -> DataFrame:
+    """Replace missing and implausible times by the median of the others.
+
+    With ``include_invalid`` the median is taken over all rows instead, a missing time counting as
+    the 1970 stand-in. That pulls it earlier, and is for matching tables that were filled that way.
+    """
+    plausible = plausible_time(column, as_of)
+    every_time = F.expr(f"coalesce({column}, {times.time_literal(times.EPOCH)})")
+    counted = every_time if include_invalid else plausible
+    fill = medians(df, [column], lambda rows: rows.withColumn(column, counted))
+    return df.withColumn(column, F.coalesce(plausible, *fill.values()))
+
+
 def fix_typos(df: DataFrame, column: str, corrections: Mapping[str, Iterable[str]]) -> DataFrame:
     """Upper-case a column, replace listed misspellings, and flag those rows as ``corrected``.
 

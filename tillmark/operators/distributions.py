@@ -46,11 +46,9 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
 def monthly_counts(df: DataFrame, time: str, name: str = "row_count") -> DataFrame:
     """Rows per ``month_end`` from the first dated month to the last, with 0 for empty months."""
     counts = materialize(df.groupBy(month_start(time).alias("month")).count())
-    span = counts.selectExpr(
-        "min(month) AS first", "months_between(max(month), min(month)) AS length"
-    )
-    steps = span.selectExpr("first", "explode(sequence(0, int(length))) AS step")
-    calendar = steps.selectExpr("add_months(first, step) AS month")
+    span = counts.selectExpr("min(month) AS first", "max(month) AS last")
+    steps = span.selectExpr("first", "explode(sequence(0, int(months_between(last, first)))) AS n")
+    calendar = steps.selectExpr("add_months(first, n) AS month")
     return calendar.join(counts, "month", "left").select(
         F.last_day("month").alias("month_end"), F.coalesce("count", F.lit(0)).alias(name)
     )
@@ -70,31 +68,32 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     padding = Fraction(1, 2) if least == greatest else 0
     low, high = Fraction(str(least)) - padding, Fraction(str(greatest)) + padding
     edges = [low + (high - low) * index / bins for index in range(bins + 1)]
-
-    value_type = values.schema["value"].dataType
-    if isinstance(value_type, DecimalType):
-        scale, edge_type = value_type.scale, f"decimal(38,{value_type.scale})"
-        starts = [as_decimal(math.ceil(edge * 10**scale), scale) for edge in edges[:-1]]
-    else:
-        starts, edge_type = [float(edge) for edge in edges[:-1]], "double"
-
-    # Floating-point arithmetic finds the nearest edge, and an exact comparison decides the side.
-    offset = ((F.col("value") - least).cast("double") + float(padding)) / float(high - low)
-    near = values.withColumn("edge", F.least((offset * bins + 0.5).cast("int"), F.lit(bins - 1)))
-    below = (F.col("value") < F.get(array_literal(starts, edge_type), "edge")).cast("int")
-    counts = dict(near.groupBy(F.col("edge") - below).count().collect())
+    counts = _count_between(values, edges)
     rows = [
-        {
-            "bin": index,
-            "lower_edge": lower,
-            "upper_edge": upper,
-            "value_count": counts.get(index, 0),
-        }
+        dict(bin=index, lower_edge=lower, upper_edge=upper, value_count=counts.get(index, 0))
         for index, (lower, upper) in enumerate(pairwise(map(float, edges)))
     ]
     return inline_table(df.sparkSession, rows, _BINS_SCHEMA)
 
 
+def _count_between(values: DataFrame, edges: Sequence[Fraction]) -> dict[int, int]:
+    """How often ``value`` falls in each bin between evenly spaced edges."""
+    kind, bins = values.schema["value"].dataType, len(edges) - 1
+    if isinstance(kind, DecimalType):
+        firsts = [as_decimal(math.ceil(edge * 10**kind.scale), kind.scale) for edge in edges]
+        starts = array_literal(firsts, f"decimal(38,{kind.scale})")
+    else:
+        firsts = [float(edge) for edge in edges]
+        starts = array_literal(firsts, "double")
+
+    # Floating-point arithmetic finds the nearest edge, and an exact comparison decides the side.
+    offset = (F.col("value") - firsts[0]).cast("double") + float(Fraction(firsts[0]) - edges[0])
+    nearest = (offset / float(edges[1] - edges[0]) + 0.5).cast("int")
+    near = values.withColumn("edge", F.least(nearest, F.lit(bins - 1)))
+    below = (F.col("value") < F.get(starts, "edge")).cast("int")
+    return dict(near.groupBy(F.col("edge") - below).count().collect())
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles of finite values."""
     quartiles = exact_quantiles(df, columns, QUARTILES)

@@ -20,26 +20,29 @@ from tillmark.functions.numbers import as_decimal, round_half_away
 from tillmark.functions.times import time_literal
 from tillmark.operators.ordering import rank_rows
 
+Reader = Callable[[DataFrame], DataFrame]
 
-def impute_medians(
-    raw: DataFrame,
-    columns: Sequence[str],
-    read: Callable[[DataFrame], DataFrame] = lambda df: df,
-) -> DataFrame:
-    """Apply ``read``, then fill the nulls of number and time columns with each one's median.
+
+def medians(raw: DataFrame, columns: Sequence[str], read: Reader) -> dict[str, Column]:
+    """The median of each number or time column that has values, as a constant of its type.
 
     ``read`` replaces each of the columns by its typed value, or by null where it cannot be
     believed, looking at that column alone. Medians are interpolated, and a decimal one is rounded
-    half away from zero. A column without values stays null.
+    half away from zero.
     """
-    typed = read(raw)
-    counted = raw.groupingSets([[name] for name in columns], *columns).count()
-    return typed.withColumns(
-        {
-            name: F.coalesce(name, _midpoint(*middle, typed.schema[name].dataType))
-            for name, middle in _middle_values(read(counted), columns).items()
-        }
-    )
+    counted = read(raw.groupingSets([[name] for name in columns], *columns).count())
+    return {
+        name: _midpoint(*middle, counted.schema[name].dataType)
+        for name, middle in _middle_values(counted, columns).items()
+    }
+
+
+def impute_medians(
+    raw: DataFrame, columns: Sequence[str], read: Reader = lambda df: df
+) -> DataFrame:
+    """Apply ``read``, then fill the columns' nulls with their :func:`medians`, if they have any."""
+    fills = medians(raw, columns, read)
+    return read(raw).withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
 
 
 def _middle_values(counted: DataFrame, columns: Sequence[str]) -> dict[str, tuple[Any, Any]]:

@@ -36,11 +36,11 @@ def flag_orphans(
     and the rows are then not shuffled at all. Beyond that, the join is salted by ``row_key``.
     """
     used = child.select(foreign_key).where(F.isnotnull(foreign_key)).distinct()
-    absent = used.join(
-        parent_keys.toDF(foreign_key).selectExpr("*", "true AS known"), foreign_key, "left"
-    )
+    known = parent_keys.toDF(foreign_key).selectExpr("*", "true AS known")
+    # Spark would move an anti join below the distinct, where a hot key can skew it.
+    absent = used.join(known, foreign_key, "left").where("known IS NULL")
     orphans, found = materialize_measured(
-        absent.where("known IS NULL").selectExpr(foreign_key, "true AS is_orphan"), keys="count(*)"
+        absent.selectExpr(foreign_key, "true AS is_orphan"), keys="count(*)"
     )
     if found["keys"] <= broadcast_keys:
         marked = child.join(F.broadcast(orphans), foreign_key, "left")

@@ -123,14 +123,14 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def outside_domain(value: Column, allowed: Sequence[Any], allow_null: bool) -> Column:
-    """Whether ``value`` is invalid. Never null, unlike ``NOT IN``."""
-    return F.coalesce(~value.isin(*allowed), F.lit(not allow_null))
+def outside_domain(column: str, allowed: Sequence[Any], allow_null: bool) -> Column:
+    """Whether a value is invalid. Never null, unlike ``NOT IN``."""
+    return F.coalesce(~F.col(column).isin(*allowed), F.lit(not allow_null))
 
 
 def check_domain(df: DataFrame, column: str, allowed: Sequence[Any], allow_null: bool) -> DataFrame:
     """Each invalid ``value`` of a column with its ``row_count``. NaN counts as null."""
-    invalid = nan_to_null(df).where(outside_domain(F.col(column), allowed, allow_null))
+    invalid = nan_to_null(df).where(outside_domain(column, allowed, allow_null))
     return value_counts(invalid, column)
 
 

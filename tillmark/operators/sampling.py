@@ -14,34 +14,39 @@ from pyspark.sql import functions as F
 from tillmark.functions.literals import inline_table
 from tillmark.operators.quantiles import order_statistics
 
-_HASH_BUCKETS = 1 << 15
+# Hash buckets are made about this large, but there are never more than a million of them.
+_BUCKET_ROWS = 50_000
+_FEWEST_BITS, _MOST_BITS = 8, 20
 
 
 def sample_rows(df: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn without replacement.
 
-    Every row is equally likely, and copies of a row are drawn independently of each other. One
-    scan counts the rows per hash bucket, which fixes a canonical order; places in that order are
-    drawn, and a second scan keeps only the buckets that hold them.
+    Every row is equally likely, and copies of a row are drawn independently of each other. Places
+    are drawn in the order of the rows' hashes. One scan counts the rows per leading bits of the
+    hash, and a second keeps only the buckets that hold a drawn place.
     """
-    bucketed = df.withColumn("_bucket", F.pmod(F.hash(*df.columns), F.lit(_HASH_BUCKETS)))
-    sizes = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket").to_pydict()
-    *starts, row_count = accumulate(sizes["count"], initial=0)
+    row_count = df.count()
+    bits = min(max((row_count // _BUCKET_ROWS).bit_length(), _FEWEST_BITS), _MOST_BITS)
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    bucketed = hashed.withColumn("_bucket", F.shiftright("_hash", 64 - bits))
+    sizes = sorted(bucketed.groupBy("_bucket").count().collect())
+    starts = list(accumulate((rows for _, rows in sizes), initial=0))
 
     draws = []
     for place in random.Random(seed).sample(range(row_count), min(size, row_count)):
         index = bisect_right(starts, place) - 1
-        draws.append({"_bucket": sizes["_bucket"][index], "_place": place - starts[index]})
-    drawn = inline_table(df.sparkSession, draws, "_bucket int, _place bigint")
+        draws.append({"_bucket": sizes[index]["_bucket"], "_place": place - starts[index]})
+    drawn = inline_table(df.sparkSession, draws, "_bucket bigint, _place bigint")
 
-    in_order = Window.partitionBy("_bucket").orderBy(*df.columns)
+    in_order = Window.partitionBy("_bucket").orderBy("_hash", *df.columns)
     return (
         bucketed.where(F.col("_bucket").isin(sorted({draw["_bucket"] for draw in draws})))
-        .groupBy("_bucket", *df.columns)
+        .groupBy(bucketed.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_end", F.sum("_copies").over(in_order))
         .join(drawn, "_bucket")
-        .where(F.col("_place").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
+        .where("_place >= _end - _copies AND _place < _end")
         .select(df.columns)
     )
 

@@ -72,6 +72,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self.marks = marks
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self._store.folder.path} has no table {name}")
         return self.read_partitions(name, self._tables[name].folders)
 
     def __contains__(self, name: object) -> bool:

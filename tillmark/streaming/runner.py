@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark import schemas
+from tillmark.session import default_settings
 from tillmark.sources.formats import read_options
 from tillmark.sources.store import Change, TableStore
 
@@ -85,18 +85,6 @@ def keep_current(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(
         availableNow=True
     )
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    # A stream keeps the settings that it starts with.
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session left unset. A stream keeps those it starts with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
