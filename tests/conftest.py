@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import emptied, roughened, write_variation
+from tests.variations import emptied, roughened, stretched, write_variation
 from tillmark import schemas
 from tillmark.session import build_session
 
@@ -39,6 +39,11 @@ def rough_tables(data_root, tmp_path_factory):
     return write_variation(data_root / "sf0.001", tmp_path_factory.mktemp("rough"), roughened)
 
 
+@pytest.fixture(scope="session")
+def extreme_tables(data_root, tmp_path_factory):
+    return write_variation(data_root / "sf0.01", tmp_path_factory.mktemp("extreme"), stretched)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(data_root, tmp_path_factory):
     return write_variation(data_root / "sf0.001", tmp_path_factory.mktemp("empty"), emptied)

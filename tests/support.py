@@ -1,27 +1,13 @@
-"""Comparing results, and awkward variations of the sample tables."""
+"""Reading and comparing results."""
 
 import math
-import random
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillmark import schemas
 
-# Columns that are never null, and tables whose first column never repeats.
-_FILLED = {"id", "pulled_at", "fetched_at", "lat", "lon", "location_id"}
-_UNIQUE = {
-    "platform_users",
-    "user_entries",
-    "marketing_metrics",
-    "shoppers",
-    "purchases",
-    "ml_users",
-}
-_JOIN_KEYS = {"user_id", "product_id", "order_id", "location_id"}
-
 
 def rows_of(df):
     return [tuple(row) for row in df.collect()]
@@ -71,31 +57,3 @@ def assert_matches_sql(df, folder, sql):
 
 def read_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
-
-
-def write_variation(source, target, vary):
-    """Copy a folder of tables, passing each table's name and rows through ``vary``."""
-    for name in schemas.TABLES:
-        original = pq.read_table(source / f"{name}.parquet")
-        varied = pa.Table.from_pylist(vary(name, original.to_pylist()), original.schema)
-        pq.write_table(varied, target / f"{name}.parquet")
-    return target
-
-
-def emptied(name, rows):
-    return []
-
-
-def roughened(name, rows):
-    """Scatter nulls, give a third of the rows to one key, and repeat rows where that is allowed."""
-    dice, hot = random.Random(name), dict(rows[len(rows) // 2])
-    for row in rows:
-        if dice.random() < 1 / 3:
-            row.update({key: hot[key] for key in _JOIN_KEYS & row.keys()})
-        row.update({key: None for key in row if key not in _FILLED and dice.random() < 0.1})
-    if name in ("shoppers_raw", "purchases_raw"):
-        rows = list({row["id"]: row for row in rows}.values())
-    if name not in _UNIQUE:
-        rows += dice.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 3)
-    dice.shuffle(rows)
-    return rows

@@ -122,5 +122,9 @@ def test_with_nulls_copies_and_hot_keys(spark, rough_tables, many_partitions, su
     compare_all(spark, rough_tables, subtests)
 
 
+def test_with_extreme_values(spark, extreme_tables, subtests):
+    compare_all(spark, extreme_tables, subtests)
+
+
 def test_on_empty_tables(spark, empty_tables, subtests):
     compare_all(spark, empty_tables, subtests)
