@@ -50,10 +50,8 @@ def stored_attempts(raw_rows):
     versions = defaultdict(list)
     for row in map(flatten_attempt, raw_rows):
         if row["created_at"]:
-            key = row["user_id"], row["created_at"], row["attempt_type"], row[
-                "lis_result_sourcedid"
-            ]
-            versions[key].append(row)
+            key = ("user_id", "created_at", "attempt_type", "lis_result_sourcedid")
+            versions[tuple(map(row.get, key))].append(row)
 
     def precedence(row):
         names = ("pulled_at", "is_correct", "oauth_consumer_key", "lis_outcome_service_url")

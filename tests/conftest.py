@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # A zone with clock changes shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tillmark-tests", "local[*]", settings)
+    # A task gets two attempts, so that tests can see what a retry does.
+    session = build_session("tillmark-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

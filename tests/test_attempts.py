@@ -141,7 +141,7 @@ def test_a_range_is_checked_stored_and_summarized_alone(spark, source, tmp_path)
         (4, 1, False, 4, 2, 0, 2, datetime(2023, 5, 20, 8))
     ]
     assert rows_of(published["undated_records"].select("created_at")) == [("pending",)]
-    header = spark.read.text(published.folders("daily_summary")).first().value
+    header = spark.read.text(published.folders("batch_summary")).first().value
     assert header == "day,attempts,successes,unique_users"
 
 
@@ -152,7 +152,7 @@ def test_a_failed_load_publishes_no_summary(spark, source, tmp_path, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(attempts, "load_attempts", stop)
         attempts.attempts_etl(spark, source, tmp_path)
-    assert "daily_summary" not in TableStore(spark, tmp_path).snapshot()
+    assert "batch_summary" not in TableStore(spark, tmp_path).snapshot()
     assert attempts.attempts_etl(spark, source, tmp_path).count() == 3
 
 

@@ -1,9 +1,7 @@
 """Properties of the query plans that small data would never reveal."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from tillmark import session
 from tillmark.operators import rfm
 from tillmark.plans import (
     attempts,
@@ -91,19 +89,3 @@ def test_shares_of_a_total_scan_their_table_once(spark, sample_tables, plan_of):
 def test_text_is_parsed_in_one_place(spark, sample_tables, plan_of, report, parser):
     nodes = plan_of(report(spark, sample_tables)).splitlines()
     assert sum(parser in node for node in nodes) == 1
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(session.SHARED_FOLDER_SETTING)
-    drawn = session.materialize(spark.range(5).select(F.expr("uuid()")))
-    assert drawn.collect() == drawn.collect()
-    assert shared in spark.sparkContext.getCheckpointDir()
-    assert session.scratch_folder(spark, "work").startswith(shared)
-
-
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(spark)

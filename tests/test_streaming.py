@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 from tillmark.plans import forecasts_sql, marketing_sql, retail_sql, segmentation_sql, streams
+from tillmark.plans.attempts import upsert_attempts
 from tillmark.sources.files import Folder
 from tillmark.sources.formats import write_dataset
 from tillmark.sources.store import TableStore
@@ -91,6 +92,15 @@ def test_a_regrade_lowers_successes_and_a_stale_pull_does_not_undo_it(
     assert rows_of(unreadable.select("created_text")) == [("pending",)]
 
 
+def test_a_stream_summarizes_what_was_backfilled_before_it(spark, table, deliver, tmp_path):
+    def records(time):
+        return table("attempts_raw", [(time, datetime(2023, 6, 1))], "created_at pulled_at")
+
+    upsert_attempts(spark, {"attempts_raw": records("2023-04-03 10:00:00")}, tmp_path / "tables")
+    summary = deliver(streams.follow_attempts, records("2023-05-01 10:00:00"))
+    assert_same_rows(summary, [(date(2023, 4, 3), 1, 0, 0), (date(2023, 5, 1), 1, 0, 0)])
+
+
 def test_the_unseen_row_goes_once_a_whole_cohort_has_visited(table, deliver):
     accounts = [(user, 1, datetime(2022, 2, 5)) for user in (100, 101)]
     source = {"platform_users": table("platform_users", accounts, "id is_active date_joined")}

@@ -41,9 +41,8 @@ def write_workbook(path, sheets, shared=(), properties=""):
             f'<Relationship Id="{name}" Type="{LINKS}/worksheet" Target="/xl/{name}.xml"/>'
         )
     listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
-    parts[
-        "workbook"
-    ] = f'<workbook {MAIN} xmlns:r="{LINKS}">{properties}<sheets>{listed}</sheets></workbook>'
+    contents = f"{properties}<sheets>{listed}</sheets>"
+    parts["workbook"] = f'<workbook {MAIN} xmlns:r="{LINKS}">{contents}</workbook>'
     with zipfile.ZipFile(path, "w") as archive:
         archive.writestr(
             "xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>"

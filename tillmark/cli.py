@@ -87,9 +87,7 @@ def _plans() -> Iterator[Callable]:
     for module in _MODULES:
         for name, function in vars(module).items():
             own = inspect.isfunction(function) and function.__module__ == module.__name__
-            if own and not name.startswith("_") and "spark" in inspect.signature(
-                function
-            ).parameters:
+            if own and name[0] != "_" and "spark" in inspect.signature(function).parameters:
                 yield function
 
 

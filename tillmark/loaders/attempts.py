@@ -14,7 +14,6 @@ from tillmark.sources.store import Change, by_period
 
 ATTEMPTS = "attempts"
 UNREADABLE = "unreadable_attempts"
-DAILY_SUMMARY = "daily_summary"
 
 
 @dataclass(frozen=True)

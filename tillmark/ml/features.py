@@ -33,12 +33,12 @@ class Scaler:
 
     def z_scores(self) -> list[Column]:
         """Each feature standardized, as ``<feature>_z``. A missing value stays missing."""
-        return [
-            ((finite(name) - F.lit(mean).cast("double")) / self.deviations[name]).alias(
-                f"{name}_z"
-            )
-            for name, mean in self.means.items()
-        ]
+
+        def z_score(name: str) -> Column:
+            centred = finite(name) - F.lit(self.means[name]).cast("double")
+            return (centred / self.deviations[name]).alias(f"{name}_z")
+
+        return [z_score(name) for name in self.means]
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:

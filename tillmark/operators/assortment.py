@@ -15,12 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import as_decimal, ratio, total
+from tillmark.functions.numbers import as_decimal, percent, ratio, total
 from tillmark.functions.text import case_buckets
 from tillmark.functions.times import month_start
-from tillmark.operators.distributions import value_shares
 from tillmark.operators.ordering import rank_rows
-from tillmark.operators.quality import stack
 
 
 @dataclass(frozen=True)
@@ -141,9 +139,9 @@ def abc_xyz(monthly: DataFrame, key: str) -> DataFrame:
 
 def class_shares(classes: DataFrame) -> DataFrame:
     """Keys per ``scheme`` and class of :func:`abc_xyz`. Shares are of keys, not of revenue."""
-    return stack(
-        "scheme", {name: value_shares(classes, name) for name in ("abc", "xyz", "abc_xyz")}
-    )
+    schemes = classes.unpivot([], ["abc", "xyz", "abc_xyz"], "scheme", "class_code")
+    counts = schemes.groupBy("scheme", "class_code").agg(F.expr("count(*) AS keys"))
+    return counts.withColumn("key_percent", percent("keys", "sum(keys) OVER (PARTITION BY scheme)"))
 
 
 def month_matrix(monthly: DataFrame, key: str) -> DataFrame:

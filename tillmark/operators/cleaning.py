@@ -82,18 +82,16 @@ def parse_mixed_dates(df: DataFrame, column: str) -> DataFrame:
 
     Month-first wins over day-first, so 03/04/2024 is 4 March, and is flagged as ambiguous.
     """
-    month_first, day_first = F.col("_month_first"), F.col("_day_first")
-    return df.select(
-        "*",
-        times.parse_time(column, times.MONTH_FIRST).alias("_month_first"),
-        times.parse_time(column, times.DAY_FIRST).alias("_day_first"),
-    ).select(
-        *df.columns,
-        F.coalesce(
-            times.parse_time(column, times.YEAR_FIRST), month_first, day_first
-        ).alias("parsed"),
-        F.coalesce(month_first != day_first, F.lit(False)).alias("ambiguous"),
-    )
+    readings = {
+        "_year_first": times.parse_time(column, times.YEAR_FIRST),
+        "_month_first": times.parse_time(column, times.MONTH_FIRST),
+        "_day_first": times.parse_time(column, times.DAY_FIRST),
+    }
+    verdicts = {
+        "parsed": F.coalesce(*readings),
+        "ambiguous": F.expr("coalesce(_month_first != _day_first, false)"),
+    }
+    return df.withColumns(readings).withColumns(verdicts).drop(*readings)
 
 
 def read_amounts(purchases: DataFrame) -> DataFrame:

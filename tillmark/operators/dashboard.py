@@ -73,10 +73,8 @@ def signup_trend(shoppers: DataFrame) -> DataFrame:
 
 def shopper_spend(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every shopper once, with ``total_amount``, which is null only for those who never bought."""
-    spend = purchases.groupBy(F.col("user_id").alias("id")).agg(
-        total("amount").alias("total_amount")
-    )
-    return shoppers.join(spend, "id", "left")
+    spend = purchases.groupBy("user_id").agg(total("amount").alias("total_amount"))
+    return shoppers.join(spend.withColumnRenamed("user_id", "id"), "id", "left")
 
 
 def buyer_kpis(spend: DataFrame) -> DataFrame:
@@ -120,9 +118,8 @@ def category_distribution(purchases: DataFrame) -> DataFrame:
     categories = purchases.groupBy("category").agg(
         F.count("*").alias("purchase_count"), total("amount").alias("revenue")
     )
-    return with_totals(
-        categories, all_purchases="sum(purchase_count)", all_revenue="sum(revenue)"
-    ).select(
+    totals = {"all_purchases": "sum(purchase_count)", "all_revenue": "sum(revenue)"}
+    return with_totals(categories, **totals).select(
         "category",
         "purchase_count",
         percent("purchase_count", "all_purchases").alias("purchase_percent"),

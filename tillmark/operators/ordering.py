@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Context, Decimal, localcontext
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from tillmark.functions.literals import array_literal
 from tillmark.functions.text import case_buckets
-from tillmark.session import materialize
+from tillmark.session import materialize_measured
 
 _EXACT_SUMS = Context(prec=76)
 
@@ -42,32 +43,14 @@ def rank_rows(
     Running totals include the row itself and add tied rows one at a time. ``order_by`` should tell
     apart any two rows that differ, or else tied rows are numbered in no particular order.
     """
-    # Ties are split by the partition that they came from, so many copies of one row do not end up
-    # in one range. Unlike a random salt, this stays the same when a task is retried.
-    ranged = materialize(
-        df.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*order_by, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order_by)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
-    )
-    summaries = ranged.groupBy("_range").agg(
-        F.expr("count(*) AS _size"),
-        F.expr("min(_row) AS _first"),
-        *(F.sum(name).alias(name) for name in running),
-    )
-    by_range = {summary["_range"]: summary for summary in summaries.collect()}
-    ranges = range(max(by_range, default=0) + 1)
-
-    def per_range(field: str) -> list:
-        return [(by_range[index][field] or 0) if index in by_range else 0 for index in ranges]
+    ranged, ranges = _sort_into_ranges(df, order_by, running)
 
     def before_each_range(field: str) -> list:
         with localcontext(_EXACT_SUMS):
-            return list(accumulate(per_range(field), initial=0))
+            return list(accumulate((summary.get(field) or 0 for summary in ranges), initial=0))
 
     *rows_before, count = before_each_range("_size")
-    shifts = [before + 1 - first for before, first in zip(rows_before, per_range("_first"))]
+    shifts = [before + 1 - (own.get("_first") or 0) for before, own in zip(rows_before, ranges)]
     added = {position: F.col("_row") + F.get(array_literal(shifts, "bigint"), "_range")}
 
     so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
@@ -83,6 +66,29 @@ def rank_rows(
     return Ranking(ranged.withColumns(added).drop("_range", "_row"), count, totals)
 
 
+def _sort_into_ranges(
+    df: DataFrame, order_by: Sequence[Column | str], summed: Sequence[str]
+) -> tuple[DataFrame, list[dict[str, Any]]]:
+    """The rows with their ``_range`` and a consecutive ``_row``, and a summary of each range."""
+    # Ties are split by the partition that they came from, so many copies of one row do not end up
+    # in one range. Unlike a random salt, this stays the same when a task is retried.
+    in_order = (
+        df.selectExpr("*", "spark_partition_id() AS _origin")
+        .repartitionByRange(*order_by, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order_by)
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+    )
+    summary = {"_size": "count(*)", "_first": "min(_row)", **{n: f"sum({n})" for n in summed}}
+    ranged, overall = materialize_measured(in_order, _last_range="max(_range)", **summary)
+    if not overall["_last_range"]:
+        return ranged, [overall]
+
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in summary.items())
+    found = {row[0]: row.asDict() for row in ranged.groupBy("_range").agg(*aggregates).collect()}
+    return ranged, [found.get(number, {}) for number in range(overall["_last_range"] + 1)]
+
+
 def _addend_type(summed: DataType) -> str:
     # Adding two decimals of 38 digits would cost the sum a decimal place.
     if isinstance(summed, DecimalType):

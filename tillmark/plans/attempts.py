@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.times import parse_event_time, within
-from tillmark.loaders.attempts import ATTEMPTS, DAILY_SUMMARY, Delivery, load_attempts
+from tillmark.loaders.attempts import ATTEMPTS, Delivery, load_attempts
 from tillmark.operators import attempts
 from tillmark.sources.services import attempts_between
 from tillmark.sources.store import TableStore
@@ -98,7 +98,5 @@ def attempts_etl(
         load_attempts(change, batch)
 
     graded = batch.readable.select(*attempts.ATTEMPT_KEY, "pulled_at", "is_correct")
-    summary = attempts.daily_metrics(attempts.current_versions(graded))
-    return reports.publish(
-        {DAILY_SUMMARY: summary.sortWithinPartitions("day")}, "csv"
-    )[DAILY_SUMMARY]
+    summary = attempts.daily_metrics(attempts.current_versions(graded)).sortWithinPartitions("day")
+    return reports.publish({"batch_summary": summary}, "csv")["batch_summary"]

@@ -61,10 +61,9 @@ def subcategory_abc(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_abc_xyz(spark: SparkSession, source: Source) -> DataFrame:
     """How much each product contributes and how steadily it sells, for stock planning."""
-    lines = read_table(spark, source, "order_lines").selectExpr(
-        "*", f"{retail.LINE_REVENUE} AS paid"
-    )
-    monthly = assortment.monthly_revenue(lines, "product_id", "accepted_at", "paid")
+    lines = read_table(spark, source, "order_lines")
+    priced = lines.selectExpr("*", f"{retail.LINE_REVENUE} AS paid")
+    monthly = assortment.monthly_revenue(priced, "product_id", "accepted_at", "paid")
     classes = assortment.abc_xyz(monthly, "product_id")
     return classes.select("product_id", "revenue", "abc", "cv", "xyz")
 

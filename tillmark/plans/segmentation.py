@@ -92,10 +92,9 @@ def abc_xyz_analysis(
 def buyer_abc(spark: SparkSession, source: Source) -> DataFrame:
     """ABC classes and the Pareto curve over all buyers, to find those who bring most revenue."""
     totals = assortment.revenue_by(read_table(spark, source, "purchases"), "user_id", "amount")
-    classes = assortment.abc_classify(totals, "user_id").withColumnRenamed(
-        "key_share", "buyer_share"
-    )
-    return classes.select("user_id", "revenue", "position", "buyer_share", "running_share", "abc")
+    classes = assortment.abc_classify(totals, "user_id")
+    buyer_share = F.col("key_share").alias("buyer_share")
+    return classes.select("user_id", "revenue", "position", buyer_share, "running_share", "abc")
 
 
 def raw_to_category_abc(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,9 +111,8 @@ def raw_to_category_abc(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("category")
         .agg(total("amount").alias("revenue"), F.count_if("filled").alias("filled_amounts"))
     )
-    return assortment.abc_classify(totals, "category").select(
-        *totals.columns, "running_share", "abc"
-    )
+    classes = assortment.abc_classify(totals, "category")
+    return classes.select(*totals.columns, "running_share", "abc")
 
 
 def rfm_metrics(spark: SparkSession, source: Source) -> DataFrame:

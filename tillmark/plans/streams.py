@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.loaders.attempts import DAILY_SUMMARY
 from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, read_table
 from tillmark.streaming import attempts, buyers, forecasts, receipts, retention
@@ -27,7 +26,7 @@ def follow_attempts(
     store = TableStore(spark, destination)
     records = read_landed(spark, landing, "attempts_raw", file_format, files_per_batch)
     attempts.follow_attempts(records, store, interval).awaitTermination()
-    return store.snapshot().get(DAILY_SUMMARY)
+    return store.snapshot().get(attempts.DAILY_SUMMARY)
 
 
 def follow_retention(

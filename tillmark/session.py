@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
@@ -19,6 +21,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+OBSERVATION_WAIT_SECONDS = 30
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -89,7 +92,15 @@ def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dic
     """Materialize ``df`` and evaluate SQL aggregates of the whole of it in the same pass."""
     observation = Observation()
     named = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    rows = materialize(df.observe(observation, *named))
+
+    # Observed values come as an event, which an overloaded Spark drops. Never wait for ever.
+    delivered: SimpleQueue[dict[str, Any]] = SimpleQueue()
+    Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
+    try:
+        return rows, delivered.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return rows, rows.agg(*named).first().asDict()
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

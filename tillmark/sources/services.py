@@ -150,9 +150,5 @@ def fetch_forecasts(locations: DataFrame, transport: Transport, connections: int
             layout = pa.schema([*batch.schema, *added])
             yield pa.RecordBatch.from_pylist([ask(place) for place in batch.to_pylist()], layout)
 
-    places = locations.select(
-        F.col(
-            "location_id"
-        ).cast("bigint"), F.col("lat").cast("double"), F.col("lon").cast("double")
-    )
+    places = locations.selectExpr("bigint(location_id)", "double(lat)", "double(lon)")
     return materialize(places.repartition(connections).mapInArrow(request, schemas.FORECAST_RAW))

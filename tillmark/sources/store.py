@@ -94,9 +94,8 @@ class Snapshot(Mapping[str, DataFrame]):
         table, spark = self._tables[name], self._store.spark
         schema = StructType.fromJson(table.schema)
         folders = [table.folders[part] for part in partitions if part in table.folders]
-        rows = read_dataset(
-            spark, list(map(self._store.folder.locate, folders)), schema, table.file_format
-        )
+        paths = [self._store.folder.locate(folder) for folder in folders]
+        rows = read_dataset(spark, paths, schema, table.file_format)
         return rows if folders else rows.limit(0)
 
 

@@ -76,9 +76,8 @@ class _Dice:
         day = F.date_sub(F.lit(today), self.integer(name, 0, 365 * years).cast("int"))
         odd_texts = F.array(*(F.date_format(day, layout) for layout in odd_layouts))
         odd_text = odd_texts[self.integer(f"{name} layout", 0, len(odd_layouts) - 1)]
-        text = F.when(self.chance(f"{name} odd", odd_share), odd_text).otherwise(
-            F.date_format(day, ISO_DATE)
-        )
+        is_odd = self.chance(f"{name} odd", odd_share)
+        text = F.when(is_odd, odd_text).otherwise(F.date_format(day, ISO_DATE))
         return self.blank(name, text, 0.1)
 
 
@@ -94,9 +93,8 @@ def dirty_shoppers(
         dice.choice("profession", [*map(str.capitalize, PROFESSIONS), None]).alias("profession"),
     )
     fate = dice.uniform("age fate")
-    age = F.when(fate < 0.05, dice.integer("age", 90, 150)).when(
-        fate >= 0.1, dice.integer("age", 18, 70)
-    )
+    absurd, ordinary = dice.integer("age", 90, 150), dice.integer("age", 18, 70)
+    age = F.when(fate < 0.05, absurd).when(fate >= 0.1, ordinary)
     profession = dice.typo("profession", dice.lower("profession", F.col("profession"), 0.1), 0.05)
     joined = dice.date_text("joined", parse_day(today), 5, ["dd-MM-yyyy", "yyyy/MM/dd"], 0.3)
     return people.select(

@@ -101,13 +101,12 @@ class _Workbook:
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
-        strings = self._stream(
-            by_kind["sharedStrings"], "{*}sst"
-        ) if "sharedStrings" in by_kind else ()
-        self._shared = [self._rich_text(entry) for entry in strings]
-        self._date_styles = _date_styles(
-            self._xml(by_kind["styles"])
-        ) if "styles" in by_kind else ()
+        self._shared: list[str] = []
+        if part := by_kind.get("sharedStrings"):
+            self._shared = [self._rich_text(entry) for entry in self._stream(part, "{*}sst")]
+        self._date_styles: set[str] = set()
+        if part := by_kind.get("styles"):
+            self._date_styles = _date_styles(self._xml(part))
         self._as_date = _date_reader(book.find("{*}workbookPr"))
 
     def rows(self, sheet: str | None) -> Iterator[dict[int, str]]:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.loaders.attempts import ATTEMPTS, DAILY_SUMMARY, Delivery, load_attempts
+from tillmark.loaders.attempts import ATTEMPTS, Delivery, load_attempts
 from tillmark.operators.attempts import daily_metrics
 from tillmark.operators.upsert import upsert
 from tillmark.session import materialize
 from tillmark.sources.store import Change, TableStore
 from tillmark.streaming.runner import keep_current
 
+DAILY_SUMMARY = "daily_summary"
+
 
 def follow_attempts(
     raw: DataFrame, store: TableStore, interval: str | None = None
@@ -25,7 +27,10 @@ def follow_attempts(
 
 
 def _apply_batch(raw: DataFrame, change: Change) -> None:
-    summary = materialize(daily_metrics(load_attempts(change, Delivery.of(raw))))
+    touched = load_attempts(change, Delivery.of(raw))
     if DAILY_SUMMARY in change:
-        summary = upsert(change[DAILY_SUMMARY], summary, ["day"])
+        summary = upsert(change[DAILY_SUMMARY], materialize(daily_metrics(touched)), ["day"])
+    else:
+        # The table may have been backfilled before the stream began.
+        summary = daily_metrics(change[ATTEMPTS])
     change.replace({DAILY_SUMMARY: summary}, "csv")

@@ -6,7 +6,7 @@ about its own users, and that is added to a small table of counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,36 +55,23 @@ def _sightings(entries: DataFrame) -> DataFrame:
 def _gains(sightings: DataFrame, accounts: DataFrame) -> DataFrame:
     """A row per new month of an account that counts, and a null month if it had none before."""
     per_user = sightings.groupBy("user_id").agg(
-        F.collect_list(F.when(F.col("is_new"), F.col("month"))).alias("new"),
-        F.flatten(F.collect_list(F.when(F.col("month").isNull(), F.col("seen")))).alias("seen"),
+        F.expr("collect_list(if(is_new, month, NULL)) AS new"),
+        F.expr("flatten(collect_list(if(month IS NULL, seen, NULL))) AS seen"),
     )
-
-    def since_joining(months: str) -> Column:
-        return F.filter(months, lambda month: month >= F.col("cohort_month")).alias(months)
-
-    counted = per_user.join(accounts, "user_id").select(
-        "cohort_month", since_joining("new"), since_joining("seen")
+    since_joining = per_user.join(accounts, "user_id").selectExpr(
+        "cohort_month",
+        "filter(new, month -> month >= cohort_month) AS new",
+        "filter(seen, month -> month >= cohort_month) AS seen",
     )
-    is_first = (F.size("new") > 0) & (F.size("new") == F.size("seen"))
-    months = F.when(
-        is_first, F.array_append("new", F.lit(None).cast("date"))
-    ).otherwise(F.col("new"))
-    return counted.select("cohort_month", F.explode(months).alias("activity_month"))
+    months = "if(size(new) > 0 AND size(new) = size(seen), array_append(new, date(NULL)), new)"
+    return since_joining.selectExpr("cohort_month", f"explode({months}) AS activity_month")
 
 
 def _retention(counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    in_a_month = F.col("activity_month").isNotNull()
-    somebody_unseen = F.col("active_users") < F.col("cohort_size")
-    return (
-        marketing.retention_table(counts, sizes)
-        .where(in_a_month | somebody_unseen)
-        .withColumns(
-            {
-                name: F.when(in_a_month, F.col(name)).otherwise(F.lit(0).cast(kind))
-                for name, kind in (
-                    ("active_users", "bigint"),
-                    ("retention_percent", "decimal(5,2)"),
-                )
-            }
-        )
+    """The null month's row stays, with no users, for as long as part of its cohort is unseen."""
+    rows = marketing.retention_table(counts, sizes)
+    shown = rows.where("activity_month IS NOT NULL OR active_users < cohort_size")
+    zeroed = ("active_users", "retention_percent")
+    return shown.withColumns(
+        {name: F.expr(f"if(activity_month IS NULL, tinyint(0), {name})") for name in zeroed}
     )

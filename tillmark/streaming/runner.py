@@ -82,9 +82,7 @@ def keep_current(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     writer = writer.option("checkpointLocation", store.folder.locate(f"_streams/{name}"))
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(
-        availableNow=True
-    )
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream keeps the settings that it starts with.
     with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        return writer.start()
+        return writer.trigger(**trigger).start()
