@@ -1,5 +1,5 @@
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -97,6 +97,12 @@ def test_any_json_gives_the_steps_that_python_finds(spark, lists):
     assert_same_rows(found.select("location_id", "time_seconds", "temp", "speed_wind_s"), expected)
 
 
+def test_the_time_of_day_comes_in_three_forms(responses):
+    parsed = parse_responses(responses((200, '{"list": [{"dt": -1}]}'))["forecast_raw"])
+    [step] = rows_of(forecast_table(parsed))
+    assert step[2:6] == (date(1969, 12, 31), "23:59:59", timedelta(seconds=86_399), 86_399)
+
+
 def test_a_repeated_hour_is_averaged_and_noise_is_zero(spark, responses):
     steps = [(1729987200, 0.1), (1729987200, 0.2), (1729990800, -0.3)]
     elements = ", ".join(f'{{"dt": {dt}, "main": {{"temp": {temp}}}}}' for dt, temp in steps)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tillmark.operators.upsert import upsert
-from tillmark.sources.formats import FORMATS
+from tillmark.sources.formats import FORMATS, read_dataset
 from tillmark.sources.store import TableStore, by_id_block, by_period
 
 BY_ID = partial(upsert, keys=["id"])
@@ -41,6 +41,20 @@ def test_every_value_survives_a_round_trip(spark, store, file_format):
     assert_same_rows(read_back, table)
 
 
+def test_csv_from_other_tools_may_end_lines_differently_but_not_swap_columns(spark, tmp_path):
+    (tmp_path / "people.csv").write_bytes(b"name,city\r\nAnn,Oslo\r\nBo,\r\n")
+    people = read_dataset(spark, str(tmp_path), "name string, city string", "csv")
+    assert rows_of(people) == [("Ann", "Oslo"), ("Bo", None)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_dataset(spark, str(tmp_path), "city string, name string", "csv").collect()
+
+
+def test_csv_refuses_a_row_that_would_be_a_blank_line(spark, store):
+    assert store.publish({"a": spark.range(2)}, "csv")["a"].count() == 2
+    with pytest.raises(Exception, match="alone on its line"):
+        store.publish({"a": spark.range(2).selectExpr("nullif(id, 0) AS id")}, "csv")
+
+
 def test_a_failed_change_leaves_every_table_as_it_was(spark, store):
     store.publish({"a": spark.range(1), "b": spark.range(2)})
     broken = spark.range(5).where(F.assert_true(F.col("id") < 3).isNull())

@@ -92,7 +92,7 @@ def step_rows(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def forecast_table(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
-    """:func:`step_rows` with the time as a date, a time of day and seconds since midnight."""
+    """:func:`step_rows` with a date, and the time of day as text, interval and seconds."""
     seconds = seconds_since_midnight("forecast_at")
     return (
         step_rows(parsed, zone)
@@ -102,6 +102,7 @@ def forecast_table(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
             "fetched_at",
             F.col("forecast_at").cast("date").alias("forecast_date"),
             format_duration("time_seconds").alias("forecast_time"),
+            F.expr("make_dt_interval(0, 0, 0, time_seconds) AS time_since_midnight"),
             "time_seconds",
             "temp",
             "speed_wind_s",

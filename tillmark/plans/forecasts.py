@@ -39,7 +39,8 @@ def forecast_etl(
     steps = forecasts.forecast_table(parsed, zone)
     published = TableStore(spark, destination).publish(
         {
-            "forecast": steps,
+            # Few tools other than Spark read an interval from Parquet.
+            "forecast": steps.drop("time_since_midnight"),
             "intraday_profile": forecasts.intraday_profile(steps),
             "failed_requests": forecasts.failed_requests(parsed),
         }

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _MICROSECONDS = {
@@ -16,7 +17,6 @@ _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,7 +26,7 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": _MICROSECONDS,
-    "csv": {**_CSV_DIALECT, **_MICROSECONDS},
+    "csv": {**_CSV_DIALECT, **_MICROSECONDS, "lineSep": "\n"},
 }
 FORMATS = tuple(_WRITE_OPTIONS)
 
@@ -38,7 +38,9 @@ def read_options(file_format: str) -> dict[str, str]:
     # Null is written as nothing and empty text as "". The reader keeps the two apart only if its
     # marker for null is some other text, which no field may equal.
     marker = uuid.uuid4().hex
-    return {**_ALL_OR_NOTHING, **_CSV_DIALECT, "multiLine": "true", "nullValue": marker}
+    checked_header = {"enforceSchema": "false"}
+    lossless = {"multiLine": "true", "nullValue": marker}
+    return {**_ALL_OR_NOTHING, **_CSV_DIALECT, **checked_header, **lossless}
 
 
 def write_dataset(
@@ -47,6 +49,9 @@ def write_dataset(
     """Write ``df`` to a folder that does not exist yet."""
     if file_format not in FORMATS:
         raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {file_format!r}")
+    if file_format == "csv" and len(df.columns) == 1:
+        complaint = "a null that is alone on its line cannot be read back from CSV"
+        df = df.where(F.assert_true(df[0].isNotNull(), complaint).isNull())
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
     writer.partitionBy(*partition_by).save(path)
 
