@@ -33,6 +33,14 @@ def test_abc_limits_are_exact(spark, revenues, rule, classes):
     assert "".join(row.abc for row in classed.collect()) == classes
 
 
+@pytest.mark.parametrize("kind", ["int", "double"])
+def test_a_measure_need_not_be_a_decimal(spark, kind):
+    orders = spark.createDataFrame([("a", 5), ("a", 3), ("b", 1), ("c", 1)], "key string, n int")
+    typed = orders.selectExpr("key", f"{kind}(n) AS paid")
+    classed = assortment.abc_classify(assortment.revenue_by(typed, "key", "paid"), "key")
+    assert_same_rows(classed.select("key", "abc"), [("a", "A"), ("b", "B"), ("c", "C")])
+
+
 @pytest.mark.parametrize(
     "sales, cv, xyz",
     [

@@ -1,55 +1,12 @@
-import zipfile
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.support import assert_same_rows, rows_of
+from tests.workbook_files import number, text, write_workbook
 from tillmark.sources.workbooks import read_workbooks
 
-MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-
-# Style 1 is a built-in date, 2 a custom date and time, and 3 a number with a unit that has a "d".
-STYLES = f"""<styleSheet {MAIN}>
-    <numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd\\ h:mm"/>
-             <numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts>
-    <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
-</styleSheet>"""
-
-
-def text(value):
-    return f'<c t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
-
-
-def number(value, attributes=""):
-    return f"<c {attributes}><v>{value}</v></c>"
-
-
-def write_workbook(path, sheets, shared=(), properties=""):
-    parts = {
-        "styles": STYLES,
-        "sharedStrings": f"<sst {MAIN}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
-    }
-    links = [
-        f'<Relationship Id="{kind}" Type="{LINKS}/{kind}" Target="{kind}.xml"/>' for kind in parts
-    ]
-    for name, rows in sheets.items():
-        cells = "".join(f"<row>{row}</row>" for row in rows)
-        parts[name] = f"<worksheet {MAIN}><sheetData>{cells}</sheetData><pageMargins/></worksheet>"
-        links.append(
-            f'<Relationship Id="{name}" Type="{LINKS}/worksheet" Target="/xl/{name}.xml"/>'
-        )
-    listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
-    contents = f"{properties}<sheets>{listed}</sheets>"
-    parts["workbook"] = f'<workbook {MAIN} xmlns:r="{LINKS}">{contents}</workbook>'
-    with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr(
-            "xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>"
-        )
-        for name, xml in parts.items():
-            archive.writestr(f"xl/{name}.xml", xml)
-
 
 def read_column(spark, folder, cells, kind, **workbook):
     write_workbook(folder / "book.xlsx", {"only": [text("x"), *cells]}, **workbook)

@@ -1,7 +1,8 @@
 """ABC classes by contribution to a total, and XYZ classes by stability from month to month.
 
 The key may be a few categories or every buyer and product: ranking is distributed either way.
-Measures are decimals, and rows with a null key are left out.
+Rows with a null key are left out. Decimal and integer measures are summed exactly, and sums of
+floating-point ones are kept to six places.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from tillmark.functions.numbers import as_decimal, percent, ratio, total
 from tillmark.functions.text import case_buckets
@@ -40,9 +42,14 @@ XYZ_BOUNDS = (0.3, 0.7)
 # Enough digits to tell real differences from floating-point noise at a class bound.
 _CV_DIGITS = 12
 
+_FLOAT_PLACES = 6
+
 
 def _scale(df: DataFrame, measure: str) -> int:
-    return df.schema[measure].dataType.scale
+    kind = df.schema[measure].dataType
+    if isinstance(kind, DecimalType):
+        return kind.scale
+    return 0 if isinstance(kind, IntegralType) else _FLOAT_PLACES
 
 
 def revenue_by(df: DataFrame, key: str, measure: str) -> DataFrame:
