@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillmark.llm.frames import carry, release, utf8
+from tillmark.llm import spans
+from tillmark.llm.frames import carry, per_row, release, utf8
 from tillmark.session import materialize, materialize_measured
 
 WINDOW_WORDS = 10
@@ -27,7 +28,7 @@ SET_BYTES = 64 << 20
 _NORMALISED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 _ENTRY_BYTES = 48
 _FILTER_SLOTS_PER_WINDOW = 16
-_FINDING_TYPE = "n_words long, hit_spans array<struct<start long, stop long>>, items array<string>"
+_FINDING_TYPE = f"n_words long, hit_spans {spans.SPANS_TYPE}, items array<string>"
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -53,11 +54,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
         hashes = (sums[width:] - sums[:-width]).tolist() if words else []
         return [(own, width, b" ".join(words[at : at + width])) for at, own in enumerate(hashes)]
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        window = pa.struct({"hash": pa.int64(), "width": pa.int32(), "words": pa.binary()})
-        return pa.array((windows(text.as_py()) for text in texts), pa.list_(window))
-
-    listed = F.arrow_udf(of_texts, "array<struct<hash long, width int, words binary>>")(utf8())
+    listed = per_row(windows, "array<struct<hash long, width int, words binary>>")(utf8())
     item = F.col("item_id").cast("string").alias("item")
     return benchmark.select(item, F.inline(listed)).distinct()
 
@@ -87,7 +84,7 @@ def _candidates(words: list[bytes], known: dict) -> Iterator[tuple[int, int, int
 def _scan(text: bytes, earlier: dict | None, known: dict) -> tuple[int, list, list[str]]:
     """Add the verified hits of one hash set to what ``earlier`` sets found in a text."""
     words = _words(text)
-    spans = [(span["start"], span["stop"]) for span in earlier["hit_spans"]] if earlier else []
+    hits = spans.from_structs(earlier and earlier["hit_spans"])
     owners: dict[bytes, list] = {}
     for start, stop, first, last in _candidates(words, known):
         window = b" ".join(words[start:stop])
@@ -95,26 +92,15 @@ def _scan(text: bytes, earlier: dict | None, known: dict) -> tuple[int, list, li
             entries = known["windows"].slice(first, last - first).to_pylist()
             owners[window] = [entry["item"] for entry in entries if entry["words"] == window]
         if owners[window]:
-            spans.append((start, stop))
-
-    merged: list[tuple[int, int]] = []
-    for start, stop in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(stop, merged[-1][1]))
-        else:
-            merged.append((start, stop))
+            hits.append((start, stop))
     items = set(earlier["items"] if earlier else ()).union(*owners.values()) - {None}
-    return len(words), merged, sorted(items)
+    return len(words), spans.merged(hits), sorted(items)
 
 
 def _scanner(known: Broadcast) -> Column:
-    def of_texts(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = map(lambda text, old: _scan(text.as_py(), old.as_py(), known.value), texts, earlier)
-        return pa.array(found, earlier.type)
-
+    scan = per_row(lambda text, earlier: _scan(text, earlier, known.value), _FINDING_TYPE)
     # Marked so that Spark does not scan once for a filter and again for the columns.
-    scan = F.arrow_udf(of_texts, _FINDING_TYPE).asNondeterministic()
-    return scan(utf8("row.text"), "finding")
+    return scan.asNondeterministic()(utf8("row.text"), "finding")
 
 
 def _find(docs: DataFrame, benchmark: DataFrame, window_words: int, set_bytes: int) -> DataFrame:
@@ -152,7 +138,7 @@ def find_contamination(
     count as one, and an item with a null id hits words but is not listed.
     """
     found = _find(docs, benchmark, window_words, set_bytes).select("row", "finding.*")
-    hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.stop - span.start)")
+    hit = spans.total_length("hit_spans")
     return release(found.withColumn("n_hit", hit), "n_words", "n_hit", "hit_spans", "items")
 
 
@@ -167,13 +153,11 @@ def drop_contaminated(
     return release(found.where("size(finding.hit_spans) = 0"))
 
 
-def _cut(text: bytes | None, spans: list[dict]) -> bytes | None:
-    if not spans:
+def _cut(text: bytes | None, hits: list[dict]) -> bytes | None:
+    if not hits:
         return text
-    places = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_NORMALISED))]
-    starts = [0, *(places[span["stop"] - 1][1] for span in spans)]
-    stops = [*(places[span["start"]][0] for span in spans), len(text)]
-    return b"".join(text[start:stop] for start, stop in zip(starts, stops))
+    words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_NORMALISED))]
+    return spans.without(text, ((words[hit["start"]][0], words[hit["stop"] - 1][1]) for hit in hits))
 
 
 def cut_contaminated_spans(
@@ -183,10 +167,6 @@ def cut_contaminated_spans(
     set_bytes: int = SET_BYTES,
 ) -> DataFrame:
     """All rows, with each hit span cut from ``text``, from its first word to its last."""
-
-    def of_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_cut, texts.to_pylist(), spans.to_pylist()), pa.binary())
-
-    cut = F.arrow_udf(of_texts, "binary")(F.col("row.text").cast("binary"), "finding.hit_spans")
+    cut = per_row(_cut, "binary")(F.col("row.text").cast("binary"), "finding.hit_spans")
     found = _find(docs, benchmark, window_words, set_bytes)
     return release(found.withColumn("row", F.col("row").withField("text", cut.cast("string"))))

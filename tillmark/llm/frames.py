@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import starmap
+from operator import methodcaller
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tillmark.session import materialize_measured, scratch_folder
 
@@ -20,6 +25,18 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def per_row(function: Callable[..., object], result_type: str) -> Callable[..., Column]:
+    """A column function that moves Arrow batches, but makes Python values of one row at a time."""
+    declared = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(declared)
+
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(map(methodcaller("as_py"), column) for column in columns))
+        return pa.array(starmap(function, rows), arrow_type)
+
+    return F.arrow_udf(of_batch, declared)
+
+
 def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     """A join key that is never null, and that tells apart different texts under one id."""
     return F.struct(F.col(id_column).alias("id"), F.hash(text_column).alias("text_hash"))

@@ -18,12 +18,11 @@ from bisect import bisect_left
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import array_literal
-from tillmark.llm.frames import Lookup
+from tillmark.llm.frames import Lookup, per_row
 
 SUPPORT = 0.6
 
@@ -109,12 +108,7 @@ def _refit(placed: DataFrame, dimensions: int, share: float, coverage: float) ->
     """New models from the nearest ``share`` of ``placed``, being ``coverage`` of a normal group."""
     radius = chi_square_quantile(coverage, dimensions)
     inflation = coverage / chi_square_share(radius, dimensions + 2)
-
-    def estimate(groups: pa.Array) -> pa.Array:
-        shells = (group.values.flatten().to_numpy().reshape(len(group), -1) for group in groups)
-        numbers = pa.list_(pa.float64())
-        model = pa.struct({"centre": numbers, "whitening": numbers, "log_determinant": pa.float64()})
-        return pa.array([_estimate(own, dimensions, share, inflation) for own in shells], model)
+    estimate = per_row(lambda own: _estimate(np.array(own), dimensions, share, inflation), _MODEL_TYPE)
 
     terms = ["1D", *(f"vector[{i}]" for i in range(dimensions))]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))
@@ -127,7 +121,7 @@ def _refit(placed: DataFrame, dimensions: int, share: float, coverage: float) ->
             F.expr("sort_array(collect_list(struct(shell, moments))).moments AS shells"),
             F.max("before").alias("before"),
         )
-        .select("group", "before", F.arrow_udf(estimate, _MODEL_TYPE)("shells").alias("model"))
+        .select("group", "before", estimate("shells").alias("model"))
     )
 
 

@@ -7,12 +7,11 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm import mcd
-from tillmark.llm.frames import Lookup, carry, release, utf8, write_scratch
+from tillmark.llm.frames import Lookup, carry, per_row, release, utf8, write_scratch
 
 COUNTS = (
     "n_words",
@@ -94,12 +93,7 @@ def _count(text: bytes) -> tuple[int, ...]:
 
 def text_counts(column: str = "text") -> Column:
     """A struct of the :data:`COUNTS` of a whole text. Words are separated by ASCII white space."""
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        fields = pa.struct(dict.fromkeys(COUNTS, pa.int64()))
-        return pa.array((_count(text.as_py()) for text in texts), fields)
-
-    return F.arrow_udf(of_texts, ", ".join(f"{name} long" for name in COUNTS))(utf8(column))
+    return per_row(_count, ", ".join(f"{name} long" for name in COUNTS))(utf8(column))
 
 
 def _vector() -> Column:

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm import decontamination, mixing, quality_rules, repeats, sharding, simhash
+from tillmark.llm import (
+    decontamination,
+    extraction,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    spans,
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,12 +51,12 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in long repeats, with a digest of what remains."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id",
-        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "aggregate(removed_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
-        "bigint(size(removed_spans)) AS n_spans",
-        "sha2(kept_bytes, 256) AS kept_sha256",
+        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
+        spans.total_length("removed_spans").alias("n_removed"),
+        F.expr("bigint(size(removed_spans)) AS n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 
@@ -66,3 +76,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    articles = extraction.extract_articles(read_table(spark, folder, "pages"))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score. The labels of a third are held out, to measure it by."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
+    classifier = quality_classifier.train_classifier(docs, labels.where(~held_out))
+    return classifier.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )

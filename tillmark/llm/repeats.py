@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.frames import Lookup, carry, release, row_key, utf8, write_scratch
+from tillmark.llm import spans
+from tillmark.llm.frames import Lookup, carry, per_row, release, row_key, utf8, write_scratch
 from tillmark.llm.run_index import RunLengthIndex
 
 MIN_BYTES = 400
@@ -40,7 +41,6 @@ _NEIGHBOURHOOD_BYTES = 4096
 _COMMON_ANCHOR = 128
 _SALTS = 64
 _HASH_BASE = 0x9E3779B97F4A7C15
-_SPANS = "array<struct<start int, stop int>>"
 
 
 class _Anchors:
@@ -220,15 +220,9 @@ def _repeated_ranges(
     return marked.selectExpr("key", "offset + start AS start", "offset + stop AS stop")
 
 
-def _remove(text: bytes, ranges: list[dict] | None) -> tuple[list[tuple[int, int]], bytes]:
-    spans: list[tuple[int, int]] = []
-    for start, stop in sorted((own["start"], own["stop"]) for own in ranges or ()):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(stop, spans[-1][1]))
-        else:
-            spans.append((start, stop))
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return spans, b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+def _remove(text: bytes, ranges: list[dict] | None) -> tuple[list[spans.Span], bytes]:
+    removed = spans.merged(spans.from_structs(ranges))
+    return removed, spans.without(text, removed)
 
 
 def remove_repeats(
@@ -246,18 +240,13 @@ def remove_repeats(
 
     A null text is empty. A repeated row is a copy like any other. Ids may be null or shared.
     """
-
-    def of_texts(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        result = pa.struct({"removed_spans": ranges.type, "kept_bytes": pa.binary()})
-        return pa.array(map(lambda text, own: _remove(text.as_py(), own.as_py()), texts, ranges), result)
-
     texts = docs.select(row_key().alias("key"), F.lit(0).alias("scope"), utf8().alias("data"))
     ranges = (
         _repeated_ranges(texts, min_bytes, math.ceil(min_bytes / 4), home_bytes)
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "stop")).cast(_SPANS).alias("ranges"))
+        .agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     )
-    remove = F.arrow_udf(of_texts, f"removed_spans {_SPANS}, kept_bytes binary")
+    remove = per_row(_remove, f"removed_spans {spans.SPANS_TYPE}, kept_bytes binary")
     joined = carry(docs, key=row_key()).join(ranges, "key", "left")
     cut = joined.select("row", remove(utf8("row.text"), "ranges").alias("cut"))
     return release(cut.select("row", "cut.*"), "removed_spans", "kept_bytes")

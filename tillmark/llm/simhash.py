@@ -5,14 +5,13 @@ from __future__ import annotations
 from itertools import islice, repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillmark.llm import vantage
 from tillmark.llm.components import connected_components
-from tillmark.llm.frames import Lookup, carry, release, row_key, utf8
+from tillmark.llm.frames import Lookup, carry, per_row, release, row_key, utf8
 from tillmark.session import materialize
 
 SHINGLE_WORDS = 3
@@ -39,11 +38,7 @@ def fingerprint(column: str = "text", shingle_words: int = SHINGLE_WORDS) -> Col
     Words are separated by ASCII white space, and A to Z are lower-cased. A text shorter than a
     shingle is one shingle. A null text, or one without words, has fingerprint 0.
     """
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array((_fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
-
-    return F.arrow_udf(of_texts, "long")(utf8(column))
+    return per_row(lambda text: _fingerprint(text, shingle_words), "long")(utf8(column))
 
 
 def _with_leaders(
