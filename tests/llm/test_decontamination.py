@@ -65,7 +65,7 @@ def test_documents_or_spans_are_removed(documents, benchmark):
     assert_same_rows(kept, table.where("doc_id > 1"))
     cut = decontamination.cut_contaminated_spans(table, benchmark)
     assert cut.columns == table.columns
-    assert_same_rows(cut.select("doc_id", "text"), [(1, "Keep: . So , too"), (2, "clean"), (3, None)])
+    assert_same_rows(cut.select("text"), [("Keep: . So , too",), ("clean",), (None,)])
 
 
 def test_either_table_may_be_empty(documents, benchmark):

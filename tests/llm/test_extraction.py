@@ -46,7 +46,7 @@ def site_page(layout, number):
     """The HTML of a page, and its article."""
     title = line(f"title{number}", 5)
     texts = [line(f"text{number}.{n}", 12 if number == 1 else 60) for n in range(2 + number % 3)]
-    comment = "<div class=k><div class=u>{}</div><p>{}</p><div class=v><a href=#>Answer</a></div></div>"
+    comment = "<div class=k><div class=u>{}</div><p>{}</p><div><a href=#>Answer</a></div></div>"
     body = LAYOUTS[layout].format(
         title=title,
         paragraphs="".join(f"<p>{text}</p>" for text in texts),
@@ -117,7 +117,7 @@ def test_odd_rows_and_hosts_of_copies(spark):
     cases = [(None, None, None, ""), (1, "", "", ""), (2, "no address", f"<p>{long}", long)]
     cases += [(3, "http://copies.test/", page, article)] * 9
     cases += [
-        (n, "http://near.test/", f"<article><p>{long[:500]}.<p>{n}</article>", f"{long[:500]}.\n{n}")
+        (n, "//near.test", f"<article><p>{long[:500]}.<p>{n}</article>", f"{long[:500]}.\n{n}")
         for n in range(10, 19)
     ]
     pages = with_clashing_columns(pages_table(spark, [c[:3] for c in cases]), "host text tokens")

@@ -25,7 +25,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, sample_tables):
     groups = support.smallest_reachable(prints, support.close_pairs(prints, 3))
     assert unique.keys() == set(groups.values())
     items = [tuple(row.values()) for row in read_rows(sample_tables, "benchmark")]
-    assert clean == {n: text for n, text in unique.items() if not support.contamination(text, items)[1]}
+    leaks = {doc_id for doc_id, text in unique.items() if support.contamination(text, items)[1]}
+    assert clean == {doc_id: unique[doc_id] for doc_id in unique.keys() - leaks}
     assert mixed.keys() < clean.keys() < unique.keys() < sound.keys()
     assert_same_rows(results[4].drop("slot", "shard"), results[3])
     assert_same_rows(corpus_pipeline.run(spark, str(sample_tables)), results[4])
@@ -34,7 +35,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, sample_tables):
 def test_odd_rows_and_clashing_columns_pass_every_stage(spark, documents, sample_tables):
     rows = [(n, prose(n % 40, 80), None, None) for n in range(50)] + list(enumerate(ODD_TEXTS))
     rows += [(None, prose(99, 30_000)), *rows[:3]]
-    table = with_clashing_columns(documents(rows), "row key epoch block position finding shard kept")
+    clashing = "row key epoch block position finding shard kept"
+    table = with_clashing_columns(documents(rows), clashing)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, table, str(sample_tables))
         assert result.dtypes == table.dtypes

@@ -50,7 +50,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_tables, tmp_
 
     held_out = F.col("doc_id").isin([row.doc_id for row in scored if row.held_out])
     flipped = {"quality": F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))}
-    for name, changes in [("labels", flipped), ("documents", {"lang": F.lit(""), "source": F.lit("")})]:
+    blanked = dict.fromkeys(["lang", "source"], F.lit(""))
+    for name, changes in [("labels", flipped), ("documents", blanked)]:
         table = queries.read_table(spark, str(sample_tables), name).withColumns(changes)
         table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), list(map(tuple, scored)))

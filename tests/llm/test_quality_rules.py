@@ -30,7 +30,8 @@ def test_outliers_do_not_move_the_estimate(spark):
 
 
 def test_the_sample_corpus_has_exact_counts_and_agrees_with_its_labels(spark, sample_tables):
-    found = {row.doc_id: row for row in queries.quality_outliers(spark, str(sample_tables)).collect()}
+    verdicts = queries.quality_outliers(spark, str(sample_tables))
+    found = {row.doc_id: row for row in verdicts.collect()}
     for row in read_rows(sample_tables, "documents"):
         counts = support.base_counts(row["text"])
         failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
@@ -62,7 +63,8 @@ def test_each_source_is_its_own_standard(documents, no_broadcasts):
     wanted += [(100 + n, table_like(n), "en", None) for n in range(35)]
     wanted += [(200, prose(200, 90), "en", "rare"), (None, prose(201, 90), None, "rare")]
     unwanted = [(300, table_like(300), "en", "books")] * 200
-    unwanted += [(301, prose(301, 150).upper(), "en", "books"), (302, table_like(302), "en", "rare")]
+    unwanted.append((301, prose(301, 150).upper(), "en", "books"))
+    unwanted.append((302, table_like(302), "en", "rare"))
     table = with_clashing_columns(documents(wanted + unwanted), "model row kept vector")
 
     kept = quality_rules.drop_low_quality(table)

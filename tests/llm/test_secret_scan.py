@@ -39,7 +39,8 @@ def files_table(spark, rows):
 
 @pytest.fixture(scope="module")
 def dictionary(spark):
-    return secret_scan.corpus_dictionary(files_table(spark, [(1, "", " ".join(WORDS * 5 + ["rare"]))]))
+    corpus = files_table(spark, [(1, "", " ".join(WORDS * 5 + ["rare"]))])
+    return secret_scan.corpus_dictionary(corpus)
 
 
 @pytest.fixture(scope="module")
@@ -57,18 +58,20 @@ def test_the_forest_as_sql_equals_the_model(spark):
     table = spark.range(500).selectExpr("sin(id) / 1e5 AS a", "cos(id * 3) AS b")
     table = table.selectExpr("*", "double(a * b > 0) AS label")
     model = forest.fit_forest(table, ["a", "b"], "label")
-    scored = model.transform(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(table))
+    assembler = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    scored = model.transform(assembler.transform(table))
     gap = f"max(abs(prediction - {forest.forest_sql(model, ['a', 'b'])}))"
     assert scored.selectExpr(gap).first()[0] < 1e-12
 
 
 def test_held_out_findings_are_told_apart(spark, scanner, no_broadcasts):
     cases = [made_up_finding(seed) for seed in range(5000, 5300)]
-    rows = [(n, path, f"é {before}{value}{after}") for n, (value, before, after, path, _) in enumerate(cases)]
+    rows = [(n, path, f"é {lead}{own}{end}") for n, (own, lead, end, path, _) in enumerate(cases)]
     scanned = scanner.scan(files_table(spark, rows))
     assert "Python" not in physical_plan(scanned)
     found = sorted(scanned.collect())
-    assert [text[row.start : row.stop] for row, (*_, text) in zip(found, rows)] == [c[0] for c in cases]
+    spanned = [text[row.start : row.stop] for row, (*_, text) in zip(found, rows)]
+    assert spanned == [case[0] for case in cases]
     assert sum(row.is_secret == case[-1] for row, case in zip(found, cases)) >= 0.97 * len(cases)
 
 
@@ -76,16 +79,21 @@ def test_odd_rows_are_scanned_and_redacted(spark, scanner):
     secret, decoy = "q7Rk2Zp9Lw4Xc8Vb1Nm6Ty3H", "h5Gd0Fs2Aj8Kl3Qw7Er9Ui4B"
     long = f'{prose(1, 100_000)} checksum = "{decoy}"\ntoken = "{secret}"'
     rows = [(1, None, long), (1, None, long), (None, "a.py", f'token = "{secret}"'), (2, "b", None)]
-    files = with_clashing_columns(files_table(spark, [*rows, (3, "c", "")]), "key value score secrets")
+    files = files_table(spark, [*rows, (3, "c", "")])
+    files = with_clashing_columns(files, "key value score secrets")
 
     found = scanner.scan(files).select("doc_id", "start", "value_sha256", "is_secret")
     expected = [(1, long.index(decoy), decoy), (1, long.index(secret), secret), (None, 9, secret)]
     assert_same_rows(
-        found, [(*place, hashlib.sha256(v.encode()).hexdigest(), v == secret) for *place, v in expected]
+        found,
+        [(*place, hashlib.sha256(v.encode()).hexdigest(), v == secret) for *place, v in expected],
     )
     assert_same_rows(
         scanner.redact(files),
-        [(*row[:2], row.text and row.text.replace(secret, "[SECRET]"), *row[3:]) for row in files.collect()],
+        [
+            (*row[:2], row.text and row.text.replace(secret, "[SECRET]"), *row[3:])
+            for row in files.collect()
+        ],
     )
 
 

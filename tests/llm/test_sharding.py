@@ -44,7 +44,8 @@ def test_every_document_is_placed_by_the_table_without_a_shuffle(spark, sample_t
 
 
 def test_odd_rows_survive_a_round_trip_through_files(spark, documents, tmp_path):
-    rows = [(n, "same") for n in range(50)] + [(None, None), (None, ""), (1, "same"), (2, "x" * 10**6)]
+    rows = [(n, "same") for n in range(50)]
+    rows += [(None, None), (None, ""), (1, "same"), (2, "x" * 10**6)]
     table = with_clashing_columns(documents(rows), "shard row")
     placed = sharding.assign_shards(table, 4, 101)
     assert placed.columns == ["doc_id", "text", "lang", "source", "row", "slot", "shard"]

@@ -157,7 +157,8 @@ def _cut(text: bytes | None, hits: list[dict]) -> bytes | None:
     if not hits:
         return text
     words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_NORMALISED))]
-    return spans.without(text, ((words[hit["start"]][0], words[hit["stop"] - 1][1]) for hit in hits))
+    places = ((words[start][0], words[stop - 1][1]) for start, stop in spans.from_structs(hits))
+    return spans.without(text, places)
 
 
 def cut_contaminated_spans(

@@ -34,7 +34,7 @@ FURNITURE_WORDS = frozenset(
 
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _STATE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
-_HEADINGS = ("h1", "h2")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _HEADER = {"header"}
 _TABLE_PARTS = ("table", "thead", "tbody", "tr", "figure")
 # A text inside the article is the template's only if this many pages rule out a coincidence.
@@ -49,8 +49,8 @@ _LINK_LIST_PROSE = 0.4
 class Template:
     """A host's valid classes, nested.
 
-    ``prose`` is each slot's mean varying prose, and ``fixed`` each fixed text's support. ``records``
-    are elements that repeat with the same fields, and ``constant`` slots hold mostly fixed text.
+    ``prose`` is each slot's mean varying prose, and ``fixed`` each fixed text's support.
+    ``records`` are elements that repeat with the same fields. ``constant`` slots are mostly fixed.
     """
 
     prose: dict[int, float] = field(default_factory=dict)
@@ -226,6 +226,6 @@ def extract_articles(
             texts.append(main_text(parse_page(html.as_py()), nested[host]))
         return pa.array(texts, pa.string())
 
-    matched = known.attach(carry(pages, host=templates.host_of()), "row")
+    matched = known.attach(carry(pages, host=templates.host_of()), F.struct("row.url", "row.html"))
     text = F.arrow_udf(of_pages, "string")("host", "tokens", utf8("row.html"))
     return release(matched.withColumn("text", text), "text")

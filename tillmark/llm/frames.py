@@ -54,7 +54,7 @@ def release(carried: DataFrame, *added: str) -> DataFrame:
 
 
 def write_scratch(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into Parquet in the shared folder, from which single columns are cheap."""
+    """Compute ``df`` once into Parquet in the shared folder, where columns can be read singly."""
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

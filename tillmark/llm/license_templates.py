@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.literals import inline_table
 
+# The combinations of Creative Commons terms, in short and in full.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # The names by which a one-line notice calls each licence, besides its identifier.
 NAMES = {
     "MIT": ["MIT License"],
@@ -22,11 +32,10 @@ NAMES = {
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0 International"],
+    **{
+        f"CC-{terms}-4.0": [f"CC {terms} 4.0", f"Creative Commons {title} 4.0 International"]
+        for terms, title in _CREATIVE_COMMONS.items()
+    },
 }
 
 # The granting passages of the licences, and the file headers that they recommend.

@@ -38,7 +38,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _postings(templates: DataFrame) -> Lookup:
-    """Per ``term``: its ``idf`` among the licences, and its weight in each template's unit vector."""
+    """Per ``term``: its ``idf`` among the licences, and its weight in each template's vector."""
     numbered = templates.select("license", "text", F.xxhash64("license", "text").alias("template"))
     terms = _term_frequencies(numbered.dropna().distinct(), "license", "template")
     licenses = templates.agg(F.count_distinct("license")).scalar()
@@ -99,7 +99,8 @@ def _own_licenses(listed: DataFrame, templates: DataFrame, min_similarity: float
         .select("notice_set", F.explode("notices").alias("text"))
         .withColumn("passage", F.unhex(F.sha2("text", 224)))
     )
-    matches = match_passages(passages.select("passage", "text").dropDuplicates(["passage"]), templates)
+    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
+    matches = match_passages(distinct, templates)
     accepted = Lookup(matches.where(F.col("similarity") >= min_similarity), ["passage"], "128")
     found = accepted.attach(passages.drop("text"), "notice_set", "inner").groupBy("notice_set")
     best = found.agg(F.expr("max(struct(evidence, similarity, license)) AS own"))
@@ -153,7 +154,8 @@ def scan_licenses(
         is_license_file.alias("is_license_file"),
         _notices(is_license_file).alias("notices"),
     )
-    notice_set = F.unhex(F.sha2(F.coalesce(F.to_json("notices"), F.col("doc_id").cast("string")), 224))
+    identity = F.coalesce(F.to_json("notices"), F.col("doc_id").cast("string"))
+    notice_set = F.unhex(F.sha2(identity, 224))
     listed = write_scratch(listed.withColumn("notice_set", notice_set), "notices")
 
     templates = standard_templates(files.sparkSession) if templates is None else templates

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -39,7 +40,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _HIDDEN = re.compile(
-    r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none|visibility\s*:\s*hidden"""
+    r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])"""
+    r"|display\s*:\s*none|visibility\s*:\s*hidden"
     r"""|class\s*=\s*["']?(?:ad|ads|advert|advertisement|sponsored)(?![\w-])""",
     re.IGNORECASE,
 )
@@ -88,57 +90,78 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     return Element(tag, names, hidden, parent, _token(f"<{tag}>{first}", parent))
 
 
+class _Reader:
+    """The state of one pass over a page: the open blocks, and the text of the innermost so far."""
+
+    def __init__(self) -> None:
+        root = Element("", "", False, None, 0)
+        self.page, self.path, self.open_tags = Page([root], []), [root], Counter()
+        self.pieces: list[str] = []
+        self.linked_chars = 0
+        # A link or a control that is never closed ends with the block at this depth.
+        self.link_depth = self.control_depth = 0
+        self.controls: list[str] = []
+
+    def text(self, raw: str) -> None:
+        if not self.controls:
+            self.pieces.append(unescape(raw))
+            self.linked_chars += len(self.pieces[-1]) if self.link_depth else 0
+
+    def end_block(self) -> None:
+        if text := " ".join("".join(self.pieces).split()):
+            holder, prose = self.path[-1], max(0, len(text) - self.linked_chars)
+            self.page.blocks.append(Block(holder, text, prose, _token(f" {text}", holder)))
+        self.pieces, self.linked_chars = [], 0
+
+    def _leave(self) -> None:
+        self.open_tags[self.path.pop().tag] -= 1
+        if len(self.path) < self.link_depth:
+            self.link_depth = 0
+        if len(self.path) < self.control_depth:
+            self.controls.clear()
+
+    def block_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if self.pieces:
+            self.end_block()
+        if closing:
+            unclosed = self.open_tags[tag]
+            while unclosed and self.open_tags[tag] == unclosed:
+                self._leave()
+            return
+        while self.path[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
+            self._leave()
+        self.path.append(_element(tag, attributes, self.path[-1]))
+        self.page.elements.append(self.path[-1])
+        self.open_tags[tag] += 1
+
+    def inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if self.controls and tag != self.controls[0]:
+            return
+        if tag in ("br", "hr"):
+            self.end_block()
+        elif closing and self.controls:
+            self.controls.pop()
+        elif closing:
+            self.link_depth = 0 if tag == "a" else self.link_depth
+        elif tag in _VOID or attributes.endswith(('"/', " /")):
+            return
+        elif self.controls or tag in _CONTROLS or (attributes and _HIDDEN.search(attributes)):
+            self.control_depth = self.control_depth if self.controls else len(self.path)
+            self.controls.append(tag)
+        elif tag == "a" and "href" in attributes.lower():
+            self.link_depth = len(self.path)
+
+
 def parse_page(html: bytes) -> Page:
     """Read a UTF-8 page in one pass. Scripts, styles, comments and form controls give no text."""
-    root = Element("", "", False, None, 0)
-    page, path, open_tags = Page([root], []), [root], Counter()
-    pieces: list[str] = []
-    linked = link_depth = muted_depth = 0
-    muted: list[str] = []
-
-    def end_block() -> None:
-        nonlocal linked
-        if text := " ".join("".join(pieces).split()):
-            prose = max(0, len(text) - linked)
-            page.blocks.append(Block(path[-1], text, prose, _token(f" {text}", path[-1])))
-        pieces.clear()
-        linked = 0
-
     source = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.decode(errors="replace"))
-    parts = [None, None, None, None, *_MARKUP.split(source)]
-    for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
-        tag = tag.lower() if tag else ""
-        if tag in BLOCKS or "-" in tag:
-            if pieces:
-                end_block()
-            if not closing:
-                while path[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
-                    open_tags[path.pop().tag] -= 1
-            elif unclosed := open_tags[tag]:
-                while open_tags[tag] == unclosed:
-                    open_tags[path.pop().tag] -= 1
-            if len(path) < link_depth:
-                link_depth = 0
-            if len(path) < muted_depth:
-                muted.clear()
-            if not closing:
-                path.append(_element(tag, attributes, path[-1]))
-                page.elements.append(path[-1])
-                open_tags[tag] += 1
-        elif muted:
-            if tag == muted[0]:
-                muted = muted[:-1] if closing else [*muted, tag]
-        elif tag in ("br", "hr"):
-            end_block()
-        elif tag and not closing and tag not in _VOID and not attributes.endswith(('"/', " /")):
-            if tag in _CONTROLS or (attributes and _HIDDEN.search(attributes)):
-                muted, muted_depth = [tag], len(path)
-            elif tag == "a" and "href" in attributes.lower():
-                link_depth = len(path)
-        elif tag == "a":
-            link_depth = 0
-        if text and not muted:
-            pieces.append(unescape(text))
-            linked += len(pieces[-1]) if link_depth else 0
-    end_block()
-    return page
+    reader, (opening_text, *parts) = _Reader(), _MARKUP.split(source)
+    reader.text(opening_text)
+    for _, closing, tag, attributes, text in batched(parts, 5):
+        if tag := tag and tag.lower():
+            read = reader.block_tag if tag in BLOCKS or "-" in tag else reader.inline_tag
+            read(tag, bool(closing), attributes)
+        if text:
+            reader.text(text)
+    reader.end_block()
+    return reader.page

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -86,9 +87,9 @@ def _medians(vectors: DataFrame, dimensions: int) -> DataFrame:
     return upper.groupBy("group").agg(model.alias("model"))
 
 
-def _estimate(shells: np.ndarray, dimensions: int, share: float, inflation: float) -> dict:
+def _estimate(shells: list[list[float]], dimensions: int, share: float, inflation: float) -> dict:
     """The model of the nearest ``share`` of the rows. The shell at the edge counts in part."""
-    counts = shells[:, 0]
+    counts = np.array([shell[0] for shell in shells])
     room = math.ceil(share * counts.sum()) - (np.cumsum(counts) - counts)
     moments = np.zeros((dimensions + 1, dimensions + 1))
     moments[np.triu_indices(dimensions + 1)] = np.clip(room / counts, 0, 1) @ shells
@@ -108,7 +109,8 @@ def _refit(placed: DataFrame, dimensions: int, share: float, coverage: float) ->
     """New models from the nearest ``share`` of ``placed``, being ``coverage`` of a normal group."""
     radius = chi_square_quantile(coverage, dimensions)
     inflation = coverage / chi_square_share(radius, dimensions + 2)
-    estimate = per_row(lambda own: _estimate(np.array(own), dimensions, share, inflation), _MODEL_TYPE)
+    from_shells = partial(_estimate, dimensions=dimensions, share=share, inflation=inflation)
+    estimate = per_row(from_shells, _MODEL_TYPE)
 
     terms = ["1D", *(f"vector[{i}]" for i in range(dimensions))]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))

@@ -100,8 +100,8 @@ def _count_tokens(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> D
 def _plan(sized: DataFrame, mixture: Mixture) -> DataFrame:
     totals = materialize(sized.groupBy("source").agg(F.sum("tokens").alias("n_tokens")))
     # N tokens allow fewer than sqrt(2 N) different totals, however many sources there are.
-    spectrum = totals.where("n_tokens > 0").groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
-    sizes, sources = (column.to_numpy().astype(float) for column in spectrum.columns)
+    spectrum = totals.where("n_tokens > 0").groupBy("n_tokens").count().toArrow()
+    sizes, sources = (np.array(column, float) for column in spectrum.sort_by("n_tokens").columns)
     exponent = solve_exponent(sizes, sources, mixture)
 
     raised = F.pow("n_tokens", F.lit(exponent)) / float(sizes**exponent @ sources)
@@ -150,7 +150,7 @@ def _last_documents(sized: DataFrame, plan: Lookup, mixture: Mixture) -> DataFra
 def mix_sources(
     docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens: Column | None = None
 ) -> DataFrame:
-    """One row for each time that a document is used, with its ``epoch``, ``block`` and ``position``.
+    """One row for each use of a document, with its ``epoch``, ``block`` and ``position``.
 
     A source is read in epochs, each a new permutation of its blocks, until its budget is met to
     the nearest document. ``position`` runs from about 0 to 1 in every source, so ordering by it

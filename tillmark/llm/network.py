@@ -89,7 +89,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 42) -> Net
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), layers)
 
-    spare, train = np.split(random.permutation(len(labels)), [int(_CALIBRATION_SHARE * len(labels))])
+    shuffled = random.permutation(len(labels))
+    spare, train = np.split(shuffled, [int(_CALIBRATION_SHARE * len(labels))])
     network = Network(features[train].mean(axis=0), features[train].std(axis=0) + 1e-6, layers)
     _descend(network, features[train], labels[train], random)
     logits = network.forward(features[spare])[2]

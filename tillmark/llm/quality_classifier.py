@@ -55,7 +55,7 @@ def train_classifier(
     features = per_row(lambda text: pool(text, shared.value), "array<double>")(utf8())
 
     draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", draw, F.col(label).alias("label"))
+    known = labels.select("doc_id", draw, F.col(label).alias("label")).where("label IN (0, 1)")
     present = known.distinct().join(docs.select("doc_id").distinct(), "doc_id")
     drawn = Lookup(present.orderBy("draw", "label").limit(max_training_rows), ["doc_id"])
     examples = (

@@ -41,6 +41,7 @@ _NEIGHBOURHOOD_BYTES = 4096
 _COMMON_ANCHOR = 128
 _SALTS = 64
 _HASH_BASE = 0x9E3779B97F4A7C15
+_RANGES_TYPE = "array<struct<anchor long, start int, stop int, occurrences int>>"
 
 
 class _Anchors:
@@ -94,7 +95,7 @@ def _anchor_ranges(texts: DataFrame, length: int, anchor_length: int) -> DataFra
         )
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), ranges)
 
-    listed = F.arrow_udf(of_texts, "array<struct<anchor long, start int, stop int, occurrences int>>")
+    listed = F.arrow_udf(of_texts, _RANGES_TYPE)
     ranges = texts.select("key", "scope", F.inline(listed("data")))
     return ranges.withColumn("anchor", F.xxhash64("scope", "anchor")).drop("scope")
 
@@ -118,11 +119,11 @@ def _routes(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
         )
     )
     routed = ranges.join(homes, ["anchor", "salt"]).groupBy("key")
-    return routed.agg(F.expr("sort_array(collect_list(struct(start, stop, home))) AS routes"))
+    return routed.agg(F.expr("sort_array(collect_set(struct(start, stop, home))) AS routes"))
 
 
 def _cut_pieces(text: bytes, routes: list[dict], length: int) -> Iterator[tuple[int, int, bytes]]:
-    """The home, offset and bytes of the pieces of a text. Overlapping pieces of a home are joined."""
+    """The home, offset and bytes of each piece of a text. A home's overlapping pieces are one."""
     stretches: dict[int, list[list[int]]] = {}
     for route in routes:
         own = stretches.setdefault(route["home"], [])
@@ -149,7 +150,8 @@ def _pieces(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
                 columns = [batch["key"].take(rows), homes, offsets.cast(pa.int32()), data]
                 yield pa.record_batch(columns, ["key", "home", "offset", "data"])
 
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, home long, offset int, data binary"
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, home long, offset int, data binary"
     pieces = texts.join(routes, "key").mapInArrow(cut, schema)
     return pieces.withColumn("piece", F.expr("struct(home, unhex(sha2(data, 224)) AS digest)"))
 
@@ -194,7 +196,7 @@ def _index_homes(pieces: DataFrame, length: int, tasks: int) -> DataFrame:
 def _repeated_ranges(
     texts: DataFrame, length: int, anchor_length: int, home_bytes: int
 ) -> DataFrame:
-    """Per ``key``, the ranges ``start`` to ``stop`` of ``data`` that repeat within its ``scope``."""
+    """Per ``key``, the ranges ``start`` to ``stop`` of ``data`` that repeat in its ``scope``."""
     pieces = write_scratch(_pieces(texts, _routes(texts, length, anchor_length), length), "pieces")
     distinct = pieces.groupBy("piece").agg(
         F.any_value("data").alias("data"), F.expr("int(least(count(*), 2)) AS copies")

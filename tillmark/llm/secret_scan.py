@@ -66,7 +66,7 @@ FEATURES = {
 
 def corpus_dictionary(docs: DataFrame, min_count: int = MIN_WORD_COUNT) -> DataFrame:
     """Each lower-case ``word`` of three letters or more that the texts use ``min_count`` times."""
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit("[a-z]{3,}+"), 0)).alias("word"))
+    words = docs.selectExpr("explode(regexp_extract_all(text, '[a-z]{3,}+', 0)) AS word")
     return words.groupBy("word").count().where(F.col("count") >= min_count).select("word")
 
 
@@ -90,7 +90,7 @@ def find_candidates(files: DataFrame) -> DataFrame:
 
 
 def _with_features(findings: DataFrame, dictionary: Lookup) -> DataFrame:
-    """Add the :data:`FEATURES` to materialized rows of ``value``, ``before``, ``after``, ``path``."""
+    """Add the :data:`FEATURES` to findings. They are read several times."""
     pieces = F.explode(F.regexp_extract_all("value", F.lit(_PIECE), 0)).alias("piece")
     keyed = findings.withColumn("digest", F.sha2("value", 256))
     words = keyed.select("digest", "value").distinct().select("digest", pieces)
@@ -141,7 +141,8 @@ class SecretScanner:
         marked = Lookup(found, ["key"], "64 + length(array_join(secrets, space(16)))").attach(
             carry(files, key=row_key()), None
         )
-        masked = F.reduce("secrets", "row.text", lambda text, old: F.replace(text, old, F.lit(mask)))
+        cover = F.lit(mask)
+        masked = F.reduce("secrets", "row.text", lambda text, own: F.replace(text, own, cover))
         row = F.col("row").withField("text", F.coalesce(masked, "row.text"))
         return release(marked.withColumn("row", row))
 

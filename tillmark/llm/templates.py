@@ -2,7 +2,7 @@
 
 A token is an element or a block of text, together with its path in the page. Its occurrence vector
 says how often it is on each page of the host. Tokens that share a vector form an equivalence class,
-and a class that is frequent and always in the same order was written by the template, not by chance.
+and a class that is frequent and always in the same order was written by the template.
 """
 
 from __future__ import annotations

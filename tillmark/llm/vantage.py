@@ -117,7 +117,9 @@ def _split_shards(crowded: DataFrame, max_distance: int, shard_size: int) -> Dat
     draw = F.xxhash64("shard", "fingerprint")
     members = crowded.withColumns({"piece": F.pmod(draw, pieces), "guiding": F.lit(False)})
     guides = crowded.where(F.pmod(draw, F.col("size")) < _GUIDE_SIZE).select(
-        "*", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), F.lit(True).alias("guiding")
+        "*",
+        F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
+        F.lit(True).alias("guiding"),
     )
     dealt = members.unionByName(guides).groupBy("half", "shard", "piece")
     return dealt.applyInArrow(descend, _SHARD_SCHEMA)
