@@ -98,3 +98,17 @@ def test_a_broken_workbook_fails_the_read(spark, tmp_path, content):
     (tmp_path / "broken.xlsx").write_bytes(content)
     with pytest.raises(Exception, match="cannot read workbook .*broken.xlsx"):
         read_workbooks(spark, str(tmp_path), "x string").collect()
+
+
+def test_only_lock_and_attribute_files_are_passed_over(spark, tmp_path):
+    names = ["a.xlsx", "MARCH.XLSX", "~draft.Xlsx"]
+    for name in names:
+        write_workbook(tmp_path / name, {"only": [text("x"), text(name)]})
+    for name in ("~$a.xlsx", "._a.xlsx", "notes.txt"):
+        (tmp_path / name).write_text("not a workbook")
+    found = read_workbooks(spark, str(tmp_path), "x string").collect()
+    assert sorted(row.x for row in found) == sorted(names)
+
+    write_workbook(tmp_path / "_march.xlsx", {"only": [text("x"), text("hidden")]})
+    with pytest.raises(ValueError, match="_march.xlsx"):
+        read_workbooks(spark, str(tmp_path), "x string")

@@ -31,6 +31,11 @@ class Folder:
         """The names directly inside a subfolder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._at(name))]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that fit a glob, including those that a Spark scan would pass over."""
+        found = self._system.globStatus(self._at(pattern))
+        return [entry.getPath().getName() for entry in found or ()]
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._system.open(self._at(name))

@@ -18,6 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillmark.sources.files import Folder
+
+# Names that start with "~$" are Excel's lock files, and those with "._" hold macOS's attributes.
+_EXTENSION = ".[xX][lL][sS][xX]"
+_WORKBOOKS = "{[!~]*,~[!$]*,~}" + _EXTENSION
+_HIDDEN_WORKBOOKS = "{_*,.[!_]*}" + _EXTENSION
+
 _BATCH_ROWS = 10_000
 _CHUNK_BYTES = 16_384
 
@@ -36,6 +43,7 @@ def read_workbooks(
     empty cells are null, and rows without any value are skipped. Text is never altered; in a text
     column, a date cell reads as ``yyyy-MM-dd`` followed by its time if it has one. A broken file, a
     missing sheet or column, and a value that does not fit its declared type all fail the read.
+    So does a workbook whose name starts with a dot or an underscore, which Spark would skip.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = fields.fieldNames()
@@ -48,8 +56,9 @@ def read_workbooks(
                 except Exception as error:
                     raise ValueError(f"cannot read workbook {path}: {error}") from error
 
-    # Names that start with a tilde are the lock files of workbooks that are open in Excel.
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(folder)
+    if hidden := Folder(spark, folder).matching(_HIDDEN_WORKBOOKS):
+        raise ValueError(f"cannot read workbook {hidden[0]}: Spark hides names that start so")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _WORKBOOKS).load(folder)
     _refuse_empty(files)
     as_text = StructType([StructField(name, StringType()) for name in names])
     return files.select("path", "content").mapInArrow(decode, as_text).select(*map(_typed, fields))
