@@ -57,7 +57,7 @@ def test_one_odd_element_spoils_no_other(spark, responses):
     steps = forecasts.forecast_etl(spark, responses((200, f'{{"list": [{", ".join(elements)}]}}')))
     assert_same_rows(
         steps.select("time_seconds", "temp", "speed_wind_s"),
-        [(1, -3.0, 10.0), (2, None, None), (3, None, 2.5), (4, None, None)],
+        [(1, -3.0, 10.0), (2, None, None), (3, None, 2.5), (4, None, None), (None, None, None)],
     )
 
 
@@ -120,3 +120,17 @@ def test_the_job_reports_failures_and_replaces_its_tables(spark, responses, tmp_
     failures = published["failed_requests"].select("http_status", "outcome")
     assert_same_rows(failures, [(503, "http_error"), (200, "bad_body")])
     assert published["intraday_profile"].count() == 1
+
+
+def test_a_step_on_no_calendar_date_is_kept_and_reported(spark, responses, tmp_path):
+    seconds = (1711411200, 1711411200000, 253402300799)
+    source = responses((200, json.dumps({"list": [{"dt": dt} for dt in seconds]})))
+    [logged] = forecasts.read_forecasts(spark, source).collect()
+    assert logged[4:] == ("ok", 3, FETCHED, None)
+
+    steps = forecasts.forecast_etl(spark, source, tmp_path).select("forecast_date", "forecast_time")
+    assert_same_rows(steps, [(FETCHED.date(), "00:00:00"), (None, None), (date.max, "23:59:59")])
+    reported = TableStore(spark, tmp_path).snapshot()["failed_requests"]
+    assert rows_of(reported.select("outcome")) == [("undated_steps",)]
+    profile = forecasts.intraday_profile(spark, source).select("forecast_date", "points")
+    assert_same_rows(profile, [(FETCHED.date(), 1), (None, 2)])

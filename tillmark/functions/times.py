@@ -20,6 +20,9 @@ YEAR_FIRST = (ISO_DATE, ISO_TIME, "yyyy/MM/dd")
 MONTH_FIRST = ("MM-dd-yyyy", "MM/dd/yyyy")
 DAY_FIRST = ("dd-MM-yyyy", "dd/MM/yyyy")
 
+# Far beyond the year 9999 in Unix time, yet not enough to overflow a timestamp.
+_FAR_SECONDS = 10**12
+
 _FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
 _LAYOUT = re.compile(f"(?=.*yyyy)(?=.*MM)(?=.*dd)(?:{_FIELD.pattern}|[-/.:T ])+")
 
@@ -98,9 +101,15 @@ def month_start(time: str) -> Column:
 
 
 def from_epoch(seconds: str, zone: str = "UTC") -> Column:
-    """Unix seconds as the time shown by the clocks of a named zone, such as Europe/Helsinki."""
-    utc = f"timestampadd(SECOND, {seconds}, {time_literal(EPOCH)})"
-    return F.expr(utc if zone == "UTC" else f"convert_timezone('UTC', '{ZoneInfo(zone)}', {utc})")
+    """Unix seconds as the time shown by the clocks of a named zone, such as Europe/Helsinki.
+
+    It is null outside the years 1 to 9999, where there is no calendar date.
+    """
+    addable = f"if({seconds} > -{_FAR_SECONDS} AND {seconds} < {_FAR_SECONDS}, {seconds}, NULL)"
+    utc = f"timestampadd(SECOND, {addable}, {time_literal(EPOCH)})"
+    clock = utc if zone == "UTC" else f"convert_timezone('UTC', '{ZoneInfo(zone)}', {utc})"
+    first, last = map(time_literal, (datetime.min, datetime.max))
+    return F.expr(f"if({clock} >= {first} AND {clock} <= {last}, {clock}, NULL)")
 
 
 def elapsed_days(start: str, end: str) -> Column:

@@ -10,12 +10,13 @@ from tillmark.operators.upsert import latest_versions
 
 STEP_SCHEMA = "struct<dt: bigint, main: struct<temp: double>, wind: struct<speed: double>>"
 
+# What identifies a forecast step, and what decides between two versions of it.
+STEP_KEY = ("forecast_at", "location_id")
+STEP_VERSION = ("fetched_at", "temp", "speed_wind_s")
+
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'rejected')"""
 
-# Unix seconds of the first and the last full day of the years 1 to 9999, in any zone.
-_EARLIEST_STEP, _LATEST_STEP = -62_135_510_400, 253_402_214_399
-
 # A mean this close to zero is what floating-point addition left of an exact zero.
 _ROUNDING_NOISE = 1e-9
 
@@ -43,7 +44,7 @@ def _steps(body: str) -> str:
     one_by_one = f"""transform({_list_elements(unquoted, "string")},
                                text -> from_json(text, '{STEP_SCHEMA}', {_STRICT_JSON}))"""
     return f"""filter(coalesce({_list_elements(body, STEP_SCHEMA)}, {one_by_one}),
-                      step -> step.dt >= {_EARLIEST_STEP} AND step.dt <= {_LATEST_STEP})"""
+                      step -> step.dt IS NOT NULL)"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -74,12 +75,21 @@ def response_log(parsed: DataFrame) -> DataFrame:
 
 
 def failed_requests(parsed: DataFrame) -> DataFrame:
-    """The requests of :func:`parse_responses` that gave no usable document."""
-    return parsed.where(F.col("outcome") != "ok").drop("steps")
+    """The requests of :func:`parse_responses` that gave no usable document.
+
+    A usable one is listed too, as 'undated_steps', if it has a ``dt`` that is on no calendar date.
+    """
+    ends = (from_epoch(f"array_{end}(steps.dt)").isNull() for end in ("min", "max"))
+    undated = (F.size("steps") > 0) & F.greatest(*ends)
+    outcome = F.when(undated, "undated_steps").otherwise(F.col("outcome"))
+    return parsed.withColumn("outcome", outcome).where("outcome != 'ok'").drop("steps")
 
 
 def step_rows(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
-    """One row per step of :func:`parse_responses`, with ``forecast_at`` as seen in ``zone``."""
+    """One row per step of :func:`parse_responses`, with ``forecast_at`` as seen in ``zone``.
+
+    A step that is on no calendar date, such as one in milliseconds, stays with a null time.
+    """
     # A plain explode would make Spark parse each body again just to skip the empty lists.
     steps = parsed.select("location_id", "fetched_at", F.inline_outer("steps"))
     return steps.where(F.col("dt").isNotNull()).select(
@@ -126,5 +136,4 @@ def intraday_profile(forecast: DataFrame) -> DataFrame:
 
 def newest_steps(steps: DataFrame) -> DataFrame:
     """Per location and time, the step fetched last. Ties go to the warmer, then the windier."""
-    keys = ["forecast_at", "location_id"]
-    return latest_versions(steps, keys, ["fetched_at", "temp", "speed_wind_s"])
+    return latest_versions(steps, STEP_KEY, STEP_VERSION)

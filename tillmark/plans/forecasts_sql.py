@@ -18,7 +18,9 @@ def _number(path: str) -> str:
 _STEPS = f"""{_RESPONSES},
     steps AS (
         SELECT response, location_id, fetched_at,
-               make_timestamp(try_cast(step ->> '$.dt' AS BIGINT) * 1000000) AS utc,
+               try_cast(step ->> '$.dt' AS BIGINT) AS dt,
+               if(dt BETWEEN -62135596800 AND 253402300799, dt, NULL) AS dated,
+               make_timestamp(dated * 1000000) AS utc,
                {_number("$.main.temp")} AS temp, {_number("$.wind.speed")} AS speed_wind_s
         FROM (SELECT *, unnest(elements -> '$[*]') AS step FROM responses WHERE outcome = 'ok')
         WHERE json_type(step, '$.dt') IN ('BIGINT', 'UBIGINT'))"""
@@ -26,8 +28,8 @@ _STEPS = f"""{_RESPONSES},
 RESPONSE_LOG = f"""
     WITH {_STEPS}
     SELECT r.location_id, lat, lon, r.fetched_at, outcome,
-           if(outcome = 'ok', count(utc), NULL)::INT AS step_count,
-           min(utc) AS first_step, max(utc) AS last_step
+           if(outcome = 'ok', count(dt), NULL)::INT AS step_count,
+           arg_min_null(utc, dt) AS first_step, arg_max_null(utc, dt) AS last_step
     FROM responses r LEFT JOIN steps USING (response)
     GROUP BY response, r.location_id, lat, lon, r.fetched_at, outcome"""
 
