@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from tillmark.operators import quantiles
 from tillmark.operators.quantiles import exact_quantiles, order_statistics
 
 _DICE = random.Random(5)
@@ -58,3 +60,23 @@ def test_quantiles_equal_numpy(spark, rows):
 def test_a_rank_beyond_the_column_is_refused(spark):
     with pytest.raises(ValueError, match="outside"):
         order_statistics(spark.range(3), {"id": lambda size: [size]})
+
+
+@pytest.mark.parametrize("order", ["id", "xxhash64(id)"])
+def test_sketches_of_many_groups_of_tasks_are_merged_exactly(spark, monkeypatch, order):
+    monkeypatch.setattr(quantiles, "TASKS_PER_SKETCH", 3)
+    table = spark.range(200_000, numPartitions=20).selectExpr(f"{order} DIV 3 AS x")
+    ordered, ranks = np.sort(table.toArrow()["x"]), [0, 399, 400, 66_666, 123_457, 199_999]
+    found = order_statistics(table, {"x": lambda size: ranks}, listed_values=500)["x"]
+    assert [pick.value for pick in found.picks] == ordered[ranks].tolist()
+
+
+def test_every_scan_keeps_the_tasks_of_its_input(spark):
+    def require_own_task(batches):
+        for batch in batches:
+            assert batch["id"].to_pylist() == [TaskContext.get().partitionId()]
+            yield batch
+
+    tasks = 4 * spark.sparkContext.defaultParallelism + 1
+    table = spark.range(tasks, numPartitions=tasks).mapInArrow(require_own_task, "id long")
+    assert exact_quantiles(table, ["id"], [0.5]) == {"id": [tasks // 2]}

@@ -22,11 +22,11 @@ from tillmark.functions.numbers import finite
 from tillmark.functions.text import quoted
 
 LISTED_VALUES = 100_000
+TASKS_PER_SKETCH = 1000
 
 _GRID_STEPS = 500
 _GRID = f"from_json('{[step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]}', 'array<double>')"
 _SKETCH_ACCURACY = 2 * _GRID_STEPS
-_SKETCHES_PER_CORE = 4
 
 
 class OrderStatistic(NamedTuple):
@@ -69,7 +69,7 @@ def order_statistics(
     """
     values = df.select(*(finite(quoted(name)).alias(name) for name in ranks))
     sketches = _sketch(values, map(_Bracket, ranks))
-    sizes = {bracket.column: sketch.inside for bracket, sketch in sketches.items()}
+    sizes = {whole.column: sum(part.inside for part in own) for whole, own in sketches.items()}
     wanted = {name: list(ranks[name](size)) if size else [] for name, size in sizes.items()}
     brackets = {(name, rank): _Bracket(name) for name in ranks for rank in wanted[name]}
     if any(not 0 <= rank < sizes[name] for name, rank in brackets):
@@ -113,8 +113,8 @@ def exact_quantiles(
     return {name: interpolate(found) for name, found in selections.items()}
 
 
-def _sketch(values: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, Row]:
-    """Per bracket: the number of values up to its low end, and a quantile grid of those inside."""
+def _sketch(values: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, list[Row]]:
+    """Per bracket and group of tasks: the values up to its low end, and a grid of those inside."""
     brackets = list(brackets)
     if not brackets:
         return {}
@@ -127,21 +127,25 @@ def _sketch(values: DataFrame, brackets: Iterable[_Bracket]) -> dict[_Bracket, R
                        percentile_approx({inner}, {_GRID}, {_SKETCH_ACCURACY}) AS grid)"""
         )
 
-    # One task merges the sketches, so their number follows the cluster's size, not the data's.
-    tasks = _SKETCHES_PER_CORE * values.sparkSession.sparkContext.defaultParallelism
-    return dict(zip(brackets, values.coalesce(tasks).agg(*map(summary, brackets)).first()))
+    # Sketches are merged in two levels, so the scan keeps its tasks and none merges them all.
+    groups = values.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {TASKS_PER_SKETCH}"))
+    merged = groups.groupBy("_tasks").agg(*map(summary, brackets)).collect()
+    return {bracket: [row[1 + at] for row in merged] for at, bracket in enumerate(brackets)}
 
 
-def _narrow(bracket: _Bracket, sketch: Row, rank: int) -> _Bracket:
-    offset = rank - sketch.before
+def _narrow(bracket: _Bracket, sketches: Sequence[Row], rank: int) -> _Bracket:
+    offset = rank - sum(sketch.before for sketch in sketches)
+    inside = sum(sketch.inside for sketch in sketches)
     if offset < 0:
         return bracket._replace(high=bracket.low, inside=0)
-    if offset >= sketch.inside:
+    if offset >= inside:
         return bracket._replace(low=bracket.high, inside=0)
-    # A grid point is off by at most half a step, so one spare step on each side is safe.
-    step = offset * _GRID_STEPS // sketch.inside
-    low, high = sketch.grid[max(step - 1, 0)], sketch.grid[min(step + 2, _GRID_STEPS)]
-    return _Bracket(bracket.column, low, high, 4 * sketch.inside / _GRID_STEPS)
+    # A grid point stands for a step of its sketch's values, and is off by at most half a step.
+    points = sorted((point, sketch.inside) for sketch in sketches for point in sketch.grid or ())
+    reached = list(accumulate(weight for _, weight in points))
+    places = (bisect_right(reached, offset * _GRID_STEPS + spare * inside) for spare in (-1, 2))
+    low, high = (points[min(place, len(points) - 1)][0] for place in places)
+    return _Bracket(bracket.column, low, high, 5 * inside / _GRID_STEPS)
 
 
 def _tally(values: DataFrame, brackets: set[_Bracket]) -> dict[str, list[tuple[Any, int]]]:
