@@ -7,6 +7,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import FEATURES, AllPairs, vote
 from tests.support import assert_same_rows, read_rows, rows_of
+from tillmark.ml import cells, neighbors
 from tillmark.ml.classifier import NeighborClassifier
 from tillmark.plans import models
 from tillmark.sources import synthetic
@@ -80,6 +81,33 @@ def test_an_approximate_search_keeps_its_recall(table, shape):
     assert len(hits) == 800 * 5 and np.mean(hits) >= 0.9
 
 
+def test_approximate_neighbors_take_one_pass_and_ignore_the_cluster(spark, table, monkeypatch):
+    rows = table("ml_users", scattered_users("normal", 12_000))
+
+    def search(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        dealt = rows.repartition(cores)
+        model = NeighborClassifier(dealt, FEATURES, "is_active", cell_rows=3000)
+        found = model.neighbors(dealt.where("is_active IS NULL"), 5, recall=0.9)
+        return rows_of(found.select("id", "neighbors.id"))
+
+    monkeypatch.delattr(neighbors, "_search_exactly")
+    assert_same_rows(search(4), search(16))
+
+
+@pytest.mark.parametrize("recall", [1.0, 0.9])
+def test_cells_beyond_the_deepest_tree_are_sliced(table, monkeypatch, recall):
+    monkeypatch.setattr(cells, "MAX_DEPTH", 1)
+    users = scattered_users("normal", 1000)
+    rows, truth = table("ml_users", users), AllPairs(users)
+    tree = cells.fit_cells(rows, FEATURES, np.ones(4), 1000, 8, 5)
+    assert max(count for _, count in tree.assign(rows).groupBy("cell").count().collect()) < 200
+
+    model = NeighborClassifier(rows, FEATURES, "is_active", cell_rows=100)
+    for query in model.neighbors(rows.where("is_active IS NULL"), 5, recall).collect():
+        assert [near.id for near in query.neighbors] == [n[1] for n in truth.neighbors(query, 5)]
+
+
 def test_new_users_are_classified_as_by_all_pairs(spark, filled_tables):
     users = read_rows(filled_tables, "ml_users")
     truth, new = AllPairs(users), [user for user in users if user["is_active"] is None]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,6 @@ class CellSearch:
 
     weights: np.ndarray
     k: int
-    recall: float
     cells: NestedBoxes | None = None
 
     @property
@@ -59,26 +57,8 @@ class CellSearch:
         positions = self._positions(queries)
         asking, cells = map(np.concatenate, zip(*self.cells.in_reach(positions, distances[:, -1])))
         foreign = cells != queries["cell"].to_numpy()[asking]
-        asking, cells = asking[foreign], cells[foreign]
-
-        nearest_cell = np.full(len(queries), np.inf)
-        np.minimum.at(nearest_cell, asking, self.cells.gaps(positions[:, asking], cells))
-        going = ~self._excused(distances, nearest_cell)[asking]
-        visits = np.bincount(asking[going], minlength=len(queries))
-        return _as_lists(pa.array(cells[going], pa.int32()), visits)
-
-    def _excused(self, distances: np.ndarray, nearest_cell: np.ndarray) -> np.ndarray:
-        """The queries that may stay at home, least doubtful first, within the recall allowed.
-
-        A neighbour that is nearer than every other cell is certainly a true one.
-        """
-        doubts = (distances >= nearest_cell[:, None]).sum(axis=1)
-        complete = np.flatnonzero(np.isfinite(distances[:, -1]))
-        by_doubt = complete[doubts[complete].argsort(kind="stable")]
-        allowance = math.floor((1 - self.recall) * self.k * len(complete))
-        excused = np.zeros(len(doubts), bool)
-        excused[by_doubt[doubts[by_doubt].cumsum() <= allowance]] = True
-        return excused
+        visits = np.bincount(asking[foreign], minlength=len(queries))
+        return _as_lists(pa.array(cells[foreign], pa.int32()), visits)
 
 
 def _as_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:

@@ -2,68 +2,124 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import array_literal
 
-# The cuts are placed from a sample, which these two limits hold to about eight million points.
+# The cuts are placed from a sample, which these limits hold to about two million points.
 MAX_DEPTH = 17
-_POINTS_PER_CELL = 64
+_POINTS_PER_CELL = 16
+_FEWEST_POINTS = 4096
 
 # A cut that leaves this share on its smaller side is balanced enough to be chosen for its width.
 _BALANCED = 0.35
 
+_MOST_NEAR = 0.1
+_NO_CUT = float(np.finfo(float).max)
+_CUT_TYPE = "struct<axis int, value double, low double, high double>"
+
+
+class Cut(NamedTuple):
+    """A cell is cut at ``value`` of one feature. Rows from ``low`` to ``high`` lie near the cut."""
+
+    axis: int
+    value: float
+    low: float
+    high: float
+
 
 @dataclass(frozen=True)
 class CellTree:
-    """Per level, the feature and the value at which each cell of the level above is cut in two."""
+    """Per level, how each cell of the level above is cut in two.
+
+    Where that leaves too many rows in a cell, each is dealt by id into as many ``slices``.
+    """
 
     features: Sequence[str]
-    levels: Sequence[Sequence[tuple[int, float]]]
+    levels: Sequence[Sequence[Cut]]
+    slices: int = 1
 
     @property
     def cell_count(self) -> int:
         """How many cells there are. Some may be empty."""
-        return 2 ** len(self.levels)
+        return 2 ** len(self.levels) * self.slices
 
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add the number of the ``cell`` that each row lies in."""
-        df = df.withColumn("cell", F.lit(0))
-        point, cell = F.array(*self.features), F.col("cell")
+    def _steps(self) -> Iterator[tuple[Column, Column]]:
+        """Per level, the cut of a row's ``cell``, and the row's value of that cut's feature."""
         for level in self.levels:
-            axes, cuts = zip(*level)
-            beyond = point[array_literal(axes, "int")[cell]] > array_literal(cuts, "double")[cell]
-            df = df.withColumn("cell", 2 * cell + beyond.cast("int"))
-        return df
+            cuts = array_literal((cut._asdict() for cut in level), _CUT_TYPE)
+            cut = cuts[F.col("cell")]
+            yield cut, F.array(*self.features)[cut["axis"]]
+
+    def _sliced(self, df: DataFrame) -> DataFrame:
+        slice_number = F.pmod(F.xxhash64("id", "cell"), F.lit(self.slices)).cast("int")
+        return df.withColumn("cell", F.col("cell") * self.slices + slice_number)
+
+    def assign(self, df: DataFrame, weights: np.ndarray | None = None) -> DataFrame:
+        """Add the number of the ``cell`` that each row lies in.
+
+        Given the features' ``weights``, also add its ``clearance``: :meth:`overlap` puts all rows
+        that are nearer than this in the same cell.
+        """
+        open_space = F.lit(math.inf if self.slices == 1 else 0.0)
+        df = df.withColumns({"cell": F.lit(0), "clearance": open_space})
+        for cut, value in self._steps():
+            beyond = value > cut["value"]
+            if weights is not None:
+                room = F.when(beyond, value - cut["low"]).otherwise(cut["high"] - value)
+                scaled = room * array_literal(weights.tolist(), "double")[cut["axis"]]
+                df = df.withColumn("clearance", F.least("clearance", scaled))
+            df = df.withColumn("cell", 2 * F.col("cell") + beyond.cast("int"))
+        return self._sliced(df if weights is not None else df.drop("clearance"))
+
+    def overlap(self, df: DataFrame) -> DataFrame:
+        """Like :meth:`assign`, but a row near a cut is copied to the cells on both sides."""
+        df, left = df.withColumn("cell", F.lit(0)), 2 * F.col("cell")
+        for cut, value in self._steps():
+            first, last = ((value > cut[edge]).cast("int") + left for edge in ("high", "low"))
+            df = df.withColumn("cell", F.explode(F.sequence(first, last)))
+        return self._sliced(df)
 
 
 def fit_cells(
-    points: DataFrame, features: Sequence[str], weights: np.ndarray, row_count: int, cells: int
+    points: DataFrame, features: Sequence[str], weights: np.ndarray, rows: int, cells: int, k: int
 ) -> CellTree:
     """Halve the space along its widest feature until there are at least ``cells`` cells.
 
-    Where the cuts fall decides how evenly a search is spread, never what it finds.
+    The cuts come from a sample that is drawn by id, so they depend on the ``rows`` alone. Where
+    they fall decides how evenly an exact search is spread, never what it finds.
     """
-    depth = min((max(cells, 1) - 1).bit_length(), MAX_DEPTH)
+    needed = (max(cells, 1) - 1).bit_length()
+    depth = min(needed, MAX_DEPTH)
     if not depth:
         return CellTree(features, [])
-    fraction = min(_POINTS_PER_CELL * 2**depth / row_count, 1.0)
-    sample = points.select(*features).sample(fraction, seed=0).toArrow()
+    drawn = F.pmod(F.xxhash64("id"), F.lit(rows)) < max(_POINTS_PER_CELL << depth, _FEWEST_POINTS)
+    sample = points.where(drawn).select(*features).toArrow()
 
     groups, levels = [np.column_stack([column.to_numpy() for column in sample.columns])], []
-    for _ in range(depth):
-        levels.append([_best_cut(group, weights) for group in groups])
+    for level in range(depth):
+        # About this share of a cell's rows lies between a cut and the k-th neighbour beyond it.
+        near = min(_MOST_NEAR, (k * 2**level / rows) ** (1 / len(features)) / 2)
+        levels.append([_with_margins(group, *_best_cut(group, weights), near) for group in groups])
         groups = [
-            group[(group[:, axis] > cut) == beyond]
-            for group, (axis, cut) in zip(groups, levels[-1])
+            group[(group[:, cut.axis] > cut.value) == beyond]
+            for group, cut in zip(groups, levels[-1])
             for beyond in (False, True)
         ]
-    return CellTree(features, levels)
+    return CellTree(features, levels, 2 ** (needed - depth))
+
+
+def _with_margins(group: np.ndarray, axis: int, value: float, near: float) -> Cut:
+    offsets = np.abs(group[:, axis] - value)
+    margin = float(np.quantile(offsets, 2 * near)) if value < _NO_CUT else 0.0
+    return Cut(axis, value, value - margin, value + margin)
 
 
 def _best_cut(group: np.ndarray, weights: np.ndarray) -> tuple[int, float]:
@@ -72,7 +128,7 @@ def _best_cut(group: np.ndarray, weights: np.ndarray) -> tuple[int, float]:
     below = np.arange(1, len(group))[:, None]
     balance = np.minimum(below, len(group) - below) * (ordered[1:] > ordered[:-1])
     if not balance.any():
-        return 0, float(np.finfo(float).max)
+        return 0, _NO_CUT
     best_balance = np.minimum(balance.max(axis=0) / len(group), _BALANCED)
     axis = np.lexsort(((ordered[-1] - ordered[0]) * weights, best_balance))[-1]
     return int(axis), float(ordered[balance[:, axis].argmax(), axis])

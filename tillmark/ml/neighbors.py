@@ -9,6 +9,7 @@ the rows, and neither side is broadcast.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -25,11 +26,10 @@ from tillmark.ml.cells import fit_cells
 from tillmark.ml.geometry import NestedBoxes
 from tillmark.session import materialize, materialize_measured
 
-CELL_ROWS = 200_000
+CELL_ROWS = 50_000
 
-# Smaller cells and query batches are used to keep every core busy, down to these fractions.
-_SMALLEST_CELL = 0.1
-_SMALLEST_BATCH = 0.01
+# Smaller batches of queries are used to keep every core busy, down to this fraction of a cell.
+_SMALLEST_BATCH = 0.04
 
 _NEXT_CELLS = "next_cells array<int>"
 
@@ -56,12 +56,13 @@ def nearest_neighbors(
         scales: the features, each with the unit in which its differences are measured.
         fold: a column of both sides; rows that agree on it are not each other's neighbours.
         recall: the least share of all returned neighbours that are certain to be true ones. Below
-            1, the queries that have least to gain skip the visit to other cells.
+            1, cells overlap a little and queries visit only their own. The answer then depends on
+            the rows and these arguments, but not on the cluster.
         cell_rows: about how many training rows, and how many queries, one task handles.
     """
     if k < 1 or not 0 <= recall <= 1:
         raise ValueError("k must be positive, and recall must lie between 0 and 1")
-    search = CellSearch(1 / np.array(list(scales.values()), float), k, recall)
+    search = CellSearch(1 / np.array(list(scales.values()), float), k)
     located = [f"{key} AS id", *(f"double({n}) AS {axis}" for n, axis in zip(scales, search.axes))]
     # Without folds, each side is a fold of its own, so that no pair is ruled out.
     offered = train.selectExpr(*located, f"{fold or 0} AS fold", f"{label} AS label")
@@ -69,17 +70,47 @@ def nearest_neighbors(
 
     points, counted = materialize_measured(_thin_out(offered, search), rows="count(*)")
     rows = counted["rows"]
-    cell_count = math.ceil(rows / _per_task(train, rows, cell_rows, _SMALLEST_CELL))
-    tree = fit_cells(points, search.axes, search.weights, rows, cell_count)
+    tree = fit_cells(points, search.axes, search.weights, rows, math.ceil(rows / cell_rows), k)
     cells = _Cells(tree.assign(points), tree.cell_count, cell_rows)
-    if cells.count == 1:
-        answered = cells.meet(tree.assign(asked), search.at_home, _NEXT_CELLS)
+    if recall == 1:
+        answered = _search_exactly(cells, tree.assign(asked), search)
     else:
-        answered = _search_across_cells(cells, tree.assign(asked), search)
+        overlapping = replace(cells, points=tree.overlap(points))
+        placed = tree.assign(asked, search.weights)
+        answered = _search_in_one_pass(overlapping, cells, placed, search, recall)
     return answered.select("query.*", "neighbors")
 
 
-def _search_across_cells(cells: _Cells, asked: DataFrame, search: CellSearch) -> DataFrame:
+def _search_in_one_pass(
+    overlapping: _Cells, cells: _Cells, asked: DataFrame, search: CellSearch, recall: float
+) -> DataFrame:
+    """Answer each query from its own widened cell, and prove that this meets the recall.
+
+    A neighbour within the query's clearance is certainly a true one. If too many are in doubt, the
+    queries with the most doubts are searched again exactly, as are any that got too few.
+    """
+    k = search.k
+    doubts = "size(filter(neighbors, near -> near.distance > clearance))"
+    short = f"size(neighbors) < {k} AND clearance < double('Infinity')"
+    answered, counted = materialize_measured(
+        overlapping.meet(asked, search.at_home, _NEXT_CELLS).withColumn(
+            "doubts", F.expr(f"if({short}, {k + 1}, {doubts})")
+        ),
+        queries=f"array({', '.join(f'count_if(doubts = {n})' for n in range(k + 2))})",
+    )
+    queries = counted["queries"]
+    allowance = (1 - recall) * k * sum(queries[: k + 1])
+    tolerated = bisect_right(list(accumulate(n * queries[n] for n in range(k + 1))), allowance)
+    settled = answered.where(F.col("doubts") < tolerated).select("query", "neighbors")
+    if not any(queries[tolerated:]):
+        return settled
+    doubtful = answered.where(F.col("doubts") >= tolerated).select(asked.columns)
+    return settled.union(_search_exactly(cells, doubtful, search))
+
+
+def _search_exactly(cells: _Cells, asked: DataFrame, search: CellSearch) -> DataFrame:
+    if cells.count == 1:
+        return cells.meet(asked, search.at_home, _NEXT_CELLS).select("query", "neighbors")
     aware_of_cells = replace(search, cells=cells.boxes(search))
     at_home = materialize(cells.meet(asked, aware_of_cells.at_home, _NEXT_CELLS))
     settled, pending = at_home.where("size(next_cells) = 0"), at_home.where("size(next_cells) > 0")
@@ -109,9 +140,9 @@ def _thin_out(points: DataFrame, search: CellSearch) -> DataFrame:
     return ranked.where(F.col("twin") <= search.k).drop("twin")
 
 
-def _per_task(df: DataFrame, rows: int, most: int, least_fraction: float) -> int:
-    per_core = rows / df.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(min(max(per_core, most * least_fraction), most))
+def _batch_rows(queries: DataFrame, rows: int, most: int) -> int:
+    per_core = rows / queries.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(min(max(per_core, most * _SMALLEST_BATCH), most))
 
 
 @dataclass(frozen=True)
@@ -140,7 +171,7 @@ class _Cells:
         the cell's rows, so crowded queries cannot overload one task.
         """
         loads = dict(queries.groupBy("cell").count().collect())
-        batch = _per_task(queries, sum(loads.values()), self.task_rows, _SMALLEST_BATCH)
+        batch = _batch_rows(queries, sum(loads.values()), self.task_rows)
         shares = [math.ceil(loads.get(cell, 0) / batch) for cell in range(self.count)]
         *starts, task_count = accumulate(shares, initial=0)
         share, start = (F.get(array_literal(each, "int"), "cell") for each in (shares, starts))
