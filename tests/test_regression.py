@@ -112,3 +112,34 @@ def test_a_split_is_shuffled_and_depends_only_on_the_seed(spark):
     assert drawn == held_out(ids.orderBy(F.desc("id")).repartition(3), 42)
     assert 300 < len(drawn & held_out(ids, 43)) < 500
     assert all(150 < count < 250 for count in np.histogram(list(drawn), 10)[0])
+
+
+def test_stored_models_score_every_user(spark, any_tables):
+    users = read_rows(any_tables, "ml_users")
+    fitted = dict(models.fit_linear(spark, any_tables).collect())
+    stored = {"fitted": fitted, "supplied": models.RULE_OF_THUMB}
+    complete = {user["id"] for user in brute_force.complete(users)}
+
+    def predicted(terms, user):
+        if user["id"] in complete:
+            return float(terms["intercept"] + sum(terms[n] * user[n] for n in models.FEATURES))
+
+    assert_same_rows(
+        models.score_with_stored_model(spark, any_tables),
+        [(name, user["id"], predicted(stored[name], user)) for name in stored for user in users],
+    )
+
+
+def test_scoring_fits_nothing_and_refuses_an_incomplete_model(spark, table, tmp_path, monkeypatch):
+    source = {"ml_users": table("ml_users", [(1, 10, 100, 1, 0.5, None, None)])}
+    monkeypatch.delattr(models.regression, "fit_linear")
+    with pytest.raises(KeyError, match="no table mine"):
+        models.score_users(spark, source, tmp_path, tmp_path, "mine")
+    models.publish_model(spark, source, tmp_path, "mine", {"age": 1, "intercept": 0})
+    with pytest.raises(ValueError, match="instead of"):
+        models.score_users(spark, source, tmp_path, tmp_path, "mine")
+    for intercept in (0.1 + 0.2, 7.0):
+        terms = dict.fromkeys(models.FEATURES, 0) | {"intercept": intercept}
+        models.publish_model(spark, source, tmp_path, "mine", terms)
+        scores = models.score_users(spark, source, tmp_path, tmp_path, "mine")
+        assert rows_of(scores) == [(1, intercept)]

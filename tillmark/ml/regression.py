@@ -41,6 +41,16 @@ class LinearModel:
         rows = [{"term": term, "coefficient": value} for term, value in terms.items()]
         return inline_table(spark, rows, "term string, coefficient double")
 
+    @classmethod
+    def from_coefficients(cls, coefficients: DataFrame, features: Sequence[str]) -> LinearModel:
+        """The model in a table of :meth:`coefficients`, which must have each term exactly once."""
+        expected = sorted([*features, "intercept"])
+        rows = coefficients.select("term", "coefficient").take(len(expected) + 1)
+        if (found := sorted(str(row.term) for row in rows)) != expected:
+            raise ValueError(f"the model has the terms {found} instead of {expected}")
+        terms = dict(rows)
+        return cls({name: terms[name] for name in features}, terms["intercept"])
+
 
 def fit_linear(df: DataFrame, features: Sequence[str], target: str) -> LinearModel:
     """Fit ``target`` on the features, with an intercept, over the rows that have all of them."""

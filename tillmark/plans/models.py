@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import inline_table
-from tillmark.functions.numbers import all_finite
+from tillmark.functions.numbers import all_finite, finite
 from tillmark.ml import classifier, features, regression
 from tillmark.ml.classifier import NeighborClassifier
+from tillmark.operators.quality import stack
 from tillmark.operators.sampling import with_split
 from tillmark.session import materialize_measured
 from tillmark.sources.store import TableStore
@@ -18,6 +21,9 @@ FEATURES = ("age", "income", "purchases_cnt", "time_on_site")
 AMOUNT = "purchase_amount"
 ACTIVE = "is_active"
 
+# The model that a fitted one is compared with unless another is supplied.
+RULE_OF_THUMB = {"intercept": 100, "age": 3, "income": 0.5, "purchases_cnt": 2, "time_on_site": 4}
+
 _IS_TEST = "split = 'test'"
 _IS_TRAIN = "split = 'train'"
 
@@ -66,6 +72,54 @@ def predict_new_users(spark: SparkSession, source: Source) -> DataFrame:
     return _estimates(users, regression.fit_linear(users, FEATURES, AMOUNT))
 
 
+def publish_model(
+    spark: SparkSession,
+    source: Source,
+    destination: str,
+    model: str = "fitted",
+    coefficients: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Store a linear model of purchase amount as the table ``model``, for later runs to score with.
+
+    It is fitted on all known users, unless ``coefficients`` gives the intercept and every slope.
+    """
+    if coefficients is None:
+        terms = fit_linear(spark, source)
+    else:
+        rows = [{"term": term, "coefficient": value} for term, value in coefficients.items()]
+        given = inline_table(spark, rows, "term string, coefficient double")
+        terms = given.withColumn("coefficient", finite("coefficient"))
+    return TableStore(spark, destination).publish({model: terms})[model]
+
+
+def score_users(
+    spark: SparkSession, source: Source, models: str, destination: str, model: str = "fitted"
+) -> DataFrame:
+    """Score every user with a stored model, and replace the table ``<model>_scores`` by the result.
+
+    ``models`` is the destination of ``publish-model``, or of ``purchase-amount-regression``, whose
+    model is named ``coefficients``. Nothing is fitted. An absent or incomplete model is refused.
+    """
+    stored = TableStore(spark, models).snapshot()[model]
+    predicted = regression.LinearModel.from_coefficients(stored, FEATURES).prediction()
+    scores = _users(spark, source).select("id", predicted.alias("predicted_amount"))
+    return TableStore(spark, destination).publish({f"{model}_scores": scores})[f"{model}_scores"]
+
+
+def score_with_stored_model(
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    supplied: Mapping[str, float] = RULE_OF_THUMB,
+) -> DataFrame:
+    """Store the fitted model and a ``supplied`` one, then score every user with both to compare."""
+    store = TableStore(spark, destination).folder.path
+    rivals = {"fitted": None, "supplied": supplied}
+    for name, coefficients in rivals.items():
+        publish_model(spark, source, store, name, coefficients)
+    return stack("model", {name: score_users(spark, source, store, store, name) for name in rivals})
+
+
 def univariate_fits(spark: SparkSession, source: Source) -> DataFrame:
     """One regression line per feature, showing how each alone relates to purchase amount."""
     return regression.univariate_fits(_users(spark, source), FEATURES, AMOUNT)
