@@ -2,7 +2,7 @@
 
 import pytest
 
-from tillmark.operators import rfm
+from tillmark.operators import quality, rfm
 from tillmark.plans import (
     attempts,
     dashboard,
@@ -24,6 +24,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """Collects the DataFrames that get materialized, whose plans a later plan no longer shows."""
+    frame, seen = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording(df):
+        seen.append(df.select("*"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return seen
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -42,11 +56,19 @@ def plan_of(capsys):
     ids=lambda report: report.__name__,
 )
 def test_no_plan_pairs_all_rows_broadcasts_blindly_or_sorts_in_one_task(
-    spark, rough_tables, many_partitions, plan_of, report
+    spark, rough_tables, many_partitions, plan_of, checkpointed, report
 ):
-    plan = plan_of(report(spark, rough_tables))
-    assert not any(node in plan for node in ("CartesianProduct", "Broadcast", "BatchEvalPython"))
-    assert not ("Window" in plan and "SinglePartition" in plan)
+    for plan in map(plan_of, [report(spark, rough_tables), *checkpointed]):
+        assert not any(n in plan for n in ("CartesianProduct", "Broadcast", "BatchEvalPython"))
+        assert not ("Window" in plan and "SinglePartition" in plan)
+
+
+def test_duplicates_are_counted_without_shuffling_whole_rows(spark, sample_tables, plan_of):
+    checks = plan_of(attempts.attempts_quality_checks(spark, sample_tables)).splitlines()
+    assert not any("Aggregate" in node and "passback_params" in node for node in checks)
+    [purchases] = read_tables(spark, sample_tables, "purchases")
+    _, found, below = plan_of(quality.profile(purchases)).partition("Expand")
+    assert found and "Exchange" not in below
 
 
 def known_buyers(spark, source):

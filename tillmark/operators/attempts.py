@@ -20,6 +20,7 @@ GRADES = (0.0, 1.0)
 
 # The service gives attempts no id, so these columns identify one.
 ATTEMPT_KEY = ("created_at", "user_id", "attempt_type", "lis_result_sourcedid")
+ATTEMPT_VERSION = ("pulled_at", "is_correct")
 
 # The fields of an attempt, any of which the launch parameters may supply.
 _FIELDS = {
@@ -54,8 +55,11 @@ def flatten(raw: DataFrame) -> DataFrame:
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:
-    """One row per attempt: its latest delivery, or the best grade among simultaneous ones."""
-    return latest_versions(deliveries, ATTEMPT_KEY, ["pulled_at", "is_correct"])
+    """One row per attempt: its latest delivery, or the greatest grade among simultaneous ones.
+
+    A null grade is the least, and NaN the greatest.
+    """
+    return latest_versions(deliveries, ATTEMPT_KEY, ATTEMPT_VERSION)
 
 
 def with_attempt_ids(flat: DataFrame) -> DataFrame:
@@ -124,7 +128,6 @@ def check_deliveries(
 
     ``created_at`` may be text or a time. It is in the future if it is later than its own pull.
     """
-    copies = quality.nan_to_null(quality.count_copies(deliveries))
     is_text = dict(deliveries.dtypes)["created_at"] == "string"
     time = parse_event_time("created_at") if is_text else F.col("created_at")
     findings = {
@@ -133,8 +136,12 @@ def check_deliveries(
         "unreadable_times": F.expr("time IS NULL"),
         "future_rows": F.expr("time > pulled_at"),
     }
-    marked = copies.withColumn("time", time).withColumns(findings)
-    per_key = marked.groupBy(*per, *key).agg(
+    # Digests stand in for the key and the row, so that no long text is shuffled.
+    digests = {"key": quality.row_digest(key), "row": quality.row_digest(deliveries.columns)}
+    marked = quality.nan_to_null(deliveries.withColumns(digests)).withColumn("time", time)
+    narrow = marked.withColumns(findings).select(*per, *digests, "time", *findings)
+    copies = quality.count_copies(narrow)
+    per_key = copies.groupBy(*per, "key").agg(
         F.expr("sum(copies) AS rows"),
         F.expr("count(*) AS versions"),
         F.expr("max(time) AS latest"),
@@ -151,11 +158,6 @@ def check_deliveries(
 
 def domain_violations(raw: DataFrame) -> DataFrame:
     """Each attempt type (``bad_type``) and grade (``bad_grade``) that is not allowed, with rows."""
-    types = quality.check_domain(raw, "attempt_type", ATTEMPT_TYPES, allow_null=False)
-    grades = quality.check_domain(raw, "is_correct", GRADES, allow_null=True)
-    both = {
-        "attempt_type": types.withColumnRenamed("value", "bad_type"),
-        "is_correct": grades.withColumnRenamed("value", "bad_grade"),
-    }
-    stacked = quality.stack("column_name", both)
-    return stacked.select("column_name", "bad_type", "bad_grade", "row_count")
+    domains = {"attempt_type": (ATTEMPT_TYPES, False), "is_correct": (GRADES, True)}
+    invalid = quality.check_domains(raw, domains)
+    return invalid.toDF("column_name", "bad_type", "bad_grade", "row_count")

@@ -13,7 +13,6 @@ from tillmark.functions.numbers import parse_amount
 from tillmark.functions.sketches import distinct_sketch
 from tillmark.functions.text import quoted, text_literal
 from tillmark.functions.times import Moment, time_literal
-from tillmark.operators.distributions import value_counts
 from tillmark.operators.joins import with_totals
 from tillmark.session import materialize_measured
 
@@ -54,8 +53,17 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS copies"))
 
 
-def _copies_where(condition: str = "true") -> str:
-    return f"coalesce(sum(if({condition}, copies, 0)), 0)"
+def _digest_halves(columns: Sequence[str]) -> str:
+    fields = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return f"xxhash64(0, {fields}), xxhash64(1, {fields})"
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that identify the values of some columns, and are far cheaper to shuffle.
+
+    The chance that any two of a trillion different rows share a digest is about 1 in 10**15.
+    """
+    return F.expr(f"struct({_digest_halves(columns)})")
 
 
 def _is_future(column: str, kind: str, as_of: Moment) -> str:
@@ -66,23 +74,24 @@ def _is_future(column: str, kind: str, as_of: Moment) -> str:
 def profile(df: DataFrame, as_of: Moment | None = None) -> DataFrame:
     """Per column: type, missing and distinct values, with the table's size and duplicate rows.
 
-    Given ``as_of``, ``future_values`` also counts the later times in each time column.
+    Given ``as_of``, ``future_values`` also counts the later times in each time column. One scan
+    gives all of it, and rows are compared by their :func:`row_digest`.
     """
 
     def measures(column: str, kind: str) -> dict[str, str]:
         found = {
             "data_type": text_literal(kind),
-            "row_count": _copies_where(),
+            "row_count": "count(*)",
             "column_count": str(len(df.columns)),
-            "missing": _copies_where(f"{column} IS NULL"),
+            "missing": f"count(*) - count({column})",
             "distinct_values": f"count(DISTINCT {column})",
-            "duplicate_rows": f"{_copies_where()} - count(*)",
+            "duplicate_rows": f"count(*) - count(DISTINCT {_digest_halves(df.columns)})",
         }
         if as_of is not None:
-            found["future_values"] = _copies_where(_is_future(column, kind, as_of))
+            found["future_values"] = f"count_if({_is_future(column, kind, as_of)})"
         return found
 
-    return per_column(count_copies(nan_to_null(df)), df.dtypes, measures)
+    return per_column(nan_to_null(df), df.dtypes, measures)
 
 
 def table_overview(df: DataFrame, as_of: Moment) -> DataFrame:
@@ -116,9 +125,9 @@ def quick_profile(df: DataFrame) -> DataFrame:
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row on whether ``keys`` identify the rows: how many keys repeat, and how often."""
     return count_copies(df.select(*keys)).selectExpr(
-        f"{_copies_where()} AS row_count",
+        "coalesce(sum(copies), 0) AS row_count",
         "count_if(copies > 1) AS repeated_keys",
-        f"{_copies_where()} - count(*) AS surplus_rows",
+        "coalesce(sum(copies - 1), 0) AS surplus_rows",
         "count_if(copies > 1) = 0 AS key_unique",
     )
 
@@ -128,10 +137,21 @@ def outside_domain(column: str, allowed: Sequence[Any], allow_null: bool) -> Col
     return F.coalesce(~F.col(column).isin(*allowed), F.lit(not allow_null))
 
 
-def check_domain(df: DataFrame, column: str, allowed: Sequence[Any], allow_null: bool) -> DataFrame:
-    """Each invalid ``value`` of a column with its ``row_count``. NaN counts as null."""
-    invalid = nan_to_null(df).where(outside_domain(column, allowed, allow_null))
-    return value_counts(invalid, column)
+def check_domains(df: DataFrame, domains: Mapping[str, tuple[Sequence[Any], bool]]) -> DataFrame:
+    """Each invalid value with its ``column_name`` and ``row_count``, from one scan.
+
+    ``domains`` gives each column its allowed values, and whether null is allowed. NaN counts as
+    null. A value stands under its own column's name, and the other columns are null.
+    """
+
+    def finding(name: str) -> Column:
+        values = (F.when(F.lit(other == name), F.col(other)).alias(other) for other in domains)
+        named = F.struct(F.lit(name).alias("column_name"), *values)
+        return F.when(outside_domain(name, *domains[name]), named)
+
+    invalid = nan_to_null(df).select(F.inline(F.array(*map(finding, domains))))
+    counted = invalid.where("column_name IS NOT NULL").groupBy("column_name", *domains)
+    return counted.agg(F.count("*").alias("row_count"))
 
 
 def future_rows(df: DataFrame, column: str, as_of: Moment) -> DataFrame:
