@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 from fractions import Fraction
 
@@ -29,15 +29,21 @@ class AbcRule:
 
     a_limit: float
     b_limit: float
-    inclusive: bool
+    inclusive: bool = field(default=True, kw_only=True)
+
+    def __post_init__(self) -> None:
+        if self.a_limit > self.b_limit:
+            raise ValueError("class A cannot end after class B")
 
 
 # The limits used for marketplace revenue and for a shop's assortment.
-REVENUE_RULE = AbcRule(0.8, 0.9, inclusive=True)
-ASSORTMENT_RULE = AbcRule(0.8, 0.95, inclusive=False)
+REVENUE_LIMITS = (0.8, 0.9)
+ASSORTMENT_LIMITS = (0.8, 0.95)
+REVENUE_RULE = AbcRule(*REVENUE_LIMITS)
+ASSORTMENT_RULE = AbcRule(*ASSORTMENT_LIMITS, inclusive=False)
 
 # The greatest coefficient of variation of classes X and Y.
-XYZ_BOUNDS = (0.3, 0.7)
+XYZ_LIMITS = (0.3, 0.7)
 
 # Enough digits to tell real differences from floating-point noise at a class bound.
 _CV_DIGITS = 12
@@ -119,7 +125,7 @@ def abc_multi(
     return classed.select(*totals.columns, combined.alias("abc_combined"))
 
 
-def xyz_classify(monthly: DataFrame, key: str, bounds: Sequence[float] = XYZ_BOUNDS) -> DataFrame:
+def xyz_classify(monthly: DataFrame, key: str, bounds: Sequence[float] = XYZ_LIMITS) -> DataFrame:
     """Class each key of :func:`monthly_revenue` by the coefficient of variation of its months.
 
     Undated rows count toward ``revenue`` only, and months that net to 0 are skipped. With fewer
@@ -138,9 +144,15 @@ def xyz_classify(monthly: DataFrame, key: str, bounds: Sequence[float] = XYZ_BOU
     return spread.select("*", cv.alias("cv"), xyz.alias("xyz"))
 
 
-def abc_xyz(monthly: DataFrame, key: str) -> DataFrame:
+def abc_xyz(
+    monthly: DataFrame,
+    key: str,
+    abc_limits: Sequence[float] = REVENUE_LIMITS,
+    xyz_limits: Sequence[float] = XYZ_LIMITS,
+) -> DataFrame:
     """Both classes of each key of :func:`monthly_revenue`, and their pair ``abc_xyz``, as 'AY'."""
-    classes = abc_classify(xyz_classify(monthly, key), key)
+    rule = AbcRule(*abc_limits)
+    classes = abc_classify(xyz_classify(monthly, key, xyz_limits), key, rule=rule)
     return classes.withColumn("abc_xyz", F.concat("abc", "xyz"))
 
 
@@ -159,3 +171,16 @@ def month_matrix(monthly: DataFrame, key: str) -> DataFrame:
         for month in range(1, 13)
     ]
     return monthly.where("month IS NOT NULL").groupBy(key).agg(*cells)
+
+
+def class_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How members moved between two classings, each of a key, its class and its revenue.
+
+    Gives ``members`` and their revenue in both states, per ``class_before`` and ``class_after``. A
+    member that one state lacks has a null class and no revenue there.
+    """
+    old = before.toDF("member", "class_before", "revenue_before")
+    new = after.toDF("member", "class_after", "revenue_after")
+    both = old.join(new, "member", "full")
+    sums = (total(name, _scale(both, name)).alias(name) for name in both.columns[2::2])
+    return both.groupBy("class_before", "class_after").agg(F.count("*").alias("members"), *sums)

@@ -6,6 +6,7 @@ receipt weighs no more in the join than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import percent, rounded_ratio, total
 from tillmark.functions.times import parse_day, within
-from tillmark.operators.assortment import ASSORTMENT_RULE, abc_multi
+from tillmark.operators.assortment import ASSORTMENT_LIMITS, AbcRule, abc_multi
 from tillmark.operators.joins import with_totals
 from tillmark.operators.ordering import rank_rows
 
@@ -98,10 +99,10 @@ def promo_split(sales: DataFrame, category: str) -> DataFrame:
     return with_totals(kinds, all_units="sum(units)").select("sale_kind", "units", share)
 
 
-def subcategory_abc(sales: DataFrame) -> DataFrame:
+def subcategory_abc(sales: DataFrame, limits: Sequence[float] = ASSORTMENT_LIMITS) -> DataFrame:
     """ABC classes of subcategories, pooled across categories, by units and then by revenue."""
     totals = _sales_by(sales, "subcategory").select("subcategory", "units", "revenue")
-    return abc_multi(totals, "subcategory", ["units", "revenue"], ASSORTMENT_RULE)
+    return abc_multi(totals, "subcategory", ["units", "revenue"], AbcRule(*limits, inclusive=False))
 
 
 def average_receipt(lines: DataFrame, day: date | str) -> DataFrame:

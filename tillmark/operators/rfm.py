@@ -1,12 +1,13 @@
 """Scoring buyers by recency, frequency and monetary value.
 
-Scores come from comparing each buyer with six tertile edges, so buyers are never sorted.
+Scores come from comparing each buyer with the edges of the bins, so buyers are never sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from tillmark.functions.numbers import total
 from tillmark.functions.text import case_buckets, map_values
 from tillmark.functions.times import EPOCH, elapsed_days, time_literal
 from tillmark.operators.ordering import top_rows
-from tillmark.operators.quantiles import order_statistics
+from tillmark.operators.quantiles import OrderStatistic, order_statistics
 from tillmark.session import materialize_measured
 
 # The codes that marketing acts on. Every other code is 'other'.
@@ -28,17 +29,18 @@ ACTION_GROUPS = {
     "rare_valuable": ("133", "313", "231"),
 }
 
-_SCORES = (1, 2, 3)
+BINS = 3
+
+_MOST_BINS = 9
 _SKETCH_ACCURACY = 1000
-_EXACT_IN_A_DOUBLE = 2**53
 
 
 class _Edges(NamedTuple):
-    """The two inner tertile edges of each order. Frequency is ordered with the buyer's id."""
+    """The inner edges of each order. Frequency is ordered with the buyer's id."""
 
-    recency: Sequence[int] = (0, 0)
-    frequency: Sequence[tuple[int, int]] = ((0, 0), (0, 0))
-    monetary: Sequence[Decimal | float] = (0, 0)
+    recency: Sequence[int]
+    frequency: Sequence[tuple[int, int]]
+    monetary: Sequence[Decimal | float]
 
 
 def buyer_totals(purchases: DataFrame) -> DataFrame:
@@ -87,41 +89,50 @@ def rfm_metrics(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     return with_recency(buyers, time_literal(found["latest"] or EPOCH)).drop("last_purchase")
 
 
-def rfm_scores(metrics: DataFrame, approximate: bool = False) -> DataFrame:
-    """Add tertile scores ``r``, ``f`` and ``m``, 3 being best, to the buyers that have a recency.
+def rfm_scores(metrics: DataFrame, bins: int = BINS, approximate: bool = False) -> DataFrame:
+    """Add scores ``r``, ``f`` and ``m``, from 1 to the best ``bins``, to buyers with a recency.
 
-    Edge k is the value at zero-based position ``(n - 1) * k // 3`` and closes its tertile. Equal
+    Edge k is the value at zero-based position ``(n - 1) * k // bins`` and closes its bin. Equal
     recencies and equal sums score alike; equal frequencies are split by ``user_id``. Approximate
-    edges take two scans at any size and are off by well under one percent of the buyers.
+    edges come from one sketch of each measure, and are off by about a thousandth of the buyers.
     """
+    if not 2 <= bins <= _MOST_BINS:
+        raise ValueError(f"bins must lie between 2 and {_MOST_BINS}")
     dated = metrics.where(F.col("recency").isNotNull())
-    edges = _approximate_edges(dated) if approximate else _exact_edges(dated)
+    edges = (_approximate_edges if approximate else _exact_edges)(dated, bins)
+    if edges is None:
+        return dated.withColumns(dict.fromkeys("rfm", F.lit(1)))
 
     def pair(frequency: str | int, user_id: str | int) -> Column:
         return F.expr(f"struct(bigint({frequency}) AS times, bigint({user_id}) AS id)")
 
-    own_pair = pair("frequency", "user_id")
+    own_pair, scores = pair("frequency", "user_id"), range(1, bins + 1)
     return dated.select(
         "*",
-        case_buckets(F.col("recency"), edges.recency, _SCORES[::-1]).alias("r"),
-        case_buckets(own_pair, [pair(*edge) for edge in edges.frequency], _SCORES).alias("f"),
-        case_buckets(F.col("monetary"), edges.monetary, _SCORES).alias("m"),
+        case_buckets(F.col("recency"), edges.recency, scores[::-1]).alias("r"),
+        case_buckets(own_pair, [pair(*edge) for edge in edges.frequency], scores).alias("f"),
+        case_buckets(F.col("monetary"), edges.monetary, scores).alias("m"),
     )
 
 
 def with_action_groups(
-    scores: DataFrame, groups: Mapping[str, Sequence[str]] = ACTION_GROUPS
+    scores: DataFrame, bins: int = BINS, groups: Mapping[str, Sequence[str]] = ACTION_GROUPS
 ) -> DataFrame:
-    """Add the three-digit ``rfm`` code and its ``action_group``."""
-    code = F.concat_ws("", "r", "f", "m")
-    group = map_values(code, {listed: name for name, codes in groups.items() for listed in codes})
-    return scores.withColumns({"rfm": code, "action_group": F.coalesce(group, F.lit("other"))})
+    """Add the three-digit ``rfm`` code and its ``action_group``.
+
+    Groups list codes of tertiles. With other ``bins``, a bin counts as the tertile of its middle.
+    """
+    tertiles = F.concat_ws("", *(F.expr(f"(6 * {name} - 3) DIV {2 * bins} + 1") for name in "rfm"))
+    group = map_values(tertiles, {code: name for name, codes in groups.items() for code in codes})
+    return scores.withColumns(
+        {"rfm": F.concat_ws("", *"rfm"), "action_group": F.coalesce(group, F.lit("other"))}
+    )
 
 
 def code_distribution(coded: DataFrame) -> DataFrame:
     """``buyers`` per code of :func:`with_action_groups`, with its ``position`` from the top."""
     counts = coded.groupBy("rfm").agg(F.count("*").alias("buyers"))
-    every_code = len(_SCORES) ** 3
+    every_code = _MOST_BINS**3
     ranked = top_rows(counts, [F.desc("buyers"), "rfm"], every_code)
     return ranked.select("rfm", "buyers", "position")
 
@@ -136,60 +147,45 @@ def group_summary(coded: DataFrame) -> DataFrame:
     )
 
 
-def _edge_ranks(size: int) -> list[int]:
-    return [(size - 1) * k // 3 for k in (1, 2)]
+def _edge_ranks(size: int, bins: int) -> list[int]:
+    return [(size - 1) * k // bins for k in range(1, bins)]
 
 
-def _id_at_frequency(frequency: int) -> Column:
-    return F.when(F.col("frequency") == frequency, F.col("user_id"))
+def _with_tie_ids(buyers: DataFrame, cuts: Sequence[OrderStatistic]) -> list[tuple[int, int]]:
+    """An edge falls among many buyers of one frequency; the ties before it say at whose id."""
+    named = {f"edge{number}": cut for number, cut in enumerate(cuts)}
+    tied = buyers.selectExpr(
+        *(f"if(frequency = {cut.value}, user_id, NULL) AS {name}" for name, cut in named.items())
+    )
+    ids = order_statistics(
+        tied, {name: lambda _, rank=cut.ties_before: [rank] for name, cut in named.items()}
+    )
+    return [(cut.value, ids[name].picks[0].value) for name, cut in named.items()]
 
 
-def _exact_edges(buyers: DataFrame) -> _Edges:
-    found = order_statistics(buyers, dict.fromkeys(_Edges._fields, _edge_ranks))
+def _exact_edges(buyers: DataFrame, bins: int) -> _Edges | None:
+    found = order_statistics(buyers, dict.fromkeys(_Edges._fields, partial(_edge_ranks, bins=bins)))
     if not found["frequency"].size:
-        return _Edges()
-
-    # An edge falls among many buyers of one frequency; the ties before it say at whose id.
-    cuts = dict(zip(("lower", "upper"), found["frequency"].picks))
-    tied = buyers.select(*(_id_at_frequency(cut.value).alias(name) for name, cut in cuts.items()))
-    ids = order_statistics(
-        tied, {name: lambda _, rank=cut.ties_before: [rank] for name, cut in cuts.items()}
-    )
+        return None
     return _Edges(
         recency=[pick.value for pick in found["recency"].picks],
-        frequency=[(cut.value, ids[name].picks[0].value) for name, cut in cuts.items()],
+        frequency=_with_tie_ids(buyers, found["frequency"].picks),
         monetary=[pick.value for pick in found["monetary"].picks],
     )
 
 
-def _approximate_edges(buyers: DataFrame) -> _Edges:
-    def sketch(value: Column | str, shares: Sequence[float]) -> Column:
-        return F.percentile_approx(value, array_literal(shares, "double"), _SKETCH_ACCURACY)
-
-    thirds = (1 / 3, 2 / 3)
-    size, widest_id, recency, frequency, monetary = buyers.agg(
-        F.count("*"),
-        F.max(F.abs(F.col("user_id").cast("double"))),
-        sketch("recency", thirds),
-        sketch("frequency", thirds),
-        sketch(F.col("monetary").cast("double"), thirds),
-    ).first()
-    # A sketch holds doubles, which blur neighbouring ids above 2**53. Among few buyers that
-    # could move an edge too far, and exact edges are cheap there anyway.
-    if not size or widest_id / _EXACT_IN_A_DOUBLE > size / _SKETCH_ACCURACY:
-        return _exact_edges(buyers)
-
-    grid = [step / _SKETCH_ACCURACY for step in range(_SKETCH_ACCURACY + 1)]
-    ties = [
-        F.struct(
-            F.count_if(F.col("frequency") < value).alias("before"),
-            F.count(_id_at_frequency(value)).alias("tied"),
-            sketch(_id_at_frequency(value), grid).alias("ids"),
+def _approximate_edges(buyers: DataFrame, bins: int) -> _Edges | None:
+    shares = array_literal([k / bins for k in range(1, bins)], "double")
+    measures = ("recency", "frequency", F.col("monetary").cast("double"))
+    sketches = (F.percentile_approx(measure, shares, _SKETCH_ACCURACY) for measure in measures)
+    size, recency, frequency, monetary = buyers.agg(F.count("*"), *sketches).first()
+    if not size:
+        return None
+    ties = (f"array(count_if(frequency < {n}), count_if(frequency = {n}))" for n in frequency)
+    cuts = [
+        OrderStatistic(value, min(max(rank - before, 0), tied - 1))
+        for value, rank, (before, tied) in zip(
+            frequency, _edge_ranks(size, bins), buyers.selectExpr(*ties).first()
         )
-        for value in frequency
     ]
-    pairs = []
-    for value, rank, tie in zip(frequency, _edge_ranks(size), buyers.agg(*ties).first()):
-        step = round((rank - tie.before + 0.5) / tie.tied * _SKETCH_ACCURACY)
-        pairs.append((value, tie.ids[min(max(step, 0), _SKETCH_ACCURACY)]))
-    return _Edges(recency, pairs, monetary)
+    return _Edges(recency, _with_tie_ids(buyers, cuts), monetary)

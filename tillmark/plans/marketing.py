@@ -1,78 +1,107 @@
-"""Marketing reports over ``platform_users``, ``user_entries`` and ``marketing_metrics``."""
+"""Marketing reports over ``platform_users``, ``user_entries`` and ``marketing_metrics``.
+
+Accounts with an id below ``first_account`` are test accounts. ``click_bounds`` are the most clicks
+that a low and a medium activity user can have.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators import marketing
+from tillmark.operators.marketing import CLICK_BOUNDS, FIRST_REAL_ACCOUNT
 from tillmark.session import materialize, run_together
 from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, read_table, read_tables
 
 
-def _account_totals(spark: SparkSession, source: Source) -> DataFrame:
+def _account_totals(spark: SparkSession, source: Source, first_account: int) -> DataFrame:
     metrics, users = read_tables(spark, source, "marketing_metrics", "platform_users")
-    return marketing.account_totals(metrics, marketing.eligible_accounts(users))
+    return marketing.account_totals(metrics, marketing.eligible_accounts(users, first_account))
 
 
 def _user_totals(spark: SparkSession, source: Source) -> DataFrame:
     return marketing.user_totals(read_table(spark, source, "marketing_metrics"))
 
 
-def _real_accounts(spark: SparkSession, source: Source) -> DataFrame:
+def _real_accounts(spark: SparkSession, source: Source, first_account: int) -> DataFrame:
     return marketing.real_accounts(read_table(spark, source, "platform_users"))
 
 
-def user_marketing_totals(spark: SparkSession, source: Source) -> DataFrame:
+def user_marketing_totals(
+    spark: SparkSession, source: Source, first_account: int = FIRST_REAL_ACCOUNT
+) -> DataFrame:
     """Impressions, clicks, leads, purchases, spend and revenue of each active account."""
-    return marketing.exposure_and_return(_account_totals(spark, source))
+    return marketing.exposure_and_return(_account_totals(spark, source, first_account))
 
 
-def cohort_conversions(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_conversions(
+    spark: SparkSession, source: Source, first_account: int = FIRST_REAL_ACCOUNT
+) -> DataFrame:
     """Seven funnel rates per registration cohort, to show where prospects are lost."""
-    return marketing.cohort_conversions(_account_totals(spark, source))
+    return marketing.cohort_conversions(_account_totals(spark, source, first_account))
 
 
-def cohort_engagement(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_engagement(
+    spark: SparkSession, source: Source, first_account: int = FIRST_REAL_ACCOUNT
+) -> DataFrame:
     """Mean time on site, pages per session and bounce rate per registration cohort."""
-    return marketing.cohort_engagement(_account_totals(spark, source))
+    return marketing.cohort_engagement(_account_totals(spark, source, first_account))
 
 
-def cohort_sessions(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_sessions(
+    spark: SparkSession, source: Source, first_account: int = FIRST_REAL_ACCOUNT
+) -> DataFrame:
     """How many of each cohort visit, and how often."""
     entries, users = read_tables(spark, source, "user_entries", "platform_users")
     visits = entries.withColumn("visits", F.lit(1))
-    return marketing.cohort_sessions(visits, marketing.eligible_accounts(users))
+    return marketing.cohort_sessions(visits, marketing.eligible_accounts(users, first_account))
 
 
-def click_segments(spark: SparkSession, source: Source) -> DataFrame:
+def click_segments(
+    spark: SparkSession, source: Source, click_bounds: Sequence[int] = CLICK_BOUNDS
+) -> DataFrame:
     """Every user's click total, click quartile and low, medium or high segment."""
-    return marketing.click_segments(_user_totals(spark, source))
+    return marketing.click_segments(_user_totals(spark, source), click_bounds)
 
 
-def cohort_segment_counts(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_segment_counts(
+    spark: SparkSession,
+    source: Source,
+    first_account: int = FIRST_REAL_ACCOUNT,
+    click_bounds: Sequence[int] = CLICK_BOUNDS,
+) -> DataFrame:
     """The low, medium and high activity accounts of each cohort."""
-    return marketing.cohort_segment_counts(_account_totals(spark, source))
+    totals = _account_totals(spark, source, first_account)
+    return marketing.cohort_segment_counts(totals, click_bounds)
 
 
-def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, source: Source, first_account: int = FIRST_REAL_ACCOUNT
+) -> DataFrame:
     """The share of each cohort that comes back in each later month."""
     entries, users = read_tables(spark, source, "user_entries", "platform_users")
     visits = marketing.monthly_visits(entries)
-    return marketing.cohort_retention(visits, marketing.eligible_accounts(users))
+    return marketing.cohort_retention(visits, marketing.eligible_accounts(users, first_account))
 
 
-def active_user_share(spark: SparkSession, source: Source) -> DataFrame:
+def active_user_share(
+    spark: SparkSession, source: Source, first_account: int = FIRST_REAL_ACCOUNT
+) -> DataFrame:
     """How many accounts were activated and how many were not."""
-    return marketing.active_share(_real_accounts(spark, source))
+    return marketing.active_share(_real_accounts(spark, source, first_account))
 
 
-def new_users_by_month(spark: SparkSession, source: Source) -> DataFrame:
+def new_users_by_month(
+    spark: SparkSession, source: Source, first_account: int = FIRST_REAL_ACCOUNT
+) -> DataFrame:
     """Registrations per calendar month, activated or not."""
-    return marketing.registrations(_real_accounts(spark, source)).drop("active_accounts")
+    accounts = _real_accounts(spark, source, first_account)
+    return marketing.registrations(accounts).drop("active_accounts")
 
 
 def aov_roi(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,13 +111,22 @@ def aov_roi(spark: SparkSession, source: Source) -> DataFrame:
     return marketing.overall_returns(metrics.withColumnsRenamed(as_totals))
 
 
-def segment_aov_roi(spark: SparkSession, source: Source) -> DataFrame:
+def segment_aov_roi(
+    spark: SparkSession,
+    source: Source,
+    first_account: int = FIRST_REAL_ACCOUNT,
+    click_bounds: Sequence[int] = CLICK_BOUNDS,
+) -> DataFrame:
     """Average order value and return on spend per cohort and click segment."""
-    return marketing.segment_returns(_account_totals(spark, source))
+    return marketing.segment_returns(_account_totals(spark, source, first_account), click_bounds)
 
 
 def marketing_report_suite(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    first_account: int = FIRST_REAL_ACCOUNT,
+    click_bounds: Sequence[int] = CLICK_BOUNDS,
 ) -> DataFrame:
     """Publish all nine marketing reports in one commit, and return a scorecard per cohort.
 
@@ -98,7 +136,8 @@ def marketing_report_suite(
     users, entries, metrics = read_tables(
         spark, source, "platform_users", "user_entries", "marketing_metrics"
     )
-    everyone, accounts = marketing.real_accounts(users), marketing.eligible_accounts(users)
+    everyone = marketing.real_accounts(users, first_account)
+    accounts = marketing.eligible_accounts(users, first_account)
     flagged = accounts.withColumn("is_eligible", F.lit(True))
     shared = (
         marketing.user_totals(metrics).join(flagged, "user_id", "left"),
@@ -114,7 +153,7 @@ def marketing_report_suite(
             "conversions": marketing.cohort_conversions(totals),
             "engagement": marketing.cohort_engagement(totals),
             "sessions": marketing.cohort_sessions(visits, accounts),
-            "click_segments": marketing.cohort_segment_counts(totals),
+            "click_segments": marketing.cohort_segment_counts(totals, click_bounds),
             "retention": marketing.cohort_retention(visits, accounts),
             "active_share": marketing.active_share(everyone),
             "new_users": joined.drop("active_accounts"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import assortment, quality, retail
+from tillmark.operators.assortment import ASSORTMENT_LIMITS, REVENUE_LIMITS, XYZ_LIMITS
 from tillmark.session import materialize
 from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, read_table, read_tables
@@ -54,17 +57,24 @@ def daily_receipts(spark: SparkSession, source: Source) -> DataFrame:
     return retail.daily_receipts(read_table(spark, source, "order_lines"))
 
 
-def subcategory_abc(spark: SparkSession, source: Source) -> DataFrame:
+def subcategory_abc(
+    spark: SparkSession, source: Source, abc_limits: Sequence[float] = ASSORTMENT_LIMITS
+) -> DataFrame:
     """ABC classes of subcategories by units and by revenue, as one code."""
-    return retail.subcategory_abc(_sales(spark, source))
+    return retail.subcategory_abc(_sales(spark, source), abc_limits)
 
 
-def product_abc_xyz(spark: SparkSession, source: Source) -> DataFrame:
+def product_abc_xyz(
+    spark: SparkSession,
+    source: Source,
+    abc_limits: Sequence[float] = REVENUE_LIMITS,
+    xyz_limits: Sequence[float] = XYZ_LIMITS,
+) -> DataFrame:
     """How much each product contributes and how steadily it sells, for stock planning."""
     lines = read_table(spark, source, "order_lines")
     priced = lines.selectExpr("*", f"{retail.LINE_REVENUE} AS paid")
     monthly = assortment.monthly_revenue(priced, "product_id", "accepted_at", "paid")
-    classes = assortment.abc_xyz(monthly, "product_id")
+    classes = assortment.abc_xyz(monthly, "product_id", abc_limits, xyz_limits)
     return classes.select("product_id", "revenue", "abc", "cv", "xyz")
 
 
@@ -85,6 +95,7 @@ def retail_sales_report(
     destination: str | None = None,
     day: str = RECEIPT_DAY,
     category: str = PROMO_CATEGORY,
+    abc_limits: Sequence[float] = ASSORTMENT_LIMITS,
 ) -> DataFrame:
     """Publish the retail report, and return its table of categories.
 
@@ -98,7 +109,7 @@ def retail_sales_report(
         {
             "category_sales": lambda: retail.category_report(sales),
             "subcategory_units": lambda: retail.ranked_units(sales, "category", "subcategory"),
-            "subcategory_abc": lambda: retail.subcategory_abc(sales),
+            "subcategory_abc": lambda: retail.subcategory_abc(sales, abc_limits),
             "average_receipt": receipt,
             "promo_split": retail.promo_split(sales, category),
         }

@@ -1,12 +1,19 @@
-"""Which categories and which buyers matter most: ABC, XYZ and RFM over marketplace purchases."""
+"""Which categories and which buyers matter most: ABC, XYZ and RFM over marketplace purchases.
+
+``abc_limits`` are the running shares at which classes A and B end, ``xyz_limits`` the greatest
+coefficients of variation of X and Y, and ``bins`` the number of scores for each RFM measure.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import parse_amount, total
 from tillmark.operators import assortment, cleaning, quality, rfm
+from tillmark.operators.assortment import REVENUE_LIMITS, XYZ_LIMITS, AbcRule
 from tillmark.operators.imputation import impute_medians
 from tillmark.operators.joins import keep_known
 from tillmark.plans.sheets import SHEET_DATE, known_shopper_ids
@@ -15,6 +22,7 @@ from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, open_source, read_table, read_tables
 
 _STABILITY = ("avg_revenue", "std_revenue", "cv", "xyz")
+_CLASSES = ("category", "revenue", "running_share", "abc", *_STABILITY, "abc_xyz")
 
 
 def _category_months(purchases: DataFrame, pool_years: bool = True) -> DataFrame:
@@ -49,21 +57,44 @@ def pareto_curve(spark: SparkSession, source: Source) -> DataFrame:
     return _pareto_points(assortment.abc_classify(totals, "category"))
 
 
-def xyz_by_calendar_month(spark: SparkSession, source: Source) -> DataFrame:
+def xyz_by_calendar_month(
+    spark: SparkSession, source: Source, xyz_limits: Sequence[float] = XYZ_LIMITS
+) -> DataFrame:
     """How steady each category's revenue is, with every year's months kept apart."""
     dated = read_table(spark, source, "purchases").where("purchase_date IS NOT NULL")
-    classes = assortment.xyz_classify(_category_months(dated, pool_years=False), "category")
+    monthly = _category_months(dated, pool_years=False)
+    classes = assortment.xyz_classify(monthly, "category", xyz_limits)
     return classes.select("category", "months", *_STABILITY)
 
 
-def abc_xyz_class_shares(spark: SparkSession, source: Source) -> DataFrame:
-    """How many categories fall in each ABC, XYZ and combined class."""
+def category_classes(
+    spark: SparkSession,
+    source: Source,
+    abc_limits: Sequence[float] = REVENUE_LIMITS,
+    xyz_limits: Sequence[float] = XYZ_LIMITS,
+) -> DataFrame:
+    """Each category's ABC class by revenue, its XYZ class by stability, and the pair of them."""
     monthly = _category_months(read_table(spark, source, "purchases"))
-    return _class_shares(assortment.abc_xyz(monthly, "category"))
+    return assortment.abc_xyz(monthly, "category", abc_limits, xyz_limits).select(*_CLASSES)
+
+
+def abc_xyz_class_shares(
+    spark: SparkSession,
+    source: Source,
+    abc_limits: Sequence[float] = REVENUE_LIMITS,
+    xyz_limits: Sequence[float] = XYZ_LIMITS,
+) -> DataFrame:
+    """How many categories fall in each ABC, XYZ and combined class."""
+    return _class_shares(category_classes(spark, source, abc_limits, xyz_limits))
 
 
 def abc_xyz_analysis(
-    spark: SparkSession, source: Source, destination: str | None = None, as_of: str = SHEET_DATE
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    as_of: str = SHEET_DATE,
+    abc_limits: Sequence[float] = REVENUE_LIMITS,
+    xyz_limits: Sequence[float] = XYZ_LIMITS,
 ) -> DataFrame:
     """Class the categories by contribution and by stability, publish the analysis, and return them.
 
@@ -74,10 +105,9 @@ def abc_xyz_analysis(
 
     def analysis() -> dict[str, DataFrame]:
         monthly = materialize(_category_months(purchases))
-        classes = assortment.abc_xyz(monthly, "category")
-        columns = ["category", "revenue", "running_share", "abc", *_STABILITY, "abc_xyz"]
+        classes = assortment.abc_xyz(monthly, "category", abc_limits, xyz_limits)
         return {
-            "category_classes": classes.select(columns),
+            "category_classes": classes.select(*_CLASSES),
             "pareto_curve": _pareto_points(classes),
             "month_matrix": assortment.month_matrix(monthly, "category"),
             "class_shares": _class_shares(classes),
@@ -89,15 +119,19 @@ def abc_xyz_analysis(
     return change["category_classes"]
 
 
-def buyer_abc(spark: SparkSession, source: Source) -> DataFrame:
+def buyer_abc(
+    spark: SparkSession, source: Source, abc_limits: Sequence[float] = REVENUE_LIMITS
+) -> DataFrame:
     """ABC classes and the Pareto curve over all buyers, to find those who bring most revenue."""
     totals = assortment.revenue_by(read_table(spark, source, "purchases"), "user_id", "amount")
-    classes = assortment.abc_classify(totals, "user_id")
+    classes = assortment.abc_classify(totals, "user_id", rule=AbcRule(*abc_limits))
     buyer_share = F.col("key_share").alias("buyer_share")
     return classes.select("user_id", "revenue", "position", buyer_share, "running_share", "abc")
 
 
-def raw_to_category_abc(spark: SparkSession, source: Source) -> DataFrame:
+def raw_to_category_abc(
+    spark: SparkSession, source: Source, abc_limits: Sequence[float] = REVENUE_LIMITS
+) -> DataFrame:
     """ABC classes of categories straight from the sheet, with how many amounts were filled in."""
     marked = read_table(spark, source, "purchases_raw").select(
         "id",
@@ -111,7 +145,7 @@ def raw_to_category_abc(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("category")
         .agg(total("amount").alias("revenue"), F.count_if("filled").alias("filled_amounts"))
     )
-    classes = assortment.abc_classify(totals, "category")
+    classes = assortment.abc_classify(totals, "category", rule=AbcRule(*abc_limits))
     return classes.select(*totals.columns, "running_share", "abc")
 
 
@@ -127,23 +161,32 @@ def raw_to_rfm_metrics(spark: SparkSession, source: Source, as_of: str = SHEET_D
     return rfm.rfm_metrics(purchases, known_shopper_ids(tables))
 
 
-def rfm_distribution(spark: SparkSession, source: Source) -> DataFrame:
+def scored_buyers(spark: SparkSession, source: Source, bins: int = rfm.BINS) -> DataFrame:
+    """Each known buyer's three scores from 1 to ``bins``, their code and their action group."""
+    return rfm.with_action_groups(rfm.rfm_scores(rfm_metrics(spark, source), bins), bins)
+
+
+def rfm_distribution(spark: SparkSession, source: Source, bins: int = rfm.BINS) -> DataFrame:
     """The number of buyers per RFM code, commonest first."""
-    return rfm.code_distribution(rfm.with_action_groups(rfm.rfm_scores(rfm_metrics(spark, source))))
+    return rfm.code_distribution(scored_buyers(spark, source, bins))
 
 
-def rfm_groups(spark: SparkSession, source: Source) -> DataFrame:
+def rfm_groups(spark: SparkSession, source: Source, bins: int = rfm.BINS) -> DataFrame:
     """The size, spend and typical habits of each action group, for sizing campaigns."""
-    return rfm.group_summary(rfm.with_action_groups(rfm.rfm_scores(rfm_metrics(spark, source))))
+    return rfm.group_summary(scored_buyers(spark, source, bins))
 
 
-def approx_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """RFM scores from sketched tertile edges, which take the same few scans at any size."""
-    return rfm.rfm_scores(rfm_metrics(spark, source), approximate=True)
+def approx_rfm_scores(spark: SparkSession, source: Source, bins: int = rfm.BINS) -> DataFrame:
+    """RFM scores from sketched edges, which take fewer scans than exact ones at a large size."""
+    return rfm.rfm_scores(rfm_metrics(spark, source), bins, approximate=True)
 
 
 def rfm_analysis(
-    spark: SparkSession, source: Source, destination: str | None = None, as_of: str = SHEET_DATE
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    as_of: str = SHEET_DATE,
+    bins: int = rfm.BINS,
 ) -> DataFrame:
     """Score every known buyer and assign an action group, publish the result, and return it.
 
@@ -152,7 +195,7 @@ def rfm_analysis(
     purchases, shoppers = read_tables(spark, source, "purchases", "shoppers")
 
     def analysis() -> dict[str, DataFrame]:
-        buyers = rfm.with_action_groups(rfm.rfm_scores(rfm.rfm_metrics(purchases, shoppers)))
+        buyers = scored_buyers(spark, {"purchases": purchases, "shoppers": shoppers}, bins)
         return {"scored_buyers": buyers, "buyers_per_code": rfm.code_distribution(buyers)}
 
     with TableStore(spark, destination).change() as change:

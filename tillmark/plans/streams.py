@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.operators.marketing import FIRST_REAL_ACCOUNT
 from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, read_table
 from tillmark.streaming import attempts, buyers, forecasts, receipts, retention
@@ -37,11 +38,12 @@ def follow_retention(
     file_format: str = "parquet",
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    first_account: int = FIRST_REAL_ACCOUNT,
 ) -> DataFrame | None:
     """Keep the retention of the source's accounts current as ``user_entries`` files land."""
     store, users = TableStore(spark, destination), read_table(spark, source, "platform_users")
     entries = read_landed(spark, landing, "user_entries", file_format, files_per_batch)
-    retention.follow_retention(entries, users, store, interval).awaitTermination()
+    retention.follow_retention(entries, users, store, interval, first_account).awaitTermination()
     return store.snapshot().get(retention.RETENTION)
 
 

@@ -23,10 +23,14 @@ _COUNTS = "cohort_visitors"
 
 
 def follow_retention(
-    entries: DataFrame, users: DataFrame, store: TableStore, interval: str | None = None
+    entries: DataFrame,
+    users: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    first_account: int = marketing.FIRST_REAL_ACCOUNT,
 ) -> StreamingQuery:
     """Maintain ``cohort_retention`` from a stream of entries and a fixed table of accounts."""
-    accounts = marketing.eligible_accounts(users)
+    accounts = materialize(marketing.eligible_accounts(users, first_account))
     sizes = materialize(marketing.cohort_sizes(accounts))
     nobody_yet = sizes.selectExpr(
         "cohort_month", "date(NULL) AS activity_month", "0 AS active_users"
