@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of
 from tillmark import schemas
+from tillmark.loaders.attempts import record_undated
 from tillmark.plans import attempts
 from tillmark.sources.store import TableStore
 
@@ -141,10 +142,43 @@ def test_a_range_is_checked_stored_and_summarized_alone(spark, source, tmp_path)
         (4, 1, False, 4, 2, 0, 2, datetime(2023, 5, 20, 8))
     ]
     assert rows_of(published["undated_records"].select("created_at")) == [("pending",)]
+    invalid = [("attempt_type", None, None, 4), ("is_correct", None, 2.0, 2)]
+    assert_same_rows(published["batch_invalid_values"], invalid)
     header = spark.read.text(published.folders("batch_summary")).first().value
     assert header == "day,attempts,successes,unique_users"
 
 
+def test_a_load_writes_only_the_attempts_that_change(spark, table, tmp_path):
+    def load(day, *users):
+        rows = [(user, "2023-05-01 10:00:00", 1.0, datetime(2023, 6, day)) for user in users]
+        source = {"attempts_raw": table("attempts_raw", rows, RECORD)}
+        attempts.upsert_attempts(spark, source, tmp_path, cutoffs=[])
+        written = TableStore(spark, tmp_path).snapshot().folders("attempts")
+        return spark.read.parquet(*written).count()
+
+    assert [load(2, *"abcdef"), load(3, "a", "g"), load(3, "a", "g"), load(1, "b")] == [6, 8, 8, 8]
+
+
+def test_nan_is_the_greatest_grade_within_a_pull(spark, table):
+    grades = (1.0, float("nan"))
+    rows = [("a", "2023-05-01 10:00:00", grade, datetime(2023, 5, 2)) for grade in grades]
+    summary = attempts.attempts_etl(spark, {"attempts_raw": table("attempts_raw", rows, RECORD)})
+    assert rows_of(summary) == [(date(2023, 5, 1), 1, 0, 1)]
+
+
+def test_only_new_or_grown_pulls_are_checked_for_undated_records(spark, table, tmp_path):
+    def undated_after(*records):
+        rows = [(text, datetime(2023, 5, day)) for text, day in records]
+        with TableStore(spark, tmp_path).change() as change:
+            record_undated(change, table("attempts_raw", rows, "created_at pulled_at"))
+        return sorted(row.created_at for row in change["undated_records"].collect())
+
+    assert undated_after(("a", 1), ("a", 1)) == ["a", "a"]
+    assert undated_after(("unread", 1), ("unread", 1)) == ["a", "a"]
+    assert undated_after(("unread", 1), ("unread", 1), ("b", 3)) == ["a", "a", "b"]
+    assert undated_after(("a", 1), ("a", 1), ("late", 1), ("b", 3)) == ["a", "a", "b", "late"]
+
+
 def test_a_failed_load_publishes_no_summary(spark, source, tmp_path, monkeypatch):
     def stop(change, delivery):
         raise InterruptedError

@@ -110,3 +110,25 @@ def test_a_load_writes_the_merged_tables(spark, rough_tables, tmp_path):
     stored = TableStore(spark, tmp_path).snapshot()
     assert_matches_sql(stored["shoppers"], rough_tables, sheets_sql.MERGED_SHOPPERS)
     assert_matches_sql(stored["purchases"], rough_tables, sheets_sql.MERGED_PURCHASES)
+
+
+def test_purchases_are_held_until_their_buyer_or_a_revision_comes(spark, source, table, tmp_path):
+    def load(name, rows, columns):
+        sheet = {f"{name}_raw": table(f"{name}_raw", rows, columns)}
+        sheets.load_sheets(spark, source | sheet, tmp_path, [name])
+        stored = TableStore(spark, tmp_path).snapshot()
+        names = ("purchases", "rejected_purchases")
+        return [dict(stored[own].select("id", "user_id").collect()) for own in names]
+
+    unknown = [(1, 7), (5, 7), (5, 7), (6, 8), (7, 9)]
+    assert load("purchases", unknown, "id user_id") == [{1: 1, 2: 1}, dict(unknown)]
+    assert load("purchases", [(6, 2)], "id user_id") == [{1: 1, 2: 1, 6: 2}, {1: 7, 5: 7, 7: 9}]
+    for _ in range(2):
+        assert load("shoppers", [(7,), (8,)], "id") == [{1: 7, 2: 1, 5: 7, 6: 2}, {7: 9}]
+
+
+def test_the_order_of_the_sheets_does_not_matter(spark, rough_tables, tmp_path):
+    fates = sheets.release_held_purchases(spark, rough_tables, tmp_path)
+    assert_matches_sql(fates, rough_tables, sheets_sql.PURCHASE_FATES)
+    stored = TableStore(spark, tmp_path).snapshot()
+    assert_matches_sql(stored["purchases"], rough_tables, sheets_sql.MERGED_PURCHASES)

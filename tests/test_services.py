@@ -74,6 +74,14 @@ def test_a_pull_delivers_each_record_once(spark):
     assert_same_rows(pulled, [(None, 1.0, None, time, None, PULLED) for time in TIMES[1:5]])
 
 
+def test_undated_records_are_kept_once_however_many_windows_deliver_them(spark):
+    reply = Reply(200, json.dumps([{"created_at": "soon"}, {"created_at": "soon"}, {}]))
+    pulled = services.fetch_attempts(
+        spark, lambda _: reply, "2023-05-01", "2023-05-02", PULLED, timedelta(hours=6), 2
+    )
+    assert_same_rows(pulled.select("created_at"), [("soon",), ("soon",), (None,)])
+
+
 def test_one_failed_request_aborts_a_pull(spark):
     def service(parameters):
         return Reply(500 if parameters["start"].startswith("2023-05-01 17") else 200, "[]")

@@ -1,20 +1,18 @@
 import itertools
+import json
 import math
 from datetime import date, datetime
 from decimal import Decimal
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillmark.operators.upsert import upsert
+from tillmark.sources import store as store_module
 from tillmark.sources.formats import FORMATS, read_dataset
 from tillmark.sources.store import TableStore, by_id_block, by_period
 
-BY_ID = partial(upsert, keys=["id"])
-
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -80,25 +78,60 @@ def test_creating_a_table_keeps_an_existing_one(spark, store):
     rows = spark.range(3)
     for size in (0, 3):
         with store.change() as change:
-            change.create("a", rows.schema, by_id_block("id"))
+            change.create("a", rows.schema, by_id_block("id"), ["id"])
             assert (change["a"].count(), change["a"].dtypes) == (size, rows.dtypes)
-            change.merge("a", rows, BY_ID)
+            change.merge("a", rows)
+
 
+@pytest.fixture
+def merge_notes(spark, store):
+    """Merges one note for some ids, and returns the table's folders."""
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
     def merge(ids, note):
         rows = spark.createDataFrame([(number, note) for number in ids], "id bigint, note string")
         with store.change() as change:
-            change.create("notes", rows.schema, by_id_block("id", block=10))
-            change.merge("notes", rows, BY_ID)
+            change.create("notes", rows.schema, by_id_block("id", block=10), ["id"])
+            change.merge("notes", rows)
         return set(change.folders("notes"))
 
-    before, after = merge([1, 2, 11, None], "old"), merge([2, 21], "new")
+    return merge
+
+
+def test_a_merge_writes_only_its_own_rows_until_it_is_compacted(spark, store, merge_notes):
+    before, after = merge_notes([1, 2, 11, None], "old"), merge_notes([2, 21], "new")
     expected = [(None, "old"), (1, "old"), (2, "new"), (11, "old"), (21, "new")]
     assert_same_rows(store.snapshot()["notes"], expected)
-    assert {Path(folder).name for folder in before & after} == {"partition=1", "partition=none"}
-    assert store.superseded() == sorted(before - after)
-    assert all(Path(folder).exists() for folder in before)
+    assert_same_rows(spark.read.parquet(*(after - before)), [(2, "new"), (21, "new")])
+    assert store.superseded() == []
+
+    with store.change() as change:
+        change.compact("notes")
+    compact = set(change.folders("notes"))
+    assert_same_rows(spark.read.parquet(*compact), expected)
+    assert {Path(folder).name for folder in before & compact} == {"partition=1", "partition=none"}
+    assert store.superseded() == sorted(after - compact)
+    assert all(Path(folder).exists() for folder in after)
+
+
+def test_the_last_write_wins_and_many_writes_are_folded(store, merge_notes, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_DELTAS", 2)
+    first, expected = merge_notes([None, *range(6)], "first"), dict.fromkeys(range(6), "first")
+    for number, note in enumerate(["b", "a", None, "c"], 1):
+        folders = merge_notes([None, 0, number], note)
+        expected |= dict.fromkeys([None, 0, number], note)
+        assert_same_rows(store.snapshot()["notes"], list(expected.items()))
+        assert first < folders and len(folders) <= 2 * 3
+
+
+def test_a_store_from_version_0_1_can_be_merged_into(store, merge_notes, tmp_path):
+    merge_notes([1, 2], "old")
+    commit = json.loads((tmp_path / "_commits" / f"{1:012d}.json").read_text())
+    notes = commit["tables"]["notes"]
+    del notes["keys"]
+    notes["folders"] = {part: folder for part, [folder] in notes["folders"].items()}
+    (tmp_path / "_commits" / f"{2:012d}.json").write_text(json.dumps(commit))
+    merge_notes([2], "new")
+    assert_same_rows(store.snapshot()["notes"], [(1, "old"), (2, "new")])
 
 
 def test_partitions_can_be_read_alone(spark, store):
@@ -106,8 +139,8 @@ def test_partitions_can_be_read_alone(spark, store):
         [(n, datetime(2024, 1, n)) for n in (7, 8)], "id int, at timestamp_ntz"
     )
     with store.change() as change:
-        change.create("days", days.schema, by_period("at", "week"))
-        change.merge("days", days, BY_ID)
+        change.create("days", days.schema, by_period("at", "week"), ["id"])
+        change.merge("days", days)
     assert rows_of(store.snapshot().read_partitions("days", ["2024-01-08"]).select("id")) == [(8,)]
 
 

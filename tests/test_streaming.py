@@ -1,5 +1,6 @@
 """Whatever the batches, stops and replays, each stream ends on the batch result of its rows."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 from tillmark.plans import forecasts_sql, marketing_sql, retail_sql, segmentation_sql, streams
 from tillmark.plans.attempts import upsert_attempts
+from tillmark.plans.forecasts import latest_forecast
 from tillmark.sources.files import Folder
 from tillmark.sources.formats import write_dataset
 from tillmark.sources.store import TableStore
@@ -133,3 +135,23 @@ def test_a_receipt_split_over_batches_counts_once(table, deliver):
     assert sell((1, 1, 10)) == {1: (1, 10, 10)}
     assert sell((1, 1, 10), (2, 1, 1), (1, 2, 4)) == {1: (2, 21, 10.5), 2: (1, 4, 4)}
     assert sell((None, 1, 99)) == {1: (2, 21, 10.5), 2: (1, 4, 4)}
+
+
+def test_the_newest_forecast_wins_in_a_stream_as_in_a_batch(spark, table, deliver):
+    def response(day, status, *steps):
+        listed = [{"dt": dt, "main": {"temp": t}, "wind": {"speed": w}} for dt, t, w in steps]
+        return 1, 0.0, 0.0, datetime(2024, 3, day), status, json.dumps({"list": listed})
+
+    first = [response(27, 200, (0, 5, 1), (1, 1, 9), (2, 3, 1), (3, 7, 7))]
+    second = [response(26, 200, (0, 9, 9)), response(27, 200, (1, 2, None), (2, 3, 2))]
+    second += [response(28, 200, (3, None, None)), response(29, 500, (0, 8, 8))]
+    winners = [(0, 27, 5.0, 1.0), (1, 27, 2.0, None), (2, 27, 3.0, 2.0), (3, 28, None, None)]
+    expected = [
+        (1, datetime(1970, 1, 1, 0, 0, dt), datetime(2024, 3, day), *values)
+        for dt, day, *values in winners
+    ]
+
+    deliver(streams.follow_forecasts, table("forecast_raw", first))
+    assert_same_rows(deliver(streams.follow_forecasts, table("forecast_raw", second)), expected)
+    at_once = latest_forecast(spark, {"forecast_raw": table("forecast_raw", first + second)})
+    assert_same_rows(at_once, expected)

@@ -1,19 +1,30 @@
-"""The stored attempts: one row per attempt, partitioned by the week in which it was made."""
+"""The stored attempts and the archive of raw records, partitioned by the week of the attempt."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.times import parse_event_time, within
 from tillmark.loaders.findings import record_findings
 from tillmark.operators import attempts
+from tillmark.operators.upsert import missing_rows, newer_versions
 from tillmark.session import materialize, run_together, use_all_cores
 from tillmark.sources.store import Change, by_period
 
 ATTEMPTS = "attempts"
 UNREADABLE = "unreadable_attempts"
+ARCHIVE = "attempts_raw"
+UNDATED = "undated_records"
+
+# The columns that the archive adds to a raw record.
+ARCHIVE_NOTES = ("readable", "first_import")
+
+_CHECKED_PULLS = "checked_pulls"
+_IMPORTS = "attempt_imports"
 
 
 @dataclass(frozen=True)
@@ -30,22 +41,59 @@ class Delivery:
         timed = F.col("created_at").isNotNull()
         return cls(flat.where(timed).drop("created_text"), flat.where(~timed).drop("created_at"))
 
+    @cached_property
+    def current(self) -> DataFrame:
+        """One row per attempt, with its id. It is computed once, on first use."""
+        return materialize(attempts.with_attempt_ids(attempts.current_versions(self.readable)))
 
-def load_attempts(change: Change, delivery: Delivery) -> DataFrame:
+
+def load_attempts(change: Change, delivery: Delivery) -> list[str]:
     """Upsert a delivery and record its unreadable rows, creating both tables if they are absent.
 
     Stored rows keep their ``pulled_at`` and compete with the new ones, so loads can be repeated and
-    can come in any order. Returns all stored attempts of the weeks that were touched.
+    can come in any order. Only the rows that win are written. Returns the weeks that they are in.
     """
-    rows = delivery.readable
-    change.create(ATTEMPTS, attempts.with_attempt_ids(rows).schema, by_period("created_at"))
-
-    def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        versions = stored.drop("id").unionByName(delivered)
-        return attempts.with_attempt_ids(attempts.current_versions(versions))
-
+    rows = delivery.current
+    change.create(ATTEMPTS, rows.schema, by_period("created_at"), ["id"])
+    winners = partial(newer_versions, keys=["id"], version=attempts.ATTEMPT_VERSION)
     steps = [
-        lambda: change.merge(ATTEMPTS, rows, newest),
+        lambda: change.merge(ATTEMPTS, rows, winners),
         lambda: record_findings(change, UNREADABLE, delivery.unreadable, "pulled_at"),
     ]
     return run_together(rows.sparkSession, steps)[0]
+
+
+def archive_records(change: Change, records: DataFrame) -> None:
+    """Add raw records to the archive, each as often as the import holds it and no more.
+
+    The archive notes whether a record's time is ``readable``, and the number of the
+    ``first_import`` that delivered it. ``records`` is read twice.
+    """
+    number = change.marks[_IMPORTS] = change.marks.get(_IMPORTS, 0) + 1
+    notes = {"readable": parse_event_time("created_at").isNotNull(), "first_import": F.lit(number)}
+    noted = records.withColumns(notes)
+
+    def unseen(stored: DataFrame, _: DataFrame) -> DataFrame:
+        return missing_rows(stored.select(records.columns), records).withColumns(notes)
+
+    change.create(ARCHIVE, noted.schema, by_period("if(readable, left(created_at, 10), NULL)"))
+    change.merge(ARCHIVE, noted, unseen)
+
+
+def record_undated(change: Change, raw: DataFrame) -> None:
+    """Add the raw records whose time cannot be read to those already reported.
+
+    An archive has marked them. Any other source is read only from the first pull on whose number of
+    records differs from when it was last checked.
+    """
+    if "readable" in raw.columns:
+        undated = raw.where(~F.col("readable")).drop(*ARCHIVE_NOTES)
+    else:
+        pulls = raw.groupBy("pulled_at").count()
+        if _CHECKED_PULLS in change:
+            first = pulls.subtract(change[_CHECKED_PULLS]).orderBy("pulled_at").first()
+            raw = raw.where(within("pulled_at", first.pulled_at, None)) if first else raw.limit(0)
+        change.replace({_CHECKED_PULLS: pulls})
+        undated = raw.where(parse_event_time("created_at").isNull())
+    change.create(UNDATED, undated.schema, by_period("pulled_at", "month"))
+    change.merge(UNDATED, undated, missing_rows)

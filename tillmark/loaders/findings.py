@@ -10,4 +10,4 @@ from tillmark.sources.store import Change, by_period
 def record_findings(change: Change, table: str, rows: DataFrame, received_at: str) -> None:
     """Add rows to a table of findings. Each is listed once, however often it is delivered."""
     change.create(table, rows.schema, by_period(received_at, "month"))
-    change.merge(table, rows, lambda stored, new: stored.unionByName(new).distinct())
+    change.merge(table, rows, lambda stored, new: new.subtract(stored))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.joins import flag_orphans
-from tillmark.operators.upsert import drop_copies, upsert
-from tillmark.session import materialize_measured, run_together
+from tillmark.operators.upsert import drop_copies
+from tillmark.session import materialize, materialize_measured, run_together
 from tillmark.sources.store import Change, TableStore, by_id_block
 
 REJECTED_PURCHASES = "rejected_purchases"
@@ -49,8 +49,8 @@ class Sheet:
 
 def upsert_by_id(change: Change, table: str, rows: DataFrame) -> None:
     """Upsert rows with unique ids, creating the table if it is absent."""
-    change.create(table, rows.schema, by_id_block("id"))
-    change.merge(table, rows, partial(upsert, keys=["id"]))
+    change.create(table, rows.schema, by_id_block("id"), ["id"])
+    change.merge(table, rows)
 
 
 def start_from(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
@@ -64,14 +64,40 @@ def start_from(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
 
 def load_sheet(change: Change, table: str, sheet: Sheet) -> dict[str, int]:
     """Upsert a sheet's accepted rows, and account for every row that was read."""
-    rows_before = change[table].count() if table in change else 0
-    upsert_by_id(change, table, sheet.accepted)
-    rows_after = change[table].count()
+    stored = change.get(table, sheet.accepted.limit(0)).select("id")
+    revisions = stored.join(sheet.accepted.selectExpr("id", "true AS revised"), "id", "left")
+    (rows_before, updated), _ = run_together(
+        stored.sparkSession,
+        [
+            revisions.selectExpr("count(*)", "count(revised)").first,
+            partial(upsert_by_id, change, table, sheet.accepted),
+        ],
+    )
     return {
         "rows_read": sheet.rows_read,
         "repeats": sheet.rows_read - sheet.accepted_ids - sheet.rejected_ids,
         "rejected": sheet.rejected_ids,
-        "inserted": rows_after - rows_before,
-        "updated": sheet.accepted_ids - (rows_after - rows_before),
-        "rows_after": rows_after,
+        "inserted": sheet.accepted_ids - updated,
+        "updated": updated,
+        "rows_after": rows_before + sheet.accepted_ids - updated,
     }
+
+
+def settle_held_purchases(change: Change, sheet: Sheet | None) -> None:
+    """Bring the purchases that are held for unknown buyers up to date, at the end of a load.
+
+    A purchase ``sheet`` supersedes the held versions of all its ids, and its rejects are held.
+    Other held purchases whose buyer is now stored are upserted, and the rest stay held.
+    """
+    if REJECTED_PURCHASES not in change:
+        if sheet:
+            change.replace({REJECTED_PURCHASES: sheet.rejected})
+        return
+    held = change[REJECTED_PURCHASES]
+    if sheet:
+        held = held.join(sheet.accepted.union(sheet.rejected), "id", "left_anti")
+    if "shoppers" in change:
+        flagged = materialize(flag_orphans(held, "user_id", change["shoppers"].select("id")))
+        upsert_by_id(change, "purchases", flagged.where("NOT is_orphan").drop("is_orphan"))
+        held = flagged.where("is_orphan").drop("is_orphan")
+    change.replace({REJECTED_PURCHASES: held.union(sheet.rejected) if sheet else held})

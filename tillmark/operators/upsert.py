@@ -3,20 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _match_keys(target: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    incoming = updates.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
+    return target.join(incoming, [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys], how)
+
+
+def rows_with_keys(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``target`` that ``updates``, with one row per key, would replace."""
+    return _match_keys(target, updates, keys, "left_semi")
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add new keys, and replace every other column of existing ones, nulls included.
 
     Null keys are equal. ``updates`` must have one row per key, which :func:`drop_copies` and
     :func:`latest_versions` both ensure.
     """
-    incoming = updates.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-    return target.join(incoming, same_key, "left_anti").unionByName(updates.select(target.columns))
+    return _match_keys(target, updates, keys, "left_anti").union(updates.select(target.columns))
+
+
+def last_written(batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per key, its row in the last of the batches that has it. Each has a key at most once."""
+    if len(batches) == 1:
+        return batches[0]
+    numbered = (batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches))
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_batch")))
+    aged = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
+    return aged.where("_age = 1").drop("_batch", "_age")
+
+
+def missing_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows to add so that each is stored at least as often as ``delivered`` holds it."""
+    return delivered.select(stored.columns).exceptAll(stored)
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,3 +65,14 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version: Sequence[str])
     others = [name for name in df.columns if name not in (*keys, *version)]
     winners = df.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(df.columns)
+
+
+def newer_versions(
+    stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The updates that :func:`latest_versions` would prefer to the stored row of their key."""
+    others = [name for name in updates.columns if name not in (*keys, *version)]
+    rank = F.struct(*version, *others)
+    rivals = stored.select(*(F.col(key).alias(f"_old_{key}") for key in keys), rank.alias("_rank"))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_old_{key}")) for key in keys]
+    return updates.join(rivals, [*same_key, F.col("_rank") >= rank], "left_anti")

@@ -7,16 +7,23 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.times import parse_event_time, within
-from tillmark.loaders.attempts import ATTEMPTS, Delivery, load_attempts
+from tillmark.functions.times import within
+from tillmark.loaders.attempts import (
+    ARCHIVE_NOTES,
+    ATTEMPTS,
+    Delivery,
+    load_attempts,
+    record_undated,
+)
 from tillmark.operators import attempts
+from tillmark.session import run_together
 from tillmark.sources.services import attempts_between
 from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, read_table
 
 
 def _raw(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, "attempts_raw")
+    return read_table(spark, source, "attempts_raw").drop(*ARCHIVE_NOTES)
 
 
 def normalize_attempts(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,24 +86,24 @@ def attempts_etl(
     """Load the attempts created in ``[start, end)``, and return the published daily summary.
 
     The range is flattened and checked, then upserted into ``attempts`` at ``destination``, and last
-    summarized per day. The checks and the summary, a CSV with a header, cover this range only and
-    go to ``report_destination``, by default the same store. A failed step stops the later ones, and
-    running the job again is always safe.
+    summarized per day. The checks, the invalid values and the summary, a CSV with a header, cover
+    this range only. They go to ``report_destination``, by default the same store, along with the
+    source's ``undated_records``. A failed step stops the later ones, and a rerun is always safe.
     """
-    raw = _raw(spark, source)
+    raw = read_table(spark, source, "attempts_raw")
     tables = TableStore(spark, destination)
     reports = TableStore(spark, report_destination) if report_destination else tables
 
     batch = Delivery.of(attempts_between(raw, start, end))
-    reports.publish(
-        {
-            "batch_checks": attempts.check_deliveries(batch.readable, attempts.ATTEMPT_KEY),
-            "undated_records": raw.where(parse_event_time("created_at").isNull()),
-        }
-    )
+    checks = {
+        "batch_checks": attempts.check_deliveries(batch.readable, attempts.ATTEMPT_KEY),
+        "batch_invalid_values": attempts.domain_violations(batch.readable),
+    }
+    with reports.change() as checked:
+        steps = [lambda: checked.replace(checks), lambda: record_undated(checked, raw)]
+        *_, current = run_together(spark, [*steps, lambda: batch.current])
     with tables.change() as change:
         load_attempts(change, batch)
 
-    graded = batch.readable.select(*attempts.ATTEMPT_KEY, "pulled_at", "is_correct")
-    summary = attempts.daily_metrics(attempts.current_versions(graded)).sortWithinPartitions("day")
+    summary = attempts.daily_metrics(current).sortWithinPartitions("day")
     return reports.publish({"batch_summary": summary}, "csv")["batch_summary"]

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.functions.literals import inline_table
 from tillmark.loaders import marketplace
@@ -38,9 +39,11 @@ _LOAD_REPORT = (
 
 
 def known_shopper_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ids on the shopper sheet, and those of the stored shoppers if there are any yet."""
-    ids = tables["shoppers_raw"].select("id")
-    return (ids.union(tables["shoppers"].select("id")) if "shoppers" in tables else ids).distinct()
+    """The ids on the shopper sheet and of the stored shoppers, as far as there are any yet."""
+    lists = [tables[name].select("id") for name in ("shoppers_raw", "shoppers") if name in tables]
+    if not lists:
+        return tables["purchases_raw"].select("id").limit(0)
+    return reduce(DataFrame.union, lists).distinct()
 
 
 def clean_shoppers(spark: SparkSession, source: Source, as_of: str = SHEET_DATE) -> DataFrame:
@@ -73,7 +76,11 @@ def fix_typos(
 def export_tables(
     spark: SparkSession, source: Source, destination: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Export the sheets unchanged as ``users`` and ``purchases``, and return control totals."""
+    """Export the sheets unchanged as ``users`` and ``purchases``, and return control totals.
+
+    An earlier export is superseded but not removed, so each dataset is in a new folder. The job
+    logs these folders, and ``current-folders`` lists them for the tools that read the export.
+    """
     users, purchases = read_tables(spark, source, "shoppers_raw", "purchases_raw")
     datasets = {"users": users, "purchases": purchases}
     return exports.export_tables(TableStore(spark, destination), datasets, file_format)
@@ -109,6 +116,7 @@ def upsert_shoppers(
     [sheet] = _prepare_sheets(store, source, as_of, "shoppers").values()
     with store.change() as change:
         marketplace.upsert_by_id(change, "shoppers", sheet.accepted)
+        marketplace.settle_held_purchases(change, None)
     return change["shoppers"]
 
 
@@ -117,14 +125,14 @@ def upsert_purchases(
 ) -> DataFrame:
     """Clean the purchase sheet, merge it by id into the stored purchases, and return them.
 
-    Purchases by unknown buyers are set aside in ``rejected_purchases``. A destination without a
+    Purchases by unknown buyers are held in ``rejected_purchases``. A destination without a
     purchases table starts from a copy of the source's, if the source has one.
     """
     store = TableStore(spark, destination)
     [sheet] = _prepare_sheets(store, source, as_of, "purchases").values()
     with store.change() as change:
-        change.replace({REJECTED_PURCHASES: sheet.rejected})
         marketplace.upsert_by_id(change, "purchases", sheet.accepted)
+        marketplace.settle_held_purchases(change, sheet)
     return change["purchases"]
 
 
@@ -140,13 +148,67 @@ def marketplace_load(
     store = TableStore(spark, destination)
     sheets = _prepare_sheets(store, source, as_of, "shoppers", "purchases")
     overviews = {name: quality.table_overview(sheets[name].accepted, as_of) for name in sheets}
-    findings = {
-        "recheck": quality.stack("table_name", overviews),
-        REJECTED_PURCHASES: sheets["purchases"].rejected,
-    }
+    findings = {"recheck": quality.stack("table_name", overviews)}
     with store.change() as change:
         loads = [partial(marketplace.load_sheet, change, *named) for named in sheets.items()]
         *counts, _ = run_together(spark, [*loads, partial(change.replace, findings)])
+        marketplace.settle_held_purchases(change, sheets["purchases"])
 
     report = [{"table_name": name, **figures} for name, figures in zip(sheets, counts)]
     return inline_table(spark, report, _LOAD_REPORT)
+
+
+def load_sheets(
+    spark: SparkSession,
+    source: Source,
+    destination: str,
+    tables: Sequence[str] = ("shoppers", "purchases"),
+    as_of: str = SHEET_DATE,
+) -> None:
+    """Clean and upsert the sheet of either table or of both, in one commit.
+
+    Purchases by unknown buyers are held in ``rejected_purchases`` from load to load, and are
+    upserted by the load that brings their buyer.
+    """
+    if not tables or not set(tables) <= {"shoppers", "purchases"}:
+        raise ValueError("tables must be shoppers, purchases or both")
+    store, inputs = TableStore(spark, destination), open_source(spark, source)
+    stored = {name: inputs[name] for name in ("shoppers", "purchases") if name in inputs}
+    marketplace.start_from(store, stored)
+    chosen = {f"{name}_raw": inputs[f"{name}_raw"] for name in tables}
+    sheets = _prepare_sheets(store, chosen, as_of, *tables)
+    with store.change() as change:
+        for name, sheet in sheets.items():
+            marketplace.upsert_by_id(change, name, sheet.accepted)
+        marketplace.settle_held_purchases(change, sheets.get("purchases"))
+
+
+def release_held_purchases(
+    spark: SparkSession, source: Source, destination: str | None = None, as_of: str = SHEET_DATE
+) -> DataFrame:
+    """Load the purchase sheet before the shopper sheet, and tell what became of each purchase.
+
+    Its ``status`` is 'loaded' if its buyer was known at once, 'released' if the buyer came with the
+    shopper sheet, and otherwise 'held'. A held purchase may still have an earlier stored version.
+    """
+    store = TableStore(spark, destination)
+    load_sheets(spark, source, store.folder.path, ["purchases"], as_of)
+    waited = store.snapshot()[REJECTED_PURCHASES].selectExpr("id", "'released' AS waited")
+    load_sheets(spark, source, store.folder.path, ["shoppers"], as_of)
+    final = store.snapshot()
+    stored = final["purchases"].selectExpr("id", "true AS is_stored", "user_id AS stored_user_id")
+    return (
+        read_table(spark, source, "purchases_raw")
+        .groupBy("id")
+        .agg(F.max("user_id").alias("user_id"))
+        .join(waited, "id", "left")
+        .join(final[REJECTED_PURCHASES].selectExpr("id", "'held' AS waiting"), "id", "left")
+        .join(stored, "id", "left")
+        .selectExpr(
+            "id",
+            "user_id",
+            "coalesce(waiting, waited, 'loaded') AS status",
+            "is_stored IS NOT NULL AS is_stored",
+            "stored_user_id",
+        )
+    )

@@ -94,3 +94,18 @@ LOAD_REPORT = " UNION ALL ".join(
             FROM {table}_raw)"""
     for table, accepted in (("shoppers", "true"), ("purchases", _ACCEPTED))
 )
+
+_SHEET_PURCHASES = """
+    SELECT id, sheet.user_id,
+           CASE WHEN sheet.user_id IS NULL THEN 'loaded'
+                WHEN sheet.user_id IN (SELECT id FROM shoppers) THEN 'loaded'
+                WHEN sheet.user_id IN (SELECT id FROM shoppers_raw) THEN 'released'
+                ELSE 'held' END AS status,
+           stored.id IS NOT NULL AS was_stored, stored.user_id AS earlier_user_id
+    FROM (SELECT DISTINCT id, user_id FROM purchases_raw) sheet
+    LEFT JOIN purchases stored USING (id)"""
+
+PURCHASE_FATES = f"""
+    SELECT id, user_id, status, status != 'held' OR was_stored AS is_stored,
+           if(status = 'held', earlier_user_id, user_id) AS stored_user_id
+    FROM ({_SHEET_PURCHASES})"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,16 @@ from pyspark.sql import DataFrame
 from tillmark.operators.quality import per_column, stack
 from tillmark.sources.store import TableStore
 
+_log = logging.getLogger(__name__)
+
 
 def export_tables(
     store: TableStore, tables: Mapping[str, DataFrame], file_format: str = "csv"
 ) -> DataFrame:
     """Replace one dataset per name, and return the :func:`control_totals` of what reads back."""
     exported = store.publish(tables, file_format)
+    for name in tables:
+        _log.info("exported %s to %s", name, *exported.folders(name))
     return stack("dataset", {name: control_totals(exported[name]) for name in tables})
 
 

@@ -30,6 +30,7 @@ class Reply(NamedTuple):
     body: str
 
 
+Day = date | str
 Transport = Callable[[Mapping[str, Any]], Reply]
 
 
@@ -52,43 +53,58 @@ class HttpGet:
             return Reply(response.status, response.read().decode(errors="replace"))
 
 
-def day_range(start: date | str, end: date | str) -> tuple[date, date]:
+def day_range(start: Day | None, end: Day | None) -> tuple[date | None, date | None]:
     """Check the bounds of a pull, which runs from the midnight of ``start`` to that of ``end``."""
-    first, last = parse_day(start), parse_day(end)
-    if last < first:
+    first, last = (None if day is None else parse_day(day) for day in (start, end))
+    if first and last and last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     return first, last
 
 
-def attempts_between(raw: DataFrame, start: date | str, end: date | str) -> DataFrame:
-    """The raw attempts created in ``[start, end)``. One with an unreadable time is in no range."""
+def attempts_between(
+    raw: DataFrame, start: Day | None, end: Day | None, with_undated: bool = False
+) -> DataFrame:
+    """The raw attempts created in ``[start, end)``, where ``None`` is no bound.
+
+    One with an unreadable time is in no range, and is kept only ``with_undated``.
+    """
     first, last = day_range(start, end)
-    text = F.col("created_at")
+    text, in_range = F.col("created_at"), F.lit(True)
     # Readable times sort as text, and a scan can skip whole files on a plain comparison.
-    in_range = (text >= first.isoformat()) & (text < last.isoformat())
-    return raw.where(in_range & parse_event_time("created_at").isNotNull())
+    if first:
+        in_range &= text >= first.isoformat()
+    if last:
+        in_range &= text < last.isoformat()
+    undated = parse_event_time("created_at").isNull()
+    return raw.where(in_range | undated if with_undated else in_range & ~undated)
 
 
 def read_attempts(
-    spark: SparkSession, folder: str, start: date | str, end: date | str
+    spark: SparkSession,
+    folder: str,
+    start: Day | None,
+    end: Day | None,
+    with_undated: bool = False,
 ) -> DataFrame:
-    """Read the attempts created in ``[start, end)`` from landed files of JSON records.
+    """Read :func:`attempts_between` two days from landed files of JSON records.
 
     If the files lie in ``day=yyyy-MM-dd`` subfolders by creation day, only the days in range are
-    opened. A broken or vanished file fails the read.
+    opened, and ``with_undated`` the subfolders that name no day. A broken or vanished file fails
+    the read.
     """
     first, last = day_range(start, end)
     records = read_dataset(spark, folder, schemas.ATTEMPTS_RAW, "json")
     if "day" in records.columns:
-        records = records.where(within("try_cast(day AS date)", first, last)).drop("day")
-    return attempts_between(records, first, last)
+        wanted = F.coalesce(within("try_cast(day AS date)", first, last), F.lit(with_undated))
+        records = records.where(wanted).drop("day")
+    return attempts_between(records, first, last, with_undated)
 
 
 def fetch_attempts(
     spark: SparkSession,
     transport: Transport,
-    start: date | str,
-    end: date | str,
+    start: Day,
+    end: Day,
     pulled_at: Moment,
     window: timedelta = timedelta(hours=1),
     connections: int = 16,
@@ -96,8 +112,8 @@ def fetch_attempts(
     """Pull the attempts created in ``[start, end)`` from the grading service.
 
     Executors send one request per ``window``, with ``start`` and ``end`` parameters, and each
-    answer is a JSON array of records. Any failed request aborts the pull. The result is
-    materialized, so the service is not asked again when it is reused.
+    answer is a JSON array of records. Any failed request aborts the pull. Records with unreadable
+    times are kept. The answers are materialized, so the service is never asked twice.
     """
     opening, closing = (datetime.fromordinal(day.toordinal()) for day in day_range(start, end))
 
@@ -121,8 +137,14 @@ def fetch_attempts(
     # A service that includes both bounds would deliver a record on a window's edge twice.
     created = parse_event_time("created_at")
     since, until = (F.col(bound).cast("timestamp_ntz") for bound in ("since", "until"))
-    own = records.where((created >= since) & (created < until)).drop("since", "until")
-    return materialize(own.withColumn("pulled_at", F.expr(time_literal(pulled_at))))
+    kept = materialize(records.where(created.isNull() | (created >= since) & (created < until)))
+    # An undated record belongs to no window, and may come with every one.
+    fields = kept.drop("since", "until").columns
+    per_window = kept.where(created.isNull()).groupBy(*fields, "since").count()
+    undated = per_window.groupBy(*fields).agg(F.expr("sequence(1, max(count)) AS copies"))
+    repeated = undated.select(*fields, F.explode("copies")).select(fields)
+    own = kept.where(created.isNotNull()).select(fields).union(repeated)
+    return own.withColumn("pulled_at", F.expr(time_literal(pulled_at)))
 
 
 def fetch_forecasts(locations: DataFrame, transport: Transport, connections: int = 16) -> DataFrame:

@@ -4,6 +4,9 @@ Spark's overwrite removes the old files before the new ones are complete, and co
 a time. Here every write goes to a new subfolder, ``<table>/<write>/``, and a small numbered file in
 ``_commits/`` then names the subfolders that are current. A job that stops early leaves readers on
 the previous commit. Nothing is ever removed; a store has one writer at a time.
+
+A merge writes only the rows that it changes, as one more subfolder for each partition that they
+fall in. Where a key is in several subfolders of a partition, readers take the last.
 """
 
 from __future__ import annotations
@@ -12,16 +15,18 @@ import json
 import logging
 import os
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import zip_longest
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmark.operators.upsert import last_written, rows_with_keys, upsert
 from tillmark.session import run_together, scratch_folder
 from tillmark.sources.files import Folder
 from tillmark.sources.formats import read_dataset, write_dataset
@@ -29,9 +34,13 @@ from tillmark.sources.formats import read_dataset, write_dataset
 _log = logging.getLogger(__name__)
 
 Contents = DataFrame | Callable[[], DataFrame]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 MAX_PARTITIONS = 1_000_000
 
+# A partition's later writes are folded into one when there are more than this.
+MOST_DELTAS = 16
+
 _PARTITION = "partition"
 _WHOLE_TABLE = "all"
 
@@ -57,7 +66,8 @@ class _Table:
     schema: dict
     file_format: str = "parquet"
     partition_by: str = f"'{_WHOLE_TABLE}'"
-    folders: dict[str, str] = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    folders: dict[str, list[str]] = field(default_factory=dict)
 
     def partition(self) -> Column:
         return F.expr(f"coalesce(string({self.partition_by}), 'none')")
@@ -86,25 +96,44 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """Where a table's current files are, for tools that read them directly."""
-        return [self._store.folder.locate(path) for path in self._tables[name].folders.values()]
+        """Where a table's current files are. Compact a merged table before reading them alone."""
+        writes = self._tables[name].folders.values()
+        return [self._store.folder.locate(path) for paths in writes for path in paths]
 
     def read_partitions(self, name: str, partitions: Collection[str]) -> DataFrame:
         """Some partitions of a table. The others are not even listed."""
-        table, spark = self._tables[name], self._store.spark
+        table = self._tables[name]
+        return self._read(table, [table.folders.get(part, []) for part in partitions])
+
+    def _read(self, table: _Table, histories: list[list[str]]) -> DataFrame:
+        """The rows of partitions, each given as its folders in the order of their writing."""
         schema = StructType.fromJson(table.schema)
-        folders = [table.folders[part] for part in partitions if part in table.folders]
-        paths = [self._store.folder.locate(folder) for folder in folders]
-        rows = read_dataset(spark, paths, schema, table.file_format)
-        return rows if folders else rows.limit(0)
+
+        def scan(folders: Sequence[str | None]) -> DataFrame:
+            paths = [self._store.folder.locate(folder) for folder in folders if folder]
+            rows = read_dataset(self._store.spark, paths, schema, table.file_format)
+            return rows if paths else rows.limit(0)
+
+        revised = [history for history in histories if len(history) > 1]
+        if not table.keys or not revised:
+            return scan([folder for history in histories for folder in history])
+        first, *later = map(scan, zip_longest(*revised))
+        current = upsert(first, last_written(later, table.keys), table.keys)
+        return scan([history[0] for history in histories if len(history) == 1]).union(current)
 
 
 class Change(Snapshot):
     """Writes that are not committed yet. Reading from a change shows its own writes."""
 
-    def create(self, name: str, schema: StructType, partition_by: str) -> None:
-        """Add an empty table unless it exists. ``partition_by`` is SQL over its key columns."""
-        self._tables.setdefault(name, _Table(schema.jsonValue(), partition_by=partition_by))
+    def create(
+        self, name: str, schema: StructType, partition_by: str, keys: Sequence[str] = ()
+    ) -> None:
+        """Add an empty table unless it exists. One without ``keys`` can only be added to.
+
+        ``partition_by`` is SQL that gives the same value for all rows with one key.
+        """
+        empty = _Table(schema.jsonValue(), partition_by=partition_by)
+        self._tables[name] = replace(self._tables.get(name, empty), keys=list(keys))
 
     def replace(self, tables: Mapping[str, Contents], file_format: str = "parquet") -> None:
         """Give each named table new contents, writing them side by side.
@@ -116,26 +145,47 @@ class Change(Snapshot):
             folder = _new_folder(name)
             df = contents if isinstance(contents, DataFrame) else contents()
             write_dataset(df, self._store.folder.locate(folder), file_format)
-            return _Table(df.schema.jsonValue(), file_format, folders={_WHOLE_TABLE: folder})
+            return _Table(df.schema.jsonValue(), file_format, folders={_WHOLE_TABLE: [folder]})
 
         writes = [partial(write, name, df) for name, df in tables.items()]
         self._tables.update(zip(tables, run_together(self._store.spark, writes)))
 
-    def merge(
-        self, name: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Rewrite only the partitions that ``updates`` fall in, and return their new contents.
+    def merge(self, name: str, updates: DataFrame, combine: Combine | None = None) -> list[str]:
+        """Add rows, each in place of any stored row with its key. Returns the changed partitions.
 
-        ``combine(stored, updates)`` gets the stored rows of those partitions and gives their
-        replacement. ``updates`` is read twice, so materialize it if it is costly.
+        ``combine(stored, updates)`` gives the rows to write instead, one per key. It gets the
+        stored rows with the updates' keys, or without keys all those of the updates' partitions.
+        ``updates`` is then read several times, so materialize it if it is costly.
         """
         table = self._tables[name]
-        touched = _partitions_of(updates, table) if table.folders else []
-        stored = self.read_partitions(name, touched)
-        merged = combine(stored, updates).to(stored.schema)
+        if combine:
+            stored = self.read_partitions(name, _partitions_of(updates, table))
+            affected = rows_with_keys(stored, updates, table.keys) if table.keys else stored
+            updates = combine(affected, updates)
+        written = self._write(name, updates, folders=table.folders)
+        histories = self._tables[name].folders
+        self._fold(name, [part for part in written if len(histories[part]) > 1 + MOST_DELTAS], 1)
+        return written
+
+    def compact(self, name: str) -> None:
+        """Rewrite each partition that has been merged into as one folder, which reads faster."""
+        histories = self._tables[name].folders
+        self._fold(name, [part for part in histories if len(histories[part]) > 1], 0)
+
+    def _fold(self, name: str, partitions: list[str], spared: int) -> None:
+        """Replace all but the first ``spared`` folders of some partitions by a single one."""
+        table = self._tables[name]
+        if partitions:
+            rows = self._read(table, [table.folders[part][spared:] for part in partitions])
+            shortened = {part: table.folders[part][:spared] for part in partitions}
+            self._write(name, rows, table.folders | shortened)
+
+    def _write(self, name: str, rows: DataFrame, folders: dict[str, list[str]]) -> list[str]:
+        """Make the table ``folders`` followed by ``rows``, and return the partitions of those."""
+        table, folder = self._tables[name], _new_folder(name)
+        rows = rows.to(StructType.fromJson(table.schema).toNullable())
         # Rebalancing gathers each partition into few files, yet splits a large one between tasks.
-        laid_out = merged.withColumn(_PARTITION, table.partition()).hint("rebalance", _PARTITION)
-        folder = _new_folder(name)
+        laid_out = rows.withColumn(_PARTITION, table.partition()).hint("rebalance", _PARTITION)
         write_dataset(laid_out, self._store.folder.locate(folder), table.file_format, [_PARTITION])
 
         written = {
@@ -143,9 +193,9 @@ class Change(Snapshot):
             for child in self._store.folder.children(folder)
             if child.startswith(f"{_PARTITION}=")
         }
-        kept = {part: table.folders[part] for part in table.folders.keys() - touched}
-        self._tables[name] = replace(table, folders=kept | written)
-        return self.read_partitions(name, written)
+        longer = {part: [*folders.get(part, ()), path] for part, path in written.items()}
+        self._tables[name] = replace(table, folders=folders | longer)
+        return list(written)
 
 
 class TableStore:
@@ -214,6 +264,10 @@ class TableStore:
         if not number:
             return {}, {}
         commit = json.loads(self.folder.read_text(_commit_file(number)))
+        for table in commit["tables"].values():
+            # Version 0.1 had one folder per partition.
+            if "keys" not in table:
+                table["folders"] = {part: [path] for part, path in table["folders"].items()}
         return {name: _Table(**table) for name, table in commit["tables"].items()}, commit["marks"]
 
 
@@ -230,6 +284,8 @@ def _new_folder(table: str) -> str:
 
 
 def _partitions_of(rows: DataFrame, table: _Table) -> list[str]:
+    if not table.folders:
+        return []
     found = rows.select(table.partition()).distinct().take(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
         raise ValueError(f"{table.partition_by} gives more than {MAX_PARTITIONS} partitions")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.loaders.attempts import ATTEMPTS, Delivery, load_attempts
@@ -27,8 +28,13 @@ def follow_attempts(
 
 
 def _apply_batch(raw: DataFrame, change: Change) -> None:
-    touched = load_attempts(change, Delivery.of(raw))
+    delivery = Delivery.of(raw)
+    weeks = load_attempts(change, delivery)
     if DAILY_SUMMARY in change:
+        day = F.col("created_at").cast("date")
+        # Four-digit years have under four million days, so these can always be broadcast.
+        days = F.broadcast(delivery.current.select(day.alias("day")).distinct())
+        touched = change.read_partitions(ATTEMPTS, weeks).join(days, day == F.col("day"), "semi")
         summary = upsert(change[DAILY_SUMMARY], materialize(daily_metrics(touched)), ["day"])
     else:
         # The table may have been backfilled before the stream began.

@@ -21,7 +21,7 @@ def follow_buyers(
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
         totals = materialize(rfm.known_buyer_totals(batch, shoppers))
-        change.create(BUYERS, totals.schema, by_id_block("user_id"))
+        change.create(BUYERS, totals.schema, by_id_block("user_id"), ["user_id"])
         change.merge(BUYERS, totals, rfm.combine_totals)
 
     return keep_current(purchases, store, BUYERS, apply_batch, interval)
@@ -31,7 +31,7 @@ def current_buyers(store: TableStore) -> DataFrame:
     """The stored buyers with their recency.
 
     Any new purchase changes everybody's recency. Deriving it on reading lets a batch leave the
-    partitions of other buyers alone.
+    other buyers alone.
     """
     buyers = with_totals(store.snapshot()[BUYERS], latest="max(last_purchase)")
     return rfm.with_recency(buyers, "latest")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.loaders.findings import record_findings
 from tillmark.operators import forecasts
+from tillmark.operators.upsert import newer_versions
 from tillmark.session import materialize, run_together, use_all_cores
 from tillmark.sources.store import Change, TableStore, by_period
 from tillmark.streaming.runner import keep_current
@@ -27,12 +30,10 @@ def follow_forecasts(
 
 def _apply_batch(responses: DataFrame, change: Change) -> None:
     parsed = materialize(forecasts.parse_responses(use_all_cores(responses)))
-    steps, failures = forecasts.step_rows(parsed), forecasts.failed_requests(parsed)
-    change.create(LATEST_FORECAST, steps.schema, by_period("forecast_at"))
-
-    def newest(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        return forecasts.newest_steps(stored.unionByName(fetched))
-
+    steps = materialize(forecasts.newest_steps(forecasts.step_rows(parsed)))
+    failures = forecasts.failed_requests(parsed)
+    change.create(LATEST_FORECAST, steps.schema, by_period("forecast_at"), forecasts.STEP_KEY)
+    newest = partial(newer_versions, keys=forecasts.STEP_KEY, version=forecasts.STEP_VERSION)
     writes = [
         lambda: change.merge(LATEST_FORECAST, steps, newest),
         lambda: record_findings(change, FAILED_REQUESTS, failures, "fetched_at"),
