@@ -39,6 +39,8 @@ def test_options_are_typed_like_the_parameters(tmp_path):
         "marketplace-dashboard --source s --destination d --min-age 30 --professions A B".split()
     )
     assert (options.min_age, options.max_age, options.professions) == (30.0, None, ["A", "B"])
+    options = parse("buyer-abc --source s --abc-limits 0.5 0.75".split())
+    assert options.abc_limits == [0.5, 0.75]
 
     (tmp_path / "typos.json").write_text(json.dumps({"DOCTOR": ["DOCTER"]}))
     options = parse(["fix-typos", "--source", "s", "--corrections", str(tmp_path / "typos.json")])

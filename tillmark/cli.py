@@ -21,6 +21,7 @@ from tillmark.plans import (
     marketing,
     models,
     profiling,
+    refresh,
     retail,
     segmentation,
     sheets,
@@ -37,6 +38,7 @@ _MODULES = (
     sheets,
     segmentation,
     dashboard,
+    refresh,
     attempts,
     forecasts,
     models,
@@ -106,7 +108,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     if get_origin(kind) is Sequence:
-        return {**option, "nargs": "*"}
+        return {**option, "nargs": "*", "type": get_args(kind)[0]}
     if get_origin(kind) is Mapping:
         # A file keeps passwords and keys out of process listings and shell history.
         return {**option, "type": _json_file, "help": "a JSON file that holds one object"}
