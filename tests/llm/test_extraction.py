@@ -31,6 +31,11 @@ LAYOUTS = {
         "<form><table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}<td>{teaser}"
         "<tr><td>All ours since 1999</table></form>"
     ),
+    "wrapped": (
+        "<div class=a><h1>The Site</h1></div><div class=b><div class=c><h1>{title}</h1></div>"
+        "<div class=d><div class=e>{sections}<div class=f><h3>Talk</h3>{comments}</div></div>"
+        "<div class=g><p>{teaser}<p>{teaser}<p>{teaser}<p>{teaser}<p>{teaser}</div></div></div>"
+    ),
     "sections": (
         "<div class=wrap-sidebar><article><h1>{title}</h1>{sections}</article>"
         "<div class=sidebar>{teaser}</div></div>"

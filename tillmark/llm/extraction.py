@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,8 +42,10 @@ _TABLE_PARTS = ("table", "thead", "tbody", "tr", "figure")
 _SURE_SUPPORT = 5
 _FIXED_TEXT_WEIGHT = 0.1
 _LANDMARK_WEIGHT = 4
+_OPENING_BLOCKS = 4
+_PARAGRAPH_CHARS = 80
 _RECORD_FIELDS = 2
-_LINK_LIST_PROSE = 0.4
+_BOX_PROSE = 0.4
 
 
 @dataclass
@@ -139,6 +142,15 @@ def _candidate_blocks(page: Page) -> tuple[list[Block], set[Element]]:
     return blocks, furniture
 
 
+def _opening(blocks: list[Block], furniture: set[Element], template: Template) -> list[Block]:
+    """The page's own headline, and the paragraph that closely follows it."""
+    varying = (b for b in blocks if b.token not in template.fixed and b.element not in furniture)
+    headline = next((block for block in varying if block.element.tag == "h1"), None)
+    following = islice(varying, _OPENING_BLOCKS)
+    paragraph = next((block for block in following if block.prose >= _PARAGRAPH_CHARS), None)
+    return [block for block in (headline, paragraph) if block]
+
+
 def _main_slots(
     page: Page, blocks: list[Block], furniture: set[Element], template: Template
 ) -> list[Element]:
@@ -152,16 +164,53 @@ def _main_slots(
     for block in blocks:
         own[slots[block.element].token] += block.prose
     landmarks = _within(page, lambda element: element.tag in ("article", "main"))
-    titled = {slots[b.element] for b in blocks if b.element.tag == "h1" and b.prose}
+    titled = {slots[block.element] for block in _opening(blocks, furniture, template)}
 
     def weight(token: int) -> float:
         first = instances[token][0]
         prose = template.prose.get(token, own[token] / len(instances[token]))
-        return prose * _LANDMARK_WEIGHT ** ((first in landmarks) + (first in titled))
+        signs = 0 if token in template.records else (first in landmarks) + (first in titled)
+        return prose * _LANDMARK_WEIGHT**signs
 
     return instances[max(instances, key=weight)]
 
 
+def _inserts(page: Page, blocks: list[Block], holding: Counter, template: Template) -> set[Element]:
+    """Records such as comments, and boxes of those or of links, unless they hold the main slot."""
+
+    def is_record(element: Element) -> bool:
+        repeats = element.token in template.records and element.tag not in _TABLE_PARTS
+        return repeats and not holding[element]
+
+    records = _within(page, is_record)
+    prose = _totals(page, ((b.element, b.prose) for b in blocks if b.element not in records))
+    chars = _totals(page, ((block.element, len(block.text)) for block in blocks))
+
+    def is_box(element: Element) -> bool:
+        boxed = element.tag in ("div", "section") or (element.tag == "ul" and bool(element.names))
+        return boxed and not holding[element] and prose[element] < _BOX_PROSE * chars[element]
+
+    return records | _within(page, is_box)
+
+
+def _heading_above(
+    page: Page, earlier: list[Block], scope: Element, furniture: set[Element], template: Template
+) -> list[Block]:
+    """The headline and lead of an article whose ``scope`` has no headline in it."""
+    varying = [block for block in earlier if block.token not in template.fixed]
+    if not template.prose:
+        # Without a template, only its place tells a headline from the name of the site.
+        near = _within(page, lambda element: element is scope.parent)
+        site_wide = furniture if scope.parent and scope.parent.tag == "body" else ()
+        varying = [b for b in varying if b.element in near and b.element not in site_wide]
+    headlines = [at for at, block in enumerate(varying) if block.element.tag == "h1"]
+    if not headlines:
+        return []
+    headline, *rest = varying[headlines[-1] :]
+    beside = (block for block in rest if block.element.parent is headline.element.parent)
+    return [headline, *(b for b in beside if b.element.tag == "p" and b.prose >= _PARAGRAPH_CHARS)]
+
+
 def main_text(page: Page, template: Template) -> str:
     """The article of one page, a block to a line."""
     blocks, furniture = _candidate_blocks(page)
@@ -169,34 +218,18 @@ def main_text(page: Page, template: Template) -> str:
     holding = _totals(page, ((element, 1) for element in main))
     core = next(element for element in _ancestry(main[0]) if holding[element] == len(main))
     scope = next((element for element in _ancestry(core) if element.tag == "article"), core)
-    inside = _within(page, lambda element: element is scope)
-
-    prose = _totals(page, ((block.element, block.prose) for block in blocks))
-    chars = _totals(page, ((block.element, len(block.text)) for block in blocks))
-
-    def is_insert(element: Element) -> bool:
-        """Whether this is a record or a box of links that was set into the article."""
-        if element not in inside or holding[element]:
-            return False
-        if element.token in template.records and element.tag not in _TABLE_PARTS:
-            return True
-        is_box = element.tag in ("div", "section") or (element.tag == "ul" and element.names)
-        return bool(is_box) and prose[element] < _LINK_LIST_PROSE * chars[element]
 
-    inserts = _within(page, is_insert)
+    kept = _within(page, lambda element: element is scope)
+    kept -= _inserts(page, blocks, holding, template)
     if scope.tag in ("", "html", "body"):
-        inserts |= furniture
-    article = [b for b in blocks if b.element in inside and b.element not in inserts]
+        kept -= furniture
+    article = [block for block in blocks if block.element in kept]
     # Where little of the main slot varies, the host repeats an article, and that is no template.
     if main[0].token not in template.constant:
         article = [b for b in article if template.fixed.get(b.token, 0) < _SURE_SUPPORT] or article
-
     if article and all(block.element.tag != "h1" for block in article):
         earlier = blocks[: blocks.index(article[0])]
-        titles = [b for b in earlier if b.element.tag == "h1" and b.token not in template.fixed]
-        near = _within(page, lambda element: element is scope.parent)
-        site_header = furniture if scope.parent and scope.parent.tag == "body" else ()
-        article[:0] = [b for b in titles[-1:] if b.element in near and b.element not in site_header]
+        article = _heading_above(page, earlier, scope, furniture, template) + article
     return "\n".join(block.text for block in article)
 
 

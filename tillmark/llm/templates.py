@@ -31,13 +31,15 @@ def host_of(url: str = "url") -> Column:
 def slots_of(page: Page) -> dict[Element, Element]:
     """For each element, the container that its text counts for.
 
-    Like containers that stand side by side and hold only text are paragraphs of their parent.
+    Like containers that stand side by side, each around one text, are paragraphs of their parent.
     """
-    parents = {element.parent for element in page.elements}
+    branches = Counter()
+    for element in reversed(page.elements):
+        branches[element.parent] += max(1, branches[element])
     alike = Counter((element.parent, element.token) for element in page.elements)
     slots = {page.elements[0]: page.elements[0]}
     for element in page.elements[1:]:
-        paragraph = element not in parents and alike[element.parent, element.token] > 1
+        paragraph = branches[element] <= 1 and alike[element.parent, element.token] > 1
         is_slot = element.tag in CONTAINERS and (element.tag == "article" or not paragraph)
         slots[element] = element if is_slot else slots[element.parent]
     return slots
