@@ -25,10 +25,11 @@ COUNTS = (
 
 # Each statistic under a transform that steadies its variance, with the least spread that it is
 # taken to have. Without that, one stray symbol would be an outlier where most texts have none.
+# Two lines are added to every text, so that one repeat among very few lines is not extreme.
 STATISTICS = {
     "ln(counts.word_chars / counts.n_words)": 0.08,
     "sqrt(counts.n_symbols / counts.n_words)": 0.08,
-    "asin(sqrt(counts.n_dup_lines / counts.n_lines))": 0.16,
+    "asin(sqrt(counts.n_dup_lines / (counts.n_lines + 2)))": 0.16,
     "asin(sqrt(counts.n_repeat_words / counts.n_words))": 0.16,
     "asin(sqrt(counts.n_capitals / counts.word_chars))": 0.08,
 }
