@@ -81,15 +81,14 @@ def test_an_approximate_search_keeps_its_recall(table, shape):
     assert len(hits) == 800 * 5 and np.mean(hits) >= 0.9
 
 
-def test_approximate_neighbors_take_one_pass_and_ignore_the_cluster(spark, table, monkeypatch):
-    rows = table("ml_users", scattered_users("normal", 12_000))
+def test_approximate_neighbors_take_one_pass_and_ignore_the_cluster(spark, monkeypatch):
+    users = synthetic.model_users(spark, 40_000, seed=1)
 
     def search(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        dealt = rows.repartition(cores)
-        model = NeighborClassifier(dealt, FEATURES, "is_active", cell_rows=3000)
-        found = model.neighbors(dealt.where("is_active IS NULL"), 5, recall=0.9)
-        return rows_of(found.select("id", "neighbors.id"))
+        train, queries = (users.repartition(cores).where(f"id % 20 {n}") for n in ("> 0", "= 0"))
+        model = NeighborClassifier(train, FEATURES, "is_active", cell_rows=5000)
+        return rows_of(model.neighbors(queries, 5, recall=0.9).select("id", "neighbors.id"))
 
     monkeypatch.delattr(neighbors, "_search_exactly")
     assert_same_rows(search(4), search(16))

@@ -21,7 +21,8 @@ _FEWEST_POINTS = 4096
 # A cut that leaves this share on its smaller side is balanced enough to be chosen for its width.
 _BALANCED = 0.35
 
-_MOST_NEAR = 0.1
+_MARGIN = 0.8
+_MOST_NEAR = 0.15
 _NO_CUT = float(np.finfo(float).max)
 _CUT_TYPE = "struct<axis int, value double, low double, high double>"
 
@@ -106,7 +107,7 @@ def fit_cells(
     groups, levels = [np.column_stack([column.to_numpy() for column in sample.columns])], []
     for level in range(depth):
         # About this share of a cell's rows lies between a cut and the k-th neighbour beyond it.
-        near = min(_MOST_NEAR, (k * 2**level / rows) ** (1 / len(features)) / 2)
+        near = min(_MOST_NEAR, _MARGIN * (k * 2**level / rows) ** (1 / len(features)))
         levels.append([_with_margins(group, *_best_cut(group, weights), near) for group in groups])
         groups = [
             group[(group[:, cut.axis] > cut.value) == beyond]

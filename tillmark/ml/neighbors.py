@@ -72,7 +72,7 @@ def nearest_neighbors(
     rows = counted["rows"]
     tree = fit_cells(points, search.axes, search.weights, rows, math.ceil(rows / cell_rows), k)
     cells = _Cells(tree.assign(points), tree.cell_count, cell_rows)
-    if recall == 1:
+    if recall == 1 or cell_rows < k:
         answered = _search_exactly(cells, tree.assign(asked), search)
     else:
         overlapping = replace(cells, points=tree.overlap(points))
