@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.times import parse_event_time, within
 from tillmark.loaders.findings import record_findings
 from tillmark.operators import attempts
-from tillmark.operators.upsert import missing_rows, newer_versions
+from tillmark.operators.quality import row_digest
+from tillmark.operators.upsert import latest_versions, missing_rows, newer_versions
 from tillmark.session import materialize, run_together, use_all_cores
 from tillmark.sources.store import Change, by_period
 
@@ -29,22 +30,27 @@ _IMPORTS = "attempt_imports"
 
 @dataclass(frozen=True)
 class Delivery:
-    """A flattened batch of raw records, divided by whether their time can be read."""
+    """A batch of records: one row per attempt, and the distinct rows whose time cannot be read."""
 
-    readable: DataFrame
+    current: DataFrame
     unreadable: DataFrame
 
     @classmethod
     def of(cls, raw: DataFrame) -> Delivery:
-        """Flatten raw records once, for all the steps that go on to use them."""
-        flat = materialize(attempts.flatten(use_all_cores(raw)))
-        timed = F.col("created_at").isNotNull()
-        return cls(flat.where(timed).drop("created_text"), flat.where(~timed).drop("created_at"))
+        """Flatten and reduce raw records."""
+        return cls.of_flattened(attempts.flatten(use_all_cores(raw)))
 
-    @cached_property
-    def current(self) -> DataFrame:
-        """One row per attempt, with its id. It is computed once, on first use."""
-        return materialize(attempts.with_attempt_ids(attempts.current_versions(self.readable)))
+    @classmethod
+    def of_flattened(cls, flat: DataFrame) -> Delivery:
+        """Reduce flattened records once, for all the steps that go on to use them."""
+        timed = F.col("created_at").isNotNull()
+        # Without a time, only exact copies can be told to be the same attempt.
+        keyed = flat.withColumn("copy_of", F.when(~timed, row_digest(flat.columns)))
+        key = [*attempts.ATTEMPT_KEY, "copy_of"]
+        reduced = latest_versions(keyed, key, attempts.ATTEMPT_VERSION).drop("copy_of")
+        rows = materialize(attempts.with_attempt_ids(reduced))
+        unreadable = rows.where(~timed).drop("id", "created_at")
+        return cls(rows.where(timed).drop("created_text"), unreadable)
 
 
 def load_attempts(change: Change, delivery: Delivery) -> list[str]:

@@ -12,7 +12,6 @@ from tillmark.functions.sketches import distinct_sketch
 from tillmark.functions.times import month_start, parse_event_time
 from tillmark.operators import quality
 from tillmark.operators.ordering import assign_row_ids
-from tillmark.operators.upsert import latest_versions
 
 # The attempt types and grades that the service is meant to send. A grade may also be missing.
 ATTEMPT_TYPES = ("submit", "run", "test")
@@ -20,6 +19,8 @@ GRADES = (0.0, 1.0)
 
 # The service gives attempts no id, so these columns identify one.
 ATTEMPT_KEY = ("created_at", "user_id", "attempt_type", "lis_result_sourcedid")
+
+# Of an attempt's versions the latest pull wins, then the greatest grade: null is least, NaN most.
 ATTEMPT_VERSION = ("pulled_at", "is_correct")
 
 # The fields of an attempt, any of which the launch parameters may supply.
@@ -54,19 +55,11 @@ def flatten(raw: DataFrame) -> DataFrame:
     return with_typed_time(promoted.select(*_FIELDS, "pulled_at"))
 
 
-def current_versions(deliveries: DataFrame) -> DataFrame:
-    """One row per attempt: its latest delivery, or the greatest grade among simultaneous ones.
-
-    A null grade is the least, and NaN the greatest.
-    """
-    return latest_versions(deliveries, ATTEMPT_KEY, ATTEMPT_VERSION)
-
-
 def with_attempt_ids(flat: DataFrame) -> DataFrame:
     """Put an ``id`` in front of flattened rows. An attempt has the same one in every load."""
     # Each part comes after its length, so that no two keys give the same text.
     parts = (f"coalesce(octet_length(string({n})) || ':' || string({n}), '-')" for n in ATTEMPT_KEY)
-    return flat.selectExpr(f"sha2({' || '.join(parts)}, 256) AS id", *_FIELDS, "pulled_at")
+    return flat.selectExpr(f"sha2({' || '.join(parts)}, 256) AS id", "*")
 
 
 def number_deliveries(raw: DataFrame) -> DataFrame:

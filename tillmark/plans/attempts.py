@@ -16,7 +16,7 @@ from tillmark.loaders.attempts import (
     record_undated,
 )
 from tillmark.operators import attempts
-from tillmark.session import run_together
+from tillmark.session import materialize, run_together, use_all_cores
 from tillmark.sources.services import attempts_between
 from tillmark.sources.store import TableStore
 from tillmark.sources.tables import Source, read_table
@@ -94,16 +94,17 @@ def attempts_etl(
     tables = TableStore(spark, destination)
     reports = TableStore(spark, report_destination) if report_destination else tables
 
-    batch = Delivery.of(attempts_between(raw, start, end))
+    flat = materialize(attempts.flatten(use_all_cores(attempts_between(raw, start, end))))
+    readable = flat.where("created_at IS NOT NULL").drop("created_text")
     checks = {
-        "batch_checks": attempts.check_deliveries(batch.readable, attempts.ATTEMPT_KEY),
-        "batch_invalid_values": attempts.domain_violations(batch.readable),
+        "batch_checks": attempts.check_deliveries(readable, attempts.ATTEMPT_KEY),
+        "batch_invalid_values": attempts.domain_violations(readable),
     }
     with reports.change() as checked:
         steps = [lambda: checked.replace(checks), lambda: record_undated(checked, raw)]
-        *_, current = run_together(spark, [*steps, lambda: batch.current])
+        *_, batch = run_together(spark, [*steps, lambda: Delivery.of_flattened(flat)])
     with tables.change() as change:
         load_attempts(change, batch)
 
-    summary = attempts.daily_metrics(current).sortWithinPartitions("day")
+    summary = attempts.daily_metrics(batch.current).sortWithinPartitions("day")
     return reports.publish({"batch_summary": summary}, "csv")["batch_summary"]
