@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import physical_plan
 from tests.support import assert_same_rows
-from tillmark.llm.frames import Lookup, carry, release
+from tillmark.llm.frames import Lookup, carry, draw_distinct, release
 
 
 def test_carried_columns_come_back_under_any_name(spark):
@@ -23,3 +23,10 @@ def test_a_large_lookup_spreads_a_hot_key(spark, no_broadcasts, many_partitions)
     joined = lookup.attach(rows, "id")
     assert_same_rows(joined, rows.join(lookup.table, "key", "left"))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+
+
+def test_a_draw_takes_the_distinct_rows_with_the_least_hashes(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(7), "id"), 1)
+    assert draw_distinct(rows, 50, 7).collect() == rows.distinct().orderBy(order).take(50)
+    assert draw_distinct(rows.where("id < 5"), 50, 7).count() == 4

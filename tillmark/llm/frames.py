@@ -18,6 +18,7 @@ BROADCAST_SETTING = "spark.tillmark.llm.broadcastBytes"
 BROADCAST_BYTES = 16 << 20
 
 _FEWEST_SALTS = 256
+_SPARE_DRAWS = 100
 
 
 def utf8(column: str = "text") -> Column:
@@ -60,6 +61,18 @@ def write_scratch(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def draw_distinct(df: DataFrame, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` of the distinct rows: those with the least hashes, and in that order.
+
+    Hashes too great to be among them are ruled out first. Otherwise every task would send ``size``
+    rows to the one that makes the final choice.
+    """
+    distinct, found = materialize_measured(df.distinct(), rows="count(*)")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *df.columns), 1)
+    likely = draw / float(1 << 63) * found["rows"] < 2 * size + _SPARE_DRAWS
+    return distinct.where(likely).orderBy(draw, *df.columns).limit(size)
+
+
 class Lookup:
     """A table, computed once and measured, that can be joined to rows with very uneven keys.
 

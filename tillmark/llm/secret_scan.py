@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.forest import fit_forest, forest_sql
-from tillmark.llm.frames import Lookup, carry, release, row_key, write_scratch
+from tillmark.llm.frames import Lookup, carry, draw_distinct, release, row_key, write_scratch
 from tillmark.session import materialize, materialize_measured
 
 MAX_TRAINING_ROWS = 20_000
@@ -89,12 +89,15 @@ def find_candidates(files: DataFrame) -> DataFrame:
     return found.withColumn("start", stop - F.length("value")).drop("nth", "gap")
 
 
-def _with_features(findings: DataFrame, dictionary: Lookup) -> DataFrame:
+def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the :data:`FEATURES` to findings. They are read several times."""
     pieces = F.explode(F.regexp_extract_all("value", F.lit(_PIECE), 0)).alias("piece")
     keyed = findings.withColumn("digest", F.sha2("value", 256))
     words = keyed.select("digest", "value").distinct().select("digest", pieces)
-    known = dictionary.attach(words.withColumn("word", F.lower("piece")), "digest", "inner")
+    words = words.withColumn("word", F.lower("piece"))
+    # The dictionary grows with the corpus, so only the words that candidates use go any further.
+    listed = Lookup(words.select("word").distinct().join(dictionary, "word"), ["word"])
+    known = listed.attach(words, "digest", "inner")
     covered = known.groupBy("digest").agg(F.sum(F.length("word")).alias("known_chars"))
     measured = Lookup(covered, ["digest"], "112").attach(keyed, F.struct(*findings.columns))
     features = {name: F.expr(sql).cast("double") for name, sql in FEATURES.items()}
@@ -105,7 +108,7 @@ def _with_features(findings: DataFrame, dictionary: Lookup) -> DataFrame:
 class SecretScanner:
     """A dictionary, and a forest as SQL over the :data:`FEATURES`."""
 
-    dictionary: Lookup
+    dictionary: DataFrame
     forest: str
 
     def score(self, findings: DataFrame) -> DataFrame:
@@ -156,21 +159,20 @@ def train_scanner(
     """Learn from ``findings``: ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     ``dictionary`` has one column of lower-case words; see :func:`corpus_dictionary`. The forest is
-    fitted on at most ``max_training_rows`` findings, drawn by hash. Those without a value or a
-    label are ignored. With none at all, every candidate is taken to be a secret.
+    fitted on at most ``max_training_rows`` distinct findings, drawn by hash. Those without a value
+    or a label are ignored. With none at all, every candidate is taken to be a secret.
     """
-    words = Lookup(dictionary.toDF("word").distinct(), ["word"], "32 + length(word)")
+    words = write_scratch(dictionary.toDF("word").distinct(), "dictionary")
     columns = ["value", "before", "after", "path", "is_secret"]
-    order = [F.xxhash64(F.lit(seed), *columns), *columns]
-    usable = findings.where("value != '' AND is_secret IS NOT NULL").select(*columns)
+    usable = findings.select(*columns).where("value != '' AND is_secret IS NOT NULL")
     drawn, found = materialize_measured(
-        usable.orderBy(*order).limit(max_training_rows), rows="count(*)"
+        draw_distinct(usable, max_training_rows, seed), rows="count(*)"
     )
     if not found["rows"]:
         return SecretScanner(words, "1D")
 
     # The sample is bounded, and in one fixed order it always gives the same trees.
-    examples = _with_features(drawn, words).repartition(1).sortWithinPartitions(*order)
+    examples = _with_features(drawn, words).repartition(1).sortWithinPartitions(*columns)
     examples = materialize(examples.select(*FEATURES, F.col("is_secret").cast("double")))
     model = fit_forest(examples, list(FEATURES), "is_secret", seed)
     return SecretScanner(words, forest_sql(model, list(FEATURES)))
