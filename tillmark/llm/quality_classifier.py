@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.frames import Lookup, carry, per_row, release, utf8
+from tillmark.llm.frames import Lookup, carry, draw_distinct, per_row, release, utf8
 from tillmark.llm.network import Network, fit_network
 from tillmark.llm.word_vectors import POOLED_DIMENSIONS, learn_word_vectors, pool
 
@@ -54,16 +54,15 @@ def train_classifier(
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     features = per_row(lambda text: pool(text, shared.value), "array<double>")(utf8())
 
-    draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    known = labels.select("doc_id", draw, F.col(label).alias("label")).where("label IN (0, 1)")
-    present = known.distinct().join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = Lookup(present.orderBy("draw", "label").limit(max_training_rows), ["doc_id"])
+    known = labels.select("doc_id", F.col(label).alias("label")).where("label IN (0, 1)").distinct()
+    present = known.join(docs.select("doc_id").distinct(), "doc_id")
+    drawn = Lookup(draw_distinct(present, max_training_rows, seed), ["doc_id"])
     examples = (
         drawn.attach(docs.select("doc_id", "text"), None, "inner")
         .where(F.col("text").rlike(r"\S"))
-        .select("draw", "label", features.alias("features"))
+        .select("doc_id", "label", features.alias("features"))
         .distinct()
-        .orderBy("draw", "label", "features")
+        .orderBy("doc_id", "label", "features")
         .limit(max_training_rows)
         .toArrow()
     )
