@@ -69,6 +69,7 @@ def test_each_source_is_its_own_standard(documents, no_broadcasts):
 
     kept = quality_rules.drop_low_quality(table)
     assert kept.columns == table.columns
+    assert support.physical_plan(kept).count("ArrowEvalPython") == 1
     assert_same_rows(kept.select("doc_id", "text", "lang", "source"), wanted)
 
 

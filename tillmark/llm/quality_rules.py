@@ -94,7 +94,9 @@ def _count(text: bytes) -> tuple[int, ...]:
 
 def text_counts(column: str = "text") -> Column:
     """A struct of the :data:`COUNTS` of a whole text. Words are separated by ASCII white space."""
-    return per_row(_count, ", ".join(f"{name} long" for name in COUNTS))(utf8(column))
+    counts = per_row(_count, ", ".join(f"{name} long" for name in COUNTS))
+    # Marked so that Spark does not count once for a filter and again for the columns.
+    return counts.asNondeterministic()(utf8(column))
 
 
 def _vector() -> Column:
