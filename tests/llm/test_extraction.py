@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tests.llm.sites import NAMINGS, Site
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows, read_rows, rows_of
 from tillmark.llm import extraction, queries, templates
@@ -96,6 +97,36 @@ def test_every_layout_gives_its_articles(spark, no_broadcasts):
     assert found == {url: article for url, _, article in made}
 
 
+def test_templates_find_the_article_whatever_its_parts_are_called(spark):
+    made = [Site(name, seed).page(n) for name in NAMINGS for seed in range(12) for n in range(30)]
+    pages = pages_table(spark, [(n, url, page) for n, (url, page, _) in enumerate(made)])
+    found = dict(extraction.extract_articles(pages).select("url", "text").collect())
+    assert [url for url, _, article in made if found[url] != article] == []
+
+
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_a_lone_page_loses_no_line_of_its_article(naming):
+    for seed in range(100):
+        _, page, article = Site(naming, seed).page(0)
+        text = extraction.main_text(parse_page(page.encode()), extraction.Template())
+        assert set(article.split("\n")) <= set(text.split("\n"))
+        assert text == article or naming in ("opaque", "bare")
+
+
+def test_short_tables_and_a_lead_with_a_link_are_no_inserts(spark):
+    def page(n):
+        lead, text = line(f"lead{n}", 40), line(n, 90)
+        cells = [f"{n}.{nth}" for nth in range(n % 3 + 1)]
+        table = "<div class=t><table><thead><tr><th>{0}</thead><tbody><tr><td>{0}</table></div>"
+        body = f"<div class=l>{lead} <a href=/>here</a></div><p>{text}</p>"
+        markup = f"<article><h1>{n}</h1>{body}{''.join(map(table.format, cells))}</article>"
+        return markup, "\n".join([str(n), f"{lead} here", text, *sorted(2 * cells)])
+
+    pages = pages_table(spark, [(n, "//tables.test", page(n)[0]) for n in range(6)])
+    found = extraction.extract_articles(pages).select("page_id", "text")
+    assert_same_rows(found, [(n, page(n)[1]) for n in range(6)])
+
+
 def test_classes_share_a_vector_and_an_order(spark):
     def page(n):
         swapped = "<h2>x</h2><h3>y</h3>" if n % 2 else "<h3>y</h3><h2>x</h2>"

@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm import templates
 from tillmark.llm.frames import Lookup, carry, release, utf8
-from tillmark.llm.markup import Block, Element, Page, parse_page
+from tillmark.llm.markup import CONTAINERS, Block, Element, Page, parse_page
 
 # Tags, and words in classes, ids and roles, that mark the parts around an article.
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
@@ -38,14 +38,18 @@ _STATE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _HEADER = {"header"}
 _TABLE_PARTS = ("table", "thead", "tbody", "tr", "figure")
+_EXHIBITS = ("caption", "th", "td", "pre", "figcaption")
 # A text inside the article is the template's only if this many pages rule out a coincidence.
 _SURE_SUPPORT = 5
 _FIXED_TEXT_WEIGHT = 0.1
 _LANDMARK_WEIGHT = 4
 _OPENING_BLOCKS = 4
 _PARAGRAPH_CHARS = 80
+_SIGNATURE_CHARS = 40
+_SLOGAN_CHARS = 160
 _RECORD_FIELDS = 2
 _BOX_PROSE = 0.4
+_STOCK_SHARE = 0.8
 
 
 @dataclass
@@ -53,13 +57,16 @@ class Template:
     """A host's valid classes, nested.
 
     ``prose`` is each slot's mean varying prose, and ``fixed`` each fixed text's support.
-    ``records`` are elements that repeat with the same fields. ``constant`` slots are mostly fixed.
+    ``records`` are elements that repeat with the same fields, and ``lists`` those around them.
+    ``constant`` slots are mostly fixed, and ``stock`` slots mostly hold texts of other pages.
     """
 
     prose: dict[int, float] = field(default_factory=dict)
     fixed: dict[int, int] = field(default_factory=dict)
     records: set[int] = field(default_factory=set)
+    lists: set[int] = field(default_factory=set)
     constant: set[int] = field(default_factory=set)
+    stock: set[int] = field(default_factory=set)
 
 
 def nest_classes(tokens: Iterable[dict]) -> Template:
@@ -82,9 +89,13 @@ def nest_classes(tokens: Iterable[dict]) -> Template:
         template.prose[own] = (varying + _FIXED_TEXT_WEIGHT * fixed) / token["occurrences"]
         if fixed > varying:
             template.constant.add(own)
+        if token["recurring"] > _STOCK_SHARE * token["prose"]:
+            template.stock.add(own)
         fields[own] = sum(1 + fields[t["token"]] for t in inner if t["class"] == token["class"])
         if token["occurrences"] > token["support"] and fields[own] >= _RECORD_FIELDS:
             template.records.add(own)
+        if any(t["token"] in template.records or t["token"] in template.lists for t in inner):
+            template.lists.add(own)
     return template
 
 
@@ -175,20 +186,64 @@ def _main_slots(
     return instances[max(instances, key=weight)]
 
 
-def _inserts(page: Page, blocks: list[Block], holding: Counter, template: Template) -> set[Element]:
-    """Records such as comments, and boxes of those or of links, unless they hold the main slot."""
+def _first_blocks(blocks: list[Block]) -> dict[Element, Block]:
+    """The block that each element with any text opens with."""
+    first: dict[Element, Block] = {}
+    for block in blocks:
+        unseen = takewhile(lambda element: element not in first, _ancestry(block.element))
+        first.update(dict.fromkeys(unseen, block))
+    return first
 
-    def is_record(element: Element) -> bool:
-        repeats = element.token in template.records and element.tag not in _TABLE_PARTS
-        return repeats and not holding[element]
 
-    records = _within(page, is_record)
-    prose = _totals(page, ((b.element, b.prose) for b in blocks if b.element not in records))
+def _records(page: Page, blocks: list[Block], holding: Counter, template: Template) -> set[Element]:
+    """Comments and teasers: the template's records, and signed texts below the main slot.
+
+    Chapters, tables and listings repeat with the same fields too. What they open with tells them.
+    """
+    first, sizes = _first_blocks(blocks), _totals(page, ((block.element, 1) for block in blocks))
+    slots = templates.slots_of(page)
+    below = set(takewhile(lambda block: not holding[slots[block.element]], reversed(blocks)))
+
+    def is_record(element: Element) -> bool:
+        if holding[element] or element not in first or element.tag in _TABLE_PARTS:
+            return False
+        opening = first[element]
+        subheadings = ("h2", "h3") if element.tag == "section" else ("h2",)
+        if opening.element.tag in (*subheadings, *_EXHIBITS) and opening.prose:
+            return False
+        signed = opening.element.tag == "div" and len(opening.text) < _SIGNATURE_CHARS
+        comment = element.tag == "div" and sizes[element] > 1 and signed and opening in below
+        return comment or element.token in template.records
+
+    return _within(page, is_record)
+
+
+def _inserts(
+    page: Page, blocks: list[Block], main: list[Element], template: Template
+) -> set[Element]:
+    """Records, and boxes of those, of links or of adverts, unless they hold the main slot."""
+    holding = _totals(page, ((element, 1) for element in main))
+    records = _records(page, blocks, holding, template)
+    others = [block for block in blocks if block.element not in records]
+    prose = _totals(page, ((block.element, block.prose) for block in others))
+    loose = _totals(page, ((b.element, b.prose) for b in others if b.element.tag in CONTAINERS))
     chars = _totals(page, ((block.element, len(block.text)) for block in blocks))
+    headlines = _totals(page, ((b.element, 1) for b in others if b.element.tag == "h1"))
+    varying = (b for b in others if b.prose and b.token not in template.fixed)
+    content = _totals(page, ((b.element, 1) for b in varying if b.element.tag not in _HEADINGS))
+    in_paragraphs = 2 * loose[main[0]] < prose[main[0]]
+    # Where the host repeats whole articles, the boxes inside them repeat as well.
+    stock = () if main[0].token in template.stock else template.stock
 
     def is_box(element: Element) -> bool:
         boxed = element.tag in ("div", "section") or (element.tag == "ul" and bool(element.names))
-        return boxed and not holding[element] and prose[element] < _BOX_PROSE * chars[element]
+        if not boxed or holding[element]:
+            return False
+        empty_list = element.token in template.lists and not content[element]
+        linked_line = loose[element] == prose[element] < chars[element] < _SLOGAN_CHARS
+        slogan = in_paragraphs and linked_line
+        extra = not headlines[element] and (empty_list or slogan or element.token in stock)
+        return extra or prose[element] < _BOX_PROSE * chars[element]
 
     return records | _within(page, is_box)
 
@@ -220,7 +275,7 @@ def main_text(page: Page, template: Template) -> str:
     scope = next((element for element in _ancestry(core) if element.tag == "article"), core)
 
     kept = _within(page, lambda element: element is scope)
-    kept -= _inserts(page, blocks, holding, template)
+    kept -= _inserts(page, blocks, main, template)
     if scope.tag in ("", "html", "body"):
         kept -= furniture
     article = [block for block in blocks if block.element in kept]

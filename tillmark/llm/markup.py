@@ -46,12 +46,17 @@ _HIDDEN = re.compile(
     re.IGNORECASE,
 )
 _DIGITS = re.compile(r"\d+")
+_SERIAL = re.compile(r"(?:(?<=[-_])|(?<=[A-Za-z]{3}))\d+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its ``token`` hashes the tags and names on the path down to it."""
+    """A block element. Its ``token`` hashes the tags and names on the path down to it.
+
+    Unnamed ``div`` and ``td`` elements on one path play many roles, so their tokens also hash the
+    tag that they open with.
+    """
 
     tag: str
     names: str
@@ -85,7 +90,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         return Element(tag, "", False, parent, _token(f"<{tag}>", parent))
     named = sorted((name.lower(), "".join(value)) for name, *value in _NAMING.findall(attributes))
     names = " ".join(value for _, value in named)
-    first = _DIGITS.sub("", "".join(names.split()[:1]))
+    first = "".join(names.split()[:1])
+    # Digits number an instance in any id and in "post-17" or "row2", but name a class in "c17".
+    first = (_SERIAL if named and named[0][0] == "class" else _DIGITS).sub("", first)
     hidden = bool(_HIDDEN.search(attributes))
     return Element(tag, names, hidden, parent, _token(f"<{tag}>{first}", parent))
 
@@ -101,6 +108,14 @@ class _Reader:
         # A link or a control that is never closed ends with the block at this depth.
         self.link_depth = self.control_depth = 0
         self.controls: list[str] = []
+        self.unnamed: Element | None = None
+
+    def _holder_of(self, tag: str) -> Element:
+        """The innermost open element. If it is unnamed, its first content settles its role."""
+        holder = self.path[-1]
+        if holder is self.unnamed:
+            holder.token, self.unnamed = _token(f">{tag}", holder), None
+        return holder
 
     def text(self, raw: str) -> None:
         if not self.controls:
@@ -109,7 +124,7 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            holder, prose = self.path[-1], max(0, len(text) - self.linked_chars)
+            holder, prose = self._holder_of(""), max(0, len(text) - self.linked_chars)
             self.page.blocks.append(Block(holder, text, prose, _token(f" {text}", holder)))
         self.pieces, self.linked_chars = [], 0
 
@@ -130,8 +145,10 @@ class _Reader:
             return
         while self.path[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
             self._leave()
-        self.path.append(_element(tag, attributes, self.path[-1]))
-        self.page.elements.append(self.path[-1])
+        element = _element(tag, attributes, self._holder_of(tag))
+        self.unnamed = element if tag in ("div", "td") and not element.names else None
+        self.path.append(element)
+        self.page.elements.append(element)
         self.open_tags[tag] += 1
 
     def inline_tag(self, tag: str, closing: bool, attributes: str) -> None:

@@ -82,6 +82,8 @@ def deduce_templates(
 
     Each row has the ``host``, ``class`` and ``token``, the ``parent`` token in which it nests,
     ``is_text``, its ``support`` in pages, its ``occurrences``, and the ``prose`` that it holds.
+    ``recurring`` is the part of that prose in texts that are on ``min_support`` pages, in a valid
+    class or not, as adverts are that take turns in one slot.
     """
     tokens = _page_tokens(pages)
     counted = tokens.groupBy("host", "token").agg(
@@ -117,6 +119,9 @@ def deduce_templates(
         .where(F.col("ordered") >= _ORDERED_SHARE)
     )
     kept = Lookup(valid, ["class"]).attach(frequent, "token", "inner")
-    return kept.select(
-        "host", "class", "token", "parent", "is_text", "support", "occurrences", "prose"
+    texts = supported.where("is_text").groupBy("host", F.col("parent").alias("token"))
+    recurring = texts.agg(F.sum("prose").alias("recurring"))
+    described = ("parent", "is_text", "support", "occurrences", "prose")
+    return kept.join(recurring, ["host", "token"], "left").select(
+        "host", "class", "token", *described, F.zeroifnull("recurring").alias("recurring")
     )
