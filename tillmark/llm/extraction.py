@@ -38,6 +38,7 @@ _STATE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _HEADER = {"header"}
 _TABLE_PARTS = ("table", "thead", "tbody", "tr", "figure")
+_BOXES = ("div", "section", "ul")
 _EXHIBITS = ("caption", "th", "td", "pre", "figcaption")
 # A text inside the article is the template's only if this many pages rule out a coincidence.
 _SURE_SUPPORT = 5
@@ -236,8 +237,8 @@ def _inserts(
     stock = () if main[0].token in template.stock else template.stock
 
     def is_box(element: Element) -> bool:
-        boxed = element.tag in ("div", "section") or (element.tag == "ul" and bool(element.names))
-        if not boxed or holding[element]:
+        plain_list = element.tag == "ul" and not element.names
+        if element.tag not in _BOXES or plain_list or holding[element]:
             return False
         empty_list = element.token in template.lists and not content[element]
         linked_line = loose[element] == prose[element] < chars[element] < _SLOGAN_CHARS
@@ -275,7 +276,8 @@ def main_text(page: Page, template: Template) -> str:
     scope = next((element for element in _ancestry(core) if element.tag == "article"), core)
 
     kept = _within(page, lambda element: element is scope)
-    kept -= _inserts(page, blocks, main, template)
+    if any(e.tag in _BOXES or e.token in template.records for e in kept if not holding[e]):
+        kept -= _inserts(page, blocks, main, template)
     if scope.tag in ("", "html", "body"):
         kept -= furniture
     article = [block for block in blocks if block.element in kept]
