@@ -135,7 +135,8 @@ def scan_licenses(
     ``templates`` (``license``, ``text``). The match with the most evidence wins, so a full licence
     outweighs the "All rights reserved" above it; ties go to the last identifier. A file without a
     match takes the licence file of its own directory or the nearest one above. A licence file that
-    matches nothing is ``NOASSERTION``, and still hides those further up.
+    matches nothing is ``NOASSERTION``, and still hides those further up. A licence without a
+    template may be taken for a close relative, and a file that bundles several gets one of them.
 
     Returns ``doc_id``, ``source``, ``path``, ``license``, ``similarity``, the ``license_path`` that
     states it, and ``basis``: ``notice``, ``license_file``, ``inherited`` or ``none``.
