@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tillmark.llm.frames import BROADCAST_SETTING
 
@@ -15,6 +16,16 @@ def documents(spark):
     return build
 
 
+@pytest.fixture(scope="session")
+def colliding_words(spark):
+    """Two unlike words of 512 bytes that have the same 32-bit hash."""
+    parts = ", ".join(f"sha2(id || '{part}', 512)" for part in "abcd")
+    words = spark.range(300_000).selectExpr("id", f"concat({parts}) AS text")
+    shared = words.groupBy(F.hash("text")).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    ids = shared.where("size(ids) = 2").agg(F.min("ids")).first()[0]
+    return [row.text for row in words.where(F.col("id").isin(ids)).collect()]
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every lookup take the salted join that it takes on a large corpus."""

@@ -68,6 +68,12 @@ def test_bounds_overlaps_and_odd_rows(documents):
     assert_matches_brute_force(table, rows, 400)
 
 
+def test_texts_without_ids_are_not_confused(documents, colliding_words):
+    first, second = colliding_words
+    rows = [(None, first), (None, second), (1, first)]
+    assert_matches_brute_force(documents(rows), rows, 400)
+
+
 @pytest.mark.parametrize("home_bytes", [repeats.HOME_BYTES, 3000])
 def test_crowds_of_near_copies(documents, no_broadcasts, home_bytes):
     draw, base = random.Random(1), prose(1, 60)

@@ -90,3 +90,16 @@ def test_one_row_of_each_group_stays(documents, no_broadcasts):
 
 def test_an_empty_table_has_no_groups(documents):
     assert rows_of(simhash.near_duplicate_groups(documents([]))) == []
+
+
+def test_a_text_without_an_id_does_not_go_with_another(documents, colliding_words):
+    copied, single = colliding_words
+    kept = simhash.drop_near_duplicates(documents([(1, copied), (None, copied), (None, single)]))
+    assert_same_rows(kept.select("doc_id", "text"), [(1, copied), (None, single)])
+
+
+def test_a_much_repeated_row_is_thinned_before_it_is_shuffled(documents, no_broadcasts):
+    rows = [(1, prose(1, 60)), *[(2, prose(1, 60))] * 500, (3, prose(3, 60))]
+    kept = simhash.drop_near_duplicates(documents(rows))
+    assert "partial_first(row" in support.physical_plan(kept)
+    assert_same_rows(kept.select("doc_id"), [(1,), (3,)])

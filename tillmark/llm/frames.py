@@ -40,7 +40,7 @@ def per_row(function: Callable[..., object], result_type: str) -> Callable[...,
 
 def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     """A join key that is never null, and that tells apart different texts under one id."""
-    return F.struct(F.col(id_column).alias("id"), F.hash(text_column).alias("text_hash"))
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
 def carry(df: DataFrame, **working: Column) -> DataFrame:

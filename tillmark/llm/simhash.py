@@ -98,6 +98,9 @@ def drop_near_duplicates(
         .agg(F.expr("bool_or(key = leader) AS leads"), F.count("*").alias("repeats"))
         .where("NOT leads OR repeats > 1")
     )
-    verdicts = Lookup(exceptions, ["key"], repeated_leaders="count_if(leads)")
-    kept = verdicts.attach(carry(docs, key=row_key()), None).where("leads IS NOT FALSE")
-    return release(kept.dropDuplicates(["key"]) if verdicts.measures["repeated_leaders"] else kept)
+    verdicts = Lookup(exceptions, ["key"], repeated_rows="count_if(repeats > 1)")
+    rows = carry(docs, key=row_key())
+    if verdicts.measures["repeated_rows"]:
+        # Each task thins its own repeats ahead of the join, so no row fills a task with itself.
+        rows = rows.dropDuplicates(["key"])
+    return release(verdicts.attach(rows, None).where("leads IS NOT FALSE"))
