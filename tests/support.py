@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from tillmark import schemas
-
 
 def rows_of(df):
     return [tuple(row) for row in df.collect()]
@@ -43,8 +41,8 @@ def assert_same_rows(actual, expected):
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
