@@ -1,5 +1,6 @@
 from collections import defaultdict
 from datetime import date, datetime
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -148,6 +149,54 @@ def test_a_range_is_checked_stored_and_summarized_alone(spark, source, tmp_path)
     assert header == "day,attempts,successes,unique_users"
 
 
+@pytest.mark.parametrize(
+    "added, expected",
+    [
+        ([], (2, 0, True)),
+        ([(None, "2023-05-01 10:00:00", None, None)], (3, 1, False)),
+        ([(None, "2023-05-01 10:00:00.0", None, "{}")], (3, 1, False)),
+        ([(None, "2023-05-01 10:00:00", 1.0, None)], (3, 0, False)),
+        ([(None, "2023-05-01 10:00:00", None, "{'created_at': 'soon'}")] * 2, (2, 0, True)),
+    ],
+    ids=["unique", "copied", "respelled", "regraded", "time overridden"],
+)
+def test_a_batch_is_checked_for_repeats_of_null_keys_too(spark, table, tmp_path, added, expected):
+    # The launch parameters are made up for the test.
+    rows = [(user, "2023-05-01 10:00:00", None, None) for user in (None, "")] + added
+    raw = table("attempts_raw", rows, "user_id created_at is_correct passback_params")
+    attempts.attempts_etl(spark, {"attempts_raw": raw}, tmp_path)
+    stored = TableStore(spark, tmp_path).snapshot()
+    assert stored["batch_checks"].first()[:3] == expected
+    assert stored["attempts"].count() == 2
+
+
+def test_an_empty_batch_passes_its_checks(spark, table, tmp_path):
+    attempts.attempts_etl(spark, {"attempts_raw": table("attempts_raw", [])}, tmp_path)
+    checks = TableStore(spark, tmp_path).snapshot()["batch_checks"]
+    assert rows_of(checks) == [(0, 0, True, 0, 0, 0, 0, None)]
+
+
+def test_a_null_key_is_regraded_in_a_table_partitioned_by_id(spark, table, tmp_path):
+    def load(store, grade, day):
+        texts = ("2023-05-01 10:00:00", "soon", "soon", None)
+        rows = [(None, text, grade, datetime(2023, 5, day)) for text in texts]
+        source = {"attempts_raw": table("attempts_raw", rows, RECORD)}
+        return attempts.upsert_attempts(spark, source, store, cutoffs=[])
+
+    load(tmp_path / "weekly", 0.0, 2)
+    schema = TableStore(spark, tmp_path / "weekly").snapshot()["attempts"].schema
+    with TableStore(spark, tmp_path / "by_id").change() as change:
+        change.create("attempts", schema, "left(id, 1)", ["id"])
+    for grade, day in [(0.0, 2), (1.0, 4), (0.0, 3)]:
+        stored = load(tmp_path / "by_id", grade, day)
+
+    expected_id = sha256(b"19:2023-05-01 10:00:00---").hexdigest()
+    assert rows_of(stored.select("id", "is_correct")) == [(expected_id, 1.0)]
+    tables = TableStore(spark, tmp_path / "by_id").snapshot()
+    assert tables.read_partitions("attempts", [expected_id[0]]).count() == 1
+    assert_same_rows(tables["unreadable_attempts"].select("created_text"), [("soon",), (None,)] * 3)
+
+
 def test_a_load_writes_only_the_attempts_that_change(spark, table, tmp_path):
     def load(day, *users):
         rows = [(user, "2023-05-01 10:00:00", 1.0, datetime(2023, 6, day)) for user in users]

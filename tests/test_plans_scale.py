@@ -12,6 +12,7 @@ from tillmark.plans import (
     retail,
     segmentation,
 )
+from tillmark.sources import store
 from tillmark.sources.tables import read_tables
 
 
@@ -38,6 +39,19 @@ def checkpointed(spark, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Collects, by table, the DataFrame that was last written to a store."""
+    write_dataset, seen = store.write_dataset, {}
+
+    def recording(df, path, *options):
+        seen[path.split("/")[-2]] = df
+        write_dataset(df, path, *options)
+
+    monkeypatch.setattr(store, "write_dataset", recording)
+    return seen
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -71,6 +85,21 @@ def test_duplicates_are_counted_without_shuffling_whole_rows(spark, sample_table
     assert found and "Exchange" not in below
 
 
+def test_attempt_ids_are_made_after_the_last_shuffle(
+    spark, rough_tables, tmp_path, plan_of, checkpointed, written
+):
+    for start, end in [("2023-04-01", "2023-06-01"), ("2023-05-01", "2023-07-01")]:
+        attempts.attempts_etl(spark, rough_tables, tmp_path, start=start, end=end)
+        above, _, below = plan_of(written["attempts"]).partition("Exchange")
+        assert "sha2" in above and "sha2" not in below
+    assert not any("sha2" in plan for plan in map(plan_of, checkpointed))
+
+
+def test_checking_a_batch_does_not_shuffle_it_by_key_again(spark, rough_tables, plan_of, written):
+    attempts.attempts_etl(spark, rough_tables)
+    assert plan_of(written["batch_checks"]).count("Exchange hashpartitioning") == 1
+
+
 def known_buyers(spark, source):
     return rfm.known_buyer_totals(*read_tables(spark, source, "purchases", "shoppers"))
 

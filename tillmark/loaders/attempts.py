attempts_etl: stop shuffling values that follow from an attempt's key

Symptom: attempts_etl shuffled 253 MB to load 800,000 records (0.02 GB).
Evidence: The key travelled in several forms: as a SHA-256 id in the 103 MB shuffle before the write, as the time's text in the 68 MB one that picks versions, and as a digest in the checks' two shuffles of 40 and 23 MB.
Fix: Only the key's own columns are shuffled. Stored rows are matched on them, ids are made as rows are written, a readable time's text is dropped early, and the uniqueness check reuses the load's count of attempts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 499 -> 515 s, shuffle 2.68 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 1884 -> 1697 s, shuffle 16.69 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.11 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 541 -> 470 s, shuffle 2.67 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 218 MB.

@@ -13,8 +13,8 @@ from tillmark.loaders.findings import record_findings
 from tillmark.operators import attempts
 from tillmark.operators.quality import row_digest
 from tillmark.operators.upsert import latest_versions, missing_rows, newer_versions
-from tillmark.session import materialize, run_together, use_all_cores
-from tillmark.sources.store import Change, by_period
+from tillmark.session import materialize_measured, run_together, use_all_cores
+from tillmark.sources.store import Change, DerivedKey, by_period
 
 ATTEMPTS = "attempts"
 UNREADABLE = "unreadable_attempts"
@@ -34,6 +34,7 @@ class Delivery:
 
     current: DataFrame
     unreadable: DataFrame
+    attempt_count: int
 
     @classmethod
     def of(cls, raw: DataFrame) -> Delivery:
@@ -46,11 +47,13 @@ class Delivery:
         timed = F.col("created_at").isNotNull()
         # Without a time, only exact copies can be told to be the same attempt.
         keyed = flat.withColumn("copy_of", F.when(~timed, row_digest(flat.columns)))
+        # The text of a time is kept only where it is unreadable, so no other is shuffled.
+        keyed = keyed.withColumn("created_text", F.when(~timed, F.col("created_text")))
         key = [*attempts.ATTEMPT_KEY, "copy_of"]
         reduced = latest_versions(keyed, key, attempts.ATTEMPT_VERSION).drop("copy_of")
-        rows = materialize(attempts.with_attempt_ids(reduced))
-        unreadable = rows.where(~timed).drop("id", "created_at")
-        return cls(rows.where(timed).drop("created_text"), unreadable)
+        rows, counted = materialize_measured(reduced, attempts="count(created_at)")
+        unreadable = rows.where(~timed).drop("created_at")
+        return cls(rows.where(timed).drop("created_text"), unreadable, counted["attempts"])
 
 
 def load_attempts(change: Change, delivery: Delivery) -> list[str]:
@@ -60,10 +63,11 @@ def load_attempts(change: Change, delivery: Delivery) -> list[str]:
     can come in any order. Only the rows that win are written. Returns the weeks that they are in.
     """
     rows = delivery.current
-    change.create(ATTEMPTS, rows.schema, by_period("created_at"), ["id"])
-    winners = partial(newer_versions, keys=["id"], version=attempts.ATTEMPT_VERSION)
+    ids = DerivedKey(attempts.ATTEMPT_KEY, attempts.with_attempt_ids)
+    change.create(ATTEMPTS, ids.add(rows).schema, by_period("created_at"), ["id"])
+    winners = partial(newer_versions, keys=ids.columns, version=attempts.ATTEMPT_VERSION)
     steps = [
-        lambda: change.merge(ATTEMPTS, rows, winners),
+        lambda: change.merge(ATTEMPTS, rows, winners, ids),
         lambda: record_findings(change, UNREADABLE, delivery.unreadable, "pulled_at"),
     ]
     return run_together(rows.sparkSession, steps)[0]

@@ -115,12 +115,15 @@ def approx_active_users(attempts: DataFrame) -> DataFrame:
 
 
 def check_deliveries(
-    deliveries: DataFrame, key: Sequence[str], per: Sequence[str] = ()
+    deliveries: DataFrame, key: Sequence[str], per: Sequence[str] = (), key_count: int | None = None
 ) -> DataFrame:
     """Size, duplicates, key uniqueness, invalid values and future times, per value of ``per``.
 
     ``created_at`` may be text or a time. It is in the future if it is later than its own pull.
+    A caller that knows the number of distinct keys spares a shuffle by giving it as ``key_count``.
     """
+    if per and key_count is not None:
+        raise ValueError("key_count is of all the deliveries, so it cannot be given with per")
     is_text = dict(deliveries.dtypes)["created_at"] == "string"
     time = parse_event_time("created_at") if is_text else F.col("created_at")
     findings = {
@@ -130,22 +133,19 @@ def check_deliveries(
         "future_rows": F.expr("time > pulled_at"),
     }
     # Digests stand in for the key and the row, so that no long text is shuffled.
-    digests = {"key": quality.row_digest(key), "row": quality.row_digest(deliveries.columns)}
+    digests = {"row": quality.row_digest(deliveries.columns)}
+    if key_count is None:
+        digests["key"] = quality.row_digest(key)
+    keys = "count(DISTINCT key)" if key_count is None else key_count
     marked = quality.nan_to_null(deliveries.withColumns(digests)).withColumn("time", time)
     narrow = marked.withColumns(findings).select(*per, *digests, "time", *findings)
     copies = quality.count_copies(narrow)
-    per_key = copies.groupBy(*per, "key").agg(
-        F.expr("sum(copies) AS rows"),
-        F.expr("count(*) AS versions"),
-        F.expr("max(time) AS latest"),
-        *(F.expr(f"sum(if({name}, copies, 0)) AS {name}") for name in findings),
-    )
-    return per_key.groupBy(*per).agg(
-        F.expr("coalesce(sum(rows), 0) AS row_count"),
-        F.expr("coalesce(sum(rows - versions), 0) AS duplicate_rows"),
-        F.expr("count_if(rows > 1) = 0 AS key_unique"),
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in findings),
-        F.expr("max(latest) AS max_created_at"),
+    return copies.groupBy(*per).agg(
+        F.expr("coalesce(sum(copies), 0) AS row_count"),
+        F.expr("coalesce(sum(copies - 1), 0) AS duplicate_rows"),
+        F.expr(f"coalesce(sum(copies), 0) = {keys} AS key_unique"),
+        *(F.expr(f"coalesce(sum(if({name}, copies, 0)), 0) AS {name}") for name in findings),
+        F.expr("max(time) AS max_created_at"),
     )
 
 

@@ -96,13 +96,15 @@ def attempts_etl(
 
     flat = materialize(attempts.flatten(use_all_cores(attempts_between(raw, start, end))))
     readable = flat.where("created_at IS NOT NULL").drop("created_text")
+    batch = Delivery.of_flattened(flat)
     checks = {
-        "batch_checks": attempts.check_deliveries(readable, attempts.ATTEMPT_KEY),
+        "batch_checks": attempts.check_deliveries(
+            readable, attempts.ATTEMPT_KEY, key_count=batch.attempt_count
+        ),
         "batch_invalid_values": attempts.domain_violations(readable),
     }
     with reports.change() as checked:
-        steps = [lambda: checked.replace(checks), lambda: record_undated(checked, raw)]
-        *_, batch = run_together(spark, [*steps, lambda: Delivery.of_flattened(flat)])
+        run_together(spark, [lambda: checked.replace(checks), lambda: record_undated(checked, raw)])
     with tables.change() as change:
         load_attempts(change, batch)
 

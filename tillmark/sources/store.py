@@ -61,6 +61,14 @@ def by_id_block(column: str, block: int = 1 << 20, partitions: int = 256) -> str
     return f"pmod({column} div {block}, {partitions})"
 
 
+@dataclass(frozen=True)
+class DerivedKey:
+    """A table's key that ``add`` computes from ``columns``, which identify a row just as well."""
+
+    columns: Sequence[str]
+    add: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Table:
     schema: dict
@@ -150,19 +158,29 @@ class Change(Snapshot):
         writes = [partial(write, name, df) for name, df in tables.items()]
         self._tables.update(zip(tables, run_together(self._store.spark, writes)))
 
-    def merge(self, name: str, updates: DataFrame, combine: Combine | None = None) -> list[str]:
+    def merge(
+        self,
+        name: str,
+        updates: DataFrame,
+        combine: Combine | None = None,
+        derived_key: DerivedKey | None = None,
+    ) -> list[str]:
         """Add rows, each in place of any stored row with its key. Returns the changed partitions.
 
         ``combine(stored, updates)`` gives the rows to write instead, one per key. It gets the
         stored rows with the updates' keys, or without keys all those of the updates' partitions.
         ``updates`` is then read several times, so materialize it if it is costly.
+
+        Updates come without a ``derived_key``. They are matched on the columns that it is made of,
+        and get it only as they are written, so that it is never shuffled.
         """
         table = self._tables[name]
+        key = derived_key or DerivedKey(table.keys, add=lambda rows: rows)
         if combine:
-            stored = self.read_partitions(name, _partitions_of(updates, table))
-            affected = rows_with_keys(stored, updates, table.keys) if table.keys else stored
+            stored = self.read_partitions(name, _partitions_of(key.add(updates), table))
+            affected = rows_with_keys(stored, updates, key.columns) if key.columns else stored
             updates = combine(affected, updates)
-        written = self._write(name, updates, folders=table.folders)
+        written = self._write(name, key.add(updates), table.folders, derived_key)
         histories = self._tables[name].folders
         self._fold(name, [part for part in written if len(histories[part]) > 1 + MOST_DELTAS], 1)
         return written
@@ -180,12 +198,21 @@ class Change(Snapshot):
             shortened = {part: table.folders[part][:spared] for part in partitions}
             self._write(name, rows, table.folders | shortened)
 
-    def _write(self, name: str, rows: DataFrame, folders: dict[str, list[str]]) -> list[str]:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        folders: dict[str, list[str]],
+        derived_key: DerivedKey | None = None,
+    ) -> list[str]:
         """Make the table ``folders`` followed by ``rows``, and return the partitions of those."""
         table, folder = self._tables[name], _new_folder(name)
         rows = rows.to(StructType.fromJson(table.schema).toNullable())
         # Rebalancing gathers each partition into few files, yet splits a large one between tasks.
         laid_out = rows.withColumn(_PARTITION, table.partition()).hint("rebalance", _PARTITION)
+        if derived_key:
+            # The writer needs this sort anyway. Done here, it does not hold the key in memory.
+            laid_out = derived_key.add(laid_out.drop(*table.keys).sortWithinPartitions(_PARTITION))
         write_dataset(laid_out, self._store.folder.locate(folder), table.file_format, [_PARTITION])
 
         written = {
