@@ -170,6 +170,31 @@ def test_a_batch_is_checked_for_repeats_of_null_keys_too(spark, table, tmp_path,
     assert stored["attempts"].count() == 2
 
 
+def test_pulls_are_checked_apart_with_nulls_equal_and_text_exact(spark, table, many_partitions):
+    noon, time = "2023-05-01 12:00:00", datetime(2023, 5, 1, 12)
+    days = [datetime(2023, 5, day) for day in (1, 2, 3, 4)]
+    # The invalid records are made up for the test.
+    rows = [
+        *[("a", 2.0, "peek", noon, None, days[0])] * 3,
+        *[("a", float("nan"), "run", noon, params, days[1]) for params in (None, "", "")],
+        *[(user, 1.0, "run", noon, None, days[2]) for user in ("a", "", None)],
+        *[("a", 1.0, "run", text, None, days[2]) for text in (f"{noon}.0", f"{noon}.5", "soon")],
+        *[(None, None, None, None, None, days[3])] * 2,
+        (None,) * 6,
+    ]
+    checks = attempts.attempts_quality_checks(spark, {"attempts_raw": table("attempts_raw", rows)})
+    expected = [
+        (days[0], 3, 2, False, 3, 3, 0, 3, time),
+        (days[1], 3, 1, False, 0, 0, 0, 0, time),
+        (days[2], 6, 0, True, 0, 0, 1, 0, time.replace(microsecond=500_000)),
+        (days[3], 2, 1, False, 2, 0, 2, 0, None),
+        (None, 1, 0, True, 1, 0, 1, 0, None),
+    ]
+    assert_same_rows(checks, expected)
+    nothing = {"attempts_raw": table("attempts_raw", [])}
+    assert attempts.attempts_quality_checks(spark, nothing).isEmpty()
+
+
 def test_an_empty_batch_passes_its_checks(spark, table, tmp_path):
     attempts.attempts_etl(spark, {"attempts_raw": table("attempts_raw", [])}, tmp_path)
     checks = TableStore(spark, tmp_path).snapshot()["batch_checks"]

@@ -1,5 +1,7 @@
 """Properties of the query plans that small data would never reveal."""
 
+from itertools import pairwise
+
 import pytest
 
 from tillmark.operators import quality, rfm
@@ -85,6 +87,13 @@ def test_duplicates_are_counted_without_shuffling_whole_rows(spark, sample_table
     assert found and "Exchange" not in below
 
 
+def test_pull_checks_scan_once_and_reduce_times_before_shuffling(spark, sample_tables, plan_of):
+    nodes = plan_of(attempts.attempts_quality_checks(spark, sample_tables)).splitlines()
+    assert sum("FileScan" in node for node in nodes) == 1
+    shuffles = [(node, below) for node, below in pairwise(nodes) if "Exchange" in node]
+    assert shuffles and all("time#" not in node and "partial_" in below for node, below in shuffles)
+
+
 def test_attempt_ids_are_made_after_the_last_shuffle(
     spark, rough_tables, tmp_path, plan_of, checkpointed, written
 ):

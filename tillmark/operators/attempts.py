@@ -114,6 +114,12 @@ def approx_active_users(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _digest_columns(name: str, columns: Sequence[str]) -> dict[str, Column]:
+    # As two plain numbers a digest takes less room than as a struct, in memory and in a shuffle.
+    digest = quality.row_digest(columns)
+    return {f"{name}_1": digest["col1"], f"{name}_2": digest["col2"]}
+
+
 def check_deliveries(
     deliveries: DataFrame, key: Sequence[str], per: Sequence[str] = (), key_count: int | None = None
 ) -> DataFrame:
@@ -133,17 +139,25 @@ def check_deliveries(
         "future_rows": F.expr("time > pulled_at"),
     }
     # Digests stand in for the key and the row, so that no long text is shuffled.
-    digests = {"row": quality.row_digest(deliveries.columns)}
+    digests = _digest_columns("row", deliveries.columns)
     if key_count is None:
-        digests["key"] = quality.row_digest(key)
-    keys = "count(DISTINCT key)" if key_count is None else key_count
+        digests |= _digest_columns("key", key)
+    keys = "count(DISTINCT key_1, key_2)" if key_count is None else key_count
     marked = quality.nan_to_null(deliveries.withColumns(digests)).withColumn("time", time)
-    narrow = marked.withColumns(findings).select(*per, *digests, "time", *findings)
-    copies = quality.count_copies(narrow)
+    # Only the digests need to meet across tasks. A record's findings and time go in a second row
+    # without them, so that each task can sum those up before the shuffle.
+    split = marked.withColumns(findings).withColumn("is_digest", F.explode(F.lit([True, False])))
+    narrow = split.select(
+        *per,
+        *(F.expr(f"if(is_digest, NULL, {name}) AS {name}") for name in [*findings, "time"]),
+        *(F.expr(f"if(is_digest, {name}, NULL) AS {name}") for name in digests),
+    )
+    copies = quality.count_copies(narrow, greatest=["time"])
+    rows = "coalesce(sum(if(row_1 IS NOT NULL, copies, 0)), 0)"
     return copies.groupBy(*per).agg(
-        F.expr("coalesce(sum(copies), 0) AS row_count"),
-        F.expr("coalesce(sum(copies - 1), 0) AS duplicate_rows"),
-        F.expr(f"coalesce(sum(copies), 0) = {keys} AS key_unique"),
+        F.expr(f"{rows} AS row_count"),
+        F.expr("coalesce(sum(if(row_1 IS NOT NULL, copies - 1, 0)), 0) AS duplicate_rows"),
+        F.expr(f"{rows} = {keys} AS key_unique"),
         *(F.expr(f"coalesce(sum(if({name}, copies, 0)), 0) AS {name}") for name in findings),
         F.expr("max(time) AS max_created_at"),
     )

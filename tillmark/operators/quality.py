@@ -48,9 +48,14 @@ def per_column(
     return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """The distinct rows with their number of ``copies``. Missing values are equal."""
-    return df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS copies"))
+def count_copies(df: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows with their number of ``copies``. Missing values are equal.
+
+    Columns named in ``greatest`` do not tell rows apart, and get their greatest among the copies.
+    """
+    compared = (quoted(name) for name in df.columns if name not in greatest)
+    maxima = (F.max(quoted(name)).alias(name) for name in greatest)
+    return df.groupBy(*compared).agg(F.expr("count(*) AS copies"), *maxima)
 
 
 def _digest_halves(columns: Sequence[str]) -> str:
