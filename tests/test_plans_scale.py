@@ -13,6 +13,7 @@ from tillmark.plans import (
     profiling,
     retail,
     segmentation,
+    transfers,
 )
 from tillmark.sources import store
 from tillmark.sources.tables import read_tables
@@ -109,6 +110,19 @@ def test_checking_a_batch_does_not_shuffle_it_by_key_again(spark, rough_tables,
     assert plan_of(written["batch_checks"]).count("Exchange hashpartitioning") == 1
 
 
+def test_an_import_compares_only_with_stored_weeks_and_runs_no_job_to_find_them(
+    spark, tmp_path, monkeypatch, plan_of, checkpointed, written
+):
+    landed = tmp_path / "records.json"
+    landed.write_text("".join(f'{{"created_at": "2023-0{n}-01 10:00:00"}}\n' for n in (4, 5)))
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda df: pytest.fail("an extra scan"))
+    for start, end, shuffles in [(None, "2023-05-01", 1), ("2023-05-01", None, 1), (None, None, 2)]:
+        archive = transfers.import_attempts(spark, str(landed), tmp_path / "store", start, end)
+        assert plan_of(written["attempts_raw"]).count("Exchange") == shuffles
+        assert not any("FileScan json" in plan_of(df) for df in written.values())
+    assert (len(checkpointed), archive.count()) == (3, 2)
+
+
 def known_buyers(spark, source):
     return rfm.known_buyer_totals(*read_tables(spark, source, "purchases", "shoppers"))
 

@@ -73,21 +73,28 @@ def load_attempts(change: Change, delivery: Delivery) -> list[str]:
     return run_together(rows.sparkSession, steps)[0]
 
 
-def archive_records(change: Change, records: DataFrame) -> None:
+def archive_records(change: Change, records: DataFrame) -> DataFrame:
     """Add raw records to the archive, each as often as the import holds it and no more.
 
     The archive notes whether a record's time is ``readable``, and the number of the
-    ``first_import`` that delivered it. ``records`` is read twice.
+    ``first_import`` that delivered it. ``records`` is read once, and returned materialized with
+    this import's notes.
     """
     number = change.marks[_IMPORTS] = change.marks.get(_IMPORTS, 0) + 1
     notes = {"readable": parse_event_time("created_at").isNotNull(), "first_import": F.lit(number)}
     noted = records.withColumns(notes)
+    change.create(ARCHIVE, noted.schema, by_period("if(readable, left(created_at, 10), NULL)"))
+    staged, touched = change.stage(ARCHIVE, noted)
 
     def unseen(stored: DataFrame, _: DataFrame) -> DataFrame:
-        return missing_rows(stored.select(records.columns), records).withColumns(notes)
+        return missing_rows(stored.select(records.columns), staged).withColumns(notes)
 
-    change.create(ARCHIVE, noted.schema, by_period("if(readable, left(created_at, 10), NULL)"))
-    change.merge(ARCHIVE, noted, unseen)
+    if touched:
+        change.merge(ARCHIVE, staged, unseen, touched=touched)
+    else:
+        # There is nothing to compare with. Adding zero stores -0.0 as 0.0, as comparing does.
+        change.merge(ARCHIVE, staged.withColumn("is_correct", F.col("is_correct") + 0.0))
+    return staged
 
 
 def record_undated(change: Change, raw: DataFrame) -> None:
